@@ -16,19 +16,21 @@ _MAX_DOUBLINGS = 48
 
 
 def trace_to_root(links: DataFrame) -> DataFrame:
-    """For a forest of (``node``, ``parent``) links, each linked node's ``root`` and ``steps`` to it.
+    """Add to a forest's (``node``, ``parent``) links the node's ``root`` and the ``steps`` to it.
 
     In each pass a node jumps to where its farthest known ancestor points, doubling its reach.
     """
     pending = materialize(
-        links.selectExpr("node", "parent AS root", "1L AS steps", "false AS arrived")
+        links.selectExpr("node", "parent", "parent AS root", "1L AS steps", "false AS arrived")
     )
     finished = []
     for _ in range(_MAX_DOUBLINGS):
-        jumps = union_all([pending, *finished]).toDF("root", "target", "length", "is_final")
+        known = union_all([pending, *finished]).drop("parent")
+        jumps = known.toDF("root", "target", "length", "is_final")
         moved = materialize(
             lookup(pending, jumps, "root").selectExpr(
                 "node",
+                "parent",
                 "coalesce(target, root) AS root",
                 "steps + coalesce(length, 0) AS steps",
                 "coalesce(is_final, true) AS arrived",

@@ -1,5 +1,6 @@
 """Type 2 history: from successive observations of a key to its versions."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,9 +15,11 @@ class History:
     """How a dimension tracks change.
 
     Taken in ``order``, a row opens a version if it is the first of its ``key`` or differs from the
-    row before it in a ``tracked`` column; null equals only null. The first column of ``order``
-    dates the change. ``interval`` names the columns for a version's start and exclusive end.
-    ``backdate_to`` starts every first version on that day, so that older facts still find one.
+    row before it in a ``tracked`` column; null equals only null. Rows without a key are left out.
+
+    ``interval`` names the columns for a version's start and exclusive end. ``backdate_to`` starts
+    every first version on that day, so that older facts still find one. ``screen`` removes rows
+    that must not count, such as repeats, before the others are compared.
     """
 
     key: str
@@ -24,36 +27,50 @@ class History:
     order: tuple[str, ...]
     interval: tuple[str, str] = ("valid_from", "valid_to")
     backdate_to: date | None = None
+    screen: Callable[[DataFrame], DataFrame] | None = None
+
+    @property
+    def changed_on(self) -> str:
+        """The column that dates a change: the first of ``order``."""
+        return self.order[0]
 
-    def changes(self, rows: DataFrame, *, like: DataFrame | None = None) -> DataFrame:
-        """The rows that open a version, with the replaced values in the struct ``previous``.
+    def compared(self, rows: DataFrame) -> DataFrame:
+        """The rows that count, with the ``previous`` tracked values and ``opens_version``.
 
-        ``previous`` is null for a first version. For ``like``, see `OrderedGroups`.
+        ``previous`` is a struct, and null on a key's first row.
         """
-        return self._changes(self._groups(rows, like), rows)
+        return self._compared(OrderedGroups(self.key, self.order, like=rows), rows)
 
-    def versions(self, rows: DataFrame, *, like: DataFrame | None = None) -> DataFrame:
+    def changes(self, rows: DataFrame) -> DataFrame:
+        """The rows that open a version, with the replaced values in ``previous``."""
+        return _opening(self.compared(rows))
+
+    def versions(self, rows: DataFrame) -> DataFrame:
         """The rows that open a version, with the version's interval and ``is_current``.
 
-        Several changes on one day leave versions whose interval is empty.
+        Several changes on one day leave versions whose interval is empty. ``rows`` may continue
+        from stored versions: a key's first row keeps its start if it already has one.
         """
-        groups = self._groups(rows, like)
-        changed_on = self.order[0]
-        linked = groups.scan(self._changes(groups, rows), _next=following(changed_on))
-        start = F.col(changed_on)
+        groups = OrderedGroups(self.key, self.order, like=rows)
+        changes = _opening(self._compared(groups, rows))
+        linked = groups.scan(changes, _next=following(self.changed_on))
+        starts, ends = self.interval
+        start = F.col(self.changed_on)
         if self.backdate_to:
-            start = F.when(F.isnull("previous"), F.lit(self.backdate_to)).otherwise(start)
+            stored_start = starts if starts in rows.columns else F.lit(None)
+            first_start = F.coalesce(stored_start, F.lit(self.backdate_to))
+            start = F.when(F.isnull("previous"), first_start).otherwise(start)
         return linked.withColumns(
-            {
-                self.interval[0]: start,
-                self.interval[1]: F.col("_next")[changed_on],
-                "is_current": F.isnull("_next"),
-            }
+            {starts: start, ends: F.col("_next")[self.changed_on], "is_current": F.isnull("_next")}
         ).drop("previous", "_next")
 
-    def _groups(self, rows: DataFrame, like: DataFrame | None) -> OrderedGroups:
-        return OrderedGroups(self.key, self.order, like=rows if like is None else like)
+    def _compared(self, groups: OrderedGroups, rows: DataFrame) -> DataFrame:
+        if self.screen:
+            rows = self.screen(groups.gather(rows))
+        differs = ~F.struct(*self.tracked).eqNullSafe(F.col("previous"))
+        scanned = groups.scan(rows, previous=previous(*self.tracked))
+        return scanned.withColumn("opens_version", differs)
+
 
-    def _changes(self, groups: OrderedGroups, rows: DataFrame) -> DataFrame:
-        compared = groups.scan(rows, previous=previous(*self.tracked))
-        return compared.where(~F.struct(*self.tracked).eqNullSafe(F.col("previous")))
+def _opening(compared: DataFrame) -> DataFrame:
+    return compared.where("opens_version").drop("opens_version")

@@ -12,22 +12,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 128 * 1024 * 1024
+BROADCAST_BYTES = 32 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 48
+_FIELD_BYTES = 16
 
 # A point-in-time lookup compares a row with at most about this many versions.
 VERSIONS_PER_PERIOD = 32
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether ``rows``, which hold no nested values, fit into `BROADCAST_BYTES`."""
+    types = rows.dtypes
+    texts = [f"nvl(octet_length(`{name}`), 0)" for name, kind in types if kind == "string"]
+    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(types)}L", *texts])
+    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure ``rows`` and mark them for broadcast only if they fit.
 
     Worth its extra job where the side is cheap to compute and Spark's estimate is far too high, as
     after a selective filter: the other side of the join is then not shuffled at all.
     """
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if size <= max_bytes else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def lookup(
@@ -63,6 +70,27 @@ def not_matching(rows: DataFrame, keys: DataFrame, on: str | Sequence[str], **op
     return lookup(rows, keys, on, how="left_anti", **options)
 
 
+class TouchedKeys:
+    """Tells the stored rows that an increment may change from those that it leaves alone.
+
+    With few ``keys`` this takes no shuffle, and the spared rows go straight to the output. With
+    too many to broadcast, every row counts as affected: recomputing them all shuffles them once,
+    which is less than two joins would.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._on = keys.columns
+        self._keys = F.broadcast(keys) if fits_broadcast(keys) else None
+
+    def affected(self, rows: DataFrame) -> DataFrame:
+        """The rows to recompute."""
+        return rows if self._keys is None else matching(rows, self._keys, self._on)
+
+    def spared(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not `affected`."""
+        return rows.limit(0) if self._keys is None else not_matching(rows, self._keys, self._on)
+
+
 def lasting(versions: DataFrame) -> DataFrame:
     """The versions valid on at least one day, so at most one per key and day."""
     return versions.where("effective_to IS NULL OR effective_from < effective_to")
@@ -75,7 +103,8 @@ def as_of(rows: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame
     don't overlap within a key. Keys with a long history are joined by calendar period as well, so
     that many rows of one key are never each compared with many versions.
     """
-    versions = lasting(versions).withColumnsRenamed({"effective_from": "_from", "effective_to": "_to"})
+    bounds = {"effective_from": "_from", "effective_to": "_to"}
+    versions = lasting(versions).withColumnsRenamed(bounds)
     valid = F.expr(f"_from <= `{day}` AND (_to IS NULL OR `{day}` < _to)")
     long_histories = (
         versions.groupBy(key)

@@ -89,6 +89,14 @@ class OrderedGroups:
         self._slice: Column | None = None
         self._find_cuts(like.select(key, *order).where(F.isnotnull(key)))
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each key's rows together, unless a key is hot.
+
+        Other steps within a key then share their shuffle with the `scan` that follows them.
+        """
+        rows = rows.where(F.isnotnull(self.key))
+        return rows if self._hot_keys else rows.repartition(self.key)
+
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold. Rows without a key belong to no group and are left out."""
         rows = rows.where(F.isnotnull(self.key))

@@ -1,15 +1,21 @@
 """Merging repeated and corrected deliveries into a table that holds each transaction once."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.operators.joins import broadcast_if_small, lookup, matching, not_matching
-from coverbook.plans.history_load import log_table
+from coverbook.operators.columns import union_all
+from coverbook.operators.joins import matching
 from coverbook.plans.staging import staged_transactions
-from coverbook.plans.views import DUE, PAID, TRANSACTION_IDENTITY, ledger, with_identity
-from coverbook.sources.warehouse import Warehouse
+from coverbook.plans.views import DUE, PAID, TRANSACTION_IDENTITY, with_identity
+from coverbook.runtime import run_together
+from coverbook.sources.feeds import FEED_ORDER
+from coverbook.sources.folders import EVERYTHING
+from coverbook.sources.warehouse import Warehouse, log_table
 
 MERGED_TABLE = "merged_transactions"
+DELIVERY_LOG = log_table(MERGED_TABLE)
 MERGED_COLUMNS = (
     "row_id",
     "batch_date",
@@ -28,29 +34,68 @@ MERGED_COLUMNS = (
 def merge_transactions(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
     """Insert new transactions, update known ones whose delivery is newer, and return the table.
 
-    Runs may come in any order and may be replayed: ``deliveries`` and ``first_batch_date`` are
-    counted from a narrow log that holds each delivered row once.
+    Runs may come in any order and may be replayed: ``deliveries`` is counted from a narrow log that
+    holds each delivered row once. The table is partitioned by the year of the winning delivery, and
+    the years before the oldest transaction that the run mentions are left as they are.
     """
     incoming = staged_transactions(transactions.select(*MERGED_COLUMNS))
-    log = log_table(MERGED_TABLE)
-    warehouse.append_unseen(log, incoming.select("row_id", "batch_date", "txn_id"), ["row_id"])
-    deliveries = with_identity(warehouse.read(log))
+    delivered = incoming.select("row_id", "batch_date", "txn_id")
     stored = warehouse.find(MERGED_TABLE)
     if stored is None:
-        return warehouse.replace(MERGED_TABLE, _merged(incoming, deliveries))
+        _, merged = run_together(
+            warehouse.spark,
+            lambda: warehouse.replace(DELIVERY_LOG, delivered),
+            lambda: _store(warehouse, _as_rival(incoming, is_delivery=True), EVERYTHING),
+        )
+        return merged
+
+    first_day, last_day = delivered.agg(F.min("batch_date"), F.max("batch_date")).first()
+    if first_day is None:
+        return stored.drop("batch_year")
+    in_run = F.col("batch_date").between(first_day, last_day)
+    since, _ = run_together(
+        warehouse.spark,
+        lambda: _oldest_mentioned(stored, delivered, first_day),
+        lambda: warehouse.append_unseen(DELIVERY_LOG, delivered, ["row_id"], within=in_run),
+    )
+    logged = warehouse.read(DELIVERY_LOG).where(F.col("batch_date") >= since)
+    candidates = [
+        _as_rival(incoming, is_delivery=False),
+        stored.where(F.col("batch_year") >= since.year),
+        logged.withColumn("is_delivery", F.lit(True)),
+    ]
+    return _store(warehouse, union_all(candidates), since.year)
+
+
+def _as_rival(incoming: DataFrame, *, is_delivery: bool) -> DataFrame:
+    return incoming.selectExpr(
+        "*", "1L AS deliveries", "batch_date AS first_batch_date", f"{is_delivery} AS is_delivery"
+    )
+
 
-    stored = with_identity(stored)
-    touched = broadcast_if_small(with_identity(incoming).select(*TRANSACTION_IDENTITY).distinct())
-    by_identity = {"keys": touched, "on": TRANSACTION_IDENTITY, "nulls_match": True}
-    rivals = matching(stored, **by_identity).select(*MERGED_COLUMNS)
-    updated = _merged(incoming.unionByName(rivals), matching(deliveries, **by_identity))
-    untouched = not_matching(stored, **by_identity).select(*updated.columns)
-    return warehouse.replace(MERGED_TABLE, untouched.unionByName(updated))
+def _oldest_mentioned(stored: DataFrame, delivered: DataFrame, first_day: date) -> date:
+    """The first batch date of any transaction in the run, counting its stored deliveries."""
+    older = stored.where(F.col("first_batch_date") < first_day)
+    if older.isEmpty():
+        return first_day
+    mentioned = matching(older, delivered.select("txn_id").distinct(), "txn_id")
+    return mentioned.agg(F.min("first_batch_date")).first()[0] or first_day
 
 
-def _merged(candidates: DataFrame, deliveries: DataFrame) -> DataFrame:
-    counts = deliveries.groupBy(*TRANSACTION_IDENTITY).agg(
-        F.count("*").alias("deliveries"), F.min("batch_date").alias("first_batch_date")
+def _store(warehouse: Warehouse, candidates: DataFrame, since: float) -> DataFrame:
+    """Keep each transaction's newest row. Rows from the log are counted but cannot win."""
+    position = F.when(F.isnotnull("deliveries"), F.struct(*FEED_ORDER))
+    merged = (
+        with_identity(candidates)
+        .groupBy(*TRANSACTION_IDENTITY)
+        .agg(
+            F.max_by(F.struct(*MERGED_COLUMNS), position).alias("winner"),
+            F.greatest(F.max("deliveries"), F.count_if("is_delivery")).alias("deliveries"),
+            F.min("first_batch_date").alias("first_batch_date"),
+        )
+        .where("winner IS NOT NULL")
+        .select("winner.*", "deliveries", "first_batch_date")
+        .withColumn("batch_year", F.year("batch_date"))
     )
-    winners = with_identity(ledger(candidates))
-    return lookup(winners, counts, TRANSACTION_IDENTITY, nulls_match=True).drop("lone_row_id")
+    stored = warehouse.replace(MERGED_TABLE, merged, partition_by="batch_year", since=since)
+    return stored.drop("batch_year")

@@ -9,22 +9,27 @@ from pyspark.sql import functions as F
 from coverbook.operators.history import History
 from coverbook.operators.numbering import number_rows
 from coverbook.operators.picking import first_per_key
-from coverbook.plans.history_load import upserted_history
-from coverbook.plans.staging import CUSTOMER_ATTRIBUTES, staged_customers
+from coverbook.plans.history_load import CLOSED_IN, HistoryTable
+from coverbook.plans.staging import CUSTOMER_ATTRIBUTES, drop_repeats, parsed_customers
 from coverbook.plans.views import first_policies
 from coverbook.sources.feeds import ADDRESS_COLUMNS, FEED_ORDER
 from coverbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-CUSTOMER_HISTORY = History("customer_id", CUSTOMER_ATTRIBUTES, FEED_ORDER)
+CUSTOMER_TABLE = "dim_customer"
+POLICY_TABLE = "dim_policy"
+POLICY_TYPE_TABLE = "dim_policy_type"
+ADDRESS_TABLE = "dim_address"
+REGION_TABLE = "dim_region"
+
+CUSTOMER_HISTORY = History("customer_id", CUSTOMER_ATTRIBUTES, FEED_ORDER, screen=drop_repeats)
 POLICY_TYPE_COLUMNS = ("policy_type_id", "policy_type", "policy_type_desc")
 
 
 def customer_dimension(customers: DataFrame) -> DataFrame:
     """Every version of every customer, from raw or staged rows."""
-    versions = CUSTOMER_HISTORY.versions(staged_customers(customers), like=customers)
-    return versions.drop("batch_date", "source_file")
+    return CUSTOMER_HISTORY.versions(parsed_customers(customers))
 
 
 def policy_dimension(policies: DataFrame) -> DataFrame:
@@ -53,13 +58,15 @@ def region_dimension(customers: DataFrame) -> DataFrame:
     return _keyed_as_first_seen(customers, ["region_name"], "region_key")
 
 
-def upsert_customers(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """Apply staged customers to ``dim_customer``: expire changed versions and insert new ones."""
-    table = "dim_customer"
-    versions = upserted_history(warehouse, table, "customer_id", staged, customer_dimension)
-    stored = warehouse.replace(table, versions)
-    log.info("%s holds %d rows", table, stored.count())
-    return stored
+def upsert_customers(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
+    """Apply raw or staged rows to ``dim_customer``: expire changed versions, insert new ones."""
+    dimension = HistoryTable(warehouse, CUSTOMER_TABLE, CUSTOMER_HISTORY)
+    return dimension.upsert(parsed_customers(customers))
+
+
+def stored_customers(warehouse: Warehouse) -> DataFrame:
+    """The versions in ``dim_customer``, without the columns that only the load needs."""
+    return warehouse.read(CUSTOMER_TABLE).drop("batch_date", "source_file", CLOSED_IN)
 
 
 def load_policies(warehouse: Warehouse, policies: DataFrame) -> DataFrame:
@@ -68,7 +75,7 @@ def load_policies(warehouse: Warehouse, policies: DataFrame) -> DataFrame:
     if policies.isEmpty():
         log.warning("There are no staged policies; dim_policy is not written")
         return rows
-    return warehouse.replace("dim_policy", rows)
+    return warehouse.replace(POLICY_TABLE, rows)
 
 
 def load_policy_types(warehouse: Warehouse, policies: DataFrame) -> DataFrame:
@@ -76,14 +83,14 @@ def load_policy_types(warehouse: Warehouse, policies: DataFrame) -> DataFrame:
     if "policy_type_id" not in policies.columns or policies.isEmpty():
         log.warning("There are no staged policy type ids; dim_policy_type is not written")
         return policies.drop(*set(policies.columns) - set(POLICY_TYPE_COLUMNS)).limit(0)
-    return warehouse.replace("dim_policy_type", policy_type_dimension(policies))
+    return warehouse.replace(POLICY_TYPE_TABLE, policy_type_dimension(policies))
 
 
 def load_addresses(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
     """Rebuild ``dim_address``."""
-    return warehouse.replace("dim_address", address_dimension(customers))
+    return warehouse.replace(ADDRESS_TABLE, address_dimension(customers))
 
 
 def load_regions(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
     """Rebuild ``dim_region``."""
-    return warehouse.replace("dim_region", region_dimension(customers))
+    return warehouse.replace(REGION_TABLE, region_dimension(customers))

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.operators.joins import lookup, not_matching
-from coverbook.plans.history_load import rejects_table
+from coverbook.operators.joins import broadcast_if_small, lookup, not_matching
 from coverbook.runtime import materialize, run_together
 from coverbook.sources.feeds import Feeds
-from coverbook.sources.warehouse import Warehouse
+from coverbook.sources.warehouse import Warehouse, rejects_table
 
 RELEASED_TABLE = "released_transactions"
 WAITING_TABLE = "waiting_transactions"
@@ -18,7 +17,7 @@ _WAITED_FOR = """CASE
     WHEN policy_known_from <= batch_date THEN 'customer'
     ELSE 'both' END"""
 _RELEASED_ON = """CASE WHEN policy_known_from IS NOT NULL AND customer_known_from IS NOT NULL
-    THEN greatest(batch_date, policy_known_from, customer_known_from) END"""
+    THEN greatest(policy_known_from, customer_known_from) END"""
 
 
 def release_transactions(feeds: Feeds, warehouse: Warehouse) -> None:
@@ -27,25 +26,36 @@ def release_transactions(feeds: Feeds, warehouse: Warehouse) -> None:
     Rows held by earlier runs are tried again. Rows that lack an id can never be released and are
     quarantined. Runs must come in batch order; repeating one loads nothing twice.
     """
+    transactions = feeds.transactions
     identified = F.isnotnull("policy_id") & F.isnotnull("customer_id")
-    arrived = feeds.transactions.where(identified)
-    hopeless = feeds.transactions.where(~identified).withColumn("reason", F.lit("missing id"))
-    policies, customers, _ = run_together(
+    hopeless = transactions.where(~identified).withColumn("reason", F.lit("missing id"))
+    candidates, policies, customers, _ = run_together(
         warehouse.spark,
+        lambda: _with_waiting(warehouse, transactions.where(identified)),
         lambda: _register(warehouse, feeds.policies, "policy"),
         lambda: _register(warehouse, feeds.customers, "customer"),
         lambda: warehouse.append_unseen(rejects_table(RELEASED_TABLE), hopeless, ["row_id"]),
     )
-    waiting = warehouse.read_or_empty(WAITING_TABLE, arrived.schema)
-    candidates = waiting.unionByName(not_matching(arrived, waiting.select("row_id"), "row_id"))
-    judged = materialize(
+    # Only the ids are joined with the registers; the few delays found are then joined back.
+    delays = materialize(
         lookup(lookup(candidates, policies, "policy_id"), customers, "customer_id")
-        .withColumns({"waited_for": F.expr(_WAITED_FOR), "released_on": F.expr(_RELEASED_ON)})
-        .drop("policy_known_from", "customer_known_from")
+        .selectExpr("row_id", f"{_WAITED_FOR} AS waited_for", f"{_RELEASED_ON} AS released_on")
+        .where("waited_for IS NOT NULL")
+    )
+    judged = lookup(candidates, broadcast_if_small(delays), "row_id").withColumn(
+        "released_on", F.expr("if(waited_for IS NULL, batch_date, released_on)")
     )
     # Rows leave the waiting table only after they are safely in the released one.
-    warehouse.append_unseen(RELEASED_TABLE, judged.where("released_on IS NOT NULL"), ["row_id"])
-    warehouse.replace(WAITING_TABLE, judged.where("released_on IS NULL"))
+    _release(warehouse, judged.where("released_on IS NOT NULL"))
+    warehouse.replace(WAITING_TABLE, judged.where("waited_for IS NOT NULL AND released_on IS NULL"))
+
+
+def _with_waiting(warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
+    waiting = warehouse.find(WAITING_TABLE)
+    if waiting is None:
+        return arrived
+    fresh = not_matching(arrived, broadcast_if_small(waiting.select("row_id")), "row_id")
+    return fresh.unionByName(waiting.select(*arrived.columns))
 
 
 def _register(warehouse: Warehouse, rows: DataFrame, entity: str) -> DataFrame:
@@ -56,6 +66,13 @@ def _register(warehouse: Warehouse, rows: DataFrame, entity: str) -> DataFrame:
     return warehouse.replace(table, known.groupBy(key).agg(F.min(since).alias(since)))
 
 
+def _release(warehouse: Warehouse, rows: DataFrame) -> None:
+    recent = None
+    if warehouse.find(RELEASED_TABLE) is not None:
+        recent = F.col("released_on") >= rows.agg(F.min("released_on")).first()[0]
+    warehouse.append_unseen(RELEASED_TABLE, rows, ["row_id"], within=recent)
+
+
 def held_transactions(warehouse: Warehouse) -> DataFrame:
     """Every row that was ever held: what it waited for, and when it was released, if it was."""
     rows = warehouse.read(RELEASED_TABLE).unionByName(warehouse.read(WAITING_TABLE))

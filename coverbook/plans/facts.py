@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from coverbook.operators.joins import lookup
+from coverbook.plans.dimensions import CUSTOMER_TABLE, POLICY_TABLE
 from coverbook.plans.staging import staged_transactions
 from coverbook.sources.warehouse import Warehouse
 
@@ -57,12 +58,12 @@ def load_fact(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
 
     Without transactions nothing is written, so an empty delivery can't wipe out the fact.
     """
-    dimensions = warehouse.find("dim_policy"), warehouse.find("dim_customer")
+    dimensions = warehouse.find(POLICY_TABLE), warehouse.find(CUSTOMER_TABLE)
     rows = transaction_fact(transactions, *dimensions)
-    count = transactions.count()
-    if count == 0:
+    if transactions.isEmpty():
         log.warning("There are no transactions; %s is not written", FACT_TABLE)
         return rows
     stored = warehouse.replace(FACT_TABLE, rows)
-    log.info("%s holds %d rows with columns %s", FACT_TABLE, count, ", ".join(stored.columns))
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s holds %d rows of %s", FACT_TABLE, stored.count(), ", ".join(stored.columns))
     return stored

@@ -1,56 +1,99 @@
 """Upserting rows into a stored type 2 dimension, in whatever order they arrive.
 
 The versions alone are not enough to place a late row: if A was confirmed on day 3 and a B of day 2
-turns up afterwards, the confirmation becomes a version. So each dimension keeps a log of all rows
-it has accepted, and an upsert rebuilds from it the keys that the new rows touch.
+turns up afterwards, the confirmation becomes a version. So each dimension keeps a log of the rows
+it has accepted, and an upsert replays that log from the earliest day that it brings.
+
+The dimension is partitioned by the period in which a version ended. An upsert rewrites the current
+versions and the periods from its earliest day on; older history is neither read nor written.
 """
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.operators.columns import union_all
-from coverbook.operators.joins import broadcast_if_small, matching, not_matching
+from coverbook.operators.history import History
+from coverbook.operators.joins import TouchedKeys
 from coverbook.runtime import run_together
-from coverbook.sources.warehouse import Warehouse
+from coverbook.sources.folders import EVERYTHING
+from coverbook.sources.warehouse import Warehouse, log_table, rejects_table
 
+log = logging.getLogger(__name__)
 
-def log_table(table: str) -> str:
-    """The table of all rows that ``table`` has accepted."""
-    return f"{table}_log"
+# The partition column, and its value for current versions.
+CLOSED_IN = "closed_in"
+STILL_OPEN = 999_999_999
 
 
-def rejects_table(table: str) -> str:
-    """The table of the rows that ``table`` could not take, each with a ``reason``."""
-    return f"{table}_rejects"
+def _unchanged(versions: DataFrame) -> DataFrame:
+    return versions
 
 
-def upserted_history(
-    warehouse: Warehouse,
-    table: str,
-    key: str,
-    rows: DataFrame,
-    versions_of: Callable[[DataFrame], DataFrame],
-    identity: Sequence[str] = ("row_id",),
-) -> DataFrame:
-    """Log ``rows``, quarantine those without a ``key``, and return the new content of ``table``.
+@dataclass(frozen=True)
+class HistoryTable:
+    """A stored type 2 dimension.
 
-    ``versions_of`` turns all logged rows of some keys into their versions. Other keys' stored
-    versions pass through. Rows are recognised by ``identity``, so applying them again is harmless.
+    ``describe`` adds derived columns, such as keys and hashes, to versions before they are stored.
+    ``period`` turns the day of a change into the number of its partition.
     """
-    accepted = rows.where(F.isnotnull(key))
-    rejected = rows.where(F.isnull(key)).withColumn("reason", F.lit(f"no {key}"))
-    stored = warehouse.find(table)
-    touched, *_ = run_together(
-        warehouse.spark,
-        lambda: None if stored is None else broadcast_if_small(accepted.select(key).distinct()),
-        lambda: warehouse.append_unseen(log_table(table), accepted, identity),
-        lambda: warehouse.append_unseen(rejects_table(table), rejected, identity),
-    )
-    logged = warehouse.read(log_table(table))
-    if stored is None:
-        return versions_of(logged)
-    rebuilt = versions_of(matching(logged, touched, key))
-    derived = set(stored.columns) - set(rebuilt.columns)
-    return union_all([rebuilt, not_matching(stored.drop(*derived), touched, key)])
+
+    warehouse: Warehouse
+    name: str
+    history: History
+    describe: Callable[[DataFrame], DataFrame] = _unchanged
+    period: Callable[[Column], Column] = F.year
+
+    def upsert(self, rows: DataFrame, *, redo: DataFrame | None = None) -> DataFrame:
+        """Expire the versions that ``rows`` change, insert the new ones and return the table.
+
+        Rows without a key are quarantined. Applying rows again changes nothing, so a failed upsert
+        is simply repeated. ``redo`` lists stored versions that have to be described again.
+        """
+        stored = self.warehouse.find(self.name)
+        if stored is None:
+            return self._store(self._versions(self._accept(rows, None)), EVERYTHING)
+
+        key, day = self.history.key, self.history.changed_on
+        news = rows.select(key, day) if redo is None else union_all([rows.select(key, day), redo])
+        (first_day, first_period), touched = run_together(
+            self.warehouse.spark,
+            lambda: news.agg(F.min(day), self.period(F.min(day))).first(),
+            lambda: TouchedKeys(news.select(key)),
+        )
+        if first_day is None:
+            return stored
+
+        replayed = F.col(day) >= first_day
+        logged = self._accept(rows, replayed).where(replayed)
+        rewritten = stored.where(F.col(CLOSED_IN) >= first_period).drop(CLOSED_IN)
+        observed = [name for name in stored.columns if name in logged.columns]
+        carried = rewritten.where(~replayed).select(*observed, self.history.interval[0])
+        rebuilt = self._versions(touched.affected(union_all([logged, carried])))
+        return self._store(union_all([rebuilt, touched.spared(rewritten)]), first_period)
+
+    def _accept(self, rows: DataFrame, within: Column | None) -> DataFrame:
+        """Log the rows that have a key, quarantine the others, and return the whole log."""
+        key, identity, append = self.history.key, self.history.order, self.warehouse.append_unseen
+        accepted = rows.where(F.isnotnull(key))
+        rejected = rows.where(F.isnull(key)).withColumn("reason", F.lit(f"no {key}"))
+        run_together(
+            self.warehouse.spark,
+            lambda: append(log_table(self.name), accepted, identity, within=within),
+            lambda: append(rejects_table(self.name), rejected, identity, within=within),
+        )
+        return self.warehouse.read(log_table(self.name))
+
+    def _versions(self, rows: DataFrame) -> DataFrame:
+        return self.describe(self.history.versions(rows))
+
+    def _store(self, versions: DataFrame, since: float) -> DataFrame:
+        ended = self.period(F.col(self.history.interval[1]))
+        versions = versions.withColumn(CLOSED_IN, F.coalesce(ended, F.lit(STILL_OPEN)).cast("int"))
+        stored = self.warehouse.replace(self.name, versions, partition_by=CLOSED_IN, since=since)
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s holds %d rows", self.name, stored.count())
+        return stored

@@ -57,9 +57,9 @@ def stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_customer_dim(spark: SparkSession, data_dir: str, cutover: date = CUTOVER) -> DataFrame:
     """Load the customer history up to ``cutover``, then upsert the later batches into it."""
     warehouse = Warehouse.temporary(spark)
-    staged = staging.CUSTOMERS.stage(warehouse, Feeds(spark, data_dir).customers)
-    dimensions.upsert_customers(warehouse, staged.where(F.col("batch_date") < cutover))
-    return dimensions.upsert_customers(warehouse, staged.where(F.col("batch_date") >= cutover))
+    for run in Feeds(spark, data_dir).split_at(cutover):
+        dimensions.upsert_customers(warehouse, run.customers)
+    return dimensions.stored_customers(warehouse)
 
 
 def build_policy_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def load_fact_with_dimensions(feeds: Feeds, transactions: DataFrame) -> DataFram
         feeds.spark,
         lambda: staging.TRANSACTIONS.stage(warehouse, transactions),
         lambda: dimensions.load_policies(warehouse, feeds.policies),
-        lambda: dimensions.upsert_customers(warehouse, staging.staged_customers(feeds.customers)),
+        lambda: dimensions.upsert_customers(warehouse, feeds.customers),
     )
     return load_fact(warehouse, staged)
 

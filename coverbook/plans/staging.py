@@ -11,7 +11,7 @@ from coverbook.functions.dates import parse_dates
 from coverbook.operators.columns import normalize_names, union_all, with_expected
 from coverbook.operators.picking import first_per_key
 from coverbook.runtime import run_together
-from coverbook.sources.feeds import ADDRESS_COLUMNS, SCHEMAS, Feeds
+from coverbook.sources.feeds import ADDRESS_COLUMNS, LANDING_COLUMNS, SCHEMAS, Feeds
 from coverbook.sources.warehouse import Warehouse
 
 CUSTOMER_DATES = ("dob",)
@@ -30,8 +30,8 @@ CUSTOMER_ATTRIBUTES = (
 
 def drop_repeats(rows: DataFrame) -> DataFrame:
     """Of the rows of one batch that say the same, keep the one that landed first."""
-    content = [f"`{name}`" for name in rows.columns if name not in ("row_id", "source_file")]
-    return first_per_key(rows, content, ["row_id"])
+    content = [f"`{name}`" for name in rows.columns if name not in LANDING_COLUMNS]
+    return first_per_key(rows, [*content, "batch_date"], ["row_id"])
 
 
 def with_customer_columns(rows: DataFrame) -> DataFrame:
@@ -52,9 +52,14 @@ def combine_customer_batches(batches: Iterable[DataFrame]) -> DataFrame:
     return rows.select(*known, *[f"`{name}`" for name in sorted(set(rows.columns) - set(known))])
 
 
+def parsed_customers(raw: DataFrame) -> DataFrame:
+    """Customers with all tracked attributes and with parsed birth dates."""
+    return parse_dates(with_customer_columns(raw), *CUSTOMER_DATES)
+
+
 def staged_customers(raw: DataFrame) -> DataFrame:
     """Customers with parsed birth dates, once per batch and content."""
-    return drop_repeats(parse_dates(with_customer_columns(raw), *CUSTOMER_DATES))
+    return drop_repeats(parsed_customers(raw))
 
 
 def staged_policies(raw: DataFrame) -> DataFrame:
@@ -98,7 +103,8 @@ STAGED_FEEDS = (CUSTOMERS, POLICIES, TRANSACTIONS)
 
 def ingest_feeds(feeds: Feeds, warehouse: Warehouse) -> None:
     """Replace the three raw tables with the input folder's CSV or Parquet feeds."""
-    run_together(warehouse.spark, *[partial(feed.ingest, feeds, warehouse) for feed in STAGED_FEEDS])
+    actions = [partial(feed.ingest, feeds, warehouse) for feed in STAGED_FEEDS]
+    run_together(warehouse.spark, *actions)
 
 
 def ingest_customer_batches(warehouse: Warehouse, batches: Iterable[DataFrame]) -> DataFrame:

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.dates import days_late, parse_dates
+from coverbook.functions.text import code_of
 from coverbook.operators.picking import first_per_key, latest_per_key
 from coverbook.plans.staging import CUSTOMER_DATES, POLICY_DATES, staged_transactions
 from coverbook.sources.feeds import FEED_ORDER
 
 DUE = "next_premium_dt"
 PAID = "actual_premium_paid_dt"
+IS_ACTIVE = "policy_status = 'Active'"
 
 # Months between two installments, by policy term.
 TERM_MONTHS = {"Monthly": 1, "Quarterly": 3, "Half-Yearly": 6, "Yearly": 12}
@@ -39,15 +41,50 @@ def settled_payments(transactions: DataFrame) -> DataFrame:
     return rows.where("payment_status = 'Settled' AND days_late IS NOT NULL")
 
 
+def parsed_policies(policies: DataFrame) -> DataFrame:
+    """Policy rows with parsed start and end dates."""
+    return parse_dates(policies, *POLICY_DATES)
+
+
 def first_policies(policies: DataFrame) -> DataFrame:
     """Each policy as it was issued, with parsed dates. Rows without an id count as one policy."""
-    return parse_dates(first_per_key(policies, ["policy_id"], FEED_ORDER), *POLICY_DATES)
+    return parsed_policies(first_per_key(policies, ["policy_id"], FEED_ORDER))
 
 
 def latest_policies(policies: DataFrame) -> DataFrame:
     """Each identified policy as last delivered, with parsed dates."""
-    rows = latest_per_key(policies.where("policy_id IS NOT NULL"), ["policy_id"], FEED_ORDER)
-    return parse_dates(rows, *POLICY_DATES)
+    identified = parsed_policies(policies).where("policy_id IS NOT NULL")
+    return latest_per_key(identified, ["policy_id"], FEED_ORDER)
+
+
+def issued_policies(policies: DataFrame, *columns: str) -> DataFrame:
+    """Each policy's start and other ``columns`` as issued, and its ``days_to_lapse``, if it did.
+
+    Policies issued without a readable start are left out.
+    """
+    first_row = F.min_by(F.struct("policy_start_dt", *columns), F.struct(*FEED_ORDER))
+    lapsed_on = F.expr("min(batch_date) FILTER (WHERE policy_status = 'Lapsed')")
+    issued = (
+        parsed_policies(policies)
+        .where("policy_id IS NOT NULL")
+        .groupBy("policy_id")
+        .agg(first_row.alias("issued"), lapsed_on.alias("lapsed_on"))
+        .where("issued.policy_start_dt IS NOT NULL")
+    )
+    return issued.selectExpr(
+        "policy_id", "issued.*", "datediff(lapsed_on, issued.policy_start_dt) AS days_to_lapse"
+    )
+
+
+def holdings(policies: DataFrame) -> DataFrame:
+    """The `latest_policies` that have a holder and a type, with the ``type_code``."""
+    held = latest_policies(policies).where("customer_id IS NOT NULL AND policy_type IS NOT NULL")
+    return held.withColumn("type_code", code_of("policy_type"))
+
+
+def dated_holdings(policies: DataFrame) -> DataFrame:
+    """The `holdings` that have a start date."""
+    return holdings(policies).where("policy_start_dt IS NOT NULL")
 
 
 def latest_customers(customers: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ from coverbook.sources.warehouse import Warehouse
 
 
 def _stage(warehouse: Warehouse) -> None:
-    run_together(warehouse.spark, *[partial(feed.stage, warehouse) for feed in staging.STAGED_FEEDS])
+    actions = [partial(feed.stage, warehouse) for feed in staging.STAGED_FEEDS]
+    run_together(warehouse.spark, *actions)
 
 
 def _dimensions(warehouse: Warehouse) -> None:
@@ -52,8 +53,12 @@ def _fact(warehouse: Warehouse) -> None:
 STEP_TABLES = {
     "ingest": [feed.raw_table for feed in staging.STAGED_FEEDS],
     "stage": [feed.table for feed in staging.STAGED_FEEDS],
-    "dimensions": ["dim_customer", "dim_policy", "dim_policy_type"],
-    "transform": ["dim_address", "dim_region"],
+    "dimensions": [
+        dimensions.CUSTOMER_TABLE,
+        dimensions.POLICY_TABLE,
+        dimensions.POLICY_TYPE_TABLE,
+    ],
+    "transform": [dimensions.ADDRESS_TABLE, dimensions.REGION_TABLE],
     "fact": [FACT_TABLE],
 }
 STEPS = tuple(STEP_TABLES)
@@ -73,10 +78,11 @@ def load_warehouse(feeds: Feeds, warehouse: Warehouse, steps: Sequence[str] = ST
 
 def load_summary(warehouse: Warehouse) -> DataFrame:
     """Each table of the load with the number of the step that writes it and its row count."""
-    return union_all(
-        warehouse.row_counts(tables).select("table_name", F.lit(number).alias("step_no"), "row_count")
+    counts = union_all(
+        warehouse.row_counts(tables).withColumn("step_no", F.lit(number))
         for number, tables in enumerate(STEP_TABLES.values(), start=1)
     )
+    return counts.select("table_name", "step_no", "row_count")
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
@@ -84,13 +90,18 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 
     It stays tied to the tables as they are now, even if it is evaluated after a later load.
     """
-    customers = warehouse.read_or_empty("dim_customer", "is_current boolean")
-    policies = warehouse.read_or_empty("dim_policy", "row_id bigint")
+    customers = warehouse.read_or_empty(dimensions.CUSTOMER_TABLE, "is_current boolean")
+    policies = warehouse.read_or_empty(dimensions.POLICY_TABLE, "policy_id string")
     facts = warehouse.read_or_empty(FACT_TABLE, "total_policy_amt decimal(18,2)")
-    return union_all([customers, policies, facts.withColumn("is_fact", F.lit(True))]).agg(
+    marked = [
+        customers.select("is_current"),
+        policies.selectExpr("true AS is_policy"),
+        facts.selectExpr("true AS is_fact", "total_policy_amt"),
+    ]
+    return union_all(marked).agg(
         F.count("is_current").alias("customer_versions"),
         F.count_if("is_current").alias("current_customers"),
-        F.count("row_id").alias("policies"),
+        F.count("is_policy").alias("policies"),
         F.count("is_fact").alias("fact_rows"),
         total("total_policy_amt").alias("total_policy_amt"),
     )

@@ -1,0 +1,75 @@
+"""How customers changed over time."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from coverbook.functions.text import code_of
+from coverbook.operators.history import History
+from coverbook.operators.joins import lasting, lookup
+from coverbook.plans.dimensions import CUSTOMER_HISTORY
+from coverbook.plans.staging import parsed_customers
+from coverbook.sources.feeds import FEED_ORDER
+
+_PLACE = ("region_name", "state_province", "city", "postal_code")
+
+
+def change_log(customers: DataFrame) -> DataFrame:
+    """One row per changed attribute of each customer version, with its old and new value."""
+    changes = CUSTOMER_HISTORY.changes(parsed_customers(customers)).where("previous IS NOT NULL")
+    pairs = ", ".join(
+        f"struct('{name}', string(previous.{name}), string({name}))"
+        for name in CUSTOMER_HISTORY.tracked
+    )
+    compared = changes.selectExpr(
+        "row_id",
+        "customer_id",
+        "batch_date AS changed_on",
+        f"inline(array({pairs})) AS (attribute, old_value, new_value)",
+    )
+    return compared.where("old_value IS DISTINCT FROM new_value").select(
+        "row_id", "attribute", "customer_id", "changed_on", "old_value", "new_value"
+    )
+
+
+def address_timeline(customer_versions: DataFrame, address_versions: DataFrame) -> DataFrame:
+    """Where each customer lived: the star's customer versions, cut at their address's changes."""
+    residents = lasting(customer_versions).selectExpr(
+        "customer_id", "row_id AS customer_row_id", "address_id", "effective_from", "effective_to"
+    )
+    places = lasting(address_versions).selectExpr(
+        "address_id",
+        "row_id AS address_row_id",
+        "effective_from AS place_from",
+        "effective_to AS place_to",
+        *_PLACE,
+    )
+    overlap = F.expr(
+        "(place_to IS NULL OR effective_from < place_to)"
+        " AND (effective_to IS NULL OR place_from < effective_to)"
+    )
+    return lookup(residents, places, "address_id", where=overlap).selectExpr(
+        "customer_id",
+        "greatest(effective_from, place_from) AS valid_from",
+        "least(effective_to, place_to) AS valid_to",
+        "customer_row_id",
+        "address_row_id",
+        "address_id",
+        *_PLACE,
+    )
+
+
+def migration_flows(customers: DataFrame) -> DataFrame:
+    """Per year and pair of regions, the moves from one to the other and the customers who moved."""
+    located = customers.where("region_name IS NOT NULL").select(
+        "customer_id", *FEED_ORDER, code_of("region_name").alias("to_region")
+    )
+    moves = History("customer_id", ("to_region",), FEED_ORDER).changes(located)
+    return (
+        moves.where("previous IS NOT NULL")
+        .groupBy(
+            F.year("batch_date").alias("move_year"),
+            F.col("previous.to_region").alias("from_region"),
+            "to_region",
+        )
+        .agg(F.count("*").alias("moves"), F.count_distinct("customer_id").alias("customers"))
+    )

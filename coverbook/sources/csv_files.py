@@ -50,18 +50,23 @@ def export_csv(rows: DataFrame, folder: str, *, partition_by: Sequence[str] = ()
     if len(rows.columns) - len(partition_by) == 1:
         # A lone empty field would be a blank line, which readers skip.
         writer = writer.options(nullValue='""', emptyValue='""')
-    return LoadFolder(rows.sparkSession, folder).write(writer.partitionBy(*partition_by), full=True)
+    target = LoadFolder(rows.sparkSession, folder)
+    return target.write(writer.partitionBy(*partition_by), rows.schema)
 
 
 def read_export(
-    spark: SparkSession, folder: str, schema: StructType | str, *, line_breaks: bool = True
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str | None = None,
+    *,
+    line_breaks: bool = True,
 ) -> DataFrame:
-    """Read the newest export in ``folder``.
+    """Read the newest export in ``folder``, by default with the schema of the exported table.
 
     Pass ``line_breaks=False`` if no value spans lines; Spark can then split large files.
     """
-    paths = LoadFolder(spark, folder).live_paths()
-    if not paths:
+    export = LoadFolder(spark, folder).snapshot()
+    if export is None:
         raise FileNotFoundError(f"No complete export in {folder}")
     reader = spark.read.options(**DIALECT, lineSep="\n", multiLine=line_breaks, mode="FAILFAST")
-    return reader.schema(schema).csv(paths)
+    return reader.schema(schema or export.schema).csv(export.paths)

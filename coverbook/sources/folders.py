@@ -4,25 +4,36 @@ Overwriting a folder deletes its files before the new ones exist, so a failed jo
 and a job cannot read the table it replaces. Every write here goes to a new numbered subfolder,
 a *load*, which counts only once Spark has marked it with ``_SUCCESS``::
 
-    dim_customer/load=000001-full/              superseded
-    dim_customer/load=000002-full/              live
-    dim_customer/load=000003-add-upserts_7/     live: appended, labelled "upserts_7"
-    dim_customer/load=000004-full/              no _SUCCESS: ignored
+    fact/load=000001-full/           superseded
+    fact/load=000002-full/           live in its partitions before 2014
+    fact/load=000003-since2014/      live: replaced the partitions from 2014 on
+    fact/load=000004-add-batch_7/    live: appended, labelled "batch_7"
+    fact/load=000005-full/           no _SUCCESS: ignored
 
 One job writes to a folder at a time. Superseded loads are left to the storage's retention rules.
 """
 
+import json
+import math
 import re
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
-_LOAD_NAME = re.compile(r"load=(\d+)-(full|add)(?:-(\w+))?")
+# What a load replaces, stated as the first partition that it takes over.
+EVERYTHING = -math.inf
+NOTHING = math.inf
+
+_KINDS = {"full": EVERYTHING, "add": NOTHING}
+_LOAD_NAME = re.compile(r"load=(\d+)-(full|add|since(\d+))(?:-(\w+))?")
+_SCHEMA_FILE = "_schema.json"
 
 
 def hadoop_path(spark: SparkSession, location: str):
     """The Hadoop file system and path objects of a location on any storage Spark can reach."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -36,51 +47,86 @@ class Load(NamedTuple):
     """One write to a `LoadFolder`."""
 
     number: int
-    full: bool
+    replaces: float
     label: str | None
     path: str
 
 
+class Snapshot(NamedTuple):
+    """The content of a `LoadFolder` at one moment. Later loads don't change it."""
+
+    paths: list[str]
+    schema: StructType
+
+
 class LoadFolder:
-    """A folder whose content is its newest complete full load and the loads appended since."""
+    """A folder whose content is what its complete loads wrote and no later one replaced."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self.location = location.rstrip("/")
 
-    def _loads(self, marker: str = "") -> list[Load]:
-        paths = find_paths(self._spark, f"{self.location}/load=*{marker}")
-        names = [_LOAD_NAME.fullmatch(path.removesuffix(marker).split("/")[-1]) for path in paths]
-        return sorted(
-            Load(int(name[1]), name[2] == "full", name[3], f"{self.location}/{name[0]}")
-            for name in names
-            if name
-        )
-
-    def _complete(self) -> list[Load]:
-        return self._loads("/_SUCCESS")
-
-    def live_paths(self) -> list[str]:
-        """The loads that make up the present content; none if nothing was ever written."""
+    def snapshot(self) -> Snapshot | None:
+        """The present content, or None if no load has ever completed."""
         loads = self._complete()
-        start = max((load.number for load in loads if load.full), default=0)
-        return [load.path for load in loads if load.number >= start]
-
-    def superseded_paths(self) -> list[str]:
-        """The loads that a later full load has replaced, which new readers no longer need."""
-        start = max((load.number for load in self._complete() if load.full), default=0)
-        return [load.path for load in self._loads() if load.number < start]
+        if not loads:
+            return None
+        paths, replaced = [], NOTHING
+        for load in reversed(loads):
+            paths += self._parts_before(load, replaced)
+            replaced = min(replaced, load.replaces)
+        return Snapshot(paths, self._schema(loads[-1]))
 
     def has_label(self, label: str) -> bool:
         """Whether a load with this label has completed."""
         return any(load.label == label for load in self._complete())
 
-    def write(self, writer: DataFrameWriter, *, full: bool, label: str | None = None) -> str:
-        """Save a prepared writer as the next load and return the load's path."""
+    def write(
+        self,
+        writer: DataFrameWriter,
+        schema: StructType,
+        *,
+        replaces: float = EVERYTHING,
+        label: str | None = None,
+    ) -> str:
+        """Save a prepared writer as the next load and return the load's path.
+
+        ``schema`` is kept with it, so that readers need not open every file to learn the columns.
+        """
         number = max((load.number for load in self._loads()), default=0) + 1
-        name = f"load={number:06d}-{'full' if full else 'add'}" + (f"-{label}" if label else "")
+        kind = {first: kind for kind, first in _KINDS.items()}.get(replaces, f"since{replaces}")
+        name = f"load={number:06d}-{kind}" + (f"-{label}" if label else "")
         if not _LOAD_NAME.fullmatch(name):
-            raise ValueError(f"A label holds only letters, digits and underscores: {label!r}")
+            raise ValueError(f"Not a valid name for a load: {name!r}")
         path = f"{self.location}/{name}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+        filesystem, schema_file = hadoop_path(self._spark, f"{path}/{_SCHEMA_FILE}")
+        with closing(filesystem.create(schema_file, False)) as stream:
+            stream.write(schema.json().encode())
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.mode("append").save(path)
         return path
+
+    def _loads(self, marker: str = "") -> list[Load]:
+        paths = find_paths(self._spark, f"{self.location}/load=*{marker}")
+        names = [_LOAD_NAME.fullmatch(path.removesuffix(marker).split("/")[-1]) for path in paths]
+        return sorted(
+            Load(int(n[1]), _KINDS.get(n[2]) or int(n[3]), n[4], f"{self.location}/{n[0]}")
+            for n in names
+            if n
+        )
+
+    def _complete(self) -> list[Load]:
+        return self._loads("/_SUCCESS")
+
+    def _parts_before(self, load: Load, replaced: float) -> list[str]:
+        if replaced == EVERYTHING:
+            return []
+        if replaced == NOTHING:
+            return [load.path]
+        partitions = find_paths(self._spark, f"{load.path}/*=*")
+        return [path for path in partitions if int(path.rpartition("=")[2]) < replaced]
+
+    def _schema(self, load: Load) -> StructType:
+        filesystem, schema_file = hadoop_path(self._spark, f"{load.path}/{_SCHEMA_FILE}")
+        with closing(filesystem.open(schema_file)) as stream:
+            return StructType.fromJson(json.loads(stream.readAllBytes()))

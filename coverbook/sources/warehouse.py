@@ -3,20 +3,30 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverbook.operators.columns import empty_frame, union_all
-from coverbook.operators.joins import not_matching
+from coverbook.operators.joins import broadcast_if_small, not_matching
 from coverbook.runtime import scratch_folder
-from coverbook.sources.folders import LoadFolder, find_paths
+from coverbook.sources.folders import EVERYTHING, NOTHING, LoadFolder, find_paths
 
 
 class MissingTable(LookupError):
     """The warehouse has no table of the requested name."""
 
 
+def log_table(table: str) -> str:
+    """The name of the table of all rows that ``table`` has accepted."""
+    return f"{table}_log"
+
+
+def rejects_table(table: str) -> str:
+    """The name of the table of the rows that ``table`` could not take, each with a ``reason``."""
+    return f"{table}_rejects"
+
+
 class Warehouse:
     """A folder of tables. Readers see a write only once it is complete; see `LoadFolder`.
 
@@ -27,14 +37,17 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        # Schemas of the loads written through this object; reading them needs no footer scan.
-        self._written: dict[str, StructType] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the session's shared scratch space."""
         return cls(spark, scratch_folder(spark))
 
+    @classmethod
+    def at(cls, spark: SparkSession, location: str | None) -> "Warehouse":
+        """The warehouse at ``location``, or a temporary one if that is None."""
+        return cls.temporary(spark) if location is None else cls(spark, location)
+
     def folder(self, table: str) -> LoadFolder:
         """The folder that holds a table's loads."""
         if not re.fullmatch(r"[A-Za-z]\w*", table):
@@ -51,22 +64,17 @@ class Warehouse:
         counts = [empty_frame(self.spark, "table_name string, row_count bigint")]
         for table in self.tables() if tables is None else tables:
             rows = self.read_or_empty(table, StructType())
-            counts.append(rows.agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count")))
+            counts.append(rows.selectExpr(f"'{table}' AS table_name", "count(*) AS row_count"))
         return union_all(counts)
 
-    def find(self, table: str, schema: StructType | str | None = None) -> DataFrame | None:
+    def find(self, table: str) -> DataFrame | None:
         """The table, or None if it was never written. A table that can't be read is an error."""
         folder = self.folder(table)
-        paths = folder.live_paths()
-        if not paths:
+        snapshot = folder.snapshot()
+        if snapshot is None:
             return None
-        written = [self._written.get(path) for path in paths]
-        if schema is None and all(other == written[0] for other in written):
-            schema = written[0]
-        reader = self.spark.read.options(basePath=folder.location, mergeSchema=True)
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*paths).drop("load")
+        reader = self.spark.read.option("basePath", folder.location).schema(snapshot.schema)
+        return reader.parquet(*snapshot.paths).drop("load")
 
     def read(self, table: str) -> DataFrame:
         """The table, which must exist."""
@@ -76,8 +84,8 @@ class Warehouse:
         return rows
 
     def read_or_empty(self, table: str, schema: StructType | str) -> DataFrame:
-        """The table read with a declared schema; no rows if it was never written."""
-        rows = self.find(table, schema)
+        """The table; if it was never written, no rows of the given ``schema``."""
+        rows = self.find(table)
         return empty_frame(self.spark, schema) if rows is None else rows
 
     def replace(
@@ -86,28 +94,56 @@ class Warehouse:
         rows: DataFrame,
         *,
         label: str | None = None,
-        partition_by: Sequence[str] = (),
+        partition_by: str | None = None,
+        since: float = EVERYTHING,
     ) -> DataFrame:
-        """Make ``rows`` the whole table and return it as stored. They may derive from the table."""
-        self._write(table, rows, True, label, partition_by)
+        """Replace the table by ``rows``, which may derive from it, and return it as stored.
+
+        A table partitioned by a whole number, such as a year, can be replaced from the partition
+        ``since`` on. The earlier partitions are then not rewritten, only added to.
+        """
+        if since != EVERYTHING and partition_by is None:
+            raise ValueError("Only a partitioned table can be replaced in part.")
+        self._write(table, rows, since, label, partition_by)
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame, *, label: str | None = None) -> None:
-        """Add ``rows`` to the table, creating it if it is absent."""
-        self._write(table, rows, False, label, ())
+        """Add ``rows`` to the table, creating it if it is absent. Columns are matched by name."""
+        self._write(table, rows, NOTHING, label, None)
+
+    def append_unseen(
+        self, table: str, rows: DataFrame, identity: Sequence[str], *, within: Column | None = None
+    ) -> None:
+        """Append those ``rows`` whose ``identity`` values the table does not hold yet.
 
-    def append_unseen(self, table: str, rows: DataFrame, identity: Sequence[str]) -> None:
-        """Append those ``rows`` whose ``identity`` values the table does not hold yet."""
-        stored = self.find(table, rows.select(*identity).schema)
+        ``within`` is a condition that all ``rows`` meet. It lets the scan skip the other files.
+        """
+        stored = self.find(table)
         if stored is not None:
-            rows = not_matching(rows, stored.distinct(), identity, nulls_match=True)
+            seen = (stored if within is None else stored.where(within)).select(*identity).distinct()
+            rows = not_matching(rows, broadcast_if_small(seen), identity, nulls_match=True)
         self.append(table, rows)
 
     def _write(
-        self, table: str, rows: DataFrame, full: bool, label: str | None, parts: Sequence[str]
+        self, table: str, rows: DataFrame, replaces: float, label: str | None, part: str | None
     ) -> None:
         folder = self.folder(table)
         if label and folder.has_label(label):
             return
-        writer = rows.write.format("parquet").partitionBy(*parts)
-        self._written[folder.write(writer, full=full, label=label)] = rows.schema.toNullable()
+        schema = rows.schema
+        if replaces != EVERYTHING and (kept := folder.snapshot()):
+            schema = _widened(kept.schema, schema)
+        writer = rows.write.format("parquet")
+        writer = writer.partitionBy(part) if part else writer
+        folder.write(writer, schema, replaces=replaces, label=label)
+
+
+def _widened(stored: StructType, added: StructType) -> StructType:
+    """The stored columns followed by the new ones. A column can't change its type."""
+    for field in added:
+        if field.name in stored.names and stored[field.name].simpleString() != field.simpleString():
+            raise ValueError(
+                f"Cannot add {field.simpleString()} to a table that holds "
+                f"{stored[field.name].simpleString()}"
+            )
+    return StructType([*stored, *[field for field in added if field.name not in stored.names]])

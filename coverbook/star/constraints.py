@@ -1,10 +1,12 @@
 """Checking the star's declared constraints on its stored tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverbook.operators.columns import union_all
 from coverbook.operators.joins import lookup
-from coverbook.sources.warehouse import Warehouse
+from coverbook.runtime import materialize
+from coverbook.sources.warehouse import Warehouse, rejects_table
 from coverbook.star.tables import StarTable
 
 
@@ -12,12 +14,8 @@ class ConstraintError(ValueError):
     """Stored rows break a declared constraint."""
 
 
-def violations(warehouse: Warehouse, table: StarTable) -> DataFrame:
-    """The primary key of each row that breaks a constraint, with the list of those ``broken``.
-
-    Checked are required values, unique keys, foreign keys and one current version per business
-    key. Only the key columns are read.
-    """
+def _tested(warehouse: Warehouse, table: StarTable) -> tuple[DataFrame, dict[str, Column]]:
+    """The stored rows, and for each rule the condition under which a row breaks it."""
     stored = table.read(warehouse)
     rows = stored
     rules = {f"{name} is null": F.isnull(name) for name in (table.primary_key, *table.required)}
@@ -29,7 +27,7 @@ def violations(warehouse: Warehouse, table: StarTable) -> DataFrame:
 
     for parent in table.foreign_keys:
         name = parent.primary_key
-        keys = parent.read(warehouse).select(name, F.lit(True).alias(f"_found_{name}")).distinct()
+        keys = parent.read(warehouse).selectExpr(name, f"true AS _found_{name}").distinct()
         rows = lookup(rows, keys, name)
         rules[f"{name} is not in {parent.name}"] = F.isnotnull(name) & F.isnull(f"_found_{name}")
 
@@ -42,16 +40,46 @@ def violations(warehouse: Warehouse, table: StarTable) -> DataFrame:
         rows = lookup(rows, rivals.where("_current > 1"), table.business_key)
         is_later = F.col(table.primary_key) > F.col("_first_current")
         rules["second current version"] = F.col("is_current") & is_later
+    return rows, rules
 
+
+def violations(warehouse: Warehouse, table: StarTable) -> DataFrame:
+    """The primary key of each row that breaks a constraint, with the list of those ``broken``.
+
+    Checked are required values, unique keys, foreign keys and one current version per business
+    key. Only the key columns are read.
+    """
+    rows, rules = _tested(warehouse, table)
     broken = F.array_compact(F.array(*[F.when(test, rule) for rule, test in rules.items()]))
     offending = rows.where(F.greatest(F.lit(False), *rules.values()))
     return offending.select(table.primary_key, broken.alias("broken"))
 
 
-def verify(warehouse: Warehouse, table: StarTable) -> None:
-    """Raise `ConstraintError`, saying how often each rule is broken, unless the table is sound."""
-    rules = violations(warehouse, table).select(F.explode("broken").alias("rule"))
-    counts = sorted(rules.groupBy("rule").count().collect())
-    if counts:
+def table_report(warehouse: Warehouse, table: StarTable) -> DataFrame:
+    """One row: the table's rows, current versions, quarantined rows and `violations`."""
+    has_history = table.business_key is not None
+    is_current = "is_current" if has_history else "false AS is_current"
+    rejects = warehouse.read_or_empty(rejects_table(table.name), "reason string")
+    marked = [
+        table.read(warehouse).selectExpr("true AS is_stored", is_current),
+        rejects.selectExpr("true AS is_rejected"),
+        violations(warehouse, table).selectExpr("true AS is_violation"),
+    ]
+    return union_all(marked).agg(
+        F.lit(table.name).alias("table_name"),
+        F.count("is_stored").alias("row_count"),
+        F.when(F.lit(has_history), F.count_if("is_current")).alias("current_rows"),
+        F.count("is_rejected").alias("rejected_rows"),
+        F.count("is_violation").alias("violations"),
+    )
+
+
+def verify(warehouse: Warehouse, table: StarTable) -> DataFrame:
+    """Return the `table_report` of a sound table, or raise `ConstraintError` with the details."""
+    report = materialize(table_report(warehouse, table))
+    if report.first()["violations"]:
+        rules = violations(warehouse, table).select(F.explode("broken").alias("rule"))
+        counts = sorted(rules.groupBy("rule").count().collect())
         details = "; ".join(f"{rule} ({count} rows)" for rule, count in counts)
         raise ConstraintError(f"{table.name}: {details}")
+    return report

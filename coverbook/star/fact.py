@@ -1,20 +1,22 @@
 """The star's transaction fact: each transaction once, linked to the versions valid on its date."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.dates import date_key, days_late
 from coverbook.functions.text import source_region
 from coverbook.operators.columns import union_all
+from coverbook.operators.joins import matching
 from coverbook.operators.picking import first_per_key
-from coverbook.plans.history_load import rejects_table
 from coverbook.plans.views import DUE, PAID, TRANSACTION_IDENTITY, with_identity, with_txn_date
 from coverbook.runtime import materialize
 from coverbook.sources.feeds import FEED_ORDER
-from coverbook.sources.warehouse import Warehouse
+from coverbook.sources.folders import EVERYTHING, NOTHING
+from coverbook.sources.warehouse import Warehouse, rejects_table
 from coverbook.star import tables
-from coverbook.star.histories import with_version_key
-from coverbook.star.lookups import with_lookup_key
+from coverbook.star.links import outdated, with_lookup_key, with_version_key
 
 REJECTS_TABLE = rejects_table(tables.FACT.name)
 
@@ -31,35 +33,51 @@ def load_transactions(warehouse: Warehouse, transactions: DataFrame) -> DataFram
 
     The stored and the quarantined rows compete with the new ones, so a correction replaces its
     transaction, a rerun adds nothing, and a row is retried once its policy or customer is there.
+    Years before the first stored row that has to change are added to, but not rewritten.
     """
     incoming = _unlinked(transactions)
-    stored = tables.FACT.read(warehouse).select(*incoming.columns)
+    columns = incoming.columns
     quarantined = warehouse.read_or_empty(REJECTS_TABLE, incoming.schema)
-    candidates = with_identity(union_all([incoming, stored, quarantined]))
+    pending = incoming.unionByName(quarantined.selectExpr(*columns))
+    since = _first_year_to_rewrite(warehouse, pending)
+    stored = tables.FACT.read(warehouse).where(F.col("txn_year") >= since)
+
+    candidates = with_identity(pending.unionByName(stored.selectExpr(*columns)))
     newest_first = [*map(F.desc, FEED_ORDER), "load_ts"]
-    winners = first_per_key(candidates, TRANSACTION_IDENTITY, newest_first)
-    linked = materialize(_linked(warehouse, winners.select(*incoming.columns)))
+    winners = first_per_key(candidates, TRANSACTION_IDENTITY, newest_first).selectExpr(*columns)
+    linked = materialize(_linked(warehouse, winners).withColumn("reason", F.expr(_REASON)))
 
     # Rows leave the quarantine only after they are safely in the fact.
-    fact = tables.FACT.replace(warehouse, _described(linked.where("reason IS NULL")))
-    rejected = linked.where("reason IS NOT NULL").select(*incoming.columns, "reason")
+    fact = tables.FACT.replace(warehouse, _described(linked.where("reason IS NULL")), since)
+    rejected = linked.where("reason IS NOT NULL").selectExpr(*columns, "reason")
     warehouse.replace(REJECTS_TABLE, rejected)
     return fact
 
 
+def _first_year_to_rewrite(warehouse: Warehouse, pending: DataFrame) -> float:
+    """The earliest year with a row that is delivered again or whose links no longer hold."""
+    stored = warehouse.find(tables.FACT.name)
+    if stored is None:
+        return EVERYTHING
+    delivered = with_identity(pending).select(*TRANSACTION_IDENTITY).distinct()
+    again = matching(with_identity(stored), delivered, TRANSACTION_IDENTITY, nulls_match=True)
+    stale = outdated(stored, partial(_linked, warehouse), *tables.FACT.link_columns)
+    years = again.select("txn_year").union(stale.select("txn_year"))
+    return years.agg(F.min("txn_year")).first()[0] or NOTHING
+
+
 def _unlinked(transactions: DataFrame) -> DataFrame:
     """The fact's columns that a transaction brings along itself."""
     rows = with_txn_date(transactions).withColumns(
         {"days_late": days_late(DUE, PAID), "load_ts": F.current_timestamp()}
     )
-    return rows.select(*[name for name in tables.FACT.schema.names if name in rows.columns])
+    return rows.selectExpr(*[name for name in tables.FACT.schema.names if name in rows.columns])
 
 
 def _linked(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     rows = with_version_key(rows, "txn_date", warehouse, tables.POLICY, "policy_type_sk")
     rows = with_version_key(rows, "txn_date", warehouse, tables.CUSTOMER)
-    rows = with_lookup_key(rows, "region_name", warehouse, tables.REGION)
-    return rows.withColumn("reason", F.expr(_REASON))
+    return with_lookup_key(rows, "region_name", warehouse, tables.REGION)
 
 
 def _described(rows: DataFrame) -> DataFrame:

@@ -2,12 +2,9 @@
 
 A version's surrogate key is the ``row_id`` of the feed row that opened it. That is unique, needs no
 counter shared between tasks, and comes out the same however the batches are grouped into runs.
-
-Links to other dimensions are resolved anew on every load, because the address or customer that a
-stored version names may have arrived since.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,25 +13,25 @@ from pyspark.sql import functions as F
 from coverbook.functions.dates import parse_dates
 from coverbook.functions.text import row_hash, source_region
 from coverbook.operators.history import History
-from coverbook.operators.joins import as_of
-from coverbook.plans.history_load import upserted_history
+from coverbook.plans.history_load import HistoryTable
 from coverbook.plans.staging import CUSTOMER_DATES, POLICY_DATES
-from coverbook.sources.feeds import ADDRESS_COLUMNS, FEED_ORDER, LANDING_COLUMNS
+from coverbook.runtime import materialize
+from coverbook.sources.feeds import ADDRESS_COLUMNS, FEED_ORDER
 from coverbook.sources.warehouse import Warehouse
 from coverbook.star import tables
-from coverbook.star.lookups import with_lookup_key
-from coverbook.star.tables import StarTable
+from coverbook.star.links import outdated, with_lookup_key, with_version_key
+from coverbook.star.tables import INTERVAL, StarTable
 
 BEGINNING_OF_TIME = date(1900, 1, 1)
-INTERVAL = ("effective_from", "effective_to")
 
 
-def _tracking(key: str, *tracked: str) -> History:
+def tracking(key: str, *tracked: str) -> History:
+    """A history in the star's manner: every key has a version on any day since 1900."""
     return History(key, tracked, FEED_ORDER, INTERVAL, backdate_to=BEGINNING_OF_TIME)
 
 
-ADDRESS_HISTORY = _tracking("address_id", *ADDRESS_COLUMNS)
-CUSTOMER_HISTORY = _tracking(
+ADDRESS_HISTORY = tracking("address_id", *ADDRESS_COLUMNS)
+CUSTOMER_HISTORY = tracking(
     "customer_id",
     "first_name",
     "last_name",
@@ -44,71 +41,62 @@ CUSTOMER_HISTORY = _tracking(
     "marital_status",
     "address_id",
 )
-POLICY_HISTORY = _tracking("policy_id", "policy_type", "policy_term", "policy_status", "premium_amt")
-
-
-def customer_versions(customers: DataFrame) -> DataFrame:
-    """The star's customer versions straight from the feed, for jobs that store nothing."""
-    return CUSTOMER_HISTORY.versions(parse_dates(customers, *CUSTOMER_DATES))
-
-
-def with_version_key(
-    rows: DataFrame, day: str, warehouse: Warehouse, table: StarTable, *more: str
-) -> DataFrame:
-    """Add the surrogate key, and ``more`` columns, of the stored version valid on ``day``."""
-    versions = table.read(warehouse).select(table.business_key, table.primary_key, *more, *INTERVAL)
-    return as_of(rows, versions, table.business_key, day)
+POLICY_HISTORY = tracking("policy_id", "policy_type", "policy_term", "policy_status", "premium_amt")
 
 
 def upsert_addresses(warehouse: Warehouse, addresses: DataFrame) -> DataFrame:
     """Apply address feed rows to ``dim_address_scd`` and link the versions to their region."""
-    versions = _upserted(warehouse, tables.ADDRESS, ADDRESS_HISTORY, addresses).withColumn(
-        "full_address", F.concat_ws(", ", "city", "state_province", "postal_code", "country")
-    )
-    linked = with_lookup_key(versions, "region_name", warehouse, tables.REGION)
-    return tables.ADDRESS.replace(warehouse, linked)
+
+    def link(versions: DataFrame) -> DataFrame:
+        full_address = F.concat_ws(", ", "city", "state_province", "postal_code", "country")
+        versions = versions.withColumn("full_address", full_address)
+        return with_lookup_key(versions, "region_name", warehouse, tables.REGION)
+
+    return _upsert(warehouse, tables.ADDRESS, ADDRESS_HISTORY, addresses, link)
 
 
 def upsert_customers(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
     """Apply customer feed rows to ``dim_customer_scd`` and link them to the address of the time."""
+
+    def link(versions: DataFrame) -> DataFrame:
+        return with_version_key(versions, "batch_date", warehouse, tables.ADDRESS)
+
     rows = parse_dates(customers, *CUSTOMER_DATES)
-    versions = _upserted(warehouse, tables.CUSTOMER, CUSTOMER_HISTORY, rows)
-    linked = with_version_key(versions, "batch_date", warehouse, tables.ADDRESS)
-    return tables.CUSTOMER.replace(warehouse, linked)
+    return _upsert(warehouse, tables.CUSTOMER, CUSTOMER_HISTORY, rows, link)
 
 
 def upsert_policies(warehouse: Warehouse, policies: DataFrame) -> DataFrame:
     """Apply policy feed rows to ``dim_policy_scd`` and link them to their type and holder."""
+
+    def link(versions: DataFrame) -> DataFrame:
+        typed = with_lookup_key(versions, "policy_type", warehouse, tables.POLICY_TYPE)
+        return with_version_key(typed, "batch_date", warehouse, tables.CUSTOMER)
+
     rows = parse_dates(policies, *POLICY_DATES)
-    untracked = ("policy_name", "customer_id", *POLICY_DATES)
-    versions = _upserted(warehouse, tables.POLICY, POLICY_HISTORY, rows, untracked)
-    typed = with_lookup_key(versions, "policy_type", warehouse, tables.POLICY_TYPE)
-    linked = with_version_key(typed, "batch_date", warehouse, tables.CUSTOMER)
-    return tables.POLICY.replace(warehouse, linked)
+    return _upsert(warehouse, tables.POLICY, POLICY_HISTORY, rows, link)
 
 
-def _upserted(
+def _upsert(
     warehouse: Warehouse,
     table: StarTable,
     history: History,
     rows: DataFrame,
-    untracked: Sequence[str] = (),
+    link: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    stamped = rows.select(
-        *LANDING_COLUMNS,
-        history.key,
-        *history.tracked,
-        *untracked,
-        F.current_timestamp().alias("load_ts"),
-    )
-
-    def versions_of(logged: DataFrame) -> DataFrame:
-        return history.versions(logged).withColumns(
-            {
-                table.primary_key: F.col("row_id"),
-                "row_hash": row_hash(*history.tracked),
-                "source_region": source_region("source_file"),
-            }
-        )
-
-    return upserted_history(warehouse, table.name, history.key, stamped, versions_of)
+    """Upsert ``rows``, and mend the stored versions whose links no longer hold."""
+
+    def describe(versions: DataFrame) -> DataFrame:
+        derived = {
+            table.primary_key: F.col("row_id"),
+            "row_hash": row_hash(*history.tracked),
+            "source_region": source_region("source_file"),
+        }
+        return table.conform(link(versions).withColumns(derived))
+
+    redo = None
+    if (stored := warehouse.find(table.name)) is not None:
+        stale = outdated(stored, link, *table.link_columns)
+        redo = materialize(stale.select(history.key, history.changed_on))
+    observed = [name for name in rows.columns if name in table.schema.names]
+    stamped = rows.selectExpr(*observed, "current_timestamp() AS load_ts")
+    return HistoryTable(warehouse, table.name, history, describe).upsert(stamped, redo=redo)

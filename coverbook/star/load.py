@@ -9,57 +9,47 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from coverbook.operators.columns import union_all
-from coverbook.plans.history_load import rejects_table
 from coverbook.plans.steps import step
 from coverbook.runtime import run_together
 from coverbook.sources.feeds import Feeds
 from coverbook.sources.warehouse import Warehouse
 from coverbook.star import histories, tables
 from coverbook.star.calendar import load_dates
-from coverbook.star.constraints import verify, violations
+from coverbook.star.constraints import table_report, verify
 from coverbook.star.fact import load_transactions
 from coverbook.star.lookups import load_lookup
 from coverbook.star.tables import StarTable
 
 
-def load_star(feeds: Feeds, warehouse: Warehouse, fiscal_first_month: int = 1) -> None:
-    """Load and verify all seven tables. The first failing load or check raises `StepFailed`."""
+def load_star(feeds: Feeds, warehouse: Warehouse, fiscal_first_month: int = 1) -> DataFrame:
+    """Load and verify all seven tables, and return their `table_report`.
 
-    def load(table: StarTable, loader: Callable[..., DataFrame], *inputs) -> None:
+    The first failing load or check raises `StepFailed`.
+    """
+
+    def load(table: StarTable, loader: Callable[..., DataFrame], *inputs) -> DataFrame:
         with step(f"load {table.name}"):
             loader(warehouse, *inputs)
         with step(f"check {table.name}"):
-            verify(warehouse, table)
+            return verify(warehouse, table)
 
-    run_together(
+    reports = run_together(
         warehouse.spark,
         partial(load, tables.DATE, load_dates, feeds.transactions, fiscal_first_month),
         partial(load, tables.REGION, load_lookup, tables.REGION, feeds.regions),
         partial(load, tables.POLICY_TYPE, load_lookup, tables.POLICY_TYPE, feeds.policy_types),
     )
-    load(tables.ADDRESS, histories.upsert_addresses, feeds.addresses)
-    load(tables.CUSTOMER, histories.upsert_customers, feeds.customers)
-    load(tables.POLICY, histories.upsert_policies, feeds.policies)
-    load(tables.FACT, load_transactions, feeds.transactions)
-
-
-def star_summary(warehouse: Warehouse) -> DataFrame:
-    """Per stored table: its rows, current versions, quarantined rows and constraint violations."""
-    return union_all(_table_summary(warehouse, table) for table in tables.TABLES)
-
-
-def _table_summary(warehouse: Warehouse, table: StarTable) -> DataFrame:
-    current = F.count_if("is_current") if table.business_key else F.lit(None).cast("bigint")
-    rejects = warehouse.read_or_empty(rejects_table(table.name), "reason string")
-    counts = union_all(
-        [
-            table.read(warehouse).agg(F.count("*").alias("row_count"), current.alias("current_rows")),
-            rejects.agg(F.count("*").alias("rejected_rows")),
-            violations(warehouse, table).agg(F.count("*").alias("violations")),
-        ]
-    )
-    merged = [F.max(name).alias(name) for name in counts.columns]
-    return counts.agg(F.lit(table.name).alias("table_name"), *merged)
+    reports += [
+        load(tables.ADDRESS, histories.upsert_addresses, feeds.addresses),
+        load(tables.CUSTOMER, histories.upsert_customers, feeds.customers),
+        load(tables.POLICY, histories.upsert_policies, feeds.policies),
+        load(tables.FACT, load_transactions, feeds.transactions),
+    ]
+    return union_all(reports)
+
+
+def check_star(warehouse: Warehouse) -> DataFrame:
+    """The `table_report` of each table as it is stored now, without loading anything."""
+    return union_all(table_report(warehouse, table) for table in tables.TABLES)

@@ -1,12 +1,10 @@
 """The region and policy type lookups."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverbook.functions.text import code_of
 from coverbook.operators.columns import union_all
 from coverbook.operators.joins import lookup, not_matching
-from coverbook.operators.numbering import number_rows
 from coverbook.sources.warehouse import Warehouse
 from coverbook.star.tables import StarTable
 
@@ -19,23 +17,10 @@ def load_lookup(warehouse: Warehouse, table: StarTable, entries: DataFrame) -> D
     """
     (code,), key = table.unique, table.primary_key
     stored = table.read(warehouse)
-    highest = stored.agg(F.max(key)).first()[0] or 0
-    new = number_rows(not_matching(entries, stored.select(code), code), [code], key, after=highest)
-    known = lookup(entries, stored.select(code, key, "load_ts"), code, how="inner")
+    listed = lookup(entries, stored.select(code, key, "load_ts"), code)
     retired = not_matching(stored, entries.select(code), code)
-    return table.replace(warehouse, union_all([new, known, retired]))
-
-
-def with_lookup_key(rows: DataFrame, name: str, warehouse: Warehouse, table: StarTable) -> DataFrame:
-    """Add the lookup's surrogate key for the code of column ``name``; null if it is not listed."""
-    (code,) = table.unique
-    keys = table.read(warehouse).select(code, table.primary_key)
-    return lookup(rows.withColumn(code, code_of(name)), keys, code).drop(code)
-
-
-def with_lookup_codes(rows: DataFrame, warehouse: Warehouse, *lookups: StarTable) -> DataFrame:
-    """Add the codes that the rows' surrogate keys of the given lookups stand for."""
-    for table in lookups:
-        codes = table.read(warehouse).select(table.primary_key, *table.unique)
-        rows = lookup(rows, codes, table.primary_key)
-    return rows
+    # The lists are kept by hand and don't grow with the business, so one window can number them.
+    keyed_first = Window.orderBy(F.asc_nulls_last(key), code)
+    highest = F.zeroifnull(F.max(key).over(keyed_first))
+    next_key = highest + F.count_if(F.isnull(key)).over(keyed_first)
+    return table.replace(warehouse, union_all([listed, retired]).withColumn(key, next_key))

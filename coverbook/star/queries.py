@@ -16,10 +16,11 @@ from coverbook.sources.warehouse import Warehouse
 from coverbook.star import histories, tables
 from coverbook.star.calendar import load_dates
 from coverbook.star.fact import load_transactions
-from coverbook.star.load import load_star, star_summary
-from coverbook.star.lookups import load_lookup, with_lookup_codes
+from coverbook.star.links import with_lookup_codes
+from coverbook.star.load import load_star
+from coverbook.star.lookups import load_lookup
 
-_VERSION_COLUMNS = (*histories.INTERVAL, "is_current", "row_hash")
+_VERSION_COLUMNS = (*tables.INTERVAL, "is_current", "row_hash")
 _SOURCE_COLUMNS = ("source_region", "source_file")
 
 
@@ -68,14 +69,10 @@ def star_address_history(spark: SparkSession, data_dir: str, cutover: date = CUT
 def star_customer_history(spark: SparkSession, data_dir: str, cutover: date = CUTOVER) -> DataFrame:
     """Load the customer history in two runs, split at ``cutover``, linked to the addresses."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.temporary(spark)
-    history, increment = feeds.split_at(cutover)
-    # The second run links all versions again, so the first need not wait for the addresses.
-    run_together(
-        spark,
-        lambda: histories.upsert_addresses(warehouse, feeds.addresses),
-        lambda: histories.upsert_customers(warehouse, history.customers),
-    )
-    return histories.upsert_customers(warehouse, increment.customers).select(
+    histories.upsert_addresses(warehouse, feeds.addresses)
+    for run in feeds.split_at(cutover):
+        histories.upsert_customers(warehouse, run.customers)
+    return tables.CUSTOMER.read(warehouse).select(
         "customer_sk",
         "row_id",
         "customer_id",
@@ -89,16 +86,14 @@ def star_customer_history(spark: SparkSession, data_dir: str, cutover: date = CU
 def star_policy_history(spark: SparkSession, data_dir: str, cutover: date = CUTOVER) -> DataFrame:
     """Load the policy history in two runs, split at ``cutover``, linked to types and holders."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.temporary(spark)
-    history, increment = feeds.split_at(cutover)
-    # The second run links all versions again, so the first need not wait for their parents.
     run_together(
         spark,
         lambda: load_lookup(warehouse, tables.POLICY_TYPE, feeds.policy_types),
         lambda: histories.upsert_customers(warehouse, feeds.customers),
-        lambda: histories.upsert_policies(warehouse, history.policies),
     )
-    stored = histories.upsert_policies(warehouse, increment.policies)
-    return with_lookup_codes(stored, warehouse, tables.POLICY_TYPE).select(
+    for run in feeds.split_at(cutover):
+        histories.upsert_policies(warehouse, run.policies)
+    return with_lookup_codes(tables.POLICY.read(warehouse), warehouse, tables.POLICY_TYPE).select(
         "policy_sk",
         "row_id",
         "policy_id",
@@ -158,6 +153,4 @@ def star_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and verify the whole star, and summarise its seven tables."""
-    warehouse = Warehouse.temporary(spark)
-    load_star(Feeds(spark, data_dir), warehouse)
-    return star_summary(warehouse)
+    return load_star(Feeds(spark, data_dir), Warehouse.temporary(spark))

@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from coverbook.operators.columns import with_expected
+from coverbook.sources.folders import EVERYTHING
 from coverbook.sources.warehouse import Warehouse
 
 
@@ -28,27 +28,45 @@ class StarTable:
     defaults: Mapping[str, str] = field(default_factory=dict)
     foreign_keys: tuple["StarTable", ...] = ()
     business_key: str | None = None
-    partition_by: tuple[str, ...] = ()
+    partition_by: str | None = None
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         """The declared columns, followed by the load timestamp that every table has."""
         return StructType.fromDDL(f"{self.columns}, load_ts timestamp")
 
+    @property
+    def link_columns(self) -> list[str]:
+        """The columns that hold another table's surrogate key."""
+        keys = [name for name in self.schema.names if name.endswith("_sk")]
+        return [name for name in keys if name != self.primary_key]
+
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The stored rows; none before the first load."""
-        schema = self.schema
-        return warehouse.read_or_empty(self.name, schema).select(*schema.names)
+        return warehouse.read_or_empty(self.name, self.schema).selectExpr(*self.schema.names)
 
-    def replace(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` with exactly the declared columns, types and defaults."""
-        schema = self.schema
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with exactly the declared columns, types and defaults."""
         defaults = {"load_ts": "current_timestamp()", **self.defaults}
-        filled = with_expected(rows, schema).withColumns(
-            {name: F.coalesce(name, F.expr(default)) for name, default in defaults.items()}
-        )
-        return warehouse.replace(self.name, filled.to(schema), partition_by=self.partition_by)
+        present = rows.columns
+
+        def declared(column: StructField) -> str:
+            value = column.name if column.name in present else "NULL"
+            if column.name in defaults:
+                value = f"coalesce({value}, {defaults[column.name]})"
+            return f"CAST({value} AS {column.dataType.simpleString()}) AS {column.name}"
+
+        return rows.selectExpr(*map(declared, self.schema))
+
+    def replace(
+        self, warehouse: Warehouse, rows: DataFrame, since: float = EVERYTHING
+    ) -> DataFrame:
+        """Store the conformed ``rows``, in place of everything or of the partitions ``since``."""
+        rows = self.conform(rows)
+        return warehouse.replace(self.name, rows, partition_by=self.partition_by, since=since)
+
 
+INTERVAL = ("effective_from", "effective_to")
 
 # The feed row that opened a version, the version's interval, and the hash of its tracked values.
 _VERSION = """row_id bigint, batch_date date, effective_from date, effective_to date,
@@ -106,7 +124,7 @@ POLICY = StarTable(
         {_VERSION}, {_SOURCE}""",
     required=("policy_id", "effective_from"),
     defaults={"is_current": "true"},
-    foreign_keys=(POLICY_TYPE,),
+    foreign_keys=(POLICY_TYPE, CUSTOMER),
     business_key="policy_id",
 )
 FACT = StarTable(
@@ -124,7 +142,7 @@ FACT = StarTable(
     required=("policy_sk", "customer_sk", "date_key"),
     defaults={"is_reversal": "false"},
     foreign_keys=(POLICY, CUSTOMER, DATE, REGION, POLICY_TYPE),
-    partition_by=("txn_year",),
+    partition_by="txn_year",
 )
 
 # Parents come before the tables that refer to them.
