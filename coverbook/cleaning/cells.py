@@ -1,8 +1,8 @@
 """From the text of a line to typed cells.
 
-Spark's CSV reader repairs or skips what it can't read and does not say on which line. The drops
-must be accounted for line by line, so their lines are split by the strict rule instead: a field is
-either wholly in double quotes, with inner ones doubled, or has neither commas nor quotes.
+Spark's CSV parser repairs what it can't read, so a cut or overfull line would pass for a record.
+Lines are therefore held to the strict rule first: a field is either wholly in double quotes, with
+inner ones doubled, or has neither commas nor quotes.
 """
 
 from pyspark.sql import Column
@@ -12,39 +12,28 @@ from coverbook.cleaning.layout import DATE, FIELDS, ID, TEXT
 from coverbook.functions.dates import parse_date
 from coverbook.functions.text import MISSING_TOKENS
 
-_FIELD = r'((?:"[^"]*+")++|[^,"]*+)'
+_FIELD = r'(?:(?:"[^"]*+")++|[^,"]*+)'
 _ID = r"^ *\d{1,18}(?:\.0)? *\z"
 _AMOUNT = r"^ *-?\d{1,13}(?:\.\d\d?)? *\z"
 
 
-def fields_of(line: str) -> Column:
-    """The array of a line's fields, still quoted. It ends early if the line is malformed."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G{_FIELD},"), 1)
-
-
 def field_count(line: str) -> Column:
     """The number of a line's fields; null if the line is empty or malformed."""
-    text = F.col(line)
-    is_record = text.rlike(rf"^{_FIELD}(?:,{_FIELD}){{{len(FIELDS) - 1}}}+\z")
-    is_well_formed = (text != "") & text.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
-    return F.when(is_record, len(FIELDS)).when(is_well_formed, F.size(fields_of(line)))
-
-
-def unquoted(field: str) -> Column:
-    """The cell of a well-formed field, which is given as a SQL expression."""
-    inside = f"substr({field}, 2, length({field}) - 2)"
-    return F.expr(f"""if(startswith({field}, '"'), replace({inside}, '""', '"'), {field})""")
+    return F.expr(rf"""CASE
+        WHEN {line} RLIKE r'^{_FIELD}(?:,{_FIELD}){{{len(FIELDS) - 1}}}+\z' THEN {len(FIELDS)}
+        WHEN {line} <> '' AND {line} RLIKE r'^{_FIELD}(?:,{_FIELD})*+\z'
+            THEN length(regexp_replace({line}, '"[^"]*"|[^,"]+', '')) + 1 END""")
 
 
-def unless_missing(cell: str) -> Column:
-    """The cell unchanged, or null if, trimmed, it is one of the `MISSING_TOKENS`."""
-    return F.expr(f"if(trim({cell}) IN {MISSING_TOKENS}, NULL, {cell})")
+def split_record(line: str) -> Column:
+    """The struct of a record's cells, named by position. Empty cells are null."""
+    return F.from_csv(line, ", ".join(f"{name} string" for name in FIELDS), {"escape": '"'})
 
 
 def read_as(cell: str, kind: str) -> Column:
-    """The cell as text, date, id or an amount of a decimal type; null if it is not of that kind."""
+    """The cell as text, date, id or an amount of a decimal type; null if missing or unreadable."""
     if kind == TEXT:
-        return F.col(cell)
+        return F.expr(f"if(trim({cell}) IN {MISSING_TOKENS}, NULL, {cell})")
     if kind == DATE:
         return parse_date(cell)
     form, digits = (_ID, f"substring_index({cell}, '.', 1)") if kind == ID else (_AMOUNT, cell)

@@ -15,34 +15,33 @@ from coverbook.sources.drop_files import number_lines, scan_lines
 GOOD = "good"
 
 _IS_RECORD = f"fields <=> {len(FIELDS)}"
-_HAS_NAME_HEADERS = " AND ".join(
-    rf"{name} RLIKE r'(?i)^ *{header} *\z'" for name, header in NAME_HEADERS.items()
-)
+# The lambda also keeps the projection of all cells out of whole-stage code generation, which would
+# make one method of it that is too long for the JVM to compile.
+_IS_HEADER = rf"""array_join(
+    transform(array({", ".join(f"cells.{name}" for name in NAME_HEADERS)}), c -> trim(c)), ',', ''
+    ) RLIKE r'(?i)^{",".join(NAME_HEADERS.values())}\z'"""
 _VERDICT = f"""CASE
+    WHEN is_header THEN '{GOOD}'
     WHEN header_fields IS NULL THEN 'no_header'
     WHEN header_fields <> {len(FIELDS)} THEN 'column_count'
-    WHEN NOT has_name_headers THEN 'name_columns'
-    ELSE '{GOOD}' END"""
+    ELSE 'name_columns' END"""
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Replace ``line_text`` by all that a line says by itself, as a header or as a record.
 
-    That is its number of ``fields``, whether it ``has_name_headers``, the 26 typed columns with
-    nulls for missing and unreadable cells, and, unless it is a record, its ``rejected_text``.
+    That is its number of ``fields``, whether it ``is_header`` of a good file, the 26 typed columns
+    with nulls for missing and unreadable cells, and, unless it is a record, its ``rejected_text``.
     """
-    split = lines.withColumns(
-        {"fields": cells.field_count("line_text"), "_fields": cells.fields_of("line_text")}
+    counted = lines.withColumn("fields", cells.field_count("line_text"))
+    split = counted.withColumn("cells", F.when(F.expr(_IS_RECORD), cells.split_record("line_text")))
+    typed = split.select(
+        F.expr("* EXCEPT (line_text, cells)"),
+        F.expr(f"{_IS_HEADER} AS is_header"),
+        F.expr(f"if({_IS_RECORD}, NULL, line_text) AS rejected_text"),
+        *[cells.read_as(f"cells.{name}", kind).alias(name) for name, kind in FIELDS.items()],
     )
-    by_position = {name: cells.unquoted(f"get(_fields, {at})") for at, name in enumerate(FIELDS)}
-    typed = (
-        split.withColumns(by_position)
-        .withColumn("has_name_headers", F.expr(_HAS_NAME_HEADERS))
-        .withColumn("rejected_text", F.expr(f"if({_IS_RECORD}, NULL, line_text)"))
-        .withColumns({name: cells.unless_missing(name) for name in FIELDS})
-        .withColumns({name: cells.read_as(name, kind) for name, kind in FIELDS.items()})
-    )
-    return merge_text(typed.drop("line_text", "_fields"), list(NAME_HEADERS), "customer_name")
+    return merge_text(typed, list(NAME_HEADERS), "customer_name")
 
 
 class Drops:
@@ -52,8 +51,10 @@ class Drops:
     a *record* if it has 29 well-formed fields, and otherwise empty or *broken*.
     """
 
-    def __init__(self, parsed_lines: DataFrame):
+    def __init__(self, parsed_lines: DataFrame, in_good_file: str | None = None):
+        """``in_good_file`` names a column that already says so of each line, if there is one."""
         self._lines = parsed_lines
+        self._in_good_file = in_good_file
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "Drops":
@@ -63,7 +64,7 @@ class Drops:
     @classmethod
     def from_scan(cls, scanned: DataFrame, folder: str) -> "Drops":
         """The files in a `scan_lines` of ``folder``. They are read and parsed once, right away."""
-        return cls(number_lines(parse_lines(scanned), folder))
+        return cls(number_lines(parse_lines(scanned), folder, "is_header"), "file_is_header")
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Drops":
@@ -73,7 +74,7 @@ class Drops:
     @cached_property
     def _headers(self) -> DataFrame:
         first_lines = self._lines.where("line_no = 1")
-        return first_lines.selectExpr("file_name", "fields AS header_fields", "has_name_headers")
+        return first_lines.selectExpr("file_name", "fields AS header_fields", "is_header")
 
     @cached_property
     def _body(self) -> DataFrame:
@@ -82,7 +83,7 @@ class Drops:
     @cached_property
     def good_files(self) -> DataFrame:
         """The ``file_name`` of each good file."""
-        return self._headers.where(f"{_VERDICT} = '{GOOD}'").select("file_name")
+        return self._headers.where("is_header").select("file_name")
 
     @cached_property
     def files(self) -> DataFrame:
@@ -93,7 +94,7 @@ class Drops:
             .groupBy("file_name")
             .agg(
                 F.max("header_fields").alias("header_fields"),
-                F.max("has_name_headers").alias("has_name_headers"),
+                F.max("is_header").alias("is_header"),
                 (F.count("in_body") - F.count("rejected_text")).alias("records"),
                 F.expr("count_if(rejected_text <> '') AS broken_lines"),
                 F.expr("count_if(rejected_text = '') AS empty_lines"),
@@ -119,8 +120,12 @@ class Drops:
     @cached_property
     def records(self) -> DataFrame:
         """The typed records of the good files. Missing and unreadable values are null."""
-        records = self._body.where(_IS_RECORD).selectExpr("file_name", "line_no", *MASTER_COLUMNS)
-        return matching(records, broadcast_if_small(self.good_files), "file_name")
+        records = self._body.where(_IS_RECORD)
+        if self._in_good_file:
+            records = records.where(self._in_good_file)
+        else:
+            records = matching(records, broadcast_if_small(self.good_files), "file_name")
+        return records.selectExpr("file_name", "line_no", *MASTER_COLUMNS)
 
     @cached_property
     def cleaned(self) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DatetimeType, FractionalType, NumericType, StringType
+from pyspark.sql.types import DatetimeType, FractionalType
 
 # What stands in for a missing value in the cleaned files, by column type.
 FILL_TEXT = "N/A"
@@ -33,14 +33,10 @@ def fill_missing(
     rows: DataFrame, *, text: str = FILL_TEXT, number: float = FILL_NUMBER, day: date = FILL_DATE
 ) -> DataFrame:
     """Replace nulls according to each column's declared type. Other types keep their nulls."""
-    fillers = {StringType: F.lit(text), NumericType: F.lit(number), DatetimeType: F.lit(day)}
-    return rows.withColumns(
-        {
-            field.name: F.coalesce(f"`{field.name}`", filler.cast(field.dataType.simpleString()))
-            for field in rows.schema
-            for kind, filler in fillers.items()
-            if isinstance(field.dataType, kind)
-        }
+    filled = rows.fillna(text).fillna(number)
+    dates = [field for field in rows.schema if isinstance(field.dataType, DatetimeType)]
+    return filled.withColumns(
+        {f.name: F.coalesce(f"`{f.name}`", F.lit(day).cast(f.dataType.typeName())) for f in dates}
     )
 
 

@@ -16,21 +16,24 @@ DATE_FORMS = {
 }
 
 
-def parse_date(column: str) -> Column:
+def parse_date(text: str) -> Column:
     """Read a text column as a date; anything but a real day in one of `DATE_FORMS` gives null.
 
     Each value is rearranged to year-month-day and cast. Trying Spark's datetime patterns in turn
-    would cost an exception per miss and depend on the session's time zone.
+    would cost an exception per miss and depend on the session's time zone. Plain ISO dates, by far
+    the most common, also skip the regular expression: given their shape, the cast checks the rest.
     """
-    text = f"trim(`{column}`)"
+    bare = f"trim({text})"
     return F.expr(rf"""try_cast(CASE
-        WHEN {text} RLIKE r'^{_ISO}(?: {_TIME})?\z'
-            THEN substr({text}, 1, 10)
-        WHEN {text} RLIKE r'^{DATE_FORMS["month_first"]}\z'
-            THEN concat(substr({text}, -4), '-', replace(substring_index({text}, '/', 2), '/', '-'))
-        WHEN {text} RLIKE r'^{DATE_FORMS["day_first"]}\z'
-            THEN concat(substr({text}, 7), substr({text}, 3, 4), substr({text}, 1, 2))
-        END AS DATE)""")
+        WHEN substr({text}, 11) IN ('', ' 00:00:00') AND {text} >= '19' AND {text} < '22'
+            AND substr({text}, 5, 1) = '-' AND substr({text}, 8, 1) = '-'
+            AND substr({text}, 10, 1) >= '0' AND substr({text}, 10, 1) <= '9' THEN {text}
+        WHEN NOT {text} RLIKE r'^ *(?:{"|".join(DATE_FORMS.values())}) *\z' THEN NULL
+        WHEN contains({text}, '/')
+            THEN concat(substr({bare}, -4), '-', replace(substring_index({bare}, '/', 2), '/', '-'))
+        WHEN substr({bare}, 3, 1) = '-'
+            THEN concat(substr({bare}, 7), substr({bare}, 3, 4), substr({bare}, 1, 2))
+        ELSE {text} END AS DATE)""")
 
 
 def parse_dates(rows: DataFrame, *columns: str) -> DataFrame:

@@ -4,6 +4,8 @@ Both take a number of passes that is logarithmic in the size of the problem, wor
 set of rows, and store each pass, so that a lost executor costs at most one pass.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,31 +13,25 @@ from coverbook.operators.columns import union_all
 from coverbook.operators.joins import lookup
 from coverbook.runtime import materialize
 
-# After this many doublings a path is longer than any table, so it must be a cycle.
-_MAX_DOUBLINGS = 48
+# Jumps per stored pass. After the last pass a path would be longer than any table: it is a cycle.
+_JUMPS = 3
+_MAX_PASSES = 24
 
 
 def trace_to_root(links: DataFrame) -> DataFrame:
     """Add to a forest's (``node``, ``parent``) links the node's ``root`` and the ``steps`` to it.
 
-    In each pass a node jumps to where its farthest known ancestor points, doubling its reach.
+    A node jumps to where its farthest known ancestor points, so each pass multiplies its reach.
     """
     pending = materialize(
         links.selectExpr("node", "parent", "parent AS root", "1L AS steps", "false AS arrived")
     )
     finished = []
-    for _ in range(_MAX_DOUBLINGS):
-        known = union_all([pending, *finished]).drop("parent")
-        jumps = known.toDF("root", "target", "length", "is_final")
-        moved = materialize(
-            lookup(pending, jumps, "root").selectExpr(
-                "node",
-                "parent",
-                "coalesce(target, root) AS root",
-                "steps + coalesce(length, 0) AS steps",
-                "coalesce(is_final, true) AS arrived",
-            )
+    for _ in range(_MAX_PASSES):
+        jumps = union_all([pending, *finished]).selectExpr(
+            "node AS root", "root AS target", "steps AS length", "arrived AS is_final"
         )
+        moved = materialize(reduce(_jump, [jumps] * _JUMPS, pending))
         finished.append(moved.where("arrived"))
         pending = moved.where("NOT arrived")
         if pending.isEmpty():
@@ -43,13 +39,23 @@ def trace_to_root(links: DataFrame) -> DataFrame:
     raise ValueError("The links contain a cycle.")
 
 
+def _jump(nodes: DataFrame, jumps: DataFrame) -> DataFrame:
+    return lookup(nodes, jumps, "root").selectExpr(
+        "node",
+        "parent",
+        "coalesce(target, root) AS root",
+        "steps + coalesce(length, 0) AS steps",
+        "coalesce(is_final, true) AS arrived",
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected (``a``, ``b``) edges, each ``node``'s ``component``: its smallest node.
 
-    The smallest node itself has no row. In each pass every node hooks onto its smallest smaller
-    neighbour and the resulting trees contract to their roots, until no edge is left.
+    The smallest node itself has no row. Every node hooks onto its smallest smaller neighbour, the
+    resulting trees contract to their roots, and the same is done to the edges left between them.
+    Two such contractions at least halve the nodes that still have an edge.
     """
-    labels = edges.selectExpr("a AS node", "a AS component").limit(0)
     contractions = []
     edges = _between_different_nodes(edges)
     while not edges.isEmpty():
@@ -57,6 +63,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = trace_to_root(hooks).selectExpr("node", "root AS component")
         contractions.append(roots)
         edges = _between_different_nodes(relabel(relabel(edges, "a", roots), "b", roots))
+    labels = contractions.pop() if contractions else edges.toDF("node", "component")
     for roots in reversed(contractions):
         labels = materialize(relabel(roots, "component", labels).unionByName(labels))
     return labels

@@ -1,8 +1,13 @@
-"""Naming the steps of a load, so that a failure says where the load stopped."""
+"""The steps of a load: saying which one failed, and remembering which ones are done."""
 
+import hashlib
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+
+from coverbook.sources.folders import find_paths, hadoop_path
+from coverbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -23,3 +28,30 @@ def step(name: str) -> Iterator[None]:
         yield
     except Exception as error:
         raise StepFailed(name, error) from error
+
+
+@dataclass(frozen=True)
+class Receipt:
+    """Stored proof that a step has run on this ``source`` and left these ``tables`` as they are.
+
+    It is an empty file named after that state, so any later write to one of the tables voids it.
+    """
+
+    warehouse: Warehouse
+    step: str
+    tables: Sequence[str]
+    source: str = ""
+
+    def exists(self) -> bool:
+        """Whether the step is done for the present state."""
+        return bool(find_paths(self.warehouse.spark, self._location()))
+
+    def issue(self) -> None:
+        """Record that the step has produced the present state."""
+        filesystem, path = hadoop_path(self.warehouse.spark, self._location())
+        filesystem.createNewFile(path)
+
+    def _location(self) -> str:
+        versions = [self.warehouse.folder(table).version() for table in self.tables]
+        digest = hashlib.sha256(f"{self.source} {versions}".encode()).hexdigest()
+        return f"{self.warehouse.location}/_receipts/{self.step}-{digest}"

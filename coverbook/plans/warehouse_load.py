@@ -1,7 +1,8 @@
 """The whole load of the operational warehouse, from the input folder to the fact table.
 
 Steps hand over through stored tables only, so each can run alone. Every write is all or nothing and
-every step can be repeated, so a load that stopped anywhere is simply started again.
+every step can be repeated, so a load that stopped anywhere is simply started again. It then skips
+the steps whose input and output have not changed since they last finished.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from coverbook.functions.money import total
 from coverbook.operators.columns import union_all
 from coverbook.plans import dimensions, staging
 from coverbook.plans.facts import FACT_TABLE, load_fact
-from coverbook.plans.steps import step
+from coverbook.plans.steps import Receipt, step
 from coverbook.runtime import run_together
 from coverbook.sources.feeds import Feeds
 from coverbook.sources.warehouse import Warehouse
@@ -63,17 +64,33 @@ STEP_TABLES = {
 }
 STEPS = tuple(STEP_TABLES)
 
+_FEED_NAMES = [feed.feed for feed in staging.STAGED_FEEDS]
 
-def load_warehouse(feeds: Feeds, warehouse: Warehouse, steps: Sequence[str] = STEPS) -> None:
-    """Run the given steps in their fixed order. The first failure raises `StepFailed`."""
+
+def load_warehouse(
+    feeds: Feeds, warehouse: Warehouse, steps: Sequence[str] = STEPS, *, force: bool = False
+) -> list[str]:
+    """Run the given steps in their fixed order, and return those that had work to do.
+
+    ``force`` also runs the steps that are up to date. The first failure raises `StepFailed`.
+    """
     unknown = sorted(set(steps) - set(STEPS))
     if unknown:
         raise ValueError(f"Unknown steps: {', '.join(unknown)}")
     actions = (partial(staging.ingest_feeds, feeds), _stage, _dimensions, _transform, _fact)
+    tables, worked = [], []
     for name, action in zip(STEPS, actions, strict=True):
-        if name in steps:
-            with step(name):
+        tables = [*tables, *STEP_TABLES[name]]
+        if name not in steps:
+            continue
+        with step(name):
+            source = feeds.fingerprint(*_FEED_NAMES) if name == "ingest" else ""
+            receipt = Receipt(warehouse, name, tables, source)
+            if force or not receipt.exists():
                 action(warehouse)
+                receipt.issue()
+                worked.append(name)
+    return worked
 
 
 def load_summary(warehouse: Warehouse) -> DataFrame:

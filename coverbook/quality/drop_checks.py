@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from coverbook.cleaning import cells
 from coverbook.cleaning.drops import Drops
 from coverbook.cleaning.layout import DATE, FIELDS, ID, MASTER_WIDTHS, TEXT
-from coverbook.operators.joins import matching
+from coverbook.operators.joins import lookup
 from coverbook.operators.sequences import OrderedGroups, max_before
 from coverbook.runtime import materialize
 
 _AMOUNT = "decimal(18,2)"
 
 
-def _field_is(kind: str) -> Column:
-    numbers = [number for number, other in enumerate(FIELDS.values(), start=1) if other == kind]
+def _field_is(*kinds: str) -> Column:
+    numbers = [number for number, kind in enumerate(FIELDS.values(), start=1) if kind in kinds]
     return F.col("field_no").isin(numbers)
 
 
@@ -24,38 +24,33 @@ def column_profile(lines: DataFrame) -> DataFrame:
     """For each field of each good file: what cleaning would fill, and whether amounts are whole."""
     records = lines.where((F.col("line_no") != 1) & (cells.field_count("line_text") == len(FIELDS)))
     values = (
-        records.select("file_name", F.posexplode(cells.fields_of("line_text")))
-        .withColumns({"field_no": F.col("pos") + 1, "cell": cells.unquoted("col")})
-        .withColumn("cell", cells.unless_missing("cell"))
+        records.select("file_name", cells.split_record("line_text").alias("cells"))
+        .selectExpr("file_name", "posexplode(array(cells.*))")
+        .withColumns({"field_no": F.col("pos") + 1, "cell": cells.read_as("col", TEXT)})
+        .withColumn("amount", F.when(~_field_is(TEXT, DATE, ID), cells.read_as("col", _AMOUNT)))
     )
-    is_amount = ~(_field_is(TEXT) | _field_is(DATE) | _field_is(ID))
     is_readable = (
         F.when(_field_is(TEXT), F.isnotnull("cell"))
-        .when(_field_is(DATE), F.isnotnull(cells.read_as("cell", DATE)))
-        .when(_field_is(ID), F.isnotnull(cells.read_as("cell", ID)))
+        .when(_field_is(DATE), F.isnotnull(cells.read_as("col", DATE)))
+        .when(_field_is(ID), F.isnotnull(cells.read_as("col", ID)))
         .otherwise(F.isnotnull("amount"))
     )
-    profile = (
-        values.withColumn("amount", F.when(is_amount, cells.read_as("cell", _AMOUNT)))
-        .groupBy("file_name", "field_no")
-        .agg(
-            F.count("*").alias("records"),
-            (F.count("*") - F.count("cell")).alias("missing_cells"),
-            (F.count("cell") - F.count_if(is_readable)).alias("unreadable_cells"),
-            F.max(F.length("cell")).alias("max_chars"),
-            F.bool_and(F.col("amount") == F.floor("amount")).alias("all_whole"),
-        )
+    profile = values.groupBy("file_name", "field_no").agg(
+        F.count("*").alias("records"),
+        (F.count("*") - F.count("cell")).alias("missing_cells"),
+        (F.count("cell") - F.count_if(is_readable)).alias("unreadable_cells"),
+        F.max(F.length("cell")).alias("max_chars"),
+        F.bool_and(F.col("amount") == F.col("amount").cast("bigint")).alias("all_whole"),
     )
-    return matching(profile, Drops.from_lines(lines).good_files, "file_name")
+    return lookup(profile, Drops.from_lines(lines).good_files, "file_name", how="inner")
 
 
-def overlong_values(cleaned: DataFrame) -> DataFrame:
-    """The cleaned values that exceed the width declared for their master column."""
+def overlong_values(records: DataFrame) -> DataFrame:
+    """The values that exceed the width declared for their column of the master table."""
     lengths = ", ".join(
         f"struct('{name}', length({name}), {width})" for name, width in MASTER_WIDTHS.items()
     )
-    any_overlong = " OR ".join(f"length({name}) > {width}" for name, width in MASTER_WIDTHS.items())
-    measured = cleaned.where(any_overlong).selectExpr(
+    measured = records.selectExpr(
         "file_name",
         "line_no",
         f"inline(array({lengths})) AS (column_name, actual_chars, max_chars)",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.dates import parse_date
 from coverbook.functions.text import code_of
-from coverbook.operators.joins import broadcast_if_small, lookup
+from coverbook.operators.joins import lookup
 from coverbook.plans.views import PAID, first_policies, ledger
 from coverbook.runtime import materialize
 
@@ -109,7 +109,7 @@ def regional_sample(transactions: DataFrame, one_in: int, seed: int) -> DataFram
     )
     candidates = lookup(
         rows,
-        broadcast_if_small(materialize(last_bands)),
+        materialize(last_bands),
         "region_code",
         how="inner",
         nulls_match=True,

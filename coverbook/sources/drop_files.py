@@ -7,7 +7,6 @@ deliver it in pieces, each as ``file_name=<name>/first_line=<number>/<any name>`
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coverbook.operators.joins import broadcast_if_small
 from coverbook.runtime import materialize
 from coverbook.sources.folders import hadoop_path
 
@@ -26,25 +25,34 @@ def scan_lines(spark: SparkSession, folder: str, *, stream: bool = False) -> Dat
     )
 
 
-def number_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Give ``file_name`` and ``line_no`` to the rows of `scan_lines`, or a projection of them.
+def number_lines(lines: DataFrame, folder: str, flag: str) -> DataFrame:
+    """Give ``file_name`` and ``line_no`` to the rows of a projection of `scan_lines`.
+
+    Every line also gets ``file_<flag>``: the value of the column ``flag`` on its file's line 1.
 
     Each split counts its own lines. That result is stored, so it can't change when tasks are
     retried, and each split is then shifted by the lengths of the splits before it in its file.
     """
     landed = materialize(lines.withColumn("_id", F.monotonically_increasing_id()))
     split = ["_path", "_split"]
-    splits = landed.groupBy(*split).agg(F.count("*").alias("lines"), F.max("_id").alias("last_id"))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("_path").orderBy("_split"))
     file_name, first_line = _identify(lines.sparkSession, folder)
-    shifts = splits.select(
-        *split,
+    splits = landed.groupBy(*split).agg(
         file_name.alias("file_name"),
-        (first_line + lines_so_far - 1 - F.col("last_id")).alias("_shift"),
+        first_line.alias("first_line"),
+        F.expr("count(*) AS lines"),
+        F.expr("max(_id) AS last_id"),
+        F.expr(f"min_by({flag}, _id) AS first_flag"),
     )
-    return landed.join(broadcast_if_small(materialize(shifts)), split).selectExpr(
-        "file_name", "_id + _shift AS line_no", *lines.drop(*split).columns
+    shifts = splits.selectExpr(
+        *split,
+        "file_name",
+        f"""bool_or(first_flag AND first_line = 1 AND _split = 0)
+            OVER (PARTITION BY file_name) AS file_{flag}""",
+        """first_line - 1 - last_id
+            + sum(lines) OVER (PARTITION BY file_name, _path ORDER BY _split) AS _shift""",
     )
+    numbered = landed.join(materialize(shifts), split).withColumn("line_no", F.expr("_id + _shift"))
+    return numbered.drop(*split, "_id", "_shift")
 
 
 def _identify(spark: SparkSession, folder: str) -> tuple[Column, Column]:

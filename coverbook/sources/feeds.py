@@ -66,17 +66,30 @@ class Feeds:
         if self._is_csv(name):
             return with_expected(self.as_delivered(name), StructType.fromDDL(SCHEMAS[name]))
         reader = self.spark.read.schema(SCHEMAS[name])
-        return self._narrow(name, reader.parquet(f"{self.folder}/{name}.parquet"))
+        return self._narrow(name, reader.parquet(self._path(name, "parquet")))
 
     def as_delivered(self, name: str) -> DataFrame:
         """A table with just the columns that its files have, declared or not."""
         if self._is_csv(name):
             declared = StructType.fromDDL(SCHEMAS[name])
-            return self._narrow(name, read_csv(self.spark, f"{self.folder}/{name}.csv", declared))
-        return self._narrow(name, self.spark.read.parquet(f"{self.folder}/{name}.parquet"))
+            return self._narrow(name, read_csv(self.spark, self._path(name, "csv"), declared))
+        return self._narrow(name, self.spark.read.parquet(self._path(name, "parquet")))
+
+    def fingerprint(self, *names: str) -> str:
+        """Text that changes with the batch range and with any file of the named tables.
+
+        Only the files' names, sizes and times are read.
+        """
+        paths = [path for name in names for path in find_paths(self.spark, self._path(name, "*"))]
+        files = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+        digest = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+        return f"{digest} {self.since} {self.before}"
+
+    def _path(self, name: str, suffix: str) -> str:
+        return f"{self.folder}/{name}.{suffix}"
 
     def _is_csv(self, name: str) -> bool:
-        return bool(find_paths(self.spark, f"{self.folder}/{name}.csv"))
+        return bool(find_paths(self.spark, self._path(name, "csv")))
 
     def _narrow(self, name: str, rows: DataFrame) -> DataFrame:
         if name.endswith("_feed") and self.since:

@@ -77,6 +77,10 @@ class LoadFolder:
             replaced = min(replaced, load.replaces)
         return Snapshot(paths, self._schema(loads[-1]))
 
+    def version(self) -> int:
+        """The number of the newest complete load; 0 if there is none."""
+        return max((load.number for load in self._complete()), default=0)
+
     def has_label(self, label: str) -> bool:
         """Whether a load with this label has completed."""
         return any(load.label == label for load in self._complete())

@@ -119,9 +119,11 @@ class Warehouse:
         ``within`` is a condition that all ``rows`` meet. It lets the scan skip the other files.
         """
         stored = self.find(table)
-        if stored is not None:
-            seen = (stored if within is None else stored.where(within)).select(*identity).distinct()
-            rows = not_matching(rows, broadcast_if_small(seen), identity, nulls_match=True)
+        if stored is not None and within is not None:
+            stored = stored.where(within)
+        if stored is not None and not stored.isEmpty():
+            seen = broadcast_if_small(stored.select(*identity).distinct())
+            rows = not_matching(rows, seen, identity, nulls_match=True)
         self.append(table, rows)
 
     def _write(

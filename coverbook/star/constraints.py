@@ -1,11 +1,17 @@
-"""Checking the star's declared constraints on its stored tables."""
+"""Checking the star's declared constraints on its stored tables.
 
-from pyspark.sql import Column, DataFrame
+Checked are required values, unique keys, foreign keys and one current version per business key.
+Each rule is first tested on aggregated key values. Rows are looked up only if a rule is broken.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverbook.operators.columns import union_all
-from coverbook.operators.joins import lookup
-from coverbook.runtime import materialize
+from coverbook.operators.joins import lookup, matching
 from coverbook.sources.warehouse import Warehouse, rejects_table
 from coverbook.star.tables import StarTable
 
@@ -14,72 +20,96 @@ class ConstraintError(ValueError):
     """Stored rows break a declared constraint."""
 
 
-def _tested(warehouse: Warehouse, table: StarTable) -> tuple[DataFrame, dict[str, Column]]:
-    """The stored rows, and for each rule the condition under which a row breaks it."""
-    stored = table.read(warehouse)
-    rows = stored
-    rules = {f"{name} is null": F.isnull(name) for name in (table.primary_key, *table.required)}
+class TableReport(NamedTuple):
+    """The state of one stored table. ``current_rows`` is None for a table without history."""
 
+    table_name: str
+    row_count: int
+    current_rows: int | None
+    rejected_rows: int
+    violations: int
+
+
+def _offending_values(warehouse: Warehouse, table: StarTable) -> dict[str, DataFrame]:
+    """For each rule that spans rows, the distinct values of the column by which rows break it."""
+    stored = table.read(warehouse)
+    rules = {}
     for name in (table.primary_key, *table.unique):
-        copies = stored.groupBy(name).agg(F.count("*").alias(f"_copies_{name}"))
-        rows = lookup(rows, copies.where(f"_copies_{name} > 1"), name)
-        rules[f"{name} is repeated"] = F.isnotnull(f"_copies_{name}")
+        copies = stored.where(F.isnotnull(name)).groupBy(name).count()
+        rules[f"{name} is repeated"] = copies.where("count > 1").select(name)
 
     for parent in table.foreign_keys:
         name = parent.primary_key
-        keys = parent.read(warehouse).selectExpr(name, f"true AS _found_{name}").distinct()
-        rows = lookup(rows, keys, name)
-        rules[f"{name} is not in {parent.name}"] = F.isnotnull(name) & F.isnull(f"_found_{name}")
+        referred = stored.select(name).dropna().distinct()
+        parents = parent.read(warehouse).selectExpr(name, "true AS found")
+        dangling = referred.join(parents, name, "left").where("found IS NULL")
+        rules[f"{name} is not in {parent.name}"] = dangling.select(name)
 
     if table.business_key:
-        rivals = (
-            stored.where("is_current")
-            .groupBy(table.business_key)
-            .agg(F.min(table.primary_key).alias("_first_current"), F.count("*").alias("_current"))
+        key, current = table.primary_key, stored.where("is_current")
+        firsts = (
+            current.groupBy(table.business_key)
+            .agg(F.min(key).alias("first"), F.count("*").alias("count"))
+            .where("count > 1")
         )
-        rows = lookup(rows, rivals.where("_current > 1"), table.business_key)
-        is_later = F.col(table.primary_key) > F.col("_first_current")
-        rules["second current version"] = F.col("is_current") & is_later
-    return rows, rules
+        later = matching(current, firsts, table.business_key, where=F.expr(f"{key} > first"))
+        rules["second current version"] = later.select(key).distinct()
+    return rules
 
 
-def violations(warehouse: Warehouse, table: StarTable) -> DataFrame:
-    """The primary key of each row that breaks a constraint, with the list of those ``broken``.
-
-    Checked are required values, unique keys, foreign keys and one current version per business
-    key. Only the key columns are read.
-    """
-    rows, rules = _tested(warehouse, table)
-    broken = F.array_compact(F.array(*[F.when(test, rule) for rule, test in rules.items()]))
-    offending = rows.where(F.greatest(F.lit(False), *rules.values()))
-    return offending.select(table.primary_key, broken.alias("broken"))
+def _null_rules(table: StarTable) -> list[str]:
+    return [f"{name} is null" for name in (table.primary_key, *table.required)]
 
 
-def table_report(warehouse: Warehouse, table: StarTable) -> DataFrame:
-    """One row: the table's rows, current versions, quarantined rows and `violations`."""
-    has_history = table.business_key is not None
-    is_current = "is_current" if has_history else "false AS is_current"
+def violations(warehouse: Warehouse, table: StarTable) -> DataFrame:
+    """The primary key of each row that breaks a constraint, with the list of those ``broken``."""
+    rows = table.read(warehouse)
+    findings = [F.when(F.expr(rule), rule) for rule in _null_rules(table)]
+    for index, (rule, values) in enumerate(_offending_values(warehouse, table).items()):
+        rows = lookup(rows, values.withColumn(f"_rule_{index}", F.lit(rule)), values.columns)
+        findings.append(F.col(f"_rule_{index}"))
+    broken = F.array_compact(F.array(*findings)).alias("broken")
+    return rows.select(table.primary_key, broken).where("size(broken) > 0")
+
+
+def table_report(warehouse: Warehouse, table: StarTable) -> TableReport:
+    """Count the table's rows, current versions, quarantined rows and `violations`."""
     rejects = warehouse.read_or_empty(rejects_table(table.name), "reason string")
     marked = [
-        table.read(warehouse).selectExpr("true AS is_stored", is_current),
+        table.read(warehouse).selectExpr(
+            "true AS is_stored",
+            "is_current" if table.business_key else "false AS is_current",
+            f"{' OR '.join(_null_rules(table))} AS is_wrong",
+        ),
         rejects.selectExpr("true AS is_rejected"),
-        violations(warehouse, table).selectExpr("true AS is_violation"),
+        *[v.selectExpr("true AS is_wrong") for v in _offending_values(warehouse, table).values()],
     ]
-    return union_all(marked).agg(
-        F.lit(table.name).alias("table_name"),
-        F.count("is_stored").alias("row_count"),
-        F.when(F.lit(has_history), F.count_if("is_current")).alias("current_rows"),
-        F.count("is_rejected").alias("rejected_rows"),
-        F.count("is_violation").alias("violations"),
+    counts = [f"count_if(is_{mark})" for mark in ("stored", "current", "rejected", "wrong")]
+    stored, current, rejected, wrong = union_all(marked).selectExpr(*counts).first()
+    return TableReport(
+        table.name,
+        row_count=stored,
+        current_rows=current if table.business_key else None,
+        rejected_rows=rejected,
+        violations=violations(warehouse, table).count() if wrong else 0,
     )
 
 
-def verify(warehouse: Warehouse, table: StarTable) -> DataFrame:
-    """Return the `table_report` of a sound table, or raise `ConstraintError` with the details."""
-    report = materialize(table_report(warehouse, table))
-    if report.first()["violations"]:
+def verify(warehouse: Warehouse, table: StarTable) -> TableReport:
+    """Return the report of a sound table, or raise `ConstraintError` with the details."""
+    report = table_report(warehouse, table)
+    if report.violations:
         rules = violations(warehouse, table).select(F.explode("broken").alias("rule"))
         counts = sorted(rules.groupBy("rule").count().collect())
         details = "; ".join(f"{rule} ({count} rows)" for rule, count in counts)
         raise ConstraintError(f"{table.name}: {details}")
     return report
+
+
+def as_frame(spark: SparkSession, reports: Sequence[TableReport]) -> DataFrame:
+    """The reports as the rows of a DataFrame."""
+    rows = [
+        F.struct(F.lit(name), *[F.lit(count).cast("bigint") for count in counts])
+        for name, *counts in reports
+    ]
+    return spark.tvf.inline(F.array(*rows)).toDF(*TableReport._fields)

@@ -10,46 +10,49 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from coverbook.operators.columns import union_all
 from coverbook.plans.steps import step
-from coverbook.runtime import run_together
+from coverbook.runtime import run_together, scratch_scope
 from coverbook.sources.feeds import Feeds
 from coverbook.sources.warehouse import Warehouse
 from coverbook.star import histories, tables
 from coverbook.star.calendar import load_dates
-from coverbook.star.constraints import table_report, verify
+from coverbook.star.constraints import as_frame, table_report, verify
 from coverbook.star.fact import load_transactions
 from coverbook.star.lookups import load_lookup
 from coverbook.star.tables import StarTable
 
 
 def load_star(feeds: Feeds, warehouse: Warehouse, fiscal_first_month: int = 1) -> DataFrame:
-    """Load and verify all seven tables, and return their `table_report`.
+    """Load and verify all seven tables, and return a `TableReport` row for each.
 
-    The first failing load or check raises `StepFailed`.
+    The first failing load or check raises `StepFailed`; no table that depends on it is loaded.
     """
+    spark, reports = warehouse.spark, {}
 
-    def load(table: StarTable, loader: Callable[..., DataFrame], *inputs) -> DataFrame:
+    def load(table: StarTable, loader: Callable[..., DataFrame], *inputs) -> None:
         with step(f"load {table.name}"):
             loader(warehouse, *inputs)
         with step(f"check {table.name}"):
-            return verify(warehouse, table)
-
-    reports = run_together(
-        warehouse.spark,
-        partial(load, tables.DATE, load_dates, feeds.transactions, fiscal_first_month),
-        partial(load, tables.REGION, load_lookup, tables.REGION, feeds.regions),
-        partial(load, tables.POLICY_TYPE, load_lookup, tables.POLICY_TYPE, feeds.policy_types),
-    )
-    reports += [
-        load(tables.ADDRESS, histories.upsert_addresses, feeds.addresses),
-        load(tables.CUSTOMER, histories.upsert_customers, feeds.customers),
-        load(tables.POLICY, histories.upsert_policies, feeds.policies),
-        load(tables.FACT, load_transactions, feeds.transactions),
-    ]
-    return union_all(reports)
+            reports[table.name] = verify(warehouse, table)
+
+    def load_customers() -> None:
+        load(tables.REGION, load_lookup, tables.REGION, feeds.regions)
+        load(tables.ADDRESS, histories.upsert_addresses, feeds.addresses)
+        load(tables.CUSTOMER, histories.upsert_customers, feeds.customers)
+
+    with scratch_scope(spark):
+        run_together(
+            spark,
+            load_customers,
+            partial(load, tables.POLICY_TYPE, load_lookup, tables.POLICY_TYPE, feeds.policy_types),
+            partial(load, tables.DATE, load_dates, feeds.transactions, fiscal_first_month),
+        )
+        load(tables.POLICY, histories.upsert_policies, feeds.policies)
+        load(tables.FACT, load_transactions, feeds.transactions)
+    return as_frame(spark, [reports[table.name] for table in tables.TABLES])
 
 
 def check_star(warehouse: Warehouse) -> DataFrame:
-    """The `table_report` of each table as it is stored now, without loading anything."""
-    return union_all(table_report(warehouse, table) for table in tables.TABLES)
+    """A `TableReport` row for each table as it is stored now, without loading anything."""
+    checks = [partial(table_report, warehouse, table) for table in tables.TABLES]
+    return as_frame(warehouse.spark, run_together(warehouse.spark, *checks))
