@@ -33,7 +33,8 @@ def day_number(file_name: str) -> Column:
 def row_hash(*columns: str) -> Column:
     """A 64-character digest of the columns' values.
 
-    It is taken over JSON, because joined text and Spark's own hashes stay the same when a null or
-    a character moves from one column to the next.
+    Each value is preceded by its length. Plainly joined text and Spark's own hashes would stay the
+    same when a null or a character moves from one column to the next.
     """
-    return F.sha2(F.to_json(F.struct(*columns)), 256)
+    parts = [f"nvl(concat(octet_length(string({c})), ':', string({c})), '-')" for c in columns]
+    return F.expr(f"sha2(concat({', '.join(parts)}), 256)")

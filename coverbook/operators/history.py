@@ -1,6 +1,6 @@
 """Type 2 history: from successive observations of a key to its versions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -31,7 +31,7 @@ class History:
 
     @property
     def changed_on(self) -> str:
-        """The column that dates a change: the first of ``order``."""
+        """The column that dates a change: the first of ``order``. It is never null."""
         return self.order[0]
 
     def compared(self, rows: DataFrame) -> DataFrame:
@@ -45,31 +45,38 @@ class History:
         """The rows that open a version, with the replaced values in ``previous``."""
         return _opening(self.compared(rows))
 
-    def versions(self, rows: DataFrame) -> DataFrame:
-        """The rows that open a version, with the version's interval and ``is_current``.
+    def timeline(self, rows: DataFrame, prefer: Sequence[str] = ()) -> DataFrame:
+        """The rows that count, with ``opens_version`` and, for those that do, their interval.
 
-        Several changes on one day leave versions whose interval is empty. ``rows`` may continue
-        from stored versions: a key's first row keeps its start if it already has one.
+        Of rows that have the same place in the order, only the least in ``prefer`` is kept.
+        ``rows`` may continue a stored history: a key's first row keeps its start if it has one.
         """
-        groups = OrderedGroups(self.key, self.order, like=rows)
-        changes = _opening(self._compared(groups, rows))
-        linked = groups.scan(changes, _next=following(self.changed_on))
+        groups = OrderedGroups(self.key, (*self.order, *prefer), like=rows)
+        same_place = " AND ".join(f"{name} <=> previous.{name}" for name in self.order)
+        compared = self._compared(groups, rows).where(f"NOT ({same_place})")
         starts, ends = self.interval
         start = F.col(self.changed_on)
         if self.backdate_to:
             stored_start = starts if starts in rows.columns else F.lit(None)
             first_start = F.coalesce(stored_start, F.lit(self.backdate_to))
             start = F.when(F.isnull("previous"), first_start).otherwise(start)
-        return linked.withColumns(
-            {starts: start, ends: F.col("_next")[self.changed_on], "is_current": F.isnull("_next")}
-        ).drop("previous", "_next")
+        started = compared.withColumn(starts, start).drop("previous")
+        next_opening = following(F.expr(f"if(opens_version, {self.changed_on}, NULL)"))
+        return groups.scan(started, **{ends: next_opening}).withColumn("is_current", F.isnull(ends))
+
+    def versions(self, rows: DataFrame) -> DataFrame:
+        """The rows that open a version, with the version's interval and ``is_current``.
+
+        Several changes on one day leave versions whose interval is empty.
+        """
+        return _opening(self.timeline(rows))
 
     def _compared(self, groups: OrderedGroups, rows: DataFrame) -> DataFrame:
         if self.screen:
             rows = self.screen(groups.gather(rows))
-        differs = ~F.struct(*self.tracked).eqNullSafe(F.col("previous"))
-        scanned = groups.scan(rows, previous=previous(*self.tracked))
-        return scanned.withColumn("opens_version", differs)
+        same = " AND ".join(f"{name} <=> previous.{name}" for name in self.tracked)
+        scanned = groups.scan(rows, previous=previous(*self.tracked, *self.order))
+        return scanned.withColumn("opens_version", F.expr(f"previous IS NULL OR NOT ({same})"))
 
 
 def _opening(compared: DataFrame) -> DataFrame:

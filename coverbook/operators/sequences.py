@@ -25,43 +25,45 @@ MAX_SLICES = 16_384
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 @dataclass(frozen=True)
 class Fold:
     """Something a row learns from the other rows of its key, in a form that works in pieces.
 
-    ``over`` computes it in a window, of rows or of slice summaries alike. ``summarize`` reduces a
-    slice's values, given their positions. ``combine`` merges the result within the slice with what
-    the slice inherits.
+    The fields after ``value`` are SQL templates. ``over`` computes the result in a window, of rows
+    or of slice summaries alike. ``summary`` reduces a slice's values, given their positions.
+    ``combined`` merges the result within the slice with what the slice inherits.
     """
 
     value: Column
-    over: Callable[[Column, WindowSpec], Column]
-    summarize: Callable[[Column, Column], Column]
-    combine: Callable[[Column, Column], Column]
-
-
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+    over: str
+    summary: str
+    combined: str = "coalesce({own}, {inherited})"
 
 
 def previous(*columns: str) -> Fold:
     """A struct of the previous row's ``columns``; null on the key's first row."""
-    return Fold(F.struct(*columns), lambda v, window: F.lag(v).over(window), F.max_by, F.coalesce)
+    return Fold(F.struct(*columns), "lag({value}) OVER ({window})", "max_by({value}, {position})")
 
 
-def following(*columns: str) -> Fold:
-    """A struct of the next row's ``columns``; null on the key's last row."""
-    return Fold(F.struct(*columns), lambda v, window: F.lead(v).over(window), F.min_by, F.coalesce)
+def following(value: Column) -> Fold:
+    """The first non-null ``value`` among the key's later rows; null if there is none."""
+    return Fold(
+        value,
+        "lead({value}) IGNORE NULLS OVER ({window})",
+        "min_by({value}, {position}) FILTER (WHERE {value} IS NOT NULL)",
+    )
 
 
 def sum_before(value: Column) -> Fold:
     """The sum of ``value`` over the key's earlier rows; nulls and no rows count 0."""
     return Fold(
         value,
-        lambda v, window: F.zeroifnull(F.sum(v).over(_earlier(window))),
-        lambda v, _position: F.sum(v),
-        lambda own, inherited: own + F.zeroifnull(inherited),
+        f"zeroifnull(sum({{value}}) OVER ({{window}} {_EARLIER}))",
+        "sum({value})",
+        "{own} + zeroifnull({inherited})",
     )
 
 
@@ -69,9 +71,9 @@ def max_before(value: Column) -> Fold:
     """The greatest ``value`` of the key's earlier rows; null if there is none."""
     return Fold(
         value,
-        lambda v, window: F.max(v).over(_earlier(window)),
-        lambda v, _position: F.max(v),
-        F.greatest,
+        f"max({{value}}) OVER ({{window}} {_EARLIER})",
+        "max({value})",
+        "greatest({own}, {inherited})",
     )
 
 
@@ -87,7 +89,7 @@ class OrderedGroups:
         self.order = tuple(order)
         self._hot_keys: list = []
         self._slice: Column | None = None
-        self._find_cuts(like.select(key, *order).where(F.isnotnull(key)))
+        self._find_cuts(like.select(key, *order))
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each key's rows together, unless a key is hot.
@@ -100,32 +102,28 @@ class OrderedGroups:
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold. Rows without a key belong to no group and are left out."""
         rows = rows.where(F.isnotnull(self.key))
+        values = {f"_{name}": fold.value for name, fold in folds.items()}
+        order = ", ".join(self.order)
         if not self._hot_keys:
-            window = Window.partitionBy(self.key).orderBy(*self.order)
-            return rows.withColumns({name: f.over(f.value, window) for name, f in folds.items()})
-
-        sliced = materialize(rows.withColumn("_slice", self._slice))
-        window = Window.partitionBy(self.key, "_slice").orderBy(*self.order)
-        scanned = sliced.withColumns({name: f.over(f.value, window) for name, f in folds.items()})
-        inherited = F.broadcast(self._inherited(sliced, folds))
-        return scanned.join(inherited, [self.key, "_slice"], "left").select(
-            *rows.columns,
-            *[f.combine(F.col(name), F.col(f"_in_{name}")).alias(name) for name, f in folds.items()],
-        )
+            return _folded(rows.withColumns(values), folds, self.key, order)
 
-    def _inherited(self, sliced: DataFrame, folds: dict[str, Fold]) -> DataFrame:
-        """One row per slice of a hot key, with the folds over the key's other slices."""
-        position = F.struct(*self.order)
+        sliced = materialize(rows.withColumn("_slice", self._slice)).withColumns(values)
         summaries = (
             sliced.where(F.col(self.key).isin(self._hot_keys))
             .groupBy(self.key, "_slice")
-            .agg(*[f.summarize(f.value, position).alias(name) for name, f in folds.items()])
+            .agg(*[_summary(name, fold, order) for name, fold in folds.items()])
         )
-        window = Window.partitionBy(self.key).orderBy("_slice")
-        return summaries.select(
-            self.key,
-            "_slice",
-            *[f.over(F.col(name), window).alias(f"_in_{name}") for name, f in folds.items()],
+        renamed = {name: f"_inherited_{name}" for name in folds}
+        inherited = _folded(summaries, folds, self.key, "_slice").withColumnsRenamed(renamed)
+        combined = {
+            name: F.expr(fold.combined.format(own=name, inherited=renamed[name]))
+            for name, fold in folds.items()
+        }
+        return (
+            _folded(sliced, folds, f"{self.key}, _slice", order)
+            .join(F.broadcast(inherited), [self.key, "_slice"], "left")
+            .withColumns(combined)
+            .selectExpr(*[f"`{name}`" for name in rows.columns], *folds)
         )
 
     def _find_cuts(self, positions: DataFrame) -> None:
@@ -144,6 +142,7 @@ class OrderedGroups:
         nth = F.row_number().over(Window.partitionBy(self.key).orderBy(*self.order))
         self._hot_keys, count, cuts = (
             positions.sample(step / slice_rows, seed=0)
+            .where(F.isnotnull(self.key))
             .withColumn("_nth", nth)
             .where(F.col("_nth") % step == 0)
             .agg(F.collect_set(self.key), F.count("*"), F.to_json(F.collect_list(position)))
@@ -155,6 +154,21 @@ class OrderedGroups:
             self._slice = F.when(is_hot, _count_up_to(cuts, count, position)).otherwise(0)
 
 
+def _folded(rows: DataFrame, folds: dict[str, Fold], partition: str, order: str) -> DataFrame:
+    """Replace each fold's values, in column ``_<name>``, by its result, in column ``<name>``."""
+    window = f"PARTITION BY {partition} ORDER BY {order}"
+    results = [
+        f"{fold.over.format(value=f'_{name}', window=window)} AS {name}"
+        for name, fold in folds.items()
+    ]
+    return rows.selectExpr("*", *results).drop(*[f"_{name}" for name in folds])
+
+
+def _summary(name: str, fold: Fold, order: str) -> Column:
+    reduced = fold.summary.format(value=f"_{name}", position=f"struct({order})")
+    return F.expr(reduced).alias(f"_{name}")
+
+
 def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
     """How many elements of a sorted array are at most ``value``, by binary search."""
     strides = F.lit([2**bit for bit in reversed(range(length.bit_length()))])

@@ -1,7 +1,5 @@
 """What analysts do with a loaded warehouse: look at a table, or ask it in SQL."""
 
-from collections.abc import Sequence
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,26 +14,36 @@ class QueryError(ValueError):
     """A user's statement is blank, is not a query, or doesn't fit the tables."""
 
 
-def run_sql(warehouse: Warehouse, statement: str, tables: Sequence[str] | None = None) -> DataFrame:
-    """Answer a SQL query that names the warehouse's ``tables`` (by default, any of them)."""
+def run_sql(warehouse: Warehouse, statement: str, **views: DataFrame) -> DataFrame:
+    """Answer a SQL query that names any of the warehouse's tables, or of the further ``views``."""
     query = statement.strip().rstrip("; \t\r\n")
     if not query:
         raise QueryError("The statement is blank.")
-    for table in warehouse.tables() if tables is None else tables:
-        warehouse.read(table).createOrReplaceTempView(table)
+    mentioned = [table for table in warehouse.tables() if table.lower() in query.lower()]
+    views = {table: warehouse.read(table) for table in mentioned} | views
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
     try:
         # Only a query parses inside parentheses, so the statement cannot change a table.
         return warehouse.spark.sql(f"({query}\n)")
     except AnalysisException as error:
         raise QueryError(f"The statement failed: {error}") from error
+    finally:
+        for name in views:
+            warehouse.spark.catalog.dropTempView(name)
 
 
 def preview(rows: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
-    """The first ``n`` rows, numbered in ``row_no``: in feed order, or else sorted by all columns.
+    """The first ``n`` rows, numbered in ``row_no``: in feed order, or else as they are stored.
 
-    Each task keeps only its own first ``n`` rows; the table is neither sorted nor shuffled.
+    A scan of the batch dates alone finds the last batch that is needed, so that the other columns
+    are read only from the files that reach back so far.
     """
-    order = [name for name in FEED_ORDER if name in rows.columns]
-    order = order or [f"`{name}`" for name in rows.columns]
-    row_no = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(n).select(row_no.alias("row_no"), "*")
+    if not set(FEED_ORDER) <= set(rows.columns):
+        order = [F.monotonically_increasing_id()]
+    else:
+        order = list(FEED_ORDER)
+        first_dates = rows.select("batch_date").orderBy("batch_date").limit(n)
+        last_needed = first_dates.agg(F.max("batch_date")).first()[0]
+        rows = rows.where(F.col("batch_date") <= last_needed).orderBy(*order)
+    return rows.limit(n).select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")

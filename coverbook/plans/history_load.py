@@ -1,11 +1,11 @@
 """Upserting rows into a stored type 2 dimension, in whatever order they arrive.
 
 The versions alone are not enough to place a late row: if A was confirmed on day 3 and a B of day 2
-turns up afterwards, the confirmation becomes a version. So each dimension keeps a log of the rows
-it has accepted, and an upsert replays that log from the earliest day that it brings.
+turns up afterwards, the confirmation becomes a version. So the confirming rows are stored with the
+versions, in the same write, but set aside from the table's readers.
 
-The dimension is partitioned by the period in which a version ended. An upsert rewrites the current
-versions and the periods from its earliest day on; older history is neither read nor written.
+The table is partitioned by the period in which a version ended. An upsert rewrites the current
+versions and the periods from its earliest row on; older history is neither read nor written.
 """
 
 import logging
@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from coverbook.operators.columns import union_all
 from coverbook.operators.history import History
 from coverbook.operators.joins import TouchedKeys
-from coverbook.runtime import run_together
+from coverbook.runtime import run_together, scratch_scope
 from coverbook.sources.folders import EVERYTHING
-from coverbook.sources.warehouse import Warehouse, log_table, rejects_table
+from coverbook.sources.warehouse import ASIDE, Warehouse, rejects_table
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +37,7 @@ def _unchanged(versions: DataFrame) -> DataFrame:
 class HistoryTable:
     """A stored type 2 dimension.
 
-    ``describe`` adds derived columns, such as keys and hashes, to versions before they are stored.
+    ``describe`` adds the ``derived`` columns, such as keys and hashes, before rows are stored.
     ``period`` turns the day of a change into the number of its partition.
     """
 
@@ -45,55 +45,59 @@ class HistoryTable:
     name: str
     history: History
     describe: Callable[[DataFrame], DataFrame] = _unchanged
+    derived: tuple[str, ...] = ()
     period: Callable[[Column], Column] = F.year
 
     def upsert(self, rows: DataFrame, *, redo: DataFrame | None = None) -> DataFrame:
         """Expire the versions that ``rows`` change, insert the new ones and return the table.
 
         Rows without a key are quarantined. Applying rows again changes nothing, so a failed upsert
-        is simply repeated. ``redo`` lists stored versions that have to be described again.
+        is simply repeated. ``redo`` lists the key and day of versions to be described again.
         """
-        stored = self.warehouse.find(self.name)
+        key, spark = self.history.key, self.warehouse.spark
+        keyless = rows.where(F.isnull(key)).withColumn("reason", F.lit(f"no {key}"))
+        with scratch_scope(spark):
+            stored, _ = run_together(
+                spark,
+                lambda: self._merge(rows, redo),
+                lambda: self.warehouse.append_unseen(
+                    rejects_table(self.name), keyless, self.history.order
+                ),
+            )
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s holds %d rows", self.name, stored.count())
+        return stored
+
+    def _merge(self, rows: DataFrame, redo: DataFrame | None) -> DataFrame:
+        stored = self.warehouse.find(self.name, with_aside=True)
         if stored is None:
-            return self._store(self._versions(self._accept(rows, None)), EVERYTHING)
+            return self.warehouse.replace(self.name, self._rebuilt(rows), partition_by=CLOSED_IN)
 
         key, day = self.history.key, self.history.changed_on
         news = rows.select(key, day) if redo is None else union_all([rows.select(key, day), redo])
-        (first_day, first_period), touched = run_together(
+        since, touched = run_together(
             self.warehouse.spark,
-            lambda: news.agg(F.min(day), self.period(F.min(day))).first(),
+            lambda: news.agg(self.period(F.min(day))).first()[0],
             lambda: TouchedKeys(news.select(key)),
         )
-        if first_day is None:
-            return stored
-
-        replayed = F.col(day) >= first_day
-        logged = self._accept(rows, replayed).where(replayed)
-        rewritten = stored.where(F.col(CLOSED_IN) >= first_period).drop(CLOSED_IN)
-        observed = [name for name in stored.columns if name in logged.columns]
-        carried = rewritten.where(~replayed).select(*observed, self.history.interval[0])
-        rebuilt = self._versions(touched.affected(union_all([logged, carried])))
-        return self._store(union_all([rebuilt, touched.spared(rewritten)]), first_period)
-
-    def _accept(self, rows: DataFrame, within: Column | None) -> DataFrame:
-        """Log the rows that have a key, quarantine the others, and return the whole log."""
-        key, identity, append = self.history.key, self.history.order, self.warehouse.append_unseen
-        accepted = rows.where(F.isnotnull(key))
-        rejected = rows.where(F.isnull(key)).withColumn("reason", F.lit(f"no {key}"))
-        run_together(
-            self.warehouse.spark,
-            lambda: append(log_table(self.name), accepted, identity, within=within),
-            lambda: append(rejects_table(self.name), rejected, identity, within=within),
-        )
-        return self.warehouse.read(log_table(self.name))
-
-    def _versions(self, rows: DataFrame) -> DataFrame:
-        return self.describe(self.history.versions(rows))
-
-    def _store(self, versions: DataFrame, since: float) -> DataFrame:
-        ended = self.period(F.col(self.history.interval[1]))
-        versions = versions.withColumn(CLOSED_IN, F.coalesce(ended, F.lit(STILL_OPEN)).cast("int"))
-        stored = self.warehouse.replace(self.name, versions, partition_by=CLOSED_IN, since=since)
-        if log.isEnabledFor(logging.INFO):
-            log.info("%s holds %d rows", self.name, stored.count())
-        return stored
+        if since is None:
+            return self.warehouse.read(self.name)
+
+        recent = stored.where(F.col(CLOSED_IN) >= since)
+        rebuilt = self._rebuilt(union_all([self._as_observed(touched.affected(recent)), rows]))
+        merged = union_all([rebuilt, touched.spared(recent)])
+        return self.warehouse.replace(self.name, merged, partition_by=CLOSED_IN, since=since)
+
+    def _as_observed(self, stored: DataFrame) -> DataFrame:
+        """Stored rows as they came in. A start that may have been backdated stays with them."""
+        starts, ends = self.history.interval
+        rows = stored.drop(ends, "is_current", CLOSED_IN, ASIDE, *self.derived)
+        return rows if self.history.backdate_to else rows.drop(starts)
+
+    def _rebuilt(self, rows: DataFrame) -> DataFrame:
+        first_loaded = ["load_ts"] if "load_ts" in rows.columns else []
+        timeline = self.describe(self.history.timeline(rows, prefer=first_loaded))
+        closed = F.expr(f"if(opens_version, {self.history.interval[1]}, {self.history.changed_on})")
+        partition = F.coalesce(self.period(closed), F.lit(STILL_OPEN)).cast("int")
+        placed = timeline.withColumns({CLOSED_IN: partition, ASIDE: F.expr("NOT opens_version")})
+        return placed.drop("opens_version")

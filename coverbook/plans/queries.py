@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from coverbook.operators.columns import union_all
 from coverbook.plans import access, dimensions, staging
 from coverbook.plans.corrections import merge_transactions
+from coverbook.plans.dimensions import CUSTOMER_TABLE, POLICY_TABLE
 from coverbook.plans.early_arrivals import held_transactions, release_transactions
 from coverbook.plans.facts import FACT_TABLE, load_fact, transaction_fact
 from coverbook.plans.warehouse_load import STEPS, control_totals, load_summary, load_warehouse
@@ -82,16 +83,20 @@ def build_region_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.load_regions(Warehouse.temporary(spark), Feeds(spark, data_dir).customers)
 
 
-def load_fact_with_dimensions(feeds: Feeds, transactions: DataFrame) -> DataFrame:
-    """Stage ``transactions``, load the feeds' policies and customers, and then load the fact."""
+def _with_dimensions(feeds: Feeds) -> Warehouse:
     warehouse = Warehouse.temporary(feeds.spark)
-    staged, *_ = run_together(
+    run_together(
         feeds.spark,
-        lambda: staging.TRANSACTIONS.stage(warehouse, transactions),
-        lambda: dimensions.load_policies(warehouse, feeds.policies),
-        lambda: dimensions.upsert_customers(warehouse, feeds.customers),
+        lambda: warehouse.replace(POLICY_TABLE, dimensions.policy_dimension(feeds.policies)),
+        lambda: warehouse.replace(CUSTOMER_TABLE, dimensions.customer_dimension(feeds.customers)),
     )
-    return load_fact(warehouse, staged)
+    return warehouse
+
+
+def load_fact_with_dimensions(feeds: Feeds, transactions: DataFrame) -> DataFrame:
+    """Load the feeds' policies and customers, and then the fact from ``transactions``."""
+    warehouse = _with_dimensions(feeds)
+    return load_fact(warehouse, staging.staged_transactions(transactions))
 
 
 def load_transaction_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,14 +162,9 @@ def adhoc_sql(
     spark: SparkSession, data_dir: str, statement: str = PREMIUM_BY_TYPE_AND_SEGMENT
 ) -> DataFrame:
     """Answer a SQL statement over the fact and the policy and customer dimensions."""
-    feeds, warehouse = Feeds(spark, data_dir), Warehouse.temporary(spark)
-    run_together(
-        spark,
-        lambda: warehouse.replace(FACT_TABLE, transaction_fact(feeds.transactions)),
-        lambda: warehouse.replace("dim_policy", dimensions.policy_dimension(feeds.policies)),
-        lambda: warehouse.replace("dim_customer", dimensions.customer_dimension(feeds.customers)),
-    )
-    return access.run_sql(warehouse, statement)
+    feeds = Feeds(spark, data_dir)
+    views = {FACT_TABLE: transaction_fact(feeds.transactions)}
+    return access.run_sql(_with_dimensions(feeds), statement, **views)
 
 
 def preview_table(

@@ -106,7 +106,10 @@ def duplicate_keys(feeds: Feeds) -> DataFrame:
 def _duplicates(feeds: Feeds, table: str, key: str, *scope: str) -> DataFrame:
     rows = feeds.read(table).where(F.isnotnull(key))
     content = [name for name in rows.columns if name not in LANDING_COLUMNS]
-    variants = rows.groupBy(*scope, *content).agg(
+    # Only a digest of the content is shuffled. The flags tell apart nulls in different columns.
+    hashed = ", ".join([*content, *[f"isnull({name})" for name in content]])
+    digest = [F.expr(f"xxhash64({seed}, {hashed})") for seed in (1, 2)]
+    variants = rows.groupBy(key, *scope, *digest).agg(
         F.count("*").alias("copies"), F.min("row_id").alias("row_id")
     )
     keys = variants.groupBy(key, *scope).agg(

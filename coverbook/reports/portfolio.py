@@ -38,14 +38,14 @@ def in_force_by_month(policies: DataFrame, first_month: date, last_month: date)
     months = 12 * (last_month.year - first_month.year) + last_month.month - first_month.month + 1
     month = F.greatest(month_number("batch_date") - month_number(F.lit(first_month)), F.lit(0))
     states = OrderedGroups("policy_id", FEED_ORDER, like=policies).scan(
-        policies.withColumn("month", month), successor=following("month")
+        policies.withColumn("month", month), next_month=following(F.col("month"))
     )
     spans = views.with_term_months(states.where(views.IS_ACTIVE)).select(
         code_of("policy_type").alias("type_code"),
         "customer_id",
         F.expr("premium_amt * int(12 / term_months) AS yearly_premium"),
         "month",
-        F.least("successor.month", F.lit(months)).alias("until"),
+        F.least("next_month", F.lit(months)).alias("until"),
     )
     packed = pack_ranges(spans, "month", "until").withColumn("span", F.col("bits"))
 

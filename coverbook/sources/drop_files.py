@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coverbook.runtime import materialize
 from coverbook.sources.folders import hadoop_path
 
-_PIECE = r"^file_name=([^/]+)/first_line=(-?\d+)/[^/]+\z"
+_PIECE = r"(?:^|/)file_name=([^/]+)/first_line=(-?\d+)/[^/]+\z"
 _WITHOUT_RETURN = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
 
 

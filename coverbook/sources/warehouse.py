@@ -12,6 +12,10 @@ from coverbook.operators.joins import broadcast_if_small, not_matching
 from coverbook.runtime import scratch_folder
 from coverbook.sources.folders import EVERYTHING, NOTHING, LoadFolder, find_paths
 
+# Rows with true in this column are stored with a table, in the same write, but not read as part of
+# it. They are the working state of the job that loads the table.
+ASIDE = "set_aside"
+
 
 class MissingTable(LookupError):
     """The warehouse has no table of the requested name."""
@@ -67,14 +71,17 @@ class Warehouse:
             counts.append(rows.selectExpr(f"'{table}' AS table_name", "count(*) AS row_count"))
         return union_all(counts)
 
-    def find(self, table: str) -> DataFrame | None:
+    def find(self, table: str, *, with_aside: bool = False) -> DataFrame | None:
         """The table, or None if it was never written. A table that can't be read is an error."""
         folder = self.folder(table)
         snapshot = folder.snapshot()
         if snapshot is None:
             return None
         reader = self.spark.read.option("basePath", folder.location).schema(snapshot.schema)
-        return reader.parquet(*snapshot.paths).drop("load")
+        rows = reader.parquet(*snapshot.paths).drop("load")
+        if ASIDE in snapshot.schema.names and not with_aside:
+            return rows.where(f"NOT {ASIDE}").drop(ASIDE)
+        return rows
 
     def read(self, table: str) -> DataFrame:
         """The table, which must exist."""
@@ -135,8 +142,8 @@ class Warehouse:
         schema = rows.schema
         if replaces != EVERYTHING and (kept := folder.snapshot()):
             schema = _widened(kept.schema, schema)
-        writer = rows.write.format("parquet")
-        writer = writer.partitionBy(part) if part else writer
+        partitions = [name for name in (part, ASIDE) if name in rows.columns]
+        writer = rows.write.format("parquet").partitionBy(partitions)
         folder.write(writer, schema, replaces=replaces, label=label)
 
 

@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.dates import date_key, days_late
 from coverbook.functions.text import source_region
-from coverbook.operators.columns import union_all
 from coverbook.operators.joins import matching
 from coverbook.operators.picking import first_per_key
 from coverbook.plans.views import DUE, PAID, TRANSACTION_IDENTITY, with_identity, with_txn_date
-from coverbook.runtime import materialize
 from coverbook.sources.feeds import FEED_ORDER
-from coverbook.sources.folders import EVERYTHING, NOTHING
-from coverbook.sources.warehouse import Warehouse, rejects_table
+from coverbook.sources.folders import EVERYTHING
+from coverbook.sources.warehouse import ASIDE, Warehouse, rejects_table
 from coverbook.star import tables
 from coverbook.star.links import outdated, with_lookup_key, with_version_key
 
 REJECTS_TABLE = rejects_table(tables.FACT.name)
 
+# Rejected rows are set aside in this partition, which every load rewrites.
+_NO_YEAR = 9999
+
 _REASON = """CASE
     WHEN txn_date IS NULL THEN 'no date'
     WHEN policy_id IS NULL THEN 'no policy_id'
@@ -35,35 +36,32 @@ def load_transactions(warehouse: Warehouse, transactions: DataFrame) -> DataFram
     transaction, a rerun adds nothing, and a row is retried once its policy or customer is there.
     Years before the first stored row that has to change are added to, but not rewritten.
     """
-    incoming = _unlinked(transactions)
-    columns = incoming.columns
-    quarantined = warehouse.read_or_empty(REJECTS_TABLE, incoming.schema)
-    pending = incoming.unionByName(quarantined.selectExpr(*columns))
-    since = _first_year_to_rewrite(warehouse, pending)
-    stored = tables.FACT.read(warehouse).where(F.col("txn_year") >= since)
-
-    candidates = with_identity(pending.unionByName(stored.selectExpr(*columns)))
+    name = tables.FACT.name
+    candidates, since = _unlinked(transactions), EVERYTHING
+    columns = candidates.columns
+    if (stored := warehouse.find(name, with_aside=True)) is not None:
+        since = _first_year_to_rewrite(warehouse, candidates)
+        rivals = stored.where(F.col("txn_year") >= since)
+        candidates = candidates.unionByName(rivals.selectExpr(*columns))
+
     newest_first = [*map(F.desc, FEED_ORDER), "load_ts"]
-    winners = first_per_key(candidates, TRANSACTION_IDENTITY, newest_first).selectExpr(*columns)
-    linked = materialize(_linked(warehouse, winners).withColumn("reason", F.expr(_REASON)))
+    winners = first_per_key(with_identity(candidates), TRANSACTION_IDENTITY, newest_first)
+    rows = _described(_linked(warehouse, winners))
+    fact = warehouse.replace(name, rows, partition_by="txn_year", since=since)
 
-    # Rows leave the quarantine only after they are safely in the fact.
-    fact = tables.FACT.replace(warehouse, _described(linked.where("reason IS NULL")), since)
-    rejected = linked.where("reason IS NOT NULL").selectExpr(*columns, "reason")
-    warehouse.replace(REJECTS_TABLE, rejected)
+    rejected = warehouse.find(name, with_aside=True).where(ASIDE)
+    warehouse.replace(REJECTS_TABLE, rejected.selectExpr(*columns, f"{_REASON} AS reason"))
     return fact
 
 
-def _first_year_to_rewrite(warehouse: Warehouse, pending: DataFrame) -> float:
+def _first_year_to_rewrite(warehouse: Warehouse, incoming: DataFrame) -> int:
     """The earliest year with a row that is delivered again or whose links no longer hold."""
-    stored = warehouse.find(tables.FACT.name)
-    if stored is None:
-        return EVERYTHING
-    delivered = with_identity(pending).select(*TRANSACTION_IDENTITY).distinct()
+    stored = tables.FACT.read(warehouse)
+    delivered = with_identity(incoming).select(*TRANSACTION_IDENTITY).distinct()
     again = matching(with_identity(stored), delivered, TRANSACTION_IDENTITY, nulls_match=True)
     stale = outdated(stored, partial(_linked, warehouse), *tables.FACT.link_columns)
     years = again.select("txn_year").union(stale.select("txn_year"))
-    return years.agg(F.min("txn_year")).first()[0] or NOTHING
+    return years.agg(F.min("txn_year")).first()[0] or _NO_YEAR
 
 
 def _unlinked(transactions: DataFrame) -> DataFrame:
@@ -81,11 +79,12 @@ def _linked(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 
 
 def _described(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(
+    described = rows.withColumn(ASIDE, F.expr(f"{_REASON} IS NOT NULL")).withColumns(
         {
             "fact_txn_sk": F.col("row_id"),
             "date_key": date_key("txn_date"),
-            "txn_year": F.year("txn_date"),
+            "txn_year": F.expr(f"if({ASIDE}, {_NO_YEAR}, year(txn_date))"),
             "source_region": source_region("source_file"),
         }
     )
+    return tables.FACT.conform(described, ASIDE)

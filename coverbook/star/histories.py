@@ -84,14 +84,14 @@ def _upsert(
     link: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Upsert ``rows``, and mend the stored versions whose links no longer hold."""
+    own = {
+        table.primary_key: F.col("row_id"),
+        "row_hash": row_hash(*history.tracked),
+        "source_region": source_region("source_file"),
+    }
 
     def describe(versions: DataFrame) -> DataFrame:
-        derived = {
-            table.primary_key: F.col("row_id"),
-            "row_hash": row_hash(*history.tracked),
-            "source_region": source_region("source_file"),
-        }
-        return table.conform(link(versions).withColumns(derived))
+        return table.conform(link(versions).withColumns(own), "opens_version")
 
     redo = None
     if (stored := warehouse.find(table.name)) is not None:
@@ -99,4 +99,5 @@ def _upsert(
         redo = materialize(stale.select(history.key, history.changed_on))
     observed = [name for name in rows.columns if name in table.schema.names]
     stamped = rows.selectExpr(*observed, "current_timestamp() AS load_ts")
-    return HistoryTable(warehouse, table.name, history, describe).upsert(stamped, redo=redo)
+    dimension = HistoryTable(warehouse, table.name, history, describe, (*own, *table.link_columns))
+    return dimension.upsert(stamped, redo=redo)

@@ -28,7 +28,6 @@ class StarTable:
     defaults: Mapping[str, str] = field(default_factory=dict)
     foreign_keys: tuple["StarTable", ...] = ()
     business_key: str | None = None
-    partition_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -45,8 +44,8 @@ class StarTable:
         """The stored rows; none before the first load."""
         return warehouse.read_or_empty(self.name, self.schema).selectExpr(*self.schema.names)
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with exactly the declared columns, types and defaults."""
+    def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """``rows`` with the declared columns, types and defaults, and the ``extra`` expressions."""
         defaults = {"load_ts": "current_timestamp()", **self.defaults}
         present = rows.columns
 
@@ -56,14 +55,11 @@ class StarTable:
                 value = f"coalesce({value}, {defaults[column.name]})"
             return f"CAST({value} AS {column.dataType.simpleString()}) AS {column.name}"
 
-        return rows.selectExpr(*map(declared, self.schema))
+        return rows.selectExpr(*map(declared, self.schema), *extra)
 
-    def replace(
-        self, warehouse: Warehouse, rows: DataFrame, since: float = EVERYTHING
-    ) -> DataFrame:
-        """Store the conformed ``rows``, in place of everything or of the partitions ``since``."""
-        rows = self.conform(rows)
-        return warehouse.replace(self.name, rows, partition_by=self.partition_by, since=since)
+    def replace(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+        """Make the conformed ``rows`` the whole table."""
+        return warehouse.replace(self.name, self.conform(rows))
 
 
 INTERVAL = ("effective_from", "effective_to")
@@ -142,7 +138,6 @@ FACT = StarTable(
     required=("policy_sk", "customer_sk", "date_key"),
     defaults={"is_reversal": "false"},
     foreign_keys=(POLICY, CUSTOMER, DATE, REGION, POLICY_TYPE),
-    partition_by="txn_year",
 )
 
 # Parents come before the tables that refer to them.

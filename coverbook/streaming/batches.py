@@ -36,7 +36,7 @@ class Batch(NamedTuple):
 
 def feed_stream(spark: SparkSession, feed: str, inbox: str) -> DataFrame:
     """The Parquet files that arrive in ``inbox``, as a stream with the feed's declared schema."""
-    return spark.readStream.schema(SCHEMAS[feed]).parquet(inbox)
+    return spark.readStream.schema(SCHEMAS[feed]).parquet(inbox, recursiveFileLookup=True)
 
 
 def start(
