@@ -1,6 +1,6 @@
 """Bringing frames with drifting columns into one shape."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def normalize_names(rows: DataFrame) -> DataFrame:
-    """Trim and lower-case the column names. Names that collide afterwards are an error."""
+def normalize_names(rows: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:
+    """Trim and lower-case the column names and apply ``aliases``. A collision is an error."""
     names = [name.strip().lower() for name in rows.columns]
+    names = [(aliases or {}).get(name, name) for name in names]
     clashes = sorted({name for name in names if names.count(name) > 1})
     if clashes:
-        raise ValueError(f"Columns differ only in case or outer spaces: {', '.join(clashes)}")
+        raise ValueError(f"Several columns mean the same: {', '.join(clashes)}")
     return rows.toDF(*names)
 
 

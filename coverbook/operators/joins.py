@@ -12,7 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 32 * 1024 * 1024
+from coverbook.runtime import run_together
+
+# Session setting: the measured size in memory up to which a side is broadcast.
+BROADCAST_BYTES_SETTING = "spark.coverbook.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 48
 _FIELD_BYTES = 16
 
@@ -21,11 +25,12 @@ VERSIONS_PER_PERIOD = 32
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether ``rows``, which hold no nested values, fit into `BROADCAST_BYTES`."""
+    """Measure whether ``rows``, which hold no nested values, are small enough to broadcast."""
     types = rows.dtypes
     texts = [f"nvl(octet_length(`{name}`), 0)" for name, kind in types if kind == "string"]
     row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(types)}L", *texts])
-    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_BYTES
+    limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= int(limit)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -112,7 +117,11 @@ def as_of(rows: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame
         .where(F.col("_n") > VERSIONS_PER_PERIOD)
         .drop("_n")
     )
-    if long_histories.isEmpty():
+    all_short, small = run_together(
+        versions.sparkSession, long_histories.isEmpty, lambda: fits_broadcast(versions)
+    )
+    if all_short:
+        versions = F.broadcast(versions) if small else versions
         return lookup(rows, versions, key, where=valid).drop("_from", "_to")
 
     long_histories = broadcast_if_small(long_histories)

@@ -63,7 +63,8 @@ def _register(warehouse: Warehouse, rows: DataFrame, entity: str) -> DataFrame:
     table, key, since = f"known_{entity}_ids", f"{entity}_id", f"{entity}_known_from"
     seen = rows.where(F.isnotnull(key)).select(key, F.col("batch_date").alias(since))
     known = warehouse.read_or_empty(table, seen.schema).unionByName(seen)
-    return warehouse.replace(table, known.groupBy(key).agg(F.min(since).alias(since)))
+    stored = warehouse.replace(table, known.groupBy(key).agg(F.min(since).alias(since)))
+    return broadcast_if_small(stored)
 
 
 def _release(warehouse: Warehouse, rows: DataFrame) -> None:

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from coverbook.operators.joins import lookup
+from coverbook.operators.joins import broadcast_if_small, lookup
 from coverbook.plans.dimensions import CUSTOMER_TABLE, POLICY_TABLE
 from coverbook.plans.staging import staged_transactions
 from coverbook.sources.warehouse import Warehouse
@@ -50,7 +50,8 @@ def _fill_columns(rows: DataFrame, dimension: DataFrame, key: str, nulls_match:
     lacking = [name for name in offered if name not in rows.columns]
     if not lacking or key not in offered or key in lacking:
         return rows
-    return lookup(rows, dimension.select(key, *lacking), key, nulls_match=nulls_match)
+    source = broadcast_if_small(dimension.select(key, *lacking))
+    return lookup(rows, source, key, nulls_match=nulls_match)
 
 
 def load_fact(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:

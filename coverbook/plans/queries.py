@@ -24,15 +24,19 @@ from coverbook.sources.warehouse import Warehouse
 # Incremental jobs take the batches before this day as history and the rest as the increment.
 CUTOVER = date(2014, 1, 1)
 
+# The example statement. Summing before each join keeps a busy customer's rows out of the joins.
 PREMIUM_BY_TYPE_AND_SEGMENT = """
-    SELECT p.policy_type, c.customer_segment,
-           count(*) AS transactions,
-           count(DISTINCT f.customer_id) AS customers,
-           sum(f.premium_amt) AS premium_amt
-    FROM fact_policy_txn f
-    LEFT JOIN dim_policy p ON p.policy_id = f.policy_id
-    LEFT JOIN dim_customer c ON c.customer_id = f.customer_id AND c.is_current
-    GROUP BY p.policy_type, c.customer_segment
+    WITH by_policy AS (
+        SELECT policy_id, customer_id, count(*) AS transactions, sum(premium_amt) AS premium_amt
+        FROM fact_policy_txn GROUP BY ALL),
+    by_customer AS (
+        SELECT f.customer_id, p.policy_type, sum(f.transactions) AS transactions,
+            sum(f.premium_amt) AS premium_amt
+        FROM by_policy f LEFT JOIN dim_policy p ON p.policy_id = f.policy_id GROUP BY ALL)
+    SELECT f.policy_type, c.customer_segment, sum(f.transactions) AS transactions,
+        count(f.customer_id) AS customers, CAST(sum(f.premium_amt) AS decimal(28,2)) AS premium_amt
+    FROM by_customer f LEFT JOIN dim_customer c ON c.customer_id = f.customer_id AND c.is_current
+    GROUP BY ALL
 """
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from coverbook.functions.dates import date_form, parse_date
 from coverbook.functions.text import code_of
 from coverbook.operators.columns import union_all
+from coverbook.operators.sequences import OrderedGroups, max_before
 from coverbook.plans.staging import CUSTOMER_DATES, POLICY_DATES, TRANSACTION_DATES
 from coverbook.plans.views import with_txn_date
+from coverbook.runtime import materialize
 from coverbook.sources.feeds import LANDING_COLUMNS, Feeds
 
 DATE_COLUMNS = {
@@ -149,3 +151,22 @@ def _orphans(feeds: Feeds, link: ForeignKey) -> DataFrame:
         "string(value) AS missing_value",
         "* EXCEPT (value)",
     )
+
+
+def late_files(feeds: Feeds) -> DataFrame:
+    """The files that landed after a later batch of their feed, and by how many days.
+
+    These are the files that rewrite stored history, so their delay bounds how far back it moves.
+    """
+    files = union_all(
+        feeds.read(table)
+        .groupBy(F.lit(table).alias("table_name"), "source_file", "batch_date")
+        .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("row_count"))
+        for table in UNIQUE_KEYS
+    )
+    files = materialize(files)
+    landed = OrderedGroups("table_name", ["first_row_id"], like=files).scan(
+        files, newest_batch=max_before(F.col("batch_date"))
+    )
+    delays = landed.withColumn("days_behind", F.datediff("newest_batch", "batch_date"))
+    return delays.where("days_behind > 0").drop("newest_batch")

@@ -121,6 +121,14 @@ ORPHANS = " UNION ALL ".join(
     )
 )
 
+LATE_FILES = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, source_file, batch_date, min(row_id) AS first_row_id,
+            count(*) AS row_count, (min(newest) - batch_date)::INT AS days_behind
+        FROM (SELECT *, max(batch_date) OVER (ORDER BY row_id) AS newest FROM {table})
+        GROUP BY source_file, batch_date HAVING days_behind > 0"""
+    for table in ("customer_feed", "address_feed", "policy_feed", "txn_feed")
+)
+
 CUSTOMER_BATCH_OUTCOMES = f"""
     WITH versions AS (
         SELECT row_id, rank() OVER (PARTITION BY customer_id ORDER BY valid_from, row_id) AS nth

@@ -60,6 +60,11 @@ def orphan_references(spark: SparkSession, data_dir: str, location: str | None =
     return Warehouse.at(spark, location).replace("orphans", findings)
 
 
+def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the feed files that landed after a later batch, and how far behind they were."""
+    return feed_checks.late_files(Feeds(spark, data_dir))
+
+
 def customer_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each batch's new, changed, unchanged, repeated and rejected customer rows."""
     return load_audits.customer_batch_outcomes(Feeds(spark, data_dir).customers)

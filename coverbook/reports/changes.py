@@ -1,4 +1,4 @@
-"""How customers changed over time."""
+"""How customers, their addresses and their policies changed over time."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,28 +6,25 @@ from pyspark.sql import functions as F
 from coverbook.functions.text import code_of
 from coverbook.operators.history import History
 from coverbook.operators.joins import lasting, lookup
-from coverbook.plans.dimensions import CUSTOMER_HISTORY
-from coverbook.plans.staging import parsed_customers
 from coverbook.sources.feeds import FEED_ORDER
 
 _PLACE = ("region_name", "state_province", "city", "postal_code")
 
 
-def change_log(customers: DataFrame) -> DataFrame:
-    """One row per changed attribute of each customer version, with its old and new value."""
-    changes = CUSTOMER_HISTORY.changes(parsed_customers(customers)).where("previous IS NOT NULL")
+def change_log(history: History, rows: DataFrame) -> DataFrame:
+    """One row per changed attribute of each later version, with its old and new value as text."""
+    changes = history.changes(rows).where("previous IS NOT NULL")
     pairs = ", ".join(
-        f"struct('{name}', string(previous.{name}), string({name}))"
-        for name in CUSTOMER_HISTORY.tracked
+        f"struct('{name}', string(previous.{name}), string({name}))" for name in history.tracked
     )
     compared = changes.selectExpr(
         "row_id",
-        "customer_id",
-        "batch_date AS changed_on",
+        history.key,
+        f"{history.changed_on} AS changed_on",
         f"inline(array({pairs})) AS (attribute, old_value, new_value)",
     )
     return compared.where("old_value IS DISTINCT FROM new_value").select(
-        "row_id", "attribute", "customer_id", "changed_on", "old_value", "new_value"
+        "row_id", "attribute", history.key, "changed_on", "old_value", "new_value"
     )
 
 

@@ -37,6 +37,14 @@ POLICY_TYPE_CHANGES = f"""
     FROM ranked a JOIN ranked b USING (customer_id)
     WHERE a.place = 1 AND b.place = 2 AND a.policy_type <> b.policy_type"""
 
+NEWEST_POLICY_TYPE_CHANGES = f"""
+    SELECT customer_id, policy_id AS current_policy_id, policy_type AS current_policy_type,
+        lead(policy_id) OVER w AS previous_policy_id,
+        lead(policy_type) OVER w AS previous_policy_type
+    FROM ({POLICY_DIMENSION}) WHERE customer_id IS NOT NULL AND policy_id IS NOT NULL
+    WINDOW w AS (PARTITION BY customer_id ORDER BY policy_start_dt DESC NULLS LAST, policy_id DESC)
+    QUALIFY row_number() OVER w = 1 AND current_policy_type <> previous_policy_type"""
+
 AMOUNT_BY_CUSTOMER = """
     SELECT customer_id, sum(total_policy_amt)::DECIMAL(28,2) AS total_policy_amt
     FROM txn_feed GROUP BY 1"""
@@ -78,12 +86,20 @@ ENRICHED_WITH_CURRENT_CUSTOMER = f"""
         AND a.city IS NOT DISTINCT FROM c.city AND a.postal_code IS NOT DISTINCT FROM c.postal_code
     LEFT JOIN ({REGION_DIMENSION}) r ON r.region_name IS NOT DISTINCT FROM t.region_name"""
 
-CUSTOMER_CHANGE_LOG = f"WITH versions AS ({CUSTOMER_DIMENSION}) " + " UNION ALL ".join(
-    f"""SELECT row_id, '{name}' AS attribute, customer_id, valid_from AS changed_on,
-            lag({name}::VARCHAR) OVER by_{name} AS old_value, {name}::VARCHAR AS new_value
-        FROM versions WINDOW by_{name} AS (PARTITION BY customer_id ORDER BY valid_from, row_id)
-        QUALIFY row_number() OVER by_{name} > 1 AND old_value IS DISTINCT FROM new_value"""
-    for name in TRACKED.split(", ")
+
+def _change_log(versions: str, key: str, tracked: str, day: str) -> str:
+    return f"WITH versions AS ({versions}) " + " UNION ALL ".join(
+        f"""SELECT row_id, '{name}' AS attribute, {key}, {day} AS changed_on,
+                lag({name}::VARCHAR) OVER by_{name} AS old_value, {name}::VARCHAR AS new_value
+            FROM versions WINDOW by_{name} AS (PARTITION BY {key} ORDER BY {day}, row_id)
+            QUALIFY row_number() OVER by_{name} > 1 AND old_value IS DISTINCT FROM new_value"""
+        for name in tracked.split(", ")
+    )
+
+
+CUSTOMER_CHANGE_LOG = _change_log(CUSTOMER_DIMENSION, "customer_id", TRACKED, "valid_from")
+POLICY_CHANGE_LOG = _change_log(
+    star.POLICY_VERSIONS, "policy_id", star.POLICY_TRACKED, "batch_date"
 )
 
 ADDRESS_TIMELINE = f"""

@@ -12,8 +12,8 @@ from coverbook.plans.staging import parsed_customers, staged_customers, staged_t
 from coverbook.plans.views import first_policies, latest_customers
 from coverbook.reports import (
     arrears,
+    changes,
     collections,
-    customers,
     estimates,
     networks,
     portfolio,
@@ -22,7 +22,7 @@ from coverbook.reports import (
 from coverbook.runtime import run_together
 from coverbook.sources.feeds import Feeds
 from coverbook.sources.warehouse import Warehouse
-from coverbook.star.histories import ADDRESS_HISTORY, CUSTOMER_HISTORY
+from coverbook.star.histories import ADDRESS_HISTORY, CUSTOMER_HISTORY, POLICY_HISTORY
 
 # The default reporting period, and the closing day of the year before its last.
 PERIOD_START = date(2010, 1, 1)
@@ -39,10 +39,16 @@ def _dim_policy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def policy_type_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the customers whose newest policy is of another type than the one before."""
+    """Find the customers whose two newest transactions are on policies of different types."""
     return questions.policy_type_changes(_fact(spark, data_dir), _dim_policy(spark, data_dir))
 
 
+def newest_policy_type_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the customers whose two newest policies differ in type, however often they paid."""
+    policies = _dim_policy(spark, data_dir).where("policy_id IS NOT NULL")
+    return questions.policy_type_changes(policies, policies)
+
+
 def amount_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the policy amount over each customer's transaction rows."""
     return questions.amount_by(_fact(spark, data_dir))
@@ -98,19 +104,25 @@ def enriched_transactions_current(spark: SparkSession, data_dir: str) -> DataFra
 
 def customer_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every change of a tracked customer attribute, with the old and the new value."""
-    return customers.change_log(Feeds(spark, data_dir).customers)
+    customers = parsed_customers(Feeds(spark, data_dir).customers)
+    return changes.change_log(dimensions.CUSTOMER_HISTORY, customers)
+
+
+def policy_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every change of a policy's type, term, status or premium, with both values."""
+    return changes.change_log(POLICY_HISTORY, Feeds(spark, data_dir).policies)
 
 
 def customer_address_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the customer and address histories into a timeline of where each customer lived."""
     feeds = Feeds(spark, data_dir)
     residents = CUSTOMER_HISTORY.versions(parsed_customers(feeds.customers))
-    return customers.address_timeline(residents, ADDRESS_HISTORY.versions(feeds.addresses))
+    return changes.address_timeline(residents, ADDRESS_HISTORY.versions(feeds.addresses))
 
 
 def region_migration_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the customers' moves between regions, year by year."""
-    return customers.migration_flows(Feeds(spark, data_dir).customers)
+    return changes.migration_flows(Feeds(spark, data_dir).customers)
 
 
 def policy_book_as_of(spark: SparkSession, data_dir: str, day: date = PRIOR_YEAR_END) -> DataFrame:

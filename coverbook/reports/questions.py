@@ -7,6 +7,7 @@ transaction and each policy once.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,10 @@ from pyspark.sql import functions as F
 from coverbook.functions.money import total
 from coverbook.operators.joins import lookup
 from coverbook.operators.picking import top_per_key
+from coverbook.plans.dimensions import ADDRESS_TABLE, CUSTOMER_TABLE, POLICY_TABLE, REGION_TABLE
+from coverbook.plans.facts import FACT_TABLE
 from coverbook.sources.feeds import ADDRESS_COLUMNS
+from coverbook.sources.warehouse import Warehouse
 
 CUSTOMER_DETAILS = ("customer_name", "country", "state_province", "city", "postal_code")
 
@@ -93,3 +97,32 @@ def enriched_current(
     rows = enriched(fact, dim_policy, dim_customer.where("is_current"))
     rows = lookup(rows, dim_address, ADDRESS_COLUMNS[::-1], nulls_match=True)
     return lookup(rows, dim_region, "region_name", nulls_match=True)
+
+
+# Each question, followed by the tables that it reads.
+QUESTIONS = {
+    "policy-type-changes": (policy_type_changes, FACT_TABLE, POLICY_TABLE),
+    "amount-by-customer": (amount_by, FACT_TABLE),
+    "amount-by-customer-region": (
+        partial(amount_by, groups=("customer_id", "region_name")),
+        FACT_TABLE,
+    ),
+    "auto-amount": (amount_of_type, FACT_TABLE, POLICY_TABLE),
+    "east-west-quarterly-2012-amount": (amount_of_segment, FACT_TABLE),
+    "marital-status-changes": (customers_with_several, CUSTOMER_TABLE),
+    "enriched": (enriched, FACT_TABLE, POLICY_TABLE, CUSTOMER_TABLE),
+    "enriched-current": (
+        enriched_current,
+        FACT_TABLE,
+        POLICY_TABLE,
+        CUSTOMER_TABLE,
+        ADDRESS_TABLE,
+        REGION_TABLE,
+    ),
+}
+
+
+def ask(warehouse: Warehouse, question: str) -> DataFrame:
+    """Answer one of the `QUESTIONS` from the stored tables."""
+    answer, *tables = QUESTIONS[question]
+    return answer(*map(warehouse.read, tables))

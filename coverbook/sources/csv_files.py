@@ -1,10 +1,10 @@
 """CSV in the common dialect (RFC 4180): a header, commas, double quotes doubled inside quotes."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from coverbook.functions.text import MISSING_TOKENS
 from coverbook.operators.columns import normalize_names
@@ -21,23 +21,42 @@ DIALECT = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    declared: StructType,
+    *,
+    aliases: Mapping[str, str] | None = None,
+    metadata: str | None = None,
+) -> DataFrame:
     """Read CSV files that share one header, giving the ``declared`` columns their types.
 
-    Header names are trimmed and lower-cased. Declared columns may be absent and other columns
-    are kept as text. `MISSING_TOKENS` become null. A ragged row, a file with another header or a
-    value that is not of its type fails the job instead of being loaded wrongly.
+    Header names are trimmed, lower-cased and replaced by their ``aliases``. Declared columns may
+    be absent and other columns are kept as text. `MISSING_TOKENS` become null. A ragged row, a file
+    with another header or a value that is not of its type fails the job instead of being loaded
+    wrongly. ``metadata`` names an extra column for Spark's description of each row's file.
+
+    Values may span lines, so a file is read by one task: deliver a large table as many files.
     """
     reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    text = normalize_names(reader.csv(path))
+    text = reader.csv(path)
+    if metadata:
+        text = text.withColumn(metadata, F.col("_metadata"))
+    text = normalize_names(text, aliases)
     types = {field.name: field.dataType for field in declared}
 
-    def typed(name: str):
-        value = F.col(f"`{name}`")
-        present = F.when(~value.isin(*MISSING_TOKENS), value)
-        return present.cast(types.get(name, "string")).alias(name)
+    def typed(name: str) -> str:
+        kind, value = types.get(name, StringType()), f"`{name}`"
+        if name == metadata:
+            return value
+        if isinstance(kind, IntegralType):
+            # Tools that hold nullable ids as floats write 1024 as 1024.0.
+            whole = f"left({value}, length({value}) - 2)"
+            value = f"if(endswith({value}, '.0'), {whole}, {value})"
+        present = f"if(`{name}` IN {MISSING_TOKENS}, NULL, {value})"
+        return f"CAST({present} AS {kind.simpleString()}) AS `{name}`"
 
-    return text.select(*map(typed, text.columns))
+    return text.selectExpr(*map(typed, text.columns))
 
 
 def export_csv(rows: DataFrame, folder: str, *, partition_by: Sequence[str] = ()) -> str:

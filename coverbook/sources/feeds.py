@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverbook.operators.columns import with_expected
-from coverbook.sources.csv_files import read_csv
+from coverbook.sources.extracts import read_extract
 from coverbook.sources.folders import find_paths
 
 # "First" and "latest" rows of a key are always meant in this order.
@@ -72,7 +72,7 @@ class Feeds:
         """A table with just the columns that its files have, declared or not."""
         if self._is_csv(name):
             declared = StructType.fromDDL(SCHEMAS[name])
-            return self._narrow(name, read_csv(self.spark, self._path(name, "csv"), declared))
+            return self._narrow(name, read_extract(self.spark, self._path(name, "csv"), declared))
         return self._narrow(name, self.spark.read.parquet(self._path(name, "parquet")))
 
     def fingerprint(self, *names: str) -> str:

@@ -81,6 +81,11 @@ class LoadFolder:
         """The number of the newest complete load; 0 if there is none."""
         return max((load.number for load in self._complete()), default=0)
 
+    def partition_column(self) -> str | None:
+        """The column of numbers by which the loads are partitioned, if there is one."""
+        partitions = find_paths(self._spark, f"{self.location}/load=*/*=[0-9]*")
+        return partitions[-1].split("/")[-1].partition("=")[0] if partitions else None
+
     def has_label(self, label: str) -> bool:
         """Whether a load with this label has completed."""
         return any(load.label == label for load in self._complete())

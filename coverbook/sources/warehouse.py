@@ -83,9 +83,9 @@ class Warehouse:
             return rows.where(f"NOT {ASIDE}").drop(ASIDE)
         return rows
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, *, with_aside: bool = False) -> DataFrame:
         """The table, which must exist."""
-        rows = self.find(table)
+        rows = self.find(table, with_aside=with_aside)
         if rows is None:
             raise MissingTable(f"No table {table} in {self.location}")
         return rows
@@ -133,6 +133,12 @@ class Warehouse:
             rows = not_matching(rows, seen, identity, nulls_match=True)
         self.append(table, rows)
 
+    def compact(self, table: str) -> None:
+        """Rewrite the table as one load of evenly sized files, which supersedes all others."""
+        rows, part = self.read(table, with_aside=True), self.folder(table).partition_column()
+        balanced = rows.hint("rebalance", part) if part else rows.hint("rebalance")
+        self.replace(table, balanced, partition_by=part)
+
     def _write(
         self, table: str, rows: DataFrame, replaces: float, label: str | None, part: str | None
     ) -> None:

@@ -49,7 +49,7 @@ def load_transactions(warehouse: Warehouse, transactions: DataFrame) -> DataFram
     rows = _described(_linked(warehouse, winners))
     fact = warehouse.replace(name, rows, partition_by="txn_year", since=since)
 
-    rejected = warehouse.find(name, with_aside=True).where(ASIDE)
+    rejected = warehouse.read(name, with_aside=True).where(ASIDE)
     warehouse.replace(REJECTS_TABLE, rejected.selectExpr(*columns, f"{_REASON} AS reason"))
     return fact
 

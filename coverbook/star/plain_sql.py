@@ -13,10 +13,10 @@ from coverbook.plans.plain_sql import (
     opening_rows,
 )
 
-_CUSTOMER_TRACKED = (
+CUSTOMER_TRACKED = (
     "first_name, last_name, gender, dob, customer_segment, marital_status, address_id"
 )
-_POLICY_TRACKED = "policy_type, policy_term, policy_status, premium_amt"
+POLICY_TRACKED = "policy_type, policy_term, policy_status, premium_amt"
 
 
 def _versions(rows: str, key: str, tracked: str) -> str:
@@ -34,8 +34,8 @@ def valid_on(version: str, day: str) -> str:
 
 
 ADDRESS_VERSIONS = _versions("address_feed", "address_id", ADDRESS)
-CUSTOMER_VERSIONS = _versions(f"({CUSTOMERS})", "customer_id", _CUSTOMER_TRACKED)
-POLICY_VERSIONS = _versions(f"({POLICIES})", "policy_id", _POLICY_TRACKED)
+CUSTOMER_VERSIONS = _versions(f"({CUSTOMERS})", "customer_id", CUSTOMER_TRACKED)
+POLICY_VERSIONS = _versions(f"({POLICIES})", "policy_id", POLICY_TRACKED)
 
 DATE_DIMENSION = f"""
     WITH mentioned AS (

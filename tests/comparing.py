@@ -13,7 +13,7 @@ def connect(data_dir: str, **results: DataFrame) -> duckdb.DuckDBPyConnection:
     """A DuckDB session in which the input tables and the given Spark results have their names."""
     connection = duckdb.connect()
     for name in SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        connection.read_parquet(f"{data_dir}/{name}.parquet").to_table(name)
     for name, rows in results.items():
         connection.register(name, rows.toArrow())
     return connection
