@@ -20,7 +20,7 @@ from coverbook.plans.dimensions import CUSTOMER_TABLE, POLICY_TABLE
 from coverbook.plans.facts import FACT_COLUMNS, FACT_TABLE
 from coverbook.plans.history_load import HistoryTable
 from coverbook.plans.staging import CUSTOMER_ATTRIBUTES
-from coverbook.runtime import run_together
+from coverbook.runtime import materialize, run_together
 from coverbook.sources.warehouse import Warehouse
 
 DROP_ORDER = ("day_number", "file_name", "line_no")
@@ -66,7 +66,7 @@ def _year_of_days(day: Column) -> Column:
 
 def _upsert_by_day(warehouse: Warehouse, records: DataFrame, files: DataFrame) -> None:
     dimension = HistoryTable(warehouse, CUSTOMER_TABLE, CUSTOMER_HISTORY, period=_year_of_days)
-    customers = records.select(*DROP_ORDER, "customer_id", *CUSTOMER_ATTRIBUTES)
+    customers = materialize(records.select(*DROP_ORDER, "customer_id", *CUSTOMER_ATTRIBUTES))
     days = sorted(files.agg(F.collect_set(_day())).first()[0]) or [NO_DAY]
     for run in batched(days, math.ceil(len(days) / MAX_UPSERTS)):
         dimension.upsert(customers.where(F.col("day_number").between(run[0], run[-1])))

@@ -213,6 +213,7 @@ def build_parser() -> argparse.ArgumentParser:
         if "feeds" in parameters:
             sub.add_argument("--since", type=date.fromisoformat, help="first batch date to take")
             sub.add_argument("--before", type=date.fromisoformat, help="first batch date to leave")
+            sub.add_argument("--split-csv", action="store_true", help="no CSV value spans lines")
         if "job" in parameters:
             sub.formatter_class = argparse.RawDescriptionHelpFormatter
             sub.epilog = "\n".join(["jobs:", *map(_job_help, JOBS, JOBS.values())])
@@ -229,7 +230,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "warehouse" in given:
         given["warehouse"] = Warehouse(spark, given["warehouse"])
     if "feeds" in given:
-        given["feeds"] = Feeds(spark, given["feeds"], given["since"], given["before"])
+        batches = given["since"], given["before"]
+        given["feeds"] = Feeds(spark, given["feeds"], *batches, line_breaks=not given["split_csv"])
 
     command = COMMANDS[given["command"]]
     try:

@@ -21,7 +21,7 @@ def bit_of(number: str) -> Column:
 
 
 def pack_ranges(rows: DataFrame, start: str, stop: str) -> DataFrame:
-    """Repeat each row per ``block`` of the numbers from ``start`` to before ``stop``, with ``bits``.
+    """Repeat each row per ``block``, with the ``bits`` from ``start`` to before ``stop``.
 
     Rows whose range is empty are left out.
     """

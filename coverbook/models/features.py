@@ -1,7 +1,6 @@
 """Facts about customers that several models use."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from coverbook.functions.text import code_of
 from coverbook.operators.history import History

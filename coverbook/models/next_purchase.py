@@ -47,5 +47,5 @@ def recommend(paths: DataFrame) -> DataFrame:
 
 
 def _types_by(order: Column) -> Column:
-    """Aggregate: the group's ``type_code`` values, one row each, as an array sorted by ``order``."""
+    """Aggregate: the group's distinct ``type_code`` values, as an array sorted by ``order``."""
     return F.sort_array(F.collect_list(F.struct(order, "type_code")))["type_code"]

@@ -53,7 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected (``a``, ``b``) edges, each ``node``'s ``component``: its smallest node.
 
     The smallest node itself has no row. Every node hooks onto its smallest smaller neighbour, the
-    resulting trees contract to their roots, and the same is done to the edges left between them.
+    resulting trees collapse to their roots, and the same is done to the edges left between them.
     Two such contractions at least halve the nodes that still have an edge.
     """
     contractions = []

@@ -22,6 +22,8 @@ _FIELD_BYTES = 16
 
 # A point-in-time lookup compares a row with at most about this many versions.
 VERSIONS_PER_PERIOD = 32
+# A lookup of many rows pairs a row with at most about this many in one place.
+MATCHES_PER_SHARE = 100
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -75,6 +77,32 @@ def not_matching(rows: DataFrame, keys: DataFrame, on: str | Sequence[str], **op
     return lookup(rows, keys, on, how="left_anti", **options)
 
 
+def unseen(rows: DataFrame, stored: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``identity`` values, nulls included, are not among the ``stored`` ones."""
+    seen = broadcast_if_small(stored.select(*identity).distinct())
+    return not_matching(rows, seen, identity, nulls_match=True)
+
+
+def lookup_many(rows: DataFrame, other: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Add ``columns`` of ``other``, repeating a row for each match, however many there are.
+
+    Adaptive execution can't split the right side of a left join. So the rows of a crowded key are
+    dealt into shares by a hash of all their values, and its left rows are sent to every share.
+    """
+    other = other.where(F.isnotnull(key)).selectExpr(key, *columns, "xxhash64(*) AS _hash")
+    shares = F.ceil(F.count("*") / MATCHES_PER_SHARE).alias("_shares")
+    crowded = other.groupBy(key).agg(shares).where("_shares > 1")
+    if crowded.isEmpty():
+        return lookup(rows, broadcast_if_small(other.drop("_hash")), key)
+
+    crowded = broadcast_if_small(crowded)
+    other = lookup(other, crowded, key).withColumn("_share", F.expr("pmod(_hash, nvl(_shares, 1))"))
+    every_share = F.expr("explode(sequence(0, nvl(_shares, 1) - 1))")
+    rows = lookup(rows, crowded, key).withColumn("_share", every_share)
+    joined = lookup(rows, other.drop("_shares"), [key, "_share"])
+    return joined.where("_shares IS NULL OR _hash IS NOT NULL").drop("_shares", "_share", "_hash")
+
+
 class TouchedKeys:
     """Tells the stored rows that an increment may change from those that it leaves alone.
 

@@ -1,21 +1,18 @@
 """Merging repeated and corrected deliveries into a table that holds each transaction once."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.operators.columns import union_all
-from coverbook.operators.joins import matching
+from coverbook.operators.joins import unseen
 from coverbook.plans.staging import staged_transactions
 from coverbook.plans.views import DUE, PAID, TRANSACTION_IDENTITY, with_identity
 from coverbook.runtime import run_together
 from coverbook.sources.feeds import FEED_ORDER
-from coverbook.sources.folders import EVERYTHING
-from coverbook.sources.warehouse import Warehouse, log_table
+from coverbook.sources.folders import EVERYTHING, NOTHING
+from coverbook.sources.warehouse import ASIDE, Warehouse
 
 MERGED_TABLE = "merged_transactions"
-DELIVERY_LOG = log_table(MERGED_TABLE)
 MERGED_COLUMNS = (
     "row_id",
     "batch_date",
@@ -34,68 +31,53 @@ MERGED_COLUMNS = (
 def merge_transactions(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
     """Insert new transactions, update known ones whose delivery is newer, and return the table.
 
-    Runs may come in any order and may be replayed: ``deliveries`` is counted from a narrow log that
-    holds each delivered row once. The table is partitioned by the year of the winning delivery, and
-    the years before the oldest transaction that the run mentions are left as they are.
+    Runs may come in any order and may be replayed: the ids of all merged rows are set aside in the
+    same write, so no delivery is counted twice. The table is partitioned by the year of the winning
+    delivery, and the years before the oldest one that the run competes with are not rewritten.
     """
-    incoming = staged_transactions(transactions.select(*MERGED_COLUMNS))
-    delivered = incoming.select("row_id", "batch_date", "txn_id")
-    stored = warehouse.find(MERGED_TABLE)
-    if stored is None:
-        _, merged = run_together(
+    new = staged_transactions(transactions.select(*MERGED_COLUMNS))
+    rivals, since = [], EVERYTHING
+    if (stored := warehouse.find(MERGED_TABLE)) is not None:
+        new, since = run_together(
             warehouse.spark,
-            lambda: warehouse.replace(DELIVERY_LOG, delivered),
-            lambda: _store(warehouse, _as_rival(incoming, is_delivery=True), EVERYTHING),
+            lambda: _not_yet_merged(warehouse, new),
+            lambda: _first_year_mentioned(stored, transactions),
         )
-        return merged
+        rivals = [stored.where(F.col("batch_year") >= since)]
 
-    first_day, last_day = delivered.agg(F.min("batch_date"), F.max("batch_date")).first()
-    if first_day is None:
-        return stored.drop("batch_year")
-    in_run = F.col("batch_date").between(first_day, last_day)
-    since, _ = run_together(
-        warehouse.spark,
-        lambda: _oldest_mentioned(stored, delivered, first_day),
-        lambda: warehouse.append_unseen(DELIVERY_LOG, delivered, ["row_id"], within=in_run),
-    )
-    logged = warehouse.read(DELIVERY_LOG).where(F.col("batch_date") >= since)
-    candidates = [
-        _as_rival(incoming, is_delivery=False),
-        stored.where(F.col("batch_year") >= since.year),
-        logged.withColumn("is_delivery", F.lit(True)),
-    ]
-    return _store(warehouse, union_all(candidates), since.year)
+    delivered = new.selectExpr("*", "1L AS deliveries", "batch_date AS first_batch_date")
+    # The partition of year 0 is never replaced, only added to.
+    merged_ids = new.selectExpr(*FEED_ORDER, "0 AS batch_year", f"true AS {ASIDE}")
+    rows = union_all([_newest(union_all([delivered, *rivals])), merged_ids])
+    table = warehouse.replace(MERGED_TABLE, rows, partition_by="batch_year", since=since)
+    return table.drop("batch_year")
 
 
-def _as_rival(incoming: DataFrame, *, is_delivery: bool) -> DataFrame:
-    return incoming.selectExpr(
-        "*", "1L AS deliveries", "batch_date AS first_batch_date", f"{is_delivery} AS is_delivery"
-    )
+def _not_yet_merged(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    days = rows.agg(F.min("batch_date"), F.max("batch_date")).first()
+    merged_ids = warehouse.set_aside(MERGED_TABLE).where(F.col("batch_date").between(*days))
+    return unseen(rows, merged_ids, ["row_id"])
 
 
-def _oldest_mentioned(stored: DataFrame, delivered: DataFrame, first_day: date) -> date:
-    """The first batch date of any transaction in the run, counting its stored deliveries."""
-    older = stored.where(F.col("first_batch_date") < first_day)
-    if older.isEmpty():
-        return first_day
-    mentioned = matching(older, delivered.select("txn_id").distinct(), "txn_id")
-    return mentioned.agg(F.min("first_batch_date")).first()[0] or first_day
+def _first_year_mentioned(stored: DataFrame, transactions: DataFrame) -> float:
+    mentioned = stored.join(transactions.select("txn_id").distinct(), "txn_id", "left_semi")
+    return mentioned.agg(F.min("batch_year")).first()[0] or NOTHING
 
 
-def _store(warehouse: Warehouse, candidates: DataFrame, since: float) -> DataFrame:
-    """Keep each transaction's newest row. Rows from the log are counted but cannot win."""
-    position = F.when(F.isnotnull("deliveries"), F.struct(*FEED_ORDER))
-    merged = (
+def _newest(candidates: DataFrame) -> DataFrame:
+    return (
         with_identity(candidates)
         .groupBy(*TRANSACTION_IDENTITY)
         .agg(
-            F.max_by(F.struct(*MERGED_COLUMNS), position).alias("winner"),
-            F.greatest(F.max("deliveries"), F.count_if("is_delivery")).alias("deliveries"),
+            F.max_by(F.struct(*MERGED_COLUMNS), F.struct(*FEED_ORDER)).alias("winner"),
+            F.sum("deliveries").alias("deliveries"),
             F.min("first_batch_date").alias("first_batch_date"),
         )
-        .where("winner IS NOT NULL")
-        .select("winner.*", "deliveries", "first_batch_date")
-        .withColumn("batch_year", F.year("batch_date"))
+        .selectExpr(
+            "winner.*",
+            "deliveries",
+            "first_batch_date",
+            "year(winner.batch_date) AS batch_year",
+            f"false AS {ASIDE}",
+        )
     )
-    stored = warehouse.replace(MERGED_TABLE, merged, partition_by="batch_year", since=since)
-    return stored.drop("batch_year")

@@ -3,59 +3,62 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.operators.joins import broadcast_if_small, lookup, not_matching
-from coverbook.runtime import materialize, run_together
+from coverbook.operators.joins import broadcast_if_small, lookup, unseen
+from coverbook.runtime import run_together
 from coverbook.sources.feeds import Feeds
-from coverbook.sources.warehouse import Warehouse, rejects_table
+from coverbook.sources.warehouse import ASIDE, Warehouse, rejects_table
 
 RELEASED_TABLE = "released_transactions"
 WAITING_TABLE = "waiting_transactions"
 
+# Waiting rows are set aside in this partition of the released table, which every run replaces.
+_NO_YEAR = 9999
+
 _WAITED_FOR = """CASE
     WHEN policy_known_from <= batch_date AND customer_known_from <= batch_date THEN NULL
     WHEN customer_known_from <= batch_date THEN 'policy'
     WHEN policy_known_from <= batch_date THEN 'customer'
     ELSE 'both' END"""
 _RELEASED_ON = """CASE WHEN policy_known_from IS NOT NULL AND customer_known_from IS NOT NULL
-    THEN greatest(policy_known_from, customer_known_from) END"""
+    THEN greatest(batch_date, policy_known_from, customer_known_from) END"""
 
 
 def release_transactions(feeds: Feeds, warehouse: Warehouse) -> None:
     """Take the next batches: load the transactions whose ids are known now, and hold the rest.
 
-    Rows held by earlier runs are tried again. Rows that lack an id can never be released and are
-    quarantined. Runs must come in batch order; repeating one loads nothing twice.
+    Rows held by earlier runs are tried again, and one write both releases and holds, so a crash
+    can't lose or double a row. Rows that lack an id can never be released and are quarantined.
+    Runs must come in batch order; repeating one loads nothing twice.
     """
     transactions = feeds.transactions
     identified = F.isnotnull("policy_id") & F.isnotnull("customer_id")
     hopeless = transactions.where(~identified).withColumn("reason", F.lit("missing id"))
     candidates, policies, customers, _ = run_together(
         warehouse.spark,
-        lambda: _with_waiting(warehouse, transactions.where(identified)),
+        lambda: _new_and_waiting(warehouse, transactions.where(identified)),
         lambda: _register(warehouse, feeds.policies, "policy"),
         lambda: _register(warehouse, feeds.customers, "customer"),
         lambda: warehouse.append_unseen(rejects_table(RELEASED_TABLE), hopeless, ["row_id"]),
     )
-    # Only the ids are joined with the registers; the few delays found are then joined back.
-    delays = materialize(
-        lookup(lookup(candidates, policies, "policy_id"), customers, "customer_id")
-        .selectExpr("row_id", f"{_WAITED_FOR} AS waited_for", f"{_RELEASED_ON} AS released_on")
-        .where("waited_for IS NOT NULL")
-    )
-    judged = lookup(candidates, broadcast_if_small(delays), "row_id").withColumn(
-        "released_on", F.expr("if(waited_for IS NULL, batch_date, released_on)")
+    dated = lookup(lookup(candidates, policies, "policy_id"), customers, "customer_id")
+    decided = dated.selectExpr(
+        *candidates.columns,
+        f"{_WAITED_FOR} AS waited_for",
+        f"{_RELEASED_ON} AS released_on",
+        f"nvl(year(released_on), {_NO_YEAR}) AS release_year",
+        f"released_on IS NULL AS {ASIDE}",
     )
-    # Rows leave the waiting table only after they are safely in the released one.
-    _release(warehouse, judged.where("released_on IS NOT NULL"))
-    warehouse.replace(WAITING_TABLE, judged.where("waited_for IS NOT NULL AND released_on IS NULL"))
+    warehouse.replace(RELEASED_TABLE, decided, partition_by="release_year", since=_NO_YEAR)
+    warehouse.replace(WAITING_TABLE, warehouse.set_aside(RELEASED_TABLE).drop("release_year"))
 
 
-def _with_waiting(warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
-    waiting = warehouse.find(WAITING_TABLE)
-    if waiting is None:
+def _new_and_waiting(warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
+    stored = warehouse.find(RELEASED_TABLE, with_aside=True)
+    if stored is None:
         return arrived
-    fresh = not_matching(arrived, broadcast_if_small(waiting.select("row_id")), "row_id")
-    return fresh.unionByName(waiting.select(*arrived.columns))
+    first_day = arrived.agg(F.min("batch_date")).first()[0]
+    new = unseen(arrived, stored.where(F.col("batch_date") >= first_day), ["row_id"])
+    return new.unionByName(stored.where(ASIDE).selectExpr(*arrived.columns))
 
 
 def _register(warehouse: Warehouse, rows: DataFrame, entity: str) -> DataFrame:
@@ -67,16 +70,9 @@ def _register(warehouse: Warehouse, rows: DataFrame, entity: str) -> DataFrame:
     return broadcast_if_small(stored)
 
 
-def _release(warehouse: Warehouse, rows: DataFrame) -> None:
-    recent = None
-    if warehouse.find(RELEASED_TABLE) is not None:
-        recent = F.col("released_on") >= rows.agg(F.min("released_on")).first()[0]
-    warehouse.append_unseen(RELEASED_TABLE, rows, ["row_id"], within=recent)
-
-
 def held_transactions(warehouse: Warehouse) -> DataFrame:
     """Every row that was ever held: what it waited for, and when it was released, if it was."""
-    rows = warehouse.read(RELEASED_TABLE).unionByName(warehouse.read(WAITING_TABLE))
+    rows = warehouse.read(RELEASED_TABLE, with_aside=True)
     return rows.where("waited_for IS NOT NULL").select(
         "row_id",
         "txn_id",

@@ -19,7 +19,6 @@ from coverbook.operators.columns import union_all
 from coverbook.operators.history import History
 from coverbook.operators.joins import TouchedKeys
 from coverbook.runtime import run_together, scratch_scope
-from coverbook.sources.folders import EVERYTHING
 from coverbook.sources.warehouse import ASIDE, Warehouse, rejects_table
 
 log = logging.getLogger(__name__)

@@ -17,7 +17,7 @@ def _drops(spark: SparkSession, data_dir: str) -> Drops:
 
 
 def validate_drop_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each daily file against the strict layout and count its usable and broken lines."""
+    """Check each daily file against the strict layout and count its usable and broken lines."""
     return _drops(spark, data_dir).files
 
 

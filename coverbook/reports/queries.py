@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coverbook.plans import dimensions
 from coverbook.plans.facts import FACT_COLUMNS, transaction_fact
@@ -19,7 +18,7 @@ from coverbook.reports import (
     portfolio,
     questions,
 )
-from coverbook.runtime import run_together
+from coverbook.runtime import materialize, run_together
 from coverbook.sources.feeds import Feeds
 from coverbook.sources.warehouse import Warehouse
 from coverbook.star.histories import ADDRESS_HISTORY, CUSTOMER_HISTORY, POLICY_HISTORY
@@ -38,6 +37,10 @@ def _dim_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_policies(Feeds(spark, data_dir).policies)
 
 
+def _stored_policies(feeds: Feeds) -> DataFrame:
+    return materialize(first_policies(feeds.policies).select(*questions.POLICY_DETAILS))
+
+
 def policy_type_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the customers whose two newest transactions are on policies of different types."""
     return questions.policy_type_changes(_fact(spark, data_dir), _dim_policy(spark, data_dir))
@@ -78,28 +81,32 @@ def marital_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each transaction with its policy, once for every version of its customer."""
-    versions = dimensions.customer_dimension(Feeds(spark, data_dir).customers)
-    return questions.enriched(_fact(spark, data_dir), _dim_policy(spark, data_dir), versions)
+    feeds = Feeds(spark, data_dir)
+
+    def store_versions() -> DataFrame:
+        versions = dimensions.customer_dimension(feeds.customers)
+        return materialize(versions.select("row_id", "customer_id", *questions.CUSTOMER_DETAILS))
+
+    stored = run_together(spark, lambda: _stored_policies(feeds), store_versions)
+    return questions.enriched(transaction_fact(feeds.transactions), *stored)
 
 
 def enriched_transactions_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each transaction once, with its policy, current customer, address and region keys."""
     feeds = Feeds(spark, data_dir)
-    fact = staged_transactions(feeds.transactions).select("row_id", *FACT_COLUMNS)
     # A customer's last staged row has the tracked values of the current version.
-    current = latest_customers(staged_customers(feeds.customers))
-    addresses, regions = run_together(
+    current = latest_customers(staged_customers(feeds.customers)).selectExpr(
+        "customer_id", *questions.CUSTOMER_DETAILS, "true AS is_current"
+    )
+    stored = run_together(
         spark,
+        lambda: _stored_policies(feeds),
+        lambda: materialize(current),
         lambda: dimensions.address_dimension(feeds.customers),
         lambda: dimensions.region_dimension(feeds.customers),
     )
-    return questions.enriched_current(
-        fact,
-        first_policies(feeds.policies),
-        current.withColumn("is_current", F.lit(True)),
-        addresses,
-        regions,
-    )
+    fact = staged_transactions(feeds.transactions).select("row_id", *FACT_COLUMNS)
+    return questions.enriched_current(fact, *stored)
 
 
 def customer_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

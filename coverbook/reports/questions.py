@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.money import total
-from coverbook.operators.joins import lookup
+from coverbook.operators.joins import broadcast_if_small, lookup, lookup_many
 from coverbook.operators.picking import top_per_key
 from coverbook.plans.dimensions import ADDRESS_TABLE, CUSTOMER_TABLE, POLICY_TABLE, REGION_TABLE
 from coverbook.plans.facts import FACT_TABLE
 from coverbook.sources.feeds import ADDRESS_COLUMNS
 from coverbook.sources.warehouse import Warehouse
 
+POLICY_DETAILS = ("policy_id", "policy_name", "policy_type")
 CUSTOMER_DETAILS = ("customer_name", "country", "state_province", "city", "postal_code")
 
 
@@ -79,8 +80,8 @@ def customers_with_several(dim_customer: DataFrame, attribute: str = "marital_st
 
 def enriched(fact: DataFrame, dim_policy: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Each fact row with its policy's details, once for every version of its customer."""
-    rows = lookup(fact, dim_policy.select("policy_id", "policy_name", "policy_type"), "policy_id")
-    return lookup(rows, dim_customer.select("customer_id", *CUSTOMER_DETAILS), "customer_id")
+    rows = _with_policy(fact, dim_policy)
+    return lookup_many(rows, dim_customer, "customer_id", CUSTOMER_DETAILS)
 
 
 def enriched_current(
@@ -94,11 +95,16 @@ def enriched_current(
 
     The address is the customer's, in the region that booked the transaction.
     """
-    rows = enriched(fact, dim_policy, dim_customer.where("is_current"))
-    rows = lookup(rows, dim_address, ADDRESS_COLUMNS[::-1], nulls_match=True)
+    current = dim_customer.where("is_current").select("customer_id", *CUSTOMER_DETAILS)
+    rows = lookup(_with_policy(fact, dim_policy), broadcast_if_small(current), "customer_id")
+    rows = lookup(rows, broadcast_if_small(dim_address), ADDRESS_COLUMNS[::-1], nulls_match=True)
     return lookup(rows, dim_region, "region_name", nulls_match=True)
 
 
+def _with_policy(fact: DataFrame, dim_policy: DataFrame) -> DataFrame:
+    return lookup(fact, broadcast_if_small(dim_policy.select(*POLICY_DETAILS)), "policy_id")
+
+
 # Each question, followed by the tables that it reads.
 QUESTIONS = {
     "policy-type-changes": (policy_type_changes, FACT_TABLE, POLICY_TABLE),

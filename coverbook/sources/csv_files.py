@@ -28,6 +28,7 @@ def read_csv(
     *,
     aliases: Mapping[str, str] | None = None,
     metadata: str | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read CSV files that share one header, giving the ``declared`` columns their types.
 
@@ -36,10 +37,10 @@ def read_csv(
     with another header or a value that is not of its type fails the job instead of being loaded
     wrongly. ``metadata`` names an extra column for Spark's description of each row's file.
 
-    Values may span lines, so a file is read by one task: deliver a large table as many files.
+    Pass ``line_breaks=False`` if no value spans lines; Spark can then split large files.
     """
-    reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    text = reader.csv(path)
+    reader = spark.read.options(**DIALECT, enforceSchema=False, mode="FAILFAST")
+    text = reader.csv(path, multiLine=line_breaks)
     if metadata:
         text = text.withColumn(metadata, F.col("_metadata"))
     text = normalize_names(text, aliases)

@@ -1,14 +1,15 @@
 """Reading a folder of text files as numbered lines, without giving a file to a single task.
 
 A file is known by its path below the folder. A sender that writes a large file in parallel may
-deliver it in pieces, each as ``file_name=<name>/first_line=<number>/<any name>``.
+deliver it in pieces, each as ``file_name=<name>/first_line=<number>/<any name>``. Spark does not
+see files of zero bytes, nor those whose names begin with a dot or an underscore.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverbook.runtime import materialize
-from coverbook.sources.folders import hadoop_path
+from coverbook.sources.folders import INBOX_OPTIONS, hadoop_path
 
 _PIECE = r"(?:^|/)file_name=([^/]+)/first_line=(-?\d+)/[^/]+\z"
 _WITHOUT_RETURN = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
@@ -17,7 +18,7 @@ _WITHOUT_RETURN = r"if(endswith(value, '\r'), left(value, length(value) - 1), va
 def scan_lines(spark: SparkSession, folder: str, *, stream: bool = False) -> DataFrame:
     """Every ``line_text`` below ``folder``, with the file split that it was read from."""
     reader = spark.readStream if stream else spark.read
-    text = reader.options(recursiveFileLookup=True, lineSep="\n").text(folder)
+    text = reader.options(**INBOX_OPTIONS, lineSep="\n").text(folder)
     return text.selectExpr(
         "_metadata.file_path AS _path",
         "_metadata.file_block_start AS _split",

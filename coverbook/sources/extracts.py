@@ -18,24 +18,32 @@ _IDS_PER_SECOND = 2**31
 _SECONDS_PER_DAY = 86_400
 
 
-def read_extract(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+def read_extract(
+    spark: SparkSession, path: str, declared: StructType, *, line_breaks: bool = True
+) -> DataFrame:
     """Read CSV files as a table, adding the ``declared`` landing columns that they lack.
 
     Such files count as landed when the newest of them was written: that gives the ``batch_date``
     (in UTC) and the start of the ``row_id`` values, which follow the order of files and lines.
     Reading the same files again thus gives the same rows, and newer files give later ones.
     """
-    rows = read_csv(spark, path, declared, aliases=HEADER_ALIASES, metadata="_file")
+    rows = read_csv(
+        spark, path, declared, aliases=HEADER_ALIASES, metadata="_file", line_breaks=line_breaks
+    )
     lacking = set(declared.names) - set(rows.columns)
     if "source_file" in lacking:
         rows = rows.withColumn("source_file", F.col("_file.file_name"))
-    if lacking & {"batch_date", "row_id"}:
-        landed = rows.agg(F.unix_seconds(F.max("_file.file_modification_time"))).first()[0] or 0
+    if not lacking & {"batch_date", "row_id"}:
+        return rows.drop("_file")
+
+    files = spark.read.load(path, format="binaryFile")
+    landed = files.agg(F.unix_seconds(F.max("modificationTime"))).first()[0]
     if "batch_date" in lacking:
         day = F.date_from_unix_date(F.lit(landed // _SECONDS_PER_DAY))
         rows = rows.withColumn("batch_date", day)
     if "row_id" in lacking:
-        place = {"_path": F.col("_file.file_path"), "_line": F.monotonically_increasing_id()}
-        placed = rows.withColumns(place).drop("_file")
-        rows = number_rows(placed, list(place), "row_id", after=landed * _IDS_PER_SECOND)
-    return rows.drop("_file", "_path", "_line")
+        split = ("_file.file_path", "_file.file_block_start")
+        line = F.struct(*split, F.monotonically_increasing_id())
+        placed = rows.withColumn("_line", line).drop("_file")
+        rows = number_rows(placed, ["_line"], "row_id", after=landed * _IDS_PER_SECOND)
+    return rows.drop("_file", "_line")

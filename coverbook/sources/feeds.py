@@ -50,12 +50,14 @@ class Feeds:
     """An input folder that holds each table as ``<name>.parquet`` or ``<name>.csv``.
 
     ``since`` (inclusive) and ``before`` (exclusive) narrow the feeds to a range of batch dates.
+    Turn ``line_breaks`` off if no CSV value spans lines, so that Spark can split large files.
     """
 
     spark: SparkSession
     folder: str
     since: date | None = None
     before: date | None = None
+    line_breaks: bool = True
 
     def split_at(self, day: date) -> tuple["Feeds", "Feeds"]:
         """The batches before ``day`` and the batches from ``day`` on."""
@@ -71,9 +73,11 @@ class Feeds:
     def as_delivered(self, name: str) -> DataFrame:
         """A table with just the columns that its files have, declared or not."""
         if self._is_csv(name):
-            declared = StructType.fromDDL(SCHEMAS[name])
-            return self._narrow(name, read_extract(self.spark, self._path(name, "csv"), declared))
-        return self._narrow(name, self.spark.read.parquet(self._path(name, "parquet")))
+            path, declared = self._path(name, "csv"), StructType.fromDDL(SCHEMAS[name])
+            rows = read_extract(self.spark, path, declared, line_breaks=self.line_breaks)
+        else:
+            rows = self.spark.read.parquet(self._path(name, "parquet"))
+        return self._narrow(name, rows)
 
     def fingerprint(self, *names: str) -> str:
         """Text that changes with the batch range and with any file of the named tables.

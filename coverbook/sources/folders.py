@@ -26,6 +26,9 @@ from pyspark.sql.types import StructType
 EVERYTHING = -math.inf
 NOTHING = math.inf
 
+# How to read an inbox. By default a stream would skip files written a week before the newest one.
+INBOX_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 _KINDS = {"full": EVERYTHING, "add": NOTHING}
 _LOAD_NAME = re.compile(r"load=(\d+)-(full|add|since(\d+))(?:-(\w+))?")
 _SCHEMA_FILE = "_schema.json"

@@ -3,12 +3,11 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from coverbook.operators.columns import empty_frame, union_all
-from coverbook.operators.joins import broadcast_if_small, not_matching
+from coverbook.operators.joins import unseen
 from coverbook.runtime import scratch_folder
 from coverbook.sources.folders import EVERYTHING, NOTHING, LoadFolder, find_paths
 
@@ -90,6 +89,10 @@ class Warehouse:
             raise MissingTable(f"No table {table} in {self.location}")
         return rows
 
+    def set_aside(self, table: str) -> DataFrame:
+        """The rows that are stored with the table but marked as `ASIDE`."""
+        return self.read(table, with_aside=True).where(ASIDE).drop(ASIDE)
+
     def read_or_empty(self, table: str, schema: StructType | str) -> DataFrame:
         """The table; if it was never written, no rows of the given ``schema``."""
         rows = self.find(table)
@@ -118,20 +121,10 @@ class Warehouse:
         """Add ``rows`` to the table, creating it if it is absent. Columns are matched by name."""
         self._write(table, rows, NOTHING, label, None)
 
-    def append_unseen(
-        self, table: str, rows: DataFrame, identity: Sequence[str], *, within: Column | None = None
-    ) -> None:
-        """Append those ``rows`` whose ``identity`` values the table does not hold yet.
-
-        ``within`` is a condition that all ``rows`` meet. It lets the scan skip the other files.
-        """
+    def append_unseen(self, table: str, rows: DataFrame, identity: Sequence[str]) -> None:
+        """Append those ``rows`` whose ``identity`` values the table does not hold yet."""
         stored = self.find(table)
-        if stored is not None and within is not None:
-            stored = stored.where(within)
-        if stored is not None and not stored.isEmpty():
-            seen = broadcast_if_small(stored.select(*identity).distinct())
-            rows = not_matching(rows, seen, identity, nulls_match=True)
-        self.append(table, rows)
+        self.append(table, rows if stored is None else unseen(rows, stored, identity))
 
     def compact(self, table: str) -> None:
         """Rewrite the table as one load of evenly sized files, which supersedes all others."""

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.functions.dates import date_key
-from coverbook.plans.staging import TRANSACTION_DATES, staged_transactions
+from coverbook.functions.dates import date_key, parse_dates
+from coverbook.plans.staging import TRANSACTION_DATES
 from coverbook.sources.warehouse import Warehouse
 from coverbook.star import tables
 
@@ -35,8 +35,7 @@ def load_dates(
     warehouse: Warehouse, transactions: DataFrame, fiscal_first_month: int = 1
 ) -> DataFrame:
     """Extend ``dim_date`` to cover every date that the transactions mention."""
-    mentioned = staged_transactions(transactions).select(
-        F.explode(F.array(*TRANSACTION_DATES)).alias("calendar_date")
-    )
+    texts = transactions.select(F.explode(F.array(*TRANSACTION_DATES)).alias("calendar_date"))
+    mentioned = parse_dates(texts.distinct(), "calendar_date")
     days = mentioned.union(tables.DATE.read(warehouse).select("calendar_date"))
     return tables.DATE.replace(warehouse, date_dimension(days, fiscal_first_month))

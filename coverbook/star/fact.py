@@ -49,8 +49,8 @@ def load_transactions(warehouse: Warehouse, transactions: DataFrame) -> DataFram
     rows = _described(_linked(warehouse, winners))
     fact = warehouse.replace(name, rows, partition_by="txn_year", since=since)
 
-    rejected = warehouse.read(name, with_aside=True).where(ASIDE)
-    warehouse.replace(REJECTS_TABLE, rejected.selectExpr(*columns, f"{_REASON} AS reason"))
+    rejected = warehouse.set_aside(name).selectExpr(*columns, f"{_REASON} AS reason")
+    warehouse.replace(REJECTS_TABLE, rejected)
     return fact
 
 

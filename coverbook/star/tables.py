@@ -7,7 +7,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-from coverbook.sources.folders import EVERYTHING
 from coverbook.sources.warehouse import Warehouse
 
 

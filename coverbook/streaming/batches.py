@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coverbook.runtime import scratch_scope
 from coverbook.sources.feeds import SCHEMAS
+from coverbook.sources.folders import INBOX_OPTIONS
 from coverbook.sources.warehouse import Warehouse
 
 
@@ -36,7 +37,7 @@ class Batch(NamedTuple):
 
 def feed_stream(spark: SparkSession, feed: str, inbox: str) -> DataFrame:
     """The Parquet files that arrive in ``inbox``, as a stream with the feed's declared schema."""
-    return spark.readStream.schema(SCHEMAS[feed]).parquet(inbox, recursiveFileLookup=True)
+    return spark.readStream.schema(SCHEMAS[feed]).options(**INBOX_OPTIONS).parquet(inbox)
 
 
 def start(

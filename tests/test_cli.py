@@ -39,7 +39,8 @@ def run(spark, capsys, caplog, tmp_path):
     def run(*arguments) -> list[list[str]]:
         cli.main([*map(str, arguments), "--csv", str(tmp_path / "results")])
         files = Path(capsys.readouterr().out.strip()).glob("*.csv")
-        return sorted(row for file in files for row in csv.reader(file.read_text().splitlines()[1:]))
+        lines = [line for file in files for line in file.read_text().splitlines()[1:]]
+        return sorted(csv.reader(lines))
 
     return run
 

@@ -71,6 +71,14 @@ def test_null_keys_match_only_when_asked_to(session):
     assert rows_of(matched) == [(None, "null"), (0, None), (1, "one")]
 
 
+def test_a_crowded_key_meets_each_of_its_rows_once(session):
+    matches = [(1, number) for number in range(450)] + [(2, 0)] * 450 + [(3, None), (None, 0)]
+    other = session.createDataFrame(matches, "key int, value int")
+    rows = session.createDataFrame([(None,), (1,), (1,), (2,), (3,), (4,)], "key int")
+    expected = [(None, None), *matches[:450] * 2, *matches[450:-1], (4, None)]
+    assert Counter(rows_of(joins.lookup_many(rows, other, "key", ["value"]))) == Counter(expected)
+
+
 @pytest.mark.parametrize("changes", [5, 200])
 def test_a_point_in_time_lookup_finds_the_version_of_the_day(spark, changes):
     chance = random.Random(changes)

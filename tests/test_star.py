@@ -42,7 +42,8 @@ def test_loading_as_the_rows_land_gives_the_same_star(spark, warehouse, messy_di
 
 def test_the_fact_retries_corrects_and_relinks_its_rows(spark, warehouse):
     def customers(*rows):
-        histories.upsert_customers(warehouse, feed(spark, "customer_feed", "customer_id dob", *rows))
+        batch = feed(spark, "customer_feed", "customer_id dob", *rows)
+        histories.upsert_customers(warehouse, batch)
 
     def load(*rows):
         columns = "txn_id policy_id customer_id next_premium_dt"

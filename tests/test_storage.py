@@ -132,7 +132,9 @@ def test_a_plain_extract_lands_as_one_batch_in_file_order(spark, tmp_path):
         (date(2011, 1, 26), "customer_feed.csv", status, state)
         for status, state in (("Single", "A"), ("Married", "B"), ("Married", "C"))
     ]
-    assert rows_of(Feeds(spark, str(tmp_path)).customers) == rows_of(rows)
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "12")
+    assert rows_of(Feeds(splitting, str(tmp_path), line_breaks=False).customers) == rows_of(rows)
 
 
 def test_scratch_space_is_shared_and_a_scope_frees_only_its_own(spark):

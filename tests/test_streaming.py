@@ -1,5 +1,6 @@
 """The streaming jobs. Each delivery is followed by a crash and a replay of its batch."""
 
+import os
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -45,6 +46,7 @@ def files_reach_master_once(warehouse):
     write_drop(inbox / "bad.csv", record(premium_amt=9), header="id,name")
     catch_up_twice(warehouse, drops.watch_drops, inbox)
     write_drop(inbox / "bare.csv")
+    os.utime(inbox / "bare.csv", (0, 1_000_000))
     catch_up_twice(warehouse, drops.watch_drops, inbox)
     assert rows_of(drops.loaded_files(warehouse)) == [
         ("a.csv", True, 2, 4, 0),
@@ -118,7 +120,11 @@ def a_status_is_remembered_from_the_start_of_its_run(warehouse):
         "policy_feed",
         "policy_id policy_status",
         [(1, "2010-01-01", "P", "Active"), (2, "2010-06-01", "P", " active")],
-        [(3, "2011-01-01", "P", None), (4, "2011-01-01", "P", "Lapsed"), (5, "2011-01-01", "P", "")],
+        [
+            (3, "2011-01-01", "P", None),
+            (4, "2011-01-01", "P", "Lapsed"),
+            (5, "2011-01-01", "P", ""),
+        ],
     )
     assert rows_of(warehouse.read(statuses.EVENTS_TABLE)) == [
         (4, "P", date(2011, 1, 1), "ACTIVE", "LAPSED", 365),

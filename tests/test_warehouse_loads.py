@@ -52,7 +52,8 @@ def test_an_upsert_leaves_older_history_in_its_files(spark, warehouse):
     before = set(dimensions.upsert_customers(warehouse, past).inputFiles())
     news = statuses(spark, (3, "2014-01-01", 7, "C")).withColumn("nickname", F.lit("Bo"))
     stored = dimensions.upsert_customers(warehouse, news)
-    assert before & set(stored.inputFiles()) == {f for f in before if "closed_in=2011" in f} != set()
+    (kept,) = before & set(stored.inputFiles())
+    assert "closed_in=2011" in kept
     assert rows_of(stored, "marital_status", "nickname") == [("A", None), ("B", None), ("C", "Bo")]
 
 
