@@ -21,22 +21,28 @@ BROKEN_LINES_TABLE = "broken_drop_lines"
 _BAD_FILES_TO_LOG = 20
 
 
-def quarantine(drops: Drops, warehouse: Warehouse) -> None:
-    """Record the bad files with their verdict and the broken lines with their place and text."""
+def quarantine(drops: Drops, warehouse: Warehouse, label: str | None = None) -> None:
+    """Record the bad files with their verdict and the broken lines with their place and text.
 
-    def reject_files() -> None:
-        bad_files = drops.files.where(F.col("verdict") != GOOD)
-        warehouse.append_unseen(BAD_FILES_TABLE, bad_files, ["file_name", "verdict"])
-        if log.isEnabledFor(logging.INFO):
-            for file in bad_files.take(_BAD_FILES_TO_LOG):
-                log.info("Rejected %s (%s); see %s", file.file_name, file.verdict, BAD_FILES_TABLE)
+    Nothing is recorded twice. A ``label`` that stands for exactly these drops ensures that without
+    a look at the stored rows.
+    """
+
+    def record(table: str, rows: DataFrame) -> None:
+        if label:
+            warehouse.append(table, rows, label=label)
+        else:
+            warehouse.append_unseen(table, rows, rows.columns)
 
-    broken = drops.broken_lines
+    bad_files = drops.files.where(F.col("verdict") != GOOD)
     run_together(
         warehouse.spark,
-        reject_files,
-        lambda: warehouse.append_unseen(BROKEN_LINES_TABLE, broken, broken.columns),
+        lambda: record(BAD_FILES_TABLE, bad_files),
+        lambda: record(BROKEN_LINES_TABLE, drops.broken_lines),
     )
+    if log.isEnabledFor(logging.INFO):
+        for file in bad_files.take(_BAD_FILES_TO_LOG):
+            log.info("Rejected %s (%s); see %s", file.file_name, file.verdict, BAD_FILES_TABLE)
 
 
 def clean_drops(drops: Drops, warehouse: Warehouse, export_folder: str) -> DataFrame:

@@ -58,10 +58,13 @@ _ARGUMENTS = {
     "steps": ("--steps", {"nargs": "+", "choices": warehouse_load.STEPS}),
     "force": ("--force", {"action": "store_true", "help": "also run steps that are up to date"}),
     "fiscal_first_month": ("--fiscal-first-month", {"type": int}),
+    "source_names": ("--source-names", {"action": "store_true", "help": "use the source headers"}),
     "every": ("--every", {"help": "keep watching at this interval, such as '5 minutes'"}),
     "rows": ("--rows", {"type": int, "help": "number of rows"}),
 }
+# How to read a job's setting, by the type of its default. Any other is text.
 _SETTING_TYPES = {
+    bool: lambda text: bool(["false", "true"].index(text.lower())),
     date: date.fromisoformat,
     int: int,
     tuple: lambda text: [int(number) for number in text.split(",")],
@@ -151,9 +154,9 @@ def _export(warehouse: Warehouse, table: str, export: str) -> None:
     print(export_csv(warehouse.read(table), export))
 
 
-def _sql(warehouse: Warehouse, statement: str) -> DataFrame:
+def _sql(warehouse: Warehouse, statement: str, source_names: bool = False) -> DataFrame:
     """Answer a SQL query over the tables."""
-    return access.run_sql(warehouse, statement)
+    return access.run_sql(warehouse, statement, source_names=source_names)
 
 
 def _ask(warehouse: Warehouse, question: str) -> DataFrame:
@@ -167,8 +170,11 @@ def _run(spark: SparkSession, job: str, folder: str, settings: Sequence[str] = (
     values = {}
     for name, _, text in (setting.partition("=") for setting in settings):
         if name not in parameters:
-            raise access.QueryError(f"{job} has no parameter {name!r}")
-        values[name] = _SETTING_TYPES.get(type(parameters[name].default), str)(text)
+            raise SystemExit(f"{job} has no parameter {name!r}")
+        try:
+            values[name] = _SETTING_TYPES.get(type(parameters[name].default), str)(text)
+        except ValueError as error:
+            raise SystemExit(f"Not a value for {name}: {text!r}") from error
     return JOBS[job](spark, folder, **values)
 
 

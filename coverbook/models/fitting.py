@@ -1,6 +1,6 @@
 """Training Spark ML models on large tables, and keeping them in the warehouse."""
 
-import uuid
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 
 from coverbook.operators.columns import union_all
 from coverbook.runtime import materialize
+from coverbook.sources.folders import create_marker, find_paths
 from coverbook.sources.warehouse import Warehouse
 
 LABEL = "label"
@@ -56,9 +57,15 @@ def probability() -> Column:
     return vector_to_array("probability")[1]
 
 
-def store(warehouse: Warehouse, name: str, model: PipelineModel) -> str:
-    """Save a new version of a model in the warehouse and return the path to load it from."""
-    version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    path = f"{warehouse.location}/_models/{name}/{version}"
-    model.save(path)
-    return path
+def stored_model(
+    warehouse: Warehouse, name: str, train: Callable[[], PipelineModel], *, retrain: bool = True
+) -> PipelineModel:
+    """Load a model's newest version, after storing a new one if asked to or if there is none."""
+    folder = f"{warehouse.location}/_models/{name}"
+    marker = max(find_paths(warehouse.spark, f"{folder}/*/_SUCCESS"), default=None)
+    if retrain or marker is None:
+        path = f"{folder}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        train().save(path)
+        marker = f"{path}/_SUCCESS"
+        create_marker(warehouse.spark, marker)
+    return PipelineModel.load(marker.removesuffix("/_SUCCESS"))

@@ -1,12 +1,12 @@
 """The models as functions of an input folder. Each learns from the past and scores what follows.
 
 Trained models go to the warehouse at ``location``, or else to a temporary one, and the scores come
-from the model as it was stored.
+from the model as it was stored. Turn ``retrain`` off to score with the last one stored there.
 """
 
 from datetime import date
+from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.models import (
@@ -26,39 +26,48 @@ from coverbook.sources.warehouse import Warehouse
 CUTOFF = date(2014, 1, 1)
 
 
-def _stored(
-    spark: SparkSession, location: str | None, name: str, model: PipelineModel
-) -> PipelineModel:
-    return PipelineModel.load(fitting.store(Warehouse.at(spark, location), name, model))
-
-
 def late_payment_model(
-    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = CUTOFF,
+    location: str | None = None,
+    retrain: bool = True,
 ) -> DataFrame:
     """Learn which payments come late, and score those due from ``cutoff`` on."""
-    feeds = Feeds(spark, data_dir)
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse.at(spark, location)
     payments = late_payments.examples(feeds.transactions, feeds.customers, cutoff)
-    model = _stored(spark, location, "late_payments", late_payments.train(payments))
+    train = partial(late_payments.train, payments)
+    model = fitting.stored_model(warehouse, "late_payments", train, retrain=retrain)
     return late_payments.score(model, payments)
 
 
 def policy_lapse_model(
-    spark: SparkSession, data_dir: str, year: int = CUTOFF.year - 1, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    year: int = CUTOFF.year - 1,
+    location: str | None = None,
+    retrain: bool = True,
 ) -> DataFrame:
     """Learn which policies lapse in their first year, and score those that started in ``year``."""
-    feeds = Feeds(spark, data_dir)
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse.at(spark, location)
     policies = lapses.examples(feeds.policies, feeds.customers)
-    model = _stored(spark, location, "lapses", lapses.train(policies, year))
+    train = partial(lapses.train, policies, year)
+    model = fitting.stored_model(warehouse, "lapses", train, retrain=retrain)
     return lapses.score(model, policies, year)
 
 
 def premium_estimate_model(
-    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = CUTOFF,
+    location: str | None = None,
+    retrain: bool = True,
 ) -> DataFrame:
     """Learn the usual premium, and estimate it for the policies that start from ``cutoff`` on."""
-    feeds = Feeds(spark, data_dir)
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse.at(spark, location)
     policies = premiums.examples(feeds.policies, feeds.customers, feeds.transactions)
-    model = _stored(spark, location, "premiums", premiums.train(policies, cutoff))
+    train = partial(premiums.train, policies, cutoff)
+    model = fitting.stored_model(warehouse, "premiums", train, retrain=retrain)
     return premiums.score(model, policies, cutoff)
 
 

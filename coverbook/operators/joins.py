@@ -92,8 +92,12 @@ def lookup_many(rows: DataFrame, other: DataFrame, key: str, columns: Sequence[s
     other = other.where(F.isnotnull(key)).selectExpr(key, *columns, "xxhash64(*) AS _hash")
     shares = F.ceil(F.count("*") / MATCHES_PER_SHARE).alias("_shares")
     crowded = other.groupBy(key).agg(shares).where("_shares > 1")
-    if crowded.isEmpty():
-        return lookup(rows, broadcast_if_small(other.drop("_hash")), key)
+    plain = other.drop("_hash")
+    none_crowded, sized = run_together(
+        other.sparkSession, crowded.isEmpty, lambda: broadcast_if_small(plain)
+    )
+    if none_crowded:
+        return lookup(rows, sized, key)
 
     crowded = broadcast_if_small(crowded)
     other = lookup(other, crowded, key).withColumn("_share", F.expr("pmod(_hash, nvl(_shares, 1))"))
@@ -156,6 +160,7 @@ def as_of(rows: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame
     periods = F.sequence(_period("_from"), _period(F.coalesce("_to", "_last")))
     versions = lookup(versions.where(F.isnotnull(key)), long_histories, key)
     versions = versions.withColumn("_period", F.explode_outer(periods)).drop("_first", "_last")
+    versions = broadcast_if_small(versions) if small else versions
     rows = lookup(rows, long_histories, key).withColumn("_period", _period(day))
     joined = lookup(rows, versions, [key, "_period"], nulls_match=True, where=valid)
     return joined.drop("_from", "_to", "_first", "_last", "_period")

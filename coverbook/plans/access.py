@@ -1,9 +1,12 @@
 """What analysts do with a loaded warehouse: look at a table, or ask it in SQL."""
 
+from collections.abc import Mapping
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coverbook.sources.extracts import HEADER_ALIASES
 from coverbook.sources.feeds import FEED_ORDER
 from coverbook.sources.warehouse import Warehouse
 
@@ -14,15 +17,25 @@ class QueryError(ValueError):
     """A user's statement is blank, is not a query, or doesn't fit the tables."""
 
 
-def run_sql(warehouse: Warehouse, statement: str, **views: DataFrame) -> DataFrame:
-    """Answer a SQL query that names any of the warehouse's tables, or of the further ``views``."""
+def run_sql(
+    warehouse: Warehouse,
+    statement: str,
+    views: Mapping[str, DataFrame] | None = None,
+    *,
+    source_names: bool = False,
+) -> DataFrame:
+    """Answer a SQL query that names any of the warehouse's tables, or of the further ``views``.
+
+    ``source_names`` is for statements written against the source systems: columns go by their
+    header spellings there, and ``is_current`` is 1 or 0.
+    """
     query = statement.strip().rstrip("; \t\r\n")
     if not query:
         raise QueryError("The statement is blank.")
     mentioned = [table for table in warehouse.tables() if table.lower() in query.lower()]
-    views = {table: warehouse.read(table) for table in mentioned} | views
+    views = {table: warehouse.read(table) for table in mentioned} | dict(views or {})
     for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
+        (_as_in_sources(rows) if source_names else rows).createOrReplaceTempView(name)
     try:
         # Only a query parses inside parentheses, so the statement cannot change a table.
         return warehouse.spark.sql(f"({query}\n)")
@@ -33,6 +46,12 @@ def run_sql(warehouse: Warehouse, statement: str, **views: DataFrame) -> DataFra
             warehouse.spark.catalog.dropTempView(name)
 
 
+def _as_in_sources(rows: DataFrame) -> DataFrame:
+    if "is_current" in rows.columns:
+        rows = rows.withColumn("is_current", F.col("is_current").cast("int"))
+    return rows.withColumnsRenamed({name: header for header, name in HEADER_ALIASES.items()})
+
+
 def preview(rows: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
     """The first ``n`` rows, numbered in ``row_no``: in feed order, or else as they are stored.
 

@@ -51,7 +51,7 @@ class HistoryTable:
         """Expire the versions that ``rows`` change, insert the new ones and return the table.
 
         Rows without a key are quarantined. Applying rows again changes nothing, so a failed upsert
-        is simply repeated. ``redo`` lists the key and day of versions to be described again.
+        is simply repeated. ``redo`` gives the key and partition of versions to describe again.
         """
         key, spark = self.history.key, self.warehouse.spark
         keyless = rows.where(F.isnull(key)).withColumn("reason", F.lit(f"no {key}"))
@@ -72,11 +72,12 @@ class HistoryTable:
         if stored is None:
             return self.warehouse.replace(self.name, self._rebuilt(rows), partition_by=CLOSED_IN)
 
-        key, day = self.history.key, self.history.changed_on
-        news = rows.select(key, day) if redo is None else union_all([rows.select(key, day), redo])
+        key, period = self.history.key, self.period(F.col(self.history.changed_on))
+        news = rows.select(key, period.alias(CLOSED_IN))
+        news = news if redo is None else news.unionByName(redo)
         since, touched = run_together(
             self.warehouse.spark,
-            lambda: news.agg(self.period(F.min(day))).first()[0],
+            lambda: news.agg(F.min(CLOSED_IN)).first()[0],
             lambda: TouchedKeys(news.select(key)),
         )
         if since is None:

@@ -168,7 +168,7 @@ def adhoc_sql(
     """Answer a SQL statement over the fact and the policy and customer dimensions."""
     feeds = Feeds(spark, data_dir)
     views = {FACT_TABLE: transaction_fact(feeds.transactions)}
-    return access.run_sql(_with_dimensions(feeds), statement, **views)
+    return access.run_sql(_with_dimensions(feeds), statement, views)
 
 
 def preview_table(

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from coverbook.sources.folders import find_paths, hadoop_path
+from coverbook.sources.folders import create_marker, find_paths
 from coverbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -48,8 +48,7 @@ class Receipt:
 
     def issue(self) -> None:
         """Record that the step has produced the present state."""
-        filesystem, path = hadoop_path(self.warehouse.spark, self._location())
-        filesystem.createNewFile(path)
+        create_marker(self.warehouse.spark, self._location())
 
     def _location(self) -> str:
         versions = [self.warehouse.folder(table).version() for table in self.tables]

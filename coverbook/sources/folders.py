@@ -46,6 +46,12 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(path) or ()]
 
 
+def create_marker(spark: SparkSession, location: str) -> None:
+    """Create an empty file whose existence says that something is done."""
+    filesystem, path = hadoop_path(spark, location)
+    filesystem.createNewFile(path)
+
+
 class Load(NamedTuple):
     """One write to a `LoadFolder`."""
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from coverbook.functions.dates import parse_dates
 from coverbook.functions.text import row_hash, source_region
 from coverbook.operators.history import History
-from coverbook.plans.history_load import HistoryTable
+from coverbook.plans.history_load import CLOSED_IN, HistoryTable
 from coverbook.plans.staging import CUSTOMER_DATES, POLICY_DATES
 from coverbook.runtime import materialize
 from coverbook.sources.feeds import ADDRESS_COLUMNS, FEED_ORDER
@@ -96,7 +96,7 @@ def _upsert(
     redo = None
     if (stored := warehouse.find(table.name)) is not None:
         stale = outdated(stored, link, *table.link_columns)
-        redo = materialize(stale.select(history.key, history.changed_on))
+        redo = materialize(stale.select(history.key, CLOSED_IN))
     observed = [name for name in rows.columns if name in table.schema.names]
     stamped = rows.selectExpr(*observed, "current_timestamp() AS load_ts")
     dimension = HistoryTable(warehouse, table.name, history, describe, (*own, *table.link_columns))

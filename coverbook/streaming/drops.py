@@ -32,7 +32,7 @@ def watch_drops(warehouse: Warehouse, inbox: str, every: str | None = None) -> S
             warehouse.spark,
             lambda: warehouse.append(MASTER_TABLE, rows, label=batch.label),
             lambda: warehouse.append(GOOD_FILES_TABLE, drops.good_files, label=batch.label),
-            lambda: quarantine(drops, warehouse),
+            lambda: quarantine(drops, warehouse, batch.label),
         )
 
     return start(warehouse, "drops", scan_lines(warehouse.spark, inbox, stream=True), load, every)

@@ -26,10 +26,11 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.ui.showConsoleProgress": "false",
-            # The tests run thousands of tiny jobs, so their time goes into compiling code.
+            # The tests run thousands of tiny jobs, so these cut the fixed cost of each.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "3000",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         }
     )
     session.sparkContext.setLogLevel("OFF")

@@ -65,6 +65,8 @@ def test_plain_extracts_answer_the_standard_questions(run, tmp_path, caplog):
     assert len(run("preview", warehouse, "fact_policy_txn", "--rows", 3)) == 3
     assert len(run("export", warehouse, "dim_policy", tmp_path / "export")) == 2
     assert run("sql", warehouse, "SELECT max(Policy_Name) FROM dim_policy") == [["Saver, Online"]]
+    statement = "SELECT Region FROM dim_customer WHERE is_current = 1"
+    assert run("sql", warehouse, statement, "--source-names") == [["East"], ["South"]]
 
 
 def test_drops_reach_the_master_table(run, tmp_path):
@@ -89,3 +91,5 @@ def test_mistakes_end_with_a_message(run, tmp_path):
         run("load-warehouse", tmp_path, tmp_path, "--steps", "stage")
     with pytest.raises(SystemExit, match="no parameter 'size'"):
         run("run", "audit_sample", tmp_path, "size=3")
+    with pytest.raises(SystemExit, match="Not a value for retrain: 'maybe'"):
+        run("run", "policy_lapse_model", tmp_path, "retrain=maybe")

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from coverbook.functions.plain_sql import parsed
-from coverbook.models import queries
+from coverbook.models import lapses, queries
 from coverbook.plans.plain_sql import LATEST_POLICIES, LEDGER, PAYMENTS, POLICY_DIMENSION
 from coverbook.reports.plain_sql import HOLDINGS, MONTHLY_TOTALS
 from coverbook.sources.feeds import SCHEMAS
@@ -201,6 +201,14 @@ def test_scored_outcomes_change_no_prediction(side_by_side, inputs, tmp_path_fac
     side_by_side(check)
 
 
+def test_a_stored_model_scores_without_being_trained_again(inputs, warehouse, monkeypatch):
+    feeds = inputs["sample"]
+    settings = {"location": warehouse.location, "retrain": False}
+    first = rows_of(queries.policy_lapse_model(feeds.spark, feeds.folder, **settings))
+    monkeypatch.setattr(lapses, "train", lambda *_: pytest.fail("The model was trained again."))
+    assert rows_of(queries.policy_lapse_model(feeds.spark, feeds.folder, **settings)) == first
+
+
 def test_planted_anomalies_score_highest(spark, tmp_path):
     def payment(number, payer=1, delay=0, amount=50):
         due = date(2012, 1, 1) + timedelta(number)

@@ -76,6 +76,19 @@ def test_the_fact_retries_corrects_and_relinks_its_rows(spark, warehouse):
     assert "txn_year=2011" in kept
 
 
+def test_a_version_is_linked_once_its_parent_has_arrived(spark, warehouse):
+    moves = [(1, "2010-01-01", 7, "never sent"), (2, "2011-01-01", 7, "late")]
+    customers = feed(spark, "customer_feed", "customer_id address_id", *moves)
+    histories.upsert_customers(warehouse, customers)
+    address = feed(spark, "address_feed", "address_id", (9, "2014-01-01", "late"))
+    histories.upsert_addresses(warehouse, address)
+    stored = histories.upsert_customers(warehouse, customers.limit(0))
+    assert rows_of(stored, "customer_sk", "effective_from", "address_sk") == [
+        (1, date(1900, 1, 1), None),
+        (2, date(2011, 1, 1), 9),
+    ]
+
+
 def test_applying_a_batch_again_keeps_even_the_load_time(spark, warehouse):
     cities = [(row_id, "2012-01-01", "A1", city) for row_id, city in enumerate("ABA")]
     rows = feed(spark, "address_feed", "address_id city", *cities, (3, "2012-01-01", None, "C"))
