@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.runtime import run_together
+from coverbook.runtime import materialize, run_together
 
 # Session setting: the measured size in memory up to which a side is broadcast.
 BROADCAST_BYTES_SETTING = "spark.coverbook.broadcastBytes"
@@ -86,20 +86,19 @@ def unseen(rows: DataFrame, stored: DataFrame, identity: Sequence[str]) -> DataF
 def lookup_many(rows: DataFrame, other: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Add ``columns`` of ``other``, repeating a row for each match, however many there are.
 
-    Adaptive execution can't split the right side of a left join. So the rows of a crowded key are
-    dealt into shares by a hash of all their values, and its left rows are sent to every share.
+    Adaptive execution can't split the right side of a left join. So if ``other`` is too large to
+    broadcast, a crowded key's rows are dealt into shares by a hash of all their values, and its
+    left rows are sent to every share.
     """
+    plain = other.select(key, *columns)
+    if fits_broadcast(plain):
+        return lookup(rows, F.broadcast(plain), key)
     other = other.where(F.isnotnull(key)).selectExpr(key, *columns, "xxhash64(*) AS _hash")
     shares = F.ceil(F.count("*") / MATCHES_PER_SHARE).alias("_shares")
-    crowded = other.groupBy(key).agg(shares).where("_shares > 1")
-    plain = other.drop("_hash")
-    none_crowded, sized = run_together(
-        other.sparkSession, crowded.isEmpty, lambda: broadcast_if_small(plain)
-    )
-    if none_crowded:
-        return lookup(rows, sized, key)
+    crowded = materialize(other.groupBy(key).agg(shares).where("_shares > 1"))
+    if crowded.isEmpty():
+        return lookup(rows, plain, key)
 
-    crowded = broadcast_if_small(crowded)
     other = lookup(other, crowded, key).withColumn("_share", F.expr("pmod(_hash, nvl(_shares, 1))"))
     every_share = F.expr("explode(sequence(0, nvl(_shares, 1) - 1))")
     rows = lookup(rows, crowded, key).withColumn("_share", every_share)
@@ -156,7 +155,7 @@ def as_of(rows: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame
         versions = F.broadcast(versions) if small else versions
         return lookup(rows, versions, key, where=valid).drop("_from", "_to")
 
-    long_histories = broadcast_if_small(long_histories)
+    long_histories = materialize(long_histories)
     periods = F.sequence(_period("_from"), _period(F.coalesce("_to", "_last")))
     versions = lookup(versions.where(F.isnotnull(key)), long_histories, key)
     versions = versions.withColumn("_period", F.explode_outer(periods)).drop("_first", "_last")

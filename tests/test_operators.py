@@ -80,7 +80,7 @@ def test_a_crowded_key_meets_each_of_its_rows_once(session):
 
 
 @pytest.mark.parametrize("changes", [5, 200])
-def test_a_point_in_time_lookup_finds_the_version_of_the_day(spark, changes):
+def test_a_point_in_time_lookup_finds_the_version_of_the_day(session, changes):
     chance = random.Random(changes)
     days = [date(2012, 1, 1) + timedelta(offset) for offset in range(400)]
     versions = [(None, "keyless", days[0], None), (3, "closed", days[10], days[20])]
@@ -95,8 +95,8 @@ def test_a_point_in_time_lookup_finds_the_version_of_the_day(spark, changes):
 
     schema = "key int, name string, effective_from date, effective_to date"
     found = joins.as_of(
-        spark.createDataFrame(rows, "key int, day date"),
-        spark.createDataFrame(versions, schema),
+        session.createDataFrame(rows, "key int, day date"),
+        session.createDataFrame(versions, schema),
         "key",
         "day",
     )
