@@ -6,14 +6,11 @@ from pyspark.sql import functions as F
 from coverbook.operators.joins import broadcast_if_small, lookup, unseen
 from coverbook.runtime import run_together
 from coverbook.sources.feeds import Feeds
-from coverbook.sources.warehouse import ASIDE, Warehouse, rejects_table
+from coverbook.sources.warehouse import ASIDE, OPEN_PARTITION, Warehouse, rejects_table
 
 RELEASED_TABLE = "released_transactions"
 WAITING_TABLE = "waiting_transactions"
 
-# Waiting rows are set aside in this partition of the released table, which every run replaces.
-_NO_YEAR = 9999
-
 _WAITED_FOR = """CASE
     WHEN policy_known_from <= batch_date AND customer_known_from <= batch_date THEN NULL
     WHEN customer_known_from <= batch_date THEN 'policy'
@@ -45,10 +42,11 @@ def release_transactions(feeds: Feeds, warehouse: Warehouse) -> None:
         *candidates.columns,
         f"{_WAITED_FOR} AS waited_for",
         f"{_RELEASED_ON} AS released_on",
-        f"nvl(year(released_on), {_NO_YEAR}) AS release_year",
+        f"nvl(year(released_on), {OPEN_PARTITION}) AS release_year",
         f"released_on IS NULL AS {ASIDE}",
     )
-    warehouse.replace(RELEASED_TABLE, decided, partition_by="release_year", since=_NO_YEAR)
+    # The waiting rows are set aside in the same write; their own table is a copy for readers.
+    warehouse.replace(RELEASED_TABLE, decided, partition_by="release_year", since=OPEN_PARTITION)
     warehouse.replace(WAITING_TABLE, warehouse.set_aside(RELEASED_TABLE).drop("release_year"))
 
 

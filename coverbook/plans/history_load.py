@@ -19,13 +19,12 @@ from coverbook.operators.columns import union_all
 from coverbook.operators.history import History
 from coverbook.operators.joins import TouchedKeys
 from coverbook.runtime import run_together, scratch_scope
-from coverbook.sources.warehouse import ASIDE, Warehouse, rejects_table
+from coverbook.sources.warehouse import ASIDE, OPEN_PARTITION, Warehouse, rejects_table
 
 log = logging.getLogger(__name__)
 
-# The partition column, and its value for current versions.
+# The partition column. Current versions lie in the open partition.
 CLOSED_IN = "closed_in"
-STILL_OPEN = 999_999_999
 
 
 def _unchanged(versions: DataFrame) -> DataFrame:
@@ -98,6 +97,6 @@ class HistoryTable:
         first_loaded = ["load_ts"] if "load_ts" in rows.columns else []
         timeline = self.describe(self.history.timeline(rows, prefer=first_loaded))
         closed = F.expr(f"if(opens_version, {self.history.interval[1]}, {self.history.changed_on})")
-        partition = F.coalesce(self.period(closed), F.lit(STILL_OPEN)).cast("int")
+        partition = F.coalesce(self.period(closed), F.lit(OPEN_PARTITION)).cast("int")
         placed = timeline.withColumns({CLOSED_IN: partition, ASIDE: F.expr("NOT opens_version")})
         return placed.drop("opens_version")

@@ -3,6 +3,8 @@
 Steps hand over through stored tables only, so each can run alone. Every write is all or nothing and
 every step can be repeated, so a load that stopped anywhere is simply started again. It then skips
 the steps whose input and output have not changed since they last finished.
+
+Only the customer history accumulates. Every other table is rebuilt from the given feeds.
 """
 
 from collections.abc import Sequence

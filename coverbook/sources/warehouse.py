@@ -15,6 +15,9 @@ from coverbook.sources.folders import EVERYTHING, NOTHING, LoadFolder, find_path
 # it. They are the working state of the job that loads the table.
 ASIDE = "set_aside"
 
+# The partition for rows that are not settled yet. It comes after those of all periods.
+OPEN_PARTITION = 999_999_999
+
 
 class MissingTable(LookupError):
     """The warehouse has no table of the requested name."""

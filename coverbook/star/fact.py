@@ -12,15 +12,13 @@ from coverbook.operators.picking import first_per_key
 from coverbook.plans.views import DUE, PAID, TRANSACTION_IDENTITY, with_identity, with_txn_date
 from coverbook.sources.feeds import FEED_ORDER
 from coverbook.sources.folders import EVERYTHING
-from coverbook.sources.warehouse import ASIDE, Warehouse, rejects_table
+from coverbook.sources.warehouse import ASIDE, OPEN_PARTITION, Warehouse, rejects_table
 from coverbook.star import tables
 from coverbook.star.links import outdated, with_lookup_key, with_version_key
 
 REJECTS_TABLE = rejects_table(tables.FACT.name)
 
-# Rejected rows are set aside in this partition, which every load rewrites.
-_NO_YEAR = 9999
-
+# Why a row is rejected. Such rows are set aside in the open partition, which every load rewrites.
 _REASON = """CASE
     WHEN txn_date IS NULL THEN 'no date'
     WHEN policy_id IS NULL THEN 'no policy_id'
@@ -61,7 +59,7 @@ def _first_year_to_rewrite(warehouse: Warehouse, incoming: DataFrame) -> int:
     again = matching(with_identity(stored), delivered, TRANSACTION_IDENTITY, nulls_match=True)
     stale = outdated(stored, partial(_linked, warehouse), *tables.FACT.link_columns)
     years = again.select("txn_year").union(stale.select("txn_year"))
-    return years.agg(F.min("txn_year")).first()[0] or _NO_YEAR
+    return years.agg(F.min("txn_year")).first()[0] or OPEN_PARTITION
 
 
 def _unlinked(transactions: DataFrame) -> DataFrame:
@@ -83,7 +81,7 @@ def _described(rows: DataFrame) -> DataFrame:
         {
             "fact_txn_sk": F.col("row_id"),
             "date_key": date_key("txn_date"),
-            "txn_year": F.expr(f"if({ASIDE}, {_NO_YEAR}, year(txn_date))"),
+            "txn_year": F.expr(f"if({ASIDE}, {OPEN_PARTITION}, year(txn_date))"),
             "source_region": source_region("source_file"),
         }
     )
