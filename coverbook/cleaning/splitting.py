@@ -60,12 +60,12 @@ def _day() -> Column:
     return F.coalesce(day_number("file_name"), F.lit(NO_DAY))
 
 
-def _year_of_days(day: Column) -> Column:
-    return F.floor((day - NO_DAY) / 365)
+def _day_partition(day: Column) -> Column:
+    return day - NO_DAY
 
 
 def _upsert_by_day(warehouse: Warehouse, records: DataFrame, files: DataFrame) -> None:
-    dimension = HistoryTable(warehouse, CUSTOMER_TABLE, CUSTOMER_HISTORY, period=_year_of_days)
+    dimension = HistoryTable(warehouse, CUSTOMER_TABLE, CUSTOMER_HISTORY, period=_day_partition)
     customers = materialize(records.select(*DROP_ORDER, "customer_id", *CUSTOMER_ATTRIBUTES))
     days = sorted(files.agg(F.collect_set(_day())).first()[0]) or [NO_DAY]
     for run in batched(days, math.ceil(len(days) / MAX_UPSERTS)):

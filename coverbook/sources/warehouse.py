@@ -16,7 +16,7 @@ from coverbook.sources.folders import EVERYTHING, NOTHING, LoadFolder, find_path
 ASIDE = "set_aside"
 
 # The partition for rows that are not settled yet. It comes after those of all periods.
-OPEN_PARTITION = 999_999_999
+OPEN_PARTITION = 2**31 - 1
 
 
 class MissingTable(LookupError):

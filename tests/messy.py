@@ -176,6 +176,7 @@ class Mess(random.Random):
             "a_US_East_day0.csv": HEADER,
             "b_US_West_day10.csv": ",".join(f'" {name.upper()}"' for name in HEADER.split(",")),
             "c_US_West_day2.csv": HEADER.replace("dob", '"Birth, date"'),
+            "d_US_West_day999999999.csv": HEADER.lower(),
             "_odd name+50%é/#[1].txt": HEADER,
             "short_US_East_day1.csv": HEADER.removeprefix("customer_id,"),
             "long_US_East_day1.csv": f"{HEADER},",

@@ -86,13 +86,14 @@ def test_a_late_drop_takes_its_place_in_the_warehouse(spark, warehouse, tmp_path
 
     deliver(2, "Single")
     deliver(10, "Single")
+    deliver(999_999_999, "Widowed")
     splitting.load_drops(Drops.from_folder(spark, str(inbox)), warehouse)
-    assert rows_of(splitting.customer_summary(warehouse)) == [(1, 1, "", "Single", 1, 2, 10)]
+    assert rows_of(splitting.customer_summary(warehouse)) == [(1, 2, "", "Widowed", 1, 3, 15)]
 
     deliver(3, "Married")
     splitting.load_drops(Drops.from_folder(spark, str(inbox)), warehouse)
-    assert rows_of(splitting.customer_summary(warehouse)) == [(1, 3, "", "Single", 1, 3, 15)]
-    assert warehouse.read("dim_customer_rejects").count() == 3
+    assert rows_of(splitting.customer_summary(warehouse)) == [(1, 4, "", "Widowed", 1, 4, 20)]
+    assert warehouse.read("dim_customer_rejects").count() == 4
     assert rows_of(ask(warehouse, "marital-status-changes")) == [(1,)]
 
 
