@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from coverbook.plans.steps import step
 from coverbook.runtime import run_together, scratch_scope
 from coverbook.sources.feeds import Feeds
-from coverbook.sources.warehouse import Warehouse
+from coverbook.sources.warehouse import MissingTable, Warehouse
 from coverbook.star import histories, tables
 from coverbook.star.calendar import load_dates
 from coverbook.star.constraints import as_frame, table_report, verify
@@ -54,5 +54,7 @@ def load_star(feeds: Feeds, warehouse: Warehouse, fiscal_first_month: int = 1) -
 
 def check_star(warehouse: Warehouse) -> DataFrame:
     """A `TableReport` row for each table as it is stored now, without loading anything."""
+    if not {table.name for table in tables.TABLES} & set(warehouse.tables()):
+        raise MissingTable(f"No table of the star in {warehouse.location}")
     checks = [partial(table_report, warehouse, table) for table in tables.TABLES]
     return as_frame(warehouse.spark, run_together(warehouse.spark, *checks))

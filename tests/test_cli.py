@@ -87,6 +87,8 @@ def test_a_job_takes_typed_settings(run, inputs):
 def test_mistakes_end_with_a_message(run, tmp_path):
     with pytest.raises(SystemExit, match="No table absent"):
         run("preview", tmp_path, "absent")
+    with pytest.raises(SystemExit, match="No table of the star"):
+        run("check-star", tmp_path)
     with pytest.raises(SystemExit, match="Step 'stage' failed: No table stg_"):
         run("load-warehouse", tmp_path, tmp_path, "--steps", "stage")
     with pytest.raises(SystemExit, match="no parameter 'size'"):
