@@ -14,11 +14,16 @@ from coverbook.llm.simhash import find_near_copies
 from coverbook.llm.suffix_dedup import remove_repeated_strings
 from coverbook.llm.token_files import read_token_files, write_token_files
 from coverbook.llm.tokenizing import Encoding, tokenizer_file
+from coverbook.llm.toxicity import fit_toxicity, score_toxicity
 from coverbook.runtime import scratch_folder
 
 SHARDS = ShardTree.regular(regions=2, racks_per_region=3, shards_per_rack=4)
 ROW_OVERHEAD_BYTES = 8
 
+FOLDS = 4
+HELD_OUT_FOLD = 2
+TOXIC_FROM = 0.3
+
 MIX_FRACTION = 0.4
 MIX_EXPONENT = 0.5
 TOPICS = 8
@@ -73,6 +78,19 @@ def simhash_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_near_copies(read_documents(spark, sf_dir)).withColumn("fingerprint", digits)
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning only from the labels outside a held-out fold."""
+    docs = read_documents(spark, sf_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out)
+    return score_toxicity(docs, fit_toxicity(docs, labels)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
 def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give every document its probability in a flattened mix of 40% of the words, and draw."""
     return calibrate(read_documents(spark, sf_dir), flattened_mix())

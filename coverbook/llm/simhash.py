@@ -5,7 +5,6 @@ the same fingerprint are one node, however many they are. Nodes within a few bit
 linked by multi-index hashing, and a group of near copies is a connected component.
 """
 
-import re
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -17,7 +16,7 @@ from xxhash import xxh64_intdigest
 
 from coverbook.llm.documents import IDENTITY, identity, retain, text_bytes
 from coverbook.llm.hamming import link_fingerprints
-from coverbook.llm.tasks import SLICE_BYTES, Columns, columns_of, map_slices
+from coverbook.llm.tasks import Columns, columns_of, map_slices, stretches
 from coverbook.operators.graphs import connected_components, relabel
 from coverbook.operators.joins import lookup
 from coverbook.runtime import materialize
@@ -26,8 +25,6 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 HASH_SEED = 42
 
-_SPACE = re.compile(rb"\s")
-
 
 def find_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
@@ -64,16 +61,11 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def _shingles(text: bytes, width: int) -> Iterator[Iterator[bytes]]:
-    """The shingles of one stretch of the text after the other, so a long text needs no more room."""
-    start, words = 0, []
-    while start < len(text):
-        space = _SPACE.search(text, start + SLICE_BYTES)
-        stop = space.end() if space else len(text)
-        added = text[start:stop].lower().split()
-        if added:
+    words = []
+    for stretch in stretches(text):
+        if added := stretch.lower().split():
             words = words[max(0, len(words) - width + 1) :] + added
             yield map(b" ".join, zip(*[words[first:] for first in range(width)]))
-        start = stop
     if 0 < len(words) < width:
         yield iter([b" ".join(words)])
 

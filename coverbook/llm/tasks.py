@@ -1,6 +1,7 @@
 """Running vectorised Python inside Spark tasks, on a bounded amount of text at a time."""
 
 import io
+import re
 import uuid
 import weakref
 import zipfile
@@ -24,6 +25,7 @@ SLICE_BYTES = 1 << 20
 # Columns by name, as Arrow or NumPy arrays or as lists.
 Columns = Mapping[str, object] | pa.RecordBatch
 
+_SPACE = re.compile(rb"\s")
 _supplied_contexts = weakref.WeakSet()
 
 
@@ -71,6 +73,16 @@ def slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.R
         yield from (batch[part] for part in portions(bounds, slice_bytes))
 
 
+def stretches(text: bytes) -> Iterator[bytes]:
+    """A text in parts of about a slice, cut between words, so that its words need not all be held."""
+    start = 0
+    while start < len(text):
+        space = _SPACE.search(text, start + SLICE_BYTES)
+        stop = space.end() if space else len(text)
+        yield text[start:stop]
+        start = stop
+
+
 def columns_of(batch: pa.RecordBatch) -> dict[str, pa.Array]:
     """The columns of a batch by name."""
     return dict(zip(batch.column_names, batch.columns))
