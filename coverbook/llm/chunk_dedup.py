@@ -5,9 +5,9 @@ The gear hash takes in a byte by shifting left and adding that byte's random num
 places nearby. Such cuts move with the content: an insertion changes the chunks around it and no
 others. Unlike cuts by a bit mask, they are also never very close together and rarely far apart.
 
-Chunks are small, so that little is missed at the ends of a passage. But a small chunk may well occur
-twice by chance. So the digest of a chunk also takes in as many of the following chunks as make up
-``min_bytes``, and whatever is removed lies in a repeat of at least that length.
+Chunks are small, so that little is missed at the ends of a passage. But a small chunk may well
+occur twice by chance. So the digest of a chunk also takes in as many of the following chunks as
+make up ``min_bytes``, and whatever is removed lies in a repeat of at least that length.
 
 Only digests and places are shuffled to find the first occurrences; the texts move once, to be cut.
 """
@@ -89,9 +89,9 @@ def remove_repeated_chunks(
     ``text``. A few dozen bytes at each end of a repeated passage may stay.
 
     Null, empty and short texts lose nothing, and null comes back empty; long texts are searched
-    whole. Rows without an id come last, and rows that share one are ordered by a hash of their text.
-    Repeats of a row are the same document: none is earlier, and all get the same result. Other
-    columns are ignored; no rows give no rows.
+    whole. Rows without an id come last, and rows that share one are ordered by a hash of their
+    text. Repeats of a row are the same document: none is earlier, and all get the same result.
+    Other columns are ignored; no rows give no rows.
     """
     if min(min_bytes, chunking.radius, chunking.max_bytes) < 1:
         raise ValueError("All sizes must be positive.")

@@ -52,7 +52,7 @@ class BackoffModel:
     unigram_backoff: float
 
     def log_likelihood(self, tokens: Sequence[str]) -> float:
-        """The logarithm of the probability of all tokens but the first, each given the one before."""
+        """The log probability of all tokens but the first, each given the one before."""
         total = sum(map(self.unigrams.get, tokens[1:], repeat(self.unigram_backoff)))
         total += sum(map(self.bigram_backoffs.get, tokens[:-1], repeat(0.0)))
         for previous, token in filter(self.bigrams.__contains__, pairwise(tokens)):

@@ -101,8 +101,8 @@ def calibrate(docs: DataFrame, mix: Mix) -> DataFrame:
     warning tells the shortfall. A null source, language or topic is a value of its own.
 
     Null and empty texts have no tokens and are sampled like the rest of their cell; long ones count
-    whole. The draw is a hash of the seed, the id and the text, so reruns agree, ids may be null, and
-    repeats of a row are all in or all out. Other columns are ignored; no rows give no rows.
+    whole. The draw is a hash of the seed, the id and the text, so reruns agree, ids may be null,
+    and repeats of a row are all in or all out. Other columns are ignored; no rows give no rows.
     """
     values = [F.col(f"value{number}").alias(name) for number, name in enumerate(mix.marginals)]
     return _drawn(docs, mix).select("doc_id", *values, "n_tokens", "probability", "sampled")
@@ -167,7 +167,7 @@ class _Raking:
         return F.broadcast(fitted) if self._small else fitted
 
     def _sweep(self, cells: DataFrame) -> DataFrame:
-        """Fit each marginal in turn, noting the largest relative ``error`` that had to be mended."""
+        """Fit each marginal in turn, noting the largest relative ``error`` that it mends."""
         error = F.lit(0.0)
         for name in self._dimensions:
             cells = self._summed(cells, "achieved", F.col("tokens") * _probability(), name)

@@ -210,7 +210,9 @@ def _repeated_words() -> Column:
     def repeated(hashes: Column) -> Column:
         columns = [F.slice("words", first + 1, count) for first in range(WINDOW_WORDS)]
         windows = F.arrays_zip(
-            hashes, F.arrays_zip(*columns).alias("window"), F.sequence(F.lit(1), count).alias("start")
+            hashes,
+            F.arrays_zip(*columns).alias("window"),
+            F.sequence(F.lit(1), count).alias("start"),
         )
         starts = _let(F.sort_array(windows), _starts_of_equal_neighbours)
         return F.when(_surplus(hashes) > 0, _let(starts, _words_covered))
@@ -232,7 +234,8 @@ def _paired(hashes: Column, width: int) -> Column:
 
 def _starts_of_equal_neighbours(windows: Column) -> Column:
     def both_starts(one: Column, following: Column) -> Column:
-        return F.when(one["window"] == following["window"], F.array(one["start"], following["start"]))
+        same = one["window"] == following["window"]
+        return F.when(same, F.array(one["start"], following["start"]))
 
     pairs = F.zip_with(windows, _after(windows, 1), both_starts)
     return F.sort_array(F.flatten(F.array_compact(pairs)))

@@ -1,4 +1,4 @@
-"""The corpus operators with their production settings, as functions of a session and a data folder."""
+"""The corpus operators with their production settings, as functions of an input folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,7 +115,7 @@ def token_id_files(
 
 
 def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Tell for every document which one of those with its text stays, ignoring the case of A to Z."""
+    """Tell for every document which one with its text stays, ignoring the case of A to Z."""
     normalised = F.translate(text(), _UPPER_CASE, _UPPER_CASE.lower())
     return find_copies(read_documents(spark, sf_dir), text_sha256=F.sha2(normalised, 256))
 

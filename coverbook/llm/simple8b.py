@@ -53,7 +53,7 @@ def encode(values: np.ndarray) -> Packed:
 
 
 def decode(packed: Packed, first_block: int = 0, stop_block: int = -1) -> np.ndarray:
-    """The values of the blocks from ``first_block`` to before ``stop_block``; by default, of all."""
+    """The values of the blocks from ``first_block`` to before ``stop_block``, by default all."""
     words = packed.words[packed.offsets[first_block] : packed.offsets[stop_block]]
     selectors = (words >> _PAYLOAD_BITS).astype(np.uint8)
     escapes = np.flatnonzero((selectors == 0) & (words != 0))

@@ -1,4 +1,4 @@
-"""What the two operators that remove repeated passages share: places in texts, and cutting them out.
+"""Places in texts and cutting them out, for the two operators that remove repeated passages.
 
 A text is known by its `SOURCE` columns, whose order says which text is the earlier. A *span* is a
 range of its bytes, packed into one long with the start in the upper half.
@@ -36,8 +36,8 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def source_texts(docs: DataFrame) -> DataFrame:
     """Per row: ``doc_id``, the `SOURCE` columns and the ``text`` in UTF-8.
 
-    ``seniority`` is the id, with null last. ``variant`` is a hash of the text if any ids are shared,
-    and otherwise a constant, which takes no room in a shuffle.
+    ``seniority`` is the id, with null last. ``variant`` is a hash of the text if any ids are
+    shared, and otherwise a constant, which takes no room in a shuffle.
     """
     seniority = F.coalesce(doc_id(), F.lit(2**63 - 1)).alias("seniority")
     ids_are_unique = docs.groupBy(seniority).count().where("count > 1").isEmpty()

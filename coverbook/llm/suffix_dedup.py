@@ -1,9 +1,9 @@
 """Removing every long string that occurred before, with a suffix array built bucket by bucket.
 
-Suffixes that share their first n bytes have to meet, but shuffling each suffix would take many times
-the size of the corpus. So a suffix's bucket is its *anchor*: the least hash of the short strings
-within its first n bytes. Neighbouring suffixes mostly share their anchor, and such a *run* of them
-travels as one *piece* of text.
+Suffixes that share their first n bytes have to meet, but shuffling each suffix would take many
+times the size of the corpus. So a suffix's bucket is its *anchor*: the least hash of the short
+strings within its first n bytes. Neighbouring suffixes mostly share their anchor, and such a *run*
+of them travels as one *piece* of text.
 
 1. Runs are counted by anchor, without their text. A run alone in its bucket repeats nothing.
 2. The other runs' pieces are shuffled to their buckets. Tasks read these block by block and sort
@@ -73,10 +73,10 @@ def remove_repeated_strings(
 ) -> DataFrame:
     """Remove each byte that lies in a string of ``min_bytes`` bytes which also starts earlier.
 
-    Earlier is in a document with a smaller id, or further up in the same one. Strings are taken from
-    the input's UTF-8, may overlap, and never cross documents. Returns per row: ``doc_id``,
-    ``n_bytes``, ``n_removed``, the removed ``spans`` and the ``kept`` bytes, in which a cut may have
-    split a character.
+    Earlier is in a document with a smaller id, or further up in the same one. Strings are taken
+    from the input's UTF-8, may overlap, and never cross documents. Returns per row: ``doc_id``,
+    ``n_bytes``, ``n_removed``, the removed ``spans`` and the ``kept`` bytes, in which a cut may
+    have split a character.
 
     Null, empty and short texts lose nothing; long ones are searched whole. Rows without an id come
     last, and rows that share one are ordered by a hash of their text. Repeats of a row are the same
@@ -122,13 +122,14 @@ def _crowded_buckets(runs: DataFrame, bucket_runs: tuple[int, int]) -> DataFrame
 
 
 def _sort_by_bucket(pieces: DataFrame, length: int) -> DataFrame:
-    """The spans to remove, and the distinct pieces of crowded anchors, which are still to be sorted."""
+    """The spans to remove, and the distinct pieces of crowded anchors, still to be sorted."""
     bucket = (
         F.when(F.isnull("text"), F.xxhash64(*_PLACE))
         .when(F.col("crowded"), F.xxhash64("text"))
         .otherwise(F.col("bucket"))
     )
-    gathered = pieces.withColumn("bucket", bucket).repartition("bucket").sortWithinPartitions("bucket")
+    routed = pieces.withColumn("bucket", bucket)
+    gathered = routed.repartition("bucket").sortWithinPartitions("bucket")
     marked = map_batches(gathered, _sort_blocks, _PIECES, length=length)
     return finish_step(marked.select(*_PLACE, "text"))
 
@@ -205,7 +206,8 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             ranges = zip(starts[part].tolist(), stops[part].tolist())
             texts = pa.array([data[start:stop].tobytes() for start, stop in ranges], pa.binary())
             sources = columns_of(batch.select(SOURCE).take(all_rows[part]))
-            yield from _thin(pa.record_batch(sources | columns_of(all_runs[part]) | {"text": texts}))
+            pieces = sources | columns_of(all_runs[part]) | {"text": texts}
+            yield from _thin(pa.record_batch(pieces))
 
 
 def _single_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Columns]:
@@ -225,7 +227,7 @@ def _single_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
 
 
 def _thin(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, Columns]:
-    """The earliest of all identical pieces, in order of place, and the others as spans to remove."""
+    """The earliest of identical pieces, in order of place, and the others as spans to remove."""
     pieces = pieces.sort_by([(name, "ascending") for name in _PLACE])
     pieces = pieces.filter(run_starts(*[pieces[name].to_numpy() for name in _PLACE]))
     codes = pieces["text"].dictionary_encode().indices.to_numpy()

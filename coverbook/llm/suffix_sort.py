@@ -40,7 +40,7 @@ class SuffixSorter:
     def sorted_buckets(
         self, positions: np.ndarray, size: int = BUCKET_SUFFIXES
     ) -> Iterator[np.ndarray]:
-        """The suffix array of distinct ``positions``, in consecutive buckets of at most ``size``."""
+        """The suffix array of distinct ``positions``, bucket by bucket of at most ``size``."""
         pending = [positions] if len(positions) else []
         while pending:
             bucket = pending.pop()
@@ -89,7 +89,7 @@ class SuffixSorter:
         return before
 
     def _sorted(self, bucket: np.ndarray) -> np.ndarray:
-        """Sort by the first period of bytes, then quicksort all ties at once by the cover's ranks."""
+        """Sort by the first period of bytes, then quicksort all ties at once by their ranks."""
         bucket = bucket[np.argsort(self._heads[bucket])]
         places, opens = np.arange(len(bucket)), run_starts(self._heads[bucket])
         while (in_tie := _in_tie(opens)).any():

@@ -74,7 +74,7 @@ def slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.R
 
 
 def stretches(text: bytes) -> Iterator[bytes]:
-    """A text in parts of about a slice, cut between words, so that its words need not all be held."""
+    """A text in parts of about a slice, cut between words, so that few words are held at once."""
     start = 0
     while start < len(text):
         space = _SPACE.search(text, start + SLICE_BYTES)

@@ -53,7 +53,9 @@ def write_token_files(
     spark = docs.sparkSession
     ordered = docs.select(*identity(), valid_text()).repartitionByRange(*IDENTITY)
     ordered = ordered.sortWithinPartitions(*IDENTITY).withColumn("part", F.spark_partition_id())
-    segments = map_batches(ordered, _code_segments, _SEGMENTS, encoding=encoding, size=segment_tokens)
+    segments = map_batches(
+        ordered, _code_segments, _SEGMENTS, encoding=encoding, size=segment_tokens
+    )
     segments.write.options(**_FILE_OPTIONS).parquet(f"{location}/segments")
 
     # One row per task of the write.

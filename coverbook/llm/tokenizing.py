@@ -125,7 +125,9 @@ def _splits_like_byte_level(definition: dict) -> bool:
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not (splitter.get("add_prefix_space") or definition.get("normalizer") or reaching_tokens)
+        and not splitter.get("add_prefix_space")
+        and not definition.get("normalizer")
+        and not reaching_tokens
     )
 
 

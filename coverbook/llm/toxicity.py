@@ -49,7 +49,8 @@ def fit_toxicity(
 
     Of a class with more than ``sample_bytes`` of text, about that much is sampled; this also bounds
     the model. Copies of a text count once. Null ids and labels are ignored, and of conflicting
-    labels toxic wins. Without texts of both classes, every score is the smoothed share of toxic ones.
+    labels toxic wins. Without texts of both classes, every score is the smoothed share of toxic
+    ones.
     """
     with scratch_scope(docs.sparkSession):
         examples, rates = _sample(docs, labels, sample_bytes)
@@ -69,8 +70,9 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: ``doc_id``, ``log_ratio`` per token, and ``score``, the probability of being toxic.
 
-    The text alone decides, so ids may be null or repeat and equal texts tie. A null or empty text is
-    scored as just its end, and a long one whole. Other columns are ignored; no rows give no rows.
+    The text alone decides, so ids may be null or repeat and equal texts tie. A null or empty text
+    is scored as just its end, and a long one whole. Other columns are ignored; no rows give no
+    rows.
     """
     logit = model.slope * F.col("log_ratio") + model.intercept
     ratios = _log_ratios(docs.select(doc_id(), text_bytes()), model.ratio)
@@ -95,7 +97,8 @@ def _sample(docs: DataFrame, labels: DataFrame, sample_bytes: int) -> tuple[Data
 
 def _log_ratios(texts: DataFrame, ratio: BackoffModel) -> DataFrame:
     schema = StructType([*texts.drop("text").schema, *StructType.fromDDL("log_ratio double")])
-    return map_slices(texts, _compare, schema, ratio=texts.sparkSession.sparkContext.broadcast(ratio))
+    shared = texts.sparkSession.sparkContext.broadcast(ratio)
+    return map_slices(texts, _compare, schema, ratio=shared)
 
 
 def _compare(batch: pa.RecordBatch, ratio: Broadcast) -> Columns:

@@ -61,7 +61,9 @@ def test_chunks_are_bounded_whole_characters_and_blind_to_neighbouring_texts():
 
 def test_shared_passages_go_from_all_but_their_first_document(spark):
     passages = [prose(1000 + n, 51) for n in range(40)]
-    rows = [(n, f"{prose(n, 30 + n % 7)} {passages[n % 40]} {prose(500 + n, 30)}") for n in range(120)]
+    rows = [
+        (n, f"{prose(n, 30 + n % 7)} {passages[n % 40]} {prose(500 + n, 30)}") for n in range(120)
+    ]
     for row in remove_repeated_chunks(documents(spark, rows)).collect():
         passage = len(passages[row.doc_id % 40].encode())
         if row.doc_id < 40:

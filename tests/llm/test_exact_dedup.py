@@ -24,8 +24,11 @@ def brute_force(rows: list[tuple], normalise=bytes.lower) -> Counter:
 
 @pytest.mark.parametrize("chunk_bytes", [1, 7, 64])
 def test_shifted_chunk_hashes_add_up_to_the_hash_of_the_whole(chunk_bytes):
-    data, method = np.frombuffer(prose(1, 60).encode(), np.uint8), Fingerprinting(chunk_bytes=chunk_bytes)
-    parts = [method.sums(data[at : at + chunk_bytes], at) for at in range(0, len(data), chunk_bytes)]
+    data = np.frombuffer(prose(1, 60).encode(), np.uint8)
+    method = Fingerprinting(chunk_bytes=chunk_bytes)
+    parts = [
+        method.sums(data[at : at + chunk_bytes], at) for at in range(0, len(data), chunk_bytes)
+    ]
     assert (sum(parts) % method.prime).tolist() == Fingerprinting().sums(data, 0).tolist()
 
 

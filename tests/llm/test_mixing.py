@@ -44,12 +44,15 @@ def test_the_probabilities_are_those_of_plain_raking(request, session):
         fitted *= list(LANGUAGES.values()) / fitted.sum(axis=0)
     expected = 0.3 * tokens.sum() * fitted / tokens
 
-    found = calibrate(documents(request.getfixturevalue(session), rows), Mix(MARGINALS, 0.3)).collect()
+    found = calibrate(
+        documents(request.getfixturevalue(session), rows), Mix(MARGINALS, 0.3)
+    ).collect()
     for source, lang, probability in {(row.source, row.lang, row.probability) for row in found}:
         cell = list(SOURCES).index(source), list(LANGUAGES).index(lang)
         assert probability == pytest.approx(expected[cell], rel=1e-3)
-    assert token_shares(found, "source", lambda row: row.sampled) == pytest.approx(SOURCES, abs=0.02)
-    assert token_shares(found, "lang", lambda row: row.sampled) == pytest.approx(LANGUAGES, abs=0.02)
+    for column, targets in (("source", SOURCES), ("lang", LANGUAGES)):
+        shares = token_shares(found, column, lambda row: row.sampled)
+        assert shares == pytest.approx(targets, abs=0.02)
 
 
 def test_other_cells_make_up_for_a_full_one(spark):

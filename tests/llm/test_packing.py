@@ -33,7 +33,9 @@ def bins_of(patterns: list) -> list[list[int]]:
 def fewest_bins(items: tuple[int, ...], rooms: tuple[int, ...] = ()) -> int:
     if not items:
         return len(rooms)
-    choices = [(*rooms[:n], room - items[0], *rooms[n + 1 :]) for n, room in enumerate((*rooms, CAPACITY))]
+    choices = [
+        (*rooms[:n], room - items[0], *rooms[n + 1 :]) for n, room in enumerate((*rooms, CAPACITY))
+    ]
     return min(fewest_bins(items[1:], tuple(sorted(left))) for left in choices if min(left) >= 0)
 
 

@@ -27,7 +27,8 @@ QUERIES = [
 def empty_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("no_documents")
     documents(spark, []).write.parquet(str(folder / "documents.parquet"))
-    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(folder / "labels.parquet"))
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    labels.write.parquet(str(folder / "labels.parquet"))
     return str(folder)
 
 
@@ -74,7 +75,9 @@ def test_every_stages_decisions_take_effect(spark, tmp_path):
     documents(spark, clean + planted).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
 
-    tables = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES]
+    tables = [
+        spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES
+    ]
     tables = [read_documents(spark, str(tmp_path)), *tables]
     given, good, unique, distinct, mixed, _ = [{row.doc_id for row in t.collect()} for t in tables]
     assert (given - good, good - unique, unique - distinct) == ({303, 304}, {0}, {301})

@@ -65,7 +65,9 @@ def test_junk_goes_and_prose_stays_in_listed_and_learned_languages(spark):
         (104, " ".join(map(str, range(1000, 1200))), "de"),
     ]
     copies_of_junk = [(n, junk[0][1], "xx") for n in range(200, 300)]
-    docs = with_clashing_columns(documents(spark, good + unjudged + junk + copies_of_junk + good[:1]))
+    docs = with_clashing_columns(
+        documents(spark, good + unjudged + junk + copies_of_junk + good[:1])
+    )
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id") == Counter((row[0],) for row in good + unjudged + good[:1])

@@ -48,7 +48,16 @@ def brute_force(rows: list[tuple]) -> Counter:
 
 @pytest.mark.parametrize(
     "text",
-    ["", "a", "A b", "a b c", "a b c d", "É é x\ty", "x" + " " * 3_000_000 + "y z", "a b " * 600_000],
+    [
+        "",
+        "a",
+        "A b",
+        "a b c",
+        "a b c d",
+        "É é x\ty",
+        "x" + " " * 3_000_000 + "y z",
+        "a b " * 600_000,
+    ],
     ids=range(8),
 )
 def test_fingerprints_of_short_and_very_long_texts(text):

@@ -54,7 +54,8 @@ def test_the_buckets_make_up_the_suffix_array(text, size, stride):
     positions = np.arange(0, len(text), stride)
     buckets = list(SuffixSorter(np.frombuffer(text, np.uint8)).sorted_buckets(positions, size))
     assert all(len(bucket) <= size for bucket in buckets)
-    assert [at for bucket in buckets for at in bucket] == sorted(positions, key=lambda at: text[at:])
+    expected = sorted(positions, key=lambda at: text[at:])
+    assert [at for bucket in buckets for at in bucket] == expected
 
 
 @given(REPETITIVE, st.sampled_from([3, 64, 100]))
@@ -76,7 +77,8 @@ def test_strings_of_exactly_the_length_go_but_none_cross_documents(spark):
         (7, "Z" * 100),
         (8, "W" * 101),
     ]
-    removed = dict(bag(remove_repeated_strings(documents(spark, rows, 1)), "doc_id", "n_removed").keys())
+    cleaned = remove_repeated_strings(documents(spark, rows, 1))
+    removed = dict(cleaned.select("doc_id", "n_removed").collect())
     assert removed == {1: 0, 2: 0, 3: 0, 5: 100, 6: 0, 7: 0, 8: 100}
 
 
@@ -84,7 +86,7 @@ def test_strings_of_exactly_the_length_go_but_none_cross_documents(spark):
 def test_odd_and_periodic_rows_match_brute_force(strained, length):
     chance, source = random.Random(length), prose(1, 400)
     rows = odd_rows() + [(20, "a" * 3000), (21, "ab" * 70), (22, "a" * 150), (23, source)]
-    rows += [(30 + period, ("%x" % chance.getrandbits(999))[:period] * 4) for period in range(20, 60)]
+    rows += [(30 + period, chance.randbytes(30).hex()[:period] * 4) for period in range(20, 60)]
     for doc_id in range(100, 160):
         start = chance.randrange(len(source))
         rows.append((doc_id, prose(doc_id, 9) + source[start : start + chance.randrange(300)]))

@@ -72,15 +72,15 @@ def test_odd_rows_come_back_in_order_from_several_parts(spark, encoding, plain_i
     assert len(list((tmp_path / "segments").glob("part-*"))) > 1
 
     stored = read_token_files(session, str(tmp_path)).orderBy("start").collect()
-    assert Counter((row.doc_id, *np.frombuffer(row.ids, "<u4").tolist()) for row in stored) == Counter(
-        (row[0], *plain_ids(row[1])) for row in rows
-    )
+    found = Counter((row.doc_id, *np.frombuffer(row.ids, "<u4").tolist()) for row in stored)
+    assert found == Counter((row[0], *plain_ids(row[1])) for row in rows)
     assert [row.start for row in stored] == [0, *accumulate(row.n_tokens for row in stored[:-1])]
     ids = [row.doc_id for row in stored]
     assert ids == sorted(ids, key=lambda doc_id: (doc_id is not None, doc_id))
 
     start, stop = stored[50].start - 1, stored[70].start
-    assert read_token_files(session, str(tmp_path), start, stop).orderBy("start").collect() == stored[50:70]
+    chosen = read_token_files(session, str(tmp_path), start, stop)
+    assert chosen.orderBy("start").collect() == stored[50:70]
 
 
 def test_the_query_checksums_the_librarys_ids(spark, sample_data, plain_ids):

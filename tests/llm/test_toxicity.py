@@ -22,7 +22,9 @@ UNSEEN = "new"
 def tiny_examples() -> list[tuple[bytes, int]]:
     chance = random.Random(1)
     vocabularies = (["a", "b", "c", "d"], ["a", "b", "x", "y"])
-    return [(" ".join(chance.choices(vocabularies[n % 2], k=n % 7)).encode(), n % 2) for n in range(60)]
+    return [
+        (" ".join(chance.choices(vocabularies[n % 2], k=n % 7)).encode(), n % 2) for n in range(60)
+    ]
 
 
 def smoothed(counts: Counter, token: str, lower: float) -> float:
@@ -41,8 +43,11 @@ def shared_probability(examples: list[tuple[bytes, int]], token: str) -> float:
 
 
 def labelled_corpus(spark, count: int):
-    rows = [(n, prose(n, 60) + f" {INSULTS[n % 3]}{'s' * (n % 2)}" * 2 * (n % 5 == 0)) for n in range(count)]
-    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(count)], "doc_id long, toxic int")
+    insults = {n: f" {INSULTS[n % 3]}{'s' * (n % 2)}" for n in range(0, count, 5)}
+    rows = [(n, prose(n, 60) + 2 * insults.get(n, "")) for n in range(count)]
+    labels = spark.createDataFrame(
+        [(n, int(n % 5 == 0)) for n in range(count)], "doc_id long, toxic int"
+    )
     return documents(spark, rows), labels
 
 
@@ -85,7 +90,9 @@ def test_a_model_from_a_bounded_sample_scores_new_and_odd_rows(strained):
     odd_labels = strained.createDataFrame([(None, 1), (1, None), (0, 0), (9999, 1)], labels.schema)
     model = fit_toxicity(with_clashing_columns(docs), labels.union(odd_labels), sample_bytes=40_000)
 
-    insulting = [(1, f"{prose(701, 40)} GROBNIKISH, zurfle!"), (2, prose(702, 9000) + " zurfle" * 600)]
+    insulting = [
+        (1, f"{prose(701, 40)} GROBNIKISH, zurfle!"), (2, prose(702, 9000) + " zurfle" * 600)
+    ]
     rows = odd_rows() + insulting
     scored = score_toxicity(with_clashing_columns(documents(strained, rows)), model)
     assert scored.where("score IS NULL OR NOT score BETWEEN 0 AND 1").isEmpty()
