@@ -28,7 +28,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_exactly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ at most in the case of A to Z, keep one row: that with the largest id."""
+    """Of texts that differ at most in the case of A to Z, keep one row with the largest id."""
     return drop_copies(docs)
 
 
