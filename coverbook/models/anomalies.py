@@ -1,19 +1,18 @@
 """Scoring transactions for fraud and error review. No labelled cases are needed.
 
-Each ledger row gets a level on four signals, 0 being as expected:
+Each ledger row gets a level on five signals, 0 being as expected:
 
 * ``amount``: how far the money moved is from the premium that the policy had on that day;
-* ``timing``: how far the delay between due and paid date is from the payer's own habit;
+* ``sign``: whether money flows back without a reversal, or in with one;
+* ``timing``: how far the delay between due and paid date is from the payer's other delays;
 * ``reversal``: whether it undoes a payment, and how much of the payer's activity does;
 * ``party``: whether the payer is not the holder, or the payer or the policy is unknown.
 
 A signal's score is the surprise of its level: minus the logarithm of the share of all rows that
-reach it. Scores of different signals are therefore comparable, and they add up.
+reach it. Scores of different signals are therefore comparable, and they add up. Levels have no
+upper end, but they grow with a logarithm, so a signal has at most a few hundred of them.
 """
 
-import math
-from collections import defaultdict
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +22,12 @@ from coverbook.runtime import materialize
 from coverbook.star.histories import tracking
 from coverbook.star.tables import INTERVAL
 
-TOP_LEVEL = 40
-
-# An amount level is a step of 10%; a timing level is half of the payer's usual spread, which is
-# taken to be three days at the least.
+# An amount level is a step of 10%. Timing levels begin at twice the payer's usual spread.
 _LEVELS = {
     "amount": """10 * abs(log1p(abs(transaction_amt))
         - log1p(abs(coalesce(policy_premium, premium_amt))))""",
-    "timing": "2 * abs(delay - usual_delay) / sqrt(delay_variance + 9)",
+    "sign": "int(if(is_reversal, transaction_amt > 0, transaction_amt < 0))",
+    "timing": "greatest(4 * log2(spreads_off) - 3, 0)",
     "reversal": "if(is_reversal, 1 + 20 * reversals / (transactions + 10), 0)",
     "party": """CASE WHEN has_policy IS NULL THEN 3 WHEN is_customer IS NULL THEN 2
         WHEN customer_id <> holder_id THEN 1 END""",
@@ -38,20 +35,29 @@ _LEVELS = {
 SIGNALS = tuple(_LEVELS)
 _SHOWN = ("row_id", "txn_id", "policy_id", "customer_id", "txn_date", "transaction_amt")
 
+# A payer's record is filled up with so many average payments. No spread is below so many days.
+_PRIOR_PAYMENTS = 3
+_LEAST_SPREAD_DAYS = 3
+
 
 def score_transactions(
     transactions: DataFrame, policies: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """Each ledger row with a score per signal, their sum, and the signal that weighs most."""
     rows = materialize(_with_policy(transactions, policies))
-    levels = lookup(rows, materialize(_habits(rows, customers)), "customer_id").selectExpr(
-        *_SHOWN,
-        *[f"int(least(nvl({rule}, 0), {TOP_LEVEL})) AS {name}" for name, rule in _LEVELS.items()],
+    habits = materialize(_habits(rows, customers))
+    scored = (
+        lookup(rows, habits, "customer_id")
+        .withColumn("spreads_off", _spreads_off(habits))
+        .selectExpr(*_SHOWN, *[f"int(nvl({rule}, 0)) AS {name}" for name, rule in _LEVELS.items()])
     )
-    scores = {f"{name}_score": score for name, score in _surprises(levels).items()}
+    surprises, scores = materialize(_surprises(scored)), [f"{name}_score" for name in SIGNALS]
+    for name, score in zip(SIGNALS, scores):
+        by_level = surprises.where(F.col("signal") == name).select("level", "surprise")
+        scored = scored.join(F.broadcast(by_level.toDF(name, score)), name, "left")
     reasons = [F.expr(f"struct({name}_score AS score, '{name}' AS name)") for name in SIGNALS]
     strongest = F.greatest(*reasons)
-    return levels.withColumns(scores).select(
+    return scored.select(
         *_SHOWN,
         *scores,
         F.expr(" + ".join(scores)).alias("anomaly_score"),
@@ -81,25 +87,40 @@ def _with_policy(transactions: DataFrame, policies: DataFrame) -> DataFrame:
 
 
 def _habits(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per payer: counts, and the sums ``delays0`` to ``delays2`` of these powers of the delays."""
     habits = rows.groupBy("customer_id").agg(
         F.count("*").alias("transactions"),
         F.count_if("is_reversal").alias("reversals"),
-        F.avg("delay").alias("usual_delay"),
-        F.var_pop("delay").alias("delay_variance"),
+        *[F.sum(F.pow("delay", power)).alias(f"delays{power}") for power in range(3)],
     )
     known = customers.select("customer_id").distinct().withColumn("is_customer", F.lit(True))
     return habits.join(known, "customer_id", "left")
 
 
-def _surprises(levels: DataFrame) -> dict[str, Column]:
-    """Each signal's score, from a histogram of at most ``TOP_LEVEL + 1`` counts per signal."""
-    histogram = levels.unpivot([], list(SIGNALS), "signal", "level").groupBy("signal", "level")
-    counts = defaultdict(lambda: [0] * (TOP_LEVEL + 1))
-    for signal, level, count in histogram.count().collect():
-        counts[signal][level] = count
+def _spreads_off(habits: DataFrame) -> Column:
+    """By how many standard deviations a row's delay misses those of all the payer's other rows.
+
+    The row itself is left out, or it would hide in its own mean and variance. A short record leans
+    on everyone's payments, so a payer's only payment is judged too.
+    """
+    totals = habits.agg(*[F.zeroifnull(F.sum(f"delays{power}")) for power in range(3)]).first()
+    own = [F.pow("delay", power) for power in range(3)]
+    everyone = [total - part for total, part in zip(totals, own)]
+    payer = [F.zeroifnull(F.col(f"delays{power}") - own[power]) for power in range(3)]
+    mean, square = (
+        (payer[power] + _PRIOR_PAYMENTS * F.try_divide(everyone[power], everyone[0]))
+        / (payer[0] + _PRIOR_PAYMENTS)
+        for power in (1, 2)
+    )
+    return F.abs(F.col("delay") - mean) / F.sqrt(square - mean * mean + _LEAST_SPREAD_DAYS**2)
 
-    def surprise(signal: str) -> Column:
-        reaching = [max(sum(counts[signal][level:]), 1) for level in range(TOP_LEVEL + 1)]
-        return F.get(F.lit([math.log(reaching[0] / rows) for rows in reaching]), signal)
 
-    return {signal: surprise(signal) for signal in SIGNALS}
+def _surprises(levels: DataFrame) -> DataFrame:
+    """The ``surprise`` of each ``level`` that a ``signal`` takes."""
+    histogram = levels.unpivot([], list(SIGNALS), "signal", "level").groupBy("signal", "level")
+    return histogram.count().selectExpr(
+        "signal",
+        "level",
+        """ln(sum(count) OVER (PARTITION BY signal)
+            / sum(count) OVER (PARTITION BY signal ORDER BY level DESC)) AS surprise""",
+    )

@@ -1,39 +1,51 @@
 """A year of monthly premium collections, forecast for each region.
 
-A straight line is fitted to the region's last months. Each calendar month then gets the average by
-which it missed that line in earlier years, damped because there are only a few years to go by.
+A straight line is fitted to all of the region's months, the recent ones weighing most. Each
+calendar month then gets the average by which it missed that line in earlier years, damped because
+there are only a few years to go by.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.functions.dates import month_start
 from coverbook.reports.collections import monthly_totals, with_quiet_months
+from coverbook.runtime import materialize
 
-HISTORY_MONTHS = 36
+HALF_LIFE_MONTHS = 12
 FORECAST_MONTHS = 12
-_DAMPING_YEARS = 2
+_DAMPING_YEARS = 1
 
 
-def forecast_collections(transactions: DataFrame, regions: DataFrame, cutoff: date) -> DataFrame:
+def forecast_collections(
+    transactions: DataFrame, regions: DataFrame, cutoff: date, half_life: int = HALF_LIFE_MONTHS
+) -> DataFrame:
     """The forecast and the actual total of each listed region's months from that of ``cutoff``."""
     first = 12 * cutoff.year + cutoff.month - 1
-    totals = monthly_totals(transactions).join(regions, "region_code", "left_semi")
-    months = with_quiet_months(totals, first - HISTORY_MONTHS, first + FORECAST_MONTHS - 1)
+    totals = materialize(monthly_totals(transactions).join(regions, "region_code", "left_semi"))
+    earliest = totals.agg(F.least(F.min("month"), F.lit(first))).first()[0]
+    months = with_quiet_months(totals, earliest, first + FORECAST_MONTHS - 1)
     month = F.col("month")
     trading = months.where((F.col("first_month") < first) & (month >= F.col("first_month")))
 
     past = F.when(month < first, F.col("collected").cast("double"))
+    weight = F.when(month < first, F.pow(0.5, (first - month) / half_life))
     in_region = Window.partitionBy("region_code")
-    centred = month - F.avg(F.when(month < first, month)).over(in_region)
-    slope = F.zeroifnull(F.regr_slope(past, month).over(in_region))
-    fitted = trading.withColumn("trend", F.avg(past).over(in_region) + slope * centred)
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value).over(in_region) / F.sum(weight).over(in_region)
+
+    centred = F.col("centred")
+    # The small constant makes the line flat for a region with a single month.
+    slope = mean(centred * past) / (mean(centred * centred) + 1e-3)
+    fitted = trading.withColumn("centred", month - mean(month))
+    fitted = fitted.withColumn("trend", mean(past) + slope * centred)
 
     in_season = Window.partitionBy("region_code", month % 12)
-    misses = F.zeroifnull(F.sum(past - F.col("trend")).over(in_season))
-    season = misses / (F.count(past).over(in_season) + _DAMPING_YEARS)
+    misses = F.zeroifnull(F.sum(weight * (past - F.col("trend"))).over(in_season))
+    season = misses / (F.zeroifnull(F.sum(weight).over(in_season)) + _DAMPING_YEARS)
     return (
         fitted.withColumn("forecast", F.col("trend") + season)
         .where(month >= first)

@@ -209,26 +209,66 @@ def test_a_stored_model_scores_without_being_trained_again(inputs, warehouse, mo
     assert rows_of(queries.policy_lapse_model(feeds.spark, feeds.folder, **settings)) == first
 
 
-def test_planted_anomalies_score_highest(spark, tmp_path):
-    def payment(number, payer=1, delay=0, amount=50):
-        due = date(2012, 1, 1) + timedelta(number)
-        paid = due + timedelta(delay)
-        return (number, f"{due}", "P", payer, f"{due}", f"{paid}", Decimal(amount), amount < 0)
+def payment(number, payer=1, delay=0, amount=50, is_reversal=False, policy="P"):
+    due = date(2012, 1, 1) + timedelta(number)
+    paid = due + timedelta(delay)
+    return (number, f"{due}", policy, payer, f"{due}", f"{paid}", Decimal(amount), is_reversal)
 
-    planted = {
-        "amount": payment(100, amount=5_000),
-        "timing": payment(101, delay=90),
-        "reversal": payment(102, amount=-50),
-        "party": payment(103, payer=2),
-    }
+
+def flagged_among_regular_payments(spark, tmp_path, *planted):
+    """The anomalies in 100 payments, all but the planted ones on time and of the premium."""
     columns = "policy_id customer_id next_premium_dt actual_premium_paid_dt transaction_amt"
+    policies = [(1, "2012-01-01", "P", 1, 50), (2, "2012-01-01", "Q", 2, 50)]
     folder = write_tables(
         tmp_path,
-        txn_feed=feed_rows(f"{columns} is_reversal", *map(payment, range(96)), *planted.values()),
-        policy_feed=feed_rows("policy_id customer_id premium_amt", (1, "2012-01-01", "P", 1, 50)),
+        txn_feed=feed_rows(
+            f"{columns} is_reversal", *map(payment, range(100 - len(planted))), *planted
+        ),
+        policy_feed=feed_rows("policy_id customer_id premium_amt", *policies),
         customer_feed=feed_rows("customer_id", (1, "2012-01-01", 1), (2, "2012-01-01", 2)),
     )
     flagged = queries.payment_anomalies(spark, folder).where("anomaly_score > 0")
-    assert rows_of(flagged, "row_id", "main_reason", "anomaly_score") == [
+    return rows_of(flagged, "row_id", "main_reason", "anomaly_score")
+
+
+def test_planted_anomalies_score_highest(spark, tmp_path):
+    planted = {
+        "amount": payment(100, amount=5_000),
+        "timing": payment(101, delay=90),
+        "reversal": payment(102, amount=-50, is_reversal=True),
+        "party": payment(103, payer=2),
+        "sign": payment(104, amount=-50),
+    }
+    assert flagged_among_regular_payments(spark, tmp_path, *planted.values()) == [
         (row[0], reason, pytest.approx(math.log(100))) for reason, row in planted.items()
     ]
+
+
+def test_larger_amounts_score_higher_and_an_only_payment_can_be_late(spark, tmp_path):
+    planted = [
+        payment(100, amount=3_000),
+        payment(101, amount=50_000_000),
+        payment(102, payer=2, policy="Q", delay=900),
+        payment(103, delay=3),
+    ]
+    assert flagged_among_regular_payments(spark, tmp_path, *planted) == [
+        (100, "amount", pytest.approx(math.log(50))),
+        (101, "amount", pytest.approx(math.log(100))),
+        (102, "timing", pytest.approx(math.log(100))),
+    ]
+
+
+def test_the_oldest_payments_count_in_the_forecast(spark, tmp_path):
+    def forecast(amount_of_2010):
+        amounts = {2010: amount_of_2010, 2012: 100, 2013: 100}
+        rows = [
+            (n, f"{n}-03-01", f"{n}-03-01", "East", Decimal(paid)) for n, paid in amounts.items()
+        ]
+        folder = write_tables(
+            tmp_path / str(amount_of_2010),
+            txn_feed=feed_rows("actual_premium_paid_dt region_name transaction_amt", *rows),
+            region_list=[{"region_code": "EAST"}],
+        )
+        return rows_of(queries.collections_forecast(spark, folder), "month_start", "forecast")
+
+    assert forecast(100) != forecast(900)
