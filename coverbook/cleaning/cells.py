@@ -5,10 +5,12 @@ Lines are therefore held to the strict rule first: a field is either wholly in d
 inner ones doubled, or has neither commas nor quotes.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coverbook.cleaning.layout import DATE, FIELDS, ID, TEXT
+from coverbook.cleaning.layout import DATE, ID, TEXT
 from coverbook.functions.dates import parse_date
 from coverbook.functions.text import MISSING_TOKENS
 
@@ -17,17 +19,17 @@ _ID = r"^ *\d{1,18}(?:\.0)? *\z"
 _AMOUNT = r"^ *-?\d{1,13}(?:\.\d\d?)? *\z"
 
 
-def field_count(line: str) -> Column:
-    """The number of a line's fields; null if the line is empty or malformed."""
+def field_count(line: str, usual: int) -> Column:
+    """The number of a line's fields, mostly the ``usual`` one; null if it is empty or malformed."""
     return F.expr(rf"""CASE
-        WHEN {line} RLIKE r'^{_FIELD}(?:,{_FIELD}){{{len(FIELDS) - 1}}}+\z' THEN {len(FIELDS)}
+        WHEN {line} RLIKE r'^{_FIELD}(?:,{_FIELD}){{{usual - 1}}}+\z' THEN {usual}
         WHEN {line} <> '' AND {line} RLIKE r'^{_FIELD}(?:,{_FIELD})*+\z'
             THEN length(regexp_replace({line}, '"[^"]*"|[^,"]+', '')) + 1 END""")
 
 
-def split_record(line: str) -> Column:
+def split_record(line: str, names: Iterable[str]) -> Column:
     """The struct of a record's cells, named by position. Empty cells are null."""
-    return F.from_csv(line, ", ".join(f"{name} string" for name in FIELDS), {"escape": '"'})
+    return F.from_csv(line, ", ".join(f"{name} string" for name in names), {"escape": '"'})
 
 
 def read_as(cell: str, kind: str) -> Column:

@@ -1,5 +1,6 @@
 """The offices' daily drops: which files are good, which lines are broken, and the clean records."""
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,54 +8,62 @@ from pyspark.sql import functions as F
 
 from coverbook.cleaning import cells
 from coverbook.cleaning.layout import FIELDS, MASTER_COLUMNS, NAME_HEADERS
-from coverbook.cleaning.tidying import fill_missing, merge_text
+from coverbook.cleaning.tidying import FillValues, fill_missing, merge_text
 from coverbook.functions.text import day_number, source_region
 from coverbook.operators.joins import broadcast_if_small, matching
 from coverbook.sources.drop_files import number_lines, scan_lines
 
 GOOD = "good"
 
-_IS_RECORD = f"fields <=> {len(FIELDS)}"
-# The lambda also keeps the projection of all cells out of whole-stage code generation, which would
+# The lambdas also keep the projection of all cells out of whole-stage code generation, which would
 # make one method of it that is too long for the JVM to compile.
-_IS_HEADER = rf"""array_join(
+_HAS_NAME_HEADERS = rf"""array_join(
     transform(array({", ".join(f"cells.{name}" for name in NAME_HEADERS)}), c -> trim(c)), ',', ''
     ) RLIKE r'(?i)^{",".join(NAME_HEADERS.values())}\z'"""
+_HAS_ALL_CELLS = "exists(array(cells), c -> c IS NOT NULL)"
 _VERDICT = f"""CASE
     WHEN is_header THEN '{GOOD}'
     WHEN header_fields IS NULL THEN 'no_header'
-    WHEN header_fields <> {len(FIELDS)} THEN 'column_count'
+    WHEN NOT header_fits THEN 'column_count'
     ELSE 'name_columns' END"""
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, layout: Mapping[str, str] = FIELDS) -> DataFrame:
     """Replace ``line_text`` by all that a line says by itself, as a header or as a record.
 
     That is its number of ``fields``, whether it ``is_header`` of a good file, the 26 typed columns
     with nulls for missing and unreadable cells, and, unless it is a record, its ``rejected_text``.
     """
-    counted = lines.withColumn("fields", cells.field_count("line_text"))
-    split = counted.withColumn("cells", F.when(F.expr(_IS_RECORD), cells.split_record("line_text")))
-    typed = split.select(
+    is_record, has_name_parts = f"fields <=> {len(layout)}", NAME_HEADERS.keys() <= layout.keys()
+    counted = lines.withColumn("fields", cells.field_count("line_text", len(layout)))
+    record = F.when(F.expr(is_record), cells.split_record("line_text", layout))
+    typed = counted.withColumn("cells", record).select(
         F.expr("* EXCEPT (line_text, cells)"),
-        F.expr(f"{_IS_HEADER} AS is_header"),
-        F.expr(f"if({_IS_RECORD}, NULL, line_text) AS rejected_text"),
-        *[cells.read_as(f"cells.{name}", kind).alias(name) for name, kind in FIELDS.items()],
+        F.expr(f"{_HAS_NAME_HEADERS if has_name_parts else _HAS_ALL_CELLS} AS is_header"),
+        F.expr(f"if({is_record}, NULL, line_text) AS rejected_text"),
+        *[cells.read_as(f"cells.{name}", kind).alias(name) for name, kind in layout.items()],
     )
-    return merge_text(typed, list(NAME_HEADERS), "customer_name")
+    return merge_text(typed, list(NAME_HEADERS), "customer_name") if has_name_parts else typed
 
 
 class Drops:
     """A set of daily files.
 
     A file is *good* if its first line has 29 fields and the four name headers. Any other line is
-    a *record* if it has 29 well-formed fields, and otherwise empty or *broken*.
+    a *record* if it has 29 well-formed fields, and otherwise empty or *broken*. Files whose names
+    are merged already have the layout `MASTER_COLUMNS` instead: 26 fields, under any header.
     """
 
-    def __init__(self, parsed_lines: DataFrame, in_good_file: str | None = None):
+    def __init__(
+        self,
+        parsed_lines: DataFrame,
+        in_good_file: str | None = None,
+        fill: FillValues = FillValues(),
+    ):
         """``in_good_file`` names a column that already says so of each line, if there is one."""
         self._lines = parsed_lines
         self._in_good_file = in_good_file
+        self._fill = fill
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "Drops":
@@ -62,19 +71,32 @@ class Drops:
         return cls(parse_lines(lines))
 
     @classmethod
-    def from_scan(cls, scanned: DataFrame, folder: str) -> "Drops":
+    def from_scan(
+        cls, scanned: DataFrame, folder: str, layout: Mapping[str, str] = FIELDS
+    ) -> "Drops":
         """The files in a `scan_lines` of ``folder``. They are read and parsed once, right away."""
-        return cls(number_lines(parse_lines(scanned), folder, "is_header"), "file_is_header")
+        lines = number_lines(parse_lines(scanned, layout), folder, "is_header")
+        return cls(lines, "file_is_header")
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "Drops":
+    def from_folder(
+        cls, spark: SparkSession, folder: str, layout: Mapping[str, str] = FIELDS
+    ) -> "Drops":
         """The CSV files in ``folder``."""
-        return cls.from_scan(scan_lines(spark, folder), folder)
+        return cls.from_scan(scan_lines(spark, folder), folder, layout)
+
+    def filled_with(self, fill: FillValues) -> "Drops":
+        """The same files, whose `cleaned` records get other fill values."""
+        return Drops(self._lines, self._in_good_file, fill)
 
     @cached_property
     def _headers(self) -> DataFrame:
-        first_lines = self._lines.where("line_no = 1")
-        return first_lines.selectExpr("file_name", "fields AS header_fields", "is_header")
+        return self._lines.where("line_no = 1").selectExpr(
+            "file_name",
+            "fields AS header_fields",
+            "rejected_text IS NULL AS header_fits",
+            "is_header",
+        )
 
     @cached_property
     def _body(self) -> DataFrame:
@@ -94,6 +116,7 @@ class Drops:
             .groupBy("file_name")
             .agg(
                 F.max("header_fields").alias("header_fields"),
+                F.max("header_fits").alias("header_fits"),
                 F.max("is_header").alias("is_header"),
                 (F.count("in_body") - F.count("rejected_text")).alias("records"),
                 F.expr("count_if(rejected_text <> '') AS broken_lines"),
@@ -120,7 +143,7 @@ class Drops:
     @cached_property
     def records(self) -> DataFrame:
         """The typed records of the good files. Missing and unreadable values are null."""
-        records = self._body.where(_IS_RECORD)
+        records = self._body.where("rejected_text IS NULL")
         if self._in_good_file:
             records = records.where(self._in_good_file)
         else:
@@ -130,4 +153,4 @@ class Drops:
     @cached_property
     def cleaned(self) -> DataFrame:
         """The `records` with every gap filled, ready for a table that takes no nulls."""
-        return fill_missing(self.records)
+        return fill_missing(self.records, self._fill)

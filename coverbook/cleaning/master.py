@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.cleaning.drops import GOOD, Drops
-from coverbook.cleaning.layout import MASTER_SCHEMA
+from coverbook.cleaning.layout import MASTER_COLUMNS, MASTER_SCHEMA
+from coverbook.cleaning.tidying import FillValues
 from coverbook.functions.money import total
 from coverbook.runtime import run_together
-from coverbook.sources.csv_files import export_csv, read_export
+from coverbook.sources.csv_files import export_csv, is_export, read_export
 from coverbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -21,18 +22,11 @@ BROKEN_LINES_TABLE = "broken_drop_lines"
 _BAD_FILES_TO_LOG = 20
 
 
-def quarantine(drops: Drops, warehouse: Warehouse, label: str | None = None) -> None:
-    """Record the bad files with their verdict and the broken lines with their place and text.
-
-    Nothing is recorded twice. A ``label`` that stands for exactly these drops ensures that without
-    a look at the stored rows.
-    """
+def quarantine(drops: Drops, warehouse: Warehouse) -> None:
+    """Record, once, the bad files with their verdict and the broken lines with their place."""
 
     def record(table: str, rows: DataFrame) -> None:
-        if label:
-            warehouse.append(table, rows, label=label)
-        else:
-            warehouse.append_unseen(table, rows, rows.columns)
+        warehouse.append_unseen(table, rows, rows.columns)
 
     bad_files = drops.files.where(F.col("verdict") != GOOD)
     run_together(
@@ -48,26 +42,47 @@ def quarantine(drops: Drops, warehouse: Warehouse, label: str | None = None) ->
 def clean_drops(drops: Drops, warehouse: Warehouse, export_folder: str) -> DataFrame:
     """Export the cleaned records as CSV, one subfolder per input file, and return them.
 
-    What can't be cleaned is quarantined in the warehouse. The export replaces the previous one.
+    What can't be cleaned is quarantined in the warehouse. The export replaces the previous one. A
+    good file without records is exported as just the header.
     """
-    cleaned = drops.cleaned
+    rows = drops.cleaned.drop("line_no")
+    bare = drops.files.where((F.col("verdict") == GOOD) & (F.col("records") == 0))
     run_together(
         warehouse.spark,
-        lambda: export_csv(cleaned.drop("line_no"), export_folder, partition_by=["file_name"]),
+        lambda: export_csv(rows, export_folder, partition_by=["file_name"], empty_partitions=bare),
         lambda: quarantine(drops, warehouse),
     )
-    return cleaned
+    return drops.cleaned
 
 
-def load_master(warehouse: Warehouse, export_folder: str) -> DataFrame:
-    """Append the cleaned files that the master table does not hold yet, and return the table.
+def append_to_master(drops: Drops, warehouse: Warehouse) -> DataFrame:
+    """Append the cleaned records of the files that master lacks, and quarantine the rest.
 
     Each row carries its ``file_name``, so the rows and the record of what is loaded are one write.
     """
-    schema = f"{MASTER_SCHEMA}, file_name string"
-    rows = read_export(warehouse.spark, export_folder, schema, line_breaks=False)
-    # A name without any part is empty text, which CSV can't tell from null.
-    warehouse.append_unseen(MASTER_TABLE, rows.fillna("", "customer_name"), ["file_name"])
+    rows = drops.cleaned.select(*MASTER_COLUMNS, "file_name", "line_no")
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.append_unseen(MASTER_TABLE, rows, ["file_name"]),
+        lambda: quarantine(drops, warehouse),
+    )
+    return warehouse.read(MASTER_TABLE)
+
+
+def load_master(warehouse: Warehouse, folder: str, fill: FillValues = FillValues()) -> DataFrame:
+    """Append the 26-column CSV files that the master table does not hold yet, and return the table.
+
+    ``folder`` is an export of `clean_drops`, or holds plain files from any tool. The columns of
+    those are named by position and their gaps filled; other layouts and broken lines are
+    quarantined.
+    """
+    spark = warehouse.spark
+    if not is_export(spark, folder):
+        files = Drops.from_folder(spark, folder, MASTER_COLUMNS)
+        return append_to_master(files.filled_with(fill), warehouse)
+    rows = read_export(spark, folder, f"{MASTER_SCHEMA}, file_name string")
+    # An export has no gaps, but CSV can't tell its empty text from null.
+    warehouse.append_unseen(MASTER_TABLE, rows.fillna(""), ["file_name"])
     return warehouse.read(MASTER_TABLE)
 
 

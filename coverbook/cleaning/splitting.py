@@ -4,9 +4,6 @@ The records are taken before their gaps are filled, so that no fill value become
 a change. Versions are dated by the day number of their file; files without one come first.
 """
 
-import math
-from itertools import batched
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,9 +36,6 @@ POLICY_COLUMNS = (
     "premium_amt",
 )
 
-# A longer backlog of days is applied in this many upserts, which gives the same history.
-MAX_UPSERTS = 7
-
 
 def load_drops(drops: Drops, warehouse: Warehouse) -> None:
     """Add the good files to the three tables and quarantine the rest. No file is added twice."""
@@ -67,9 +61,8 @@ def _day_partition(day: Column) -> Column:
 def _upsert_by_day(warehouse: Warehouse, records: DataFrame, files: DataFrame) -> None:
     dimension = HistoryTable(warehouse, CUSTOMER_TABLE, CUSTOMER_HISTORY, period=_day_partition)
     customers = materialize(records.select(*DROP_ORDER, "customer_id", *CUSTOMER_ATTRIBUTES))
-    days = sorted(files.agg(F.collect_set(_day())).first()[0]) or [NO_DAY]
-    for run in batched(days, math.ceil(len(days) / MAX_UPSERTS)):
-        dimension.upsert(customers.where(F.col("day_number").between(run[0], run[-1])))
+    for day in sorted(files.agg(F.collect_set(_day())).first()[0]) or [NO_DAY]:
+        dimension.upsert(customers.where(F.col("day_number") == day))
 
 
 def _add_policies(warehouse: Warehouse, records: DataFrame) -> None:

@@ -2,15 +2,25 @@
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DatetimeType, FractionalType
 
-# What stands in for a missing value in the cleaned files, by column type.
-FILL_TEXT = "N/A"
-FILL_NUMBER = 0
-FILL_DATE = date(1900, 1, 1)
+
+class FillValues(NamedTuple):
+    """What stands in for a missing value in cleaned data, by column type."""
+
+    text: str = "N/A"
+    number: float = 0
+    day: date = date(1900, 1, 1)
+
+
+def tidy(rows: DataFrame, names: Sequence[str] = (), fill: FillValues = FillValues()) -> DataFrame:
+    """A table with the given ``names``, if any, whole numbers as integers, and no gaps."""
+    named = name_by_position(rows, names) if names else rows
+    return fill_missing(narrow_whole_numbers(named), fill)
 
 
 def name_by_position(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -29,10 +39,9 @@ def merge_text(rows: DataFrame, parts: Sequence[str], name: str) -> DataFrame:
     return rows.withColumn(parts[0], merged).drop(*parts[1:]).withColumnRenamed(parts[0], name)
 
 
-def fill_missing(
-    rows: DataFrame, *, text: str = FILL_TEXT, number: float = FILL_NUMBER, day: date = FILL_DATE
-) -> DataFrame:
+def fill_missing(rows: DataFrame, fill: FillValues = FillValues()) -> DataFrame:
     """Replace nulls according to each column's declared type. Other types keep their nulls."""
+    text, number, day = fill
     filled = rows.fillna(text).fillna(number)
     dates = [field for field in rows.schema if isinstance(field.dataType, DatetimeType)]
     return filled.withColumns(

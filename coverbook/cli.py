@@ -10,18 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.cleaning import master, splitting
 from coverbook.cleaning.drops import Drops
+from coverbook.cleaning.tidying import FillValues, tidy
 from coverbook.models import queries as model_jobs
-from coverbook.plans import access, corrections, early_arrivals, warehouse_load
+from coverbook.plans import access, archive, corrections, early_arrivals, warehouse_load
+from coverbook.plans.extract_load import load_customer_extracts
 from coverbook.plans.steps import StepFailed
 from coverbook.quality import queries as quality_jobs
 from coverbook.quality.profiles import profile
 from coverbook.reports import queries as report_jobs
 from coverbook.reports.questions import QUESTIONS, ask
 from coverbook.session import build_session
-from coverbook.sources.csv_files import export_csv
+from coverbook.sources.csv_files import DIALECT, export_csv
 from coverbook.sources.feeds import Feeds
 from coverbook.sources.warehouse import MissingTable, Warehouse
-from coverbook.star.load import check_star, load_star
+from coverbook.star.from_master import load_star_from_master
+from coverbook.star.load import check_star, compare_with_full_load, load_star
 from coverbook.streaming import collections, customers, drops, enrichment, reversals, statuses
 
 SHOWN_ROWS = 40
@@ -49,6 +52,10 @@ _ARGUMENTS = {
     "warehouse": ("warehouse", {"help": "folder of the warehouse"}),
     "inbox": ("inbox", {"help": "folder in which the files arrive"}),
     "export": ("export", {"help": "folder of the CSV export"}),
+    "cleaned": ("cleaned", {"help": "export of clean-drops, or any folder of 26-column CSV files"}),
+    "flat": ("flat", {"help": "folder of the warehouse that holds the master table"}),
+    "label": ("label", {"help": "a word that names this delivery; it is loaded only once"}),
+    "names": ("--names", {"nargs": "+", "help": "new names for all columns, by position"}),
     "table": ("table", {"help": "name of a stored table"}),
     "statement": ("statement", {"help": "a SQL query"}),
     "question": ("question", {"choices": QUESTIONS}),
@@ -71,16 +78,30 @@ _SETTING_TYPES = {
 }
 
 
-def _clean_drops(inbox: str, export: str, warehouse: Warehouse) -> DataFrame:
+def _clean_drops(inbox: str, export: str, warehouse: Warehouse, fill: FillValues) -> DataFrame:
     """Clean the daily drops into CSV files, quarantine the rest, and list each file's verdict."""
-    delivered = Drops.from_folder(warehouse.spark, inbox)
+    delivered = Drops.from_folder(warehouse.spark, inbox).filled_with(fill)
     master.clean_drops(delivered, warehouse, export)
     return delivered.files
 
 
-def _load_master(export: str, warehouse: Warehouse) -> DataFrame:
+def _tidy(
+    spark: SparkSession, inbox: str, fill: FillValues, names: Sequence[str] = ()
+) -> DataFrame:
+    """Read CSV files of any one layout, infer their types, name the columns and fill gaps."""
+    options = {**DIALECT, "inferSchema": True, "enforceSchema": False, "mode": "FAILFAST"}
+    return tidy(spark.read.csv(inbox, **options), names, fill)
+
+
+def _load_master(cleaned: str, warehouse: Warehouse, fill: FillValues) -> DataFrame:
     """Append new cleaned files to the master table and show its control totals."""
-    return master.control_totals(master.load_master(warehouse, export))
+    return master.control_totals(master.load_master(warehouse, cleaned, fill))
+
+
+def _load_extracts(inbox: str, warehouse: Warehouse) -> DataFrame:
+    """Upsert the new files among plain CSV extracts of customers into their history."""
+    load_customer_extracts(warehouse, inbox)
+    return warehouse.row_counts()
 
 
 def _load_drops(inbox: str, warehouse: Warehouse) -> DataFrame:
@@ -105,6 +126,18 @@ def _load_star(feeds: Feeds, warehouse: Warehouse, fiscal_first_month: int = 1)
     return load_star(feeds, warehouse, fiscal_first_month)
 
 
+def _master_to_star(flat: str, folder: str, warehouse: Warehouse, fill: FillValues) -> DataFrame:
+    """Load the star schema from the master table's new files and verify its constraints."""
+    lists = Feeds(warehouse.spark, folder)
+    rows = Warehouse(warehouse.spark, flat).read(master.MASTER_TABLE)
+    return load_star_from_master(rows, lists.regions, lists.policy_types, warehouse, fill)
+
+
+def _compare_star(feeds: Feeds, warehouse: Warehouse, fiscal_first_month: int = 1) -> DataFrame:
+    """Count the rows in which the stored star differs from one full load of the feeds."""
+    return compare_with_full_load(feeds, warehouse, fiscal_first_month)
+
+
 def _check_star(warehouse: Warehouse) -> DataFrame:
     """Count the rows and the constraint violations of the stored star."""
     return check_star(warehouse)
@@ -116,6 +149,12 @@ def _merge_transactions(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
     return warehouse.row_counts([corrections.MERGED_TABLE])
 
 
+def _archive_transactions(feeds: Feeds, warehouse: Warehouse, label: str) -> DataFrame:
+    """Append all staged transaction rows to the table that keeps them by month."""
+    archive.archive_transactions(warehouse, feeds.transactions, label)
+    return warehouse.row_counts([archive.ARCHIVE_TABLE])
+
+
 def _release_transactions(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
     """Load the transactions whose policy and customer are known, and hold the others."""
     early_arrivals.release_transactions(feeds, warehouse)
@@ -144,14 +183,14 @@ def _profile(warehouse: Warehouse, table: str) -> DataFrame:
 
 
 def _compact(warehouse: Warehouse, table: str) -> DataFrame:
-    """Rewrite a table that has grown by many small loads as one load of evenly sized files."""
+    """Merge the small files of a table, in the partitions that changed since the last time."""
     warehouse.compact(table)
     return warehouse.row_counts([table])
 
 
 def _export(warehouse: Warehouse, table: str, export: str) -> None:
-    """Export a whole table as CSV and print the folder that holds the files."""
-    print(export_csv(warehouse.read(table), export))
+    """Export a whole table as CSV, in place of the last export to that folder."""
+    export_csv(warehouse.read(table), export)
 
 
 def _sql(warehouse: Warehouse, statement: str, source_names: bool = False) -> DataFrame:
@@ -180,12 +219,17 @@ def _run(spark: SparkSession, job: str, folder: str, settings: Sequence[str] = (
 
 COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "clean-drops": _clean_drops,
+    "tidy": _tidy,
     "load-master": _load_master,
+    "load-extracts": _load_extracts,
     "load-drops": _load_drops,
     "load-warehouse": _load_warehouse,
     "load-star": _load_star,
+    "master-to-star": _master_to_star,
+    "compare-star": _compare_star,
     "check-star": _check_star,
     "merge-transactions": _merge_transactions,
+    "archive-transactions": _archive_transactions,
     "release-transactions": _release_transactions,
     "watch": _watch,
     "tables": _tables,
@@ -213,13 +257,16 @@ def build_parser() -> argparse.ArgumentParser:
         sub = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         parameters = inspect.signature(command).parameters
         for parameter in parameters.values():
-            if parameter.name != "spark":
+            if parameter.name not in ("spark", "fill"):
                 flag, options = _ARGUMENTS[parameter.name]
                 sub.add_argument(flag, default=parameter.default, **options)
         if "feeds" in parameters:
             sub.add_argument("--since", type=date.fromisoformat, help="first batch date to take")
             sub.add_argument("--before", type=date.fromisoformat, help="first batch date to leave")
-            sub.add_argument("--split-csv", action="store_true", help="no CSV value spans lines")
+        if "fill" in parameters:
+            for kind, default in FillValues()._asdict().items():
+                read, about = _SETTING_TYPES.get(type(default), str), f"for gaps; default {default}"
+                sub.add_argument(f"--fill-{kind}", type=read, default=default, help=about)
         if "job" in parameters:
             sub.formatter_class = argparse.RawDescriptionHelpFormatter
             sub.epilog = "\n".join(["jobs:", *map(_job_help, JOBS, JOBS.values())])
@@ -236,8 +283,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "warehouse" in given:
         given["warehouse"] = Warehouse(spark, given["warehouse"])
     if "feeds" in given:
-        batches = given["since"], given["before"]
-        given["feeds"] = Feeds(spark, given["feeds"], *batches, line_breaks=not given["split_csv"])
+        given["feeds"] = Feeds(spark, given["feeds"], given["since"], given["before"])
+    if "fill_text" in given:
+        given["fill"] = FillValues(*[given[f"fill_{kind}"] for kind in FillValues._fields])
 
     command = COMMANDS[given["command"]]
     try:
@@ -245,6 +293,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     except (StepFailed, MissingTable, access.QueryError) as error:
         raise SystemExit(str(error)) from error
     if result is not None and given["csv"]:
-        print(export_csv(result, given["csv"]))
+        export_csv(result, given["csv"])
     elif result is not None:
         result.show(given.get("rows", SHOWN_ROWS), truncate=60)

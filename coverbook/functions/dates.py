@@ -65,6 +65,11 @@ def month_start(number: Column) -> Column:
     return F.make_date(F.floor(number / 12).cast("int"), number % 12 + 1, F.lit(1))
 
 
+def month_key(day: Column | str) -> Column:
+    """The month of a day as the number yyyyMM."""
+    return F.year(day) * 100 + F.month(day)
+
+
 def days_late(due: str, paid: str) -> Column:
     """Days from the due date to the paid date: 0 if paid in time, null without both dates."""
     delay = F.datediff(paid, due)

@@ -1,5 +1,6 @@
 """Bringing frames with drifting columns into one shape."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
@@ -18,6 +19,16 @@ def normalize_names(rows: DataFrame, aliases: Mapping[str, str] | None = None) -
     return rows.toDF(*names)
 
 
+def merge_alike_columns(rows: DataFrame) -> DataFrame:
+    """Trim and lower-case the names, and merge the columns that files spell differently."""
+    spellings = defaultdict(list)
+    for name in rows.columns:
+        spellings[name.strip().lower()].append(f"`{name}`")
+    if list(spellings) == rows.columns:
+        return rows
+    return rows.select(*[F.coalesce(*alike).alias(name) for name, alike in spellings.items()])
+
+
 def with_expected(rows: DataFrame, expected: StructType) -> DataFrame:
     """Add the ``expected`` columns that ``rows`` lacks, as nulls of their type."""
     absent = [field for field in expected if field.name not in rows.columns]

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.operators.sequences import OrderedGroups, following, previous
+from coverbook.operators.sequences import OrderedGroups, following, max_before, previous
 
 
 @dataclass(frozen=True)
@@ -45,11 +45,17 @@ class History:
         """The rows that open a version, with the replaced values in ``previous``."""
         return _opening(self.compared(rows))
 
-    def timeline(self, rows: DataFrame, prefer: Sequence[str] = ()) -> DataFrame:
+    def timeline(
+        self, rows: DataFrame, prefer: Sequence[str] = (), surrogate: str | None = None
+    ) -> DataFrame:
         """The rows that count, with ``opens_version`` and, for those that do, their interval.
 
         Of rows that have the same place in the order, only the least in ``prefer`` is kept.
         ``rows`` may continue a stored history: a key's first row keeps its start if it has one.
+
+        ``surrogate`` names a column of unique keys, of which those of stored versions are marked as
+        ``published``. If a late equal row takes over such a version, it swaps keys with the row
+        that opened it before. So the version keeps its key, and all keys stay unique.
         """
         groups = OrderedGroups(self.key, (*self.order, *prefer), like=rows)
         same_place = " AND ".join(f"{name} <=> previous.{name}" for name in self.order)
@@ -62,7 +68,22 @@ class History:
             start = F.when(F.isnull("previous"), first_start).otherwise(start)
         started = compared.withColumn(starts, start).drop("previous")
         next_opening = following(F.expr(f"if(opens_version, {self.changed_on}, NULL)"))
-        return groups.scan(started, **{ends: next_opening}).withColumn("is_current", F.isnull(ends))
+        if surrogate is None:
+            ended = groups.scan(started, **{ends: next_opening})
+            return ended.withColumn("is_current", F.isnull(ends))
+
+        holder = F.struct(*self.order, "opens_version", F.col(surrogate).alias("key"))
+        neighbours = {
+            "next_holder": following(F.when(F.expr("opens_version OR published"), holder)),
+            "opener": max_before(F.when(F.col("opens_version"), holder)),
+        }
+        swapped = F.expr(f"""CASE
+            WHEN opens_version AND NOT next_holder.opens_version THEN next_holder.key
+            WHEN published AND NOT opens_version THEN opener.key
+            ELSE {surrogate} END""")
+        ended = groups.scan(started, **{ends: next_opening}, **neighbours)
+        keyed = ended.withColumns({"is_current": F.isnull(ends), surrogate: swapped})
+        return keyed.drop(*neighbours)
 
     def versions(self, rows: DataFrame) -> DataFrame:
         """The rows that open a version, with the version's interval and ``is_current``.

@@ -24,6 +24,10 @@ _FIELD_BYTES = 16
 VERSIONS_PER_PERIOD = 32
 # A lookup of many rows pairs a row with at most about this many in one place.
 MATCHES_PER_SHARE = 100
+# A filter lists at most so many keys, or ranges of keys, for the scan to skip files by.
+LISTED_KEYS = 200
+
+_BOUNDS = {"effective_from": "_from", "effective_to": "_to"}
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -79,6 +83,7 @@ def not_matching(rows: DataFrame, keys: DataFrame, on: str | Sequence[str], **op
 
 def unseen(rows: DataFrame, stored: DataFrame, identity: Sequence[str]) -> DataFrame:
     """The ``rows`` whose ``identity`` values, nulls included, are not among the ``stored`` ones."""
+    stored = narrowed(stored, rows.select(identity[0]))
     seen = broadcast_if_small(stored.select(*identity).distinct())
     return not_matching(rows, seen, identity, nulls_match=True)
 
@@ -107,24 +112,54 @@ def lookup_many(rows: DataFrame, other: DataFrame, key: str, columns: Sequence[s
 
 
 class TouchedKeys:
-    """Tells the stored rows that an increment may change from those that it leaves alone.
+    """Finds the stored rows that have the key of an increment's row, without shuffling any.
 
-    With few ``keys`` this takes no shuffle, and the spared rows go straight to the output. With
-    too many to broadcast, every row counts as affected: recomputing them all shuffles them once,
-    which is less than two joins would.
+    A few ``keys`` become a filter by which the scan skips files, and more are broadcast. With too
+    many for that, every row counts as affected: recomputing them all shuffles them once, as a join
+    would.
     """
 
     def __init__(self, keys: DataFrame):
-        self._on = keys.columns
-        self._keys = F.broadcast(keys) if fits_broadcast(keys) else None
+        (self._key,) = keys.columns
+        distinct = keys.dropna().distinct()
+        self._listed = [row[0] for row in distinct.take(LISTED_KEYS + 1)]
+        self._are_many = len(self._listed) > LISTED_KEYS
+        self._keys = F.broadcast(distinct) if self._are_many and fits_broadcast(distinct) else None
 
     def affected(self, rows: DataFrame) -> DataFrame:
-        """The rows to recompute."""
-        return rows if self._keys is None else matching(rows, self._keys, self._on)
+        """The rows with one of the keys, and possibly more."""
+        if not self._are_many:
+            return rows.where(F.col(self._key).isin(self._listed))
+        return rows if self._keys is None else matching(rows, self._keys, self._key)
+
 
-    def spared(self, rows: DataFrame) -> DataFrame:
-        """The rows that are not `affected`."""
-        return rows.limit(0) if self._keys is None else not_matching(rows, self._keys, self._on)
+def narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Enough of a table for a join with ``keys``: the rows with one of them, or with a null key.
+
+    A table that Spark would broadcast anyway is left whole, which spares looking at the keys.
+    """
+    settings = stored.sparkSession._jsparkSession.sessionState().conf()
+    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(size)) <= settings.autoBroadcastJoinThreshold():
+        return stored
+    keyless = F.isnull(keys.columns[0])
+    return TouchedKeys(keys).affected(stored.where(~keyless)).union(stored.where(keyless))
+
+
+def near_keys(rows: DataFrame, key: str) -> Column:
+    """A filter of at most `LISTED_KEYS` ranges that together hold every text ``key`` of ``rows``.
+
+    Keys are grouped by the longest beginnings that give few enough ranges. So in files sorted by
+    key, one stray old key adds its own surroundings to a scan, and not everything since.
+    """
+    stems = [F.expr(f"left({key}, length({key}) - {cut})") for cut in (0, 1, 2, 3, 4, 6, 8, 12, 16)]
+    counts = rows.agg(*map(F.approx_count_distinct, stems)).first()
+    fitting = [stem for stem, count in zip(stems, counts) if count <= LISTED_KEYS / 2]
+    grouped = rows.groupBy(*fitting[:1]).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    tests = [F.col(key).between(row.low, row.high) for row in grouped.collect()] or [F.lit(False)]
+    while len(tests) > 1:
+        tests = [*tests[2:], tests[0] | tests[1]]
+    return tests[0]
 
 
 def lasting(versions: DataFrame) -> DataFrame:
@@ -139,15 +174,9 @@ def as_of(rows: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame
     don't overlap within a key. Keys with a long history are joined by calendar period as well, so
     that many rows of one key are never each compared with many versions.
     """
-    bounds = {"effective_from": "_from", "effective_to": "_to"}
-    versions = lasting(versions).withColumnsRenamed(bounds)
+    versions = lasting(versions).withColumnsRenamed(_BOUNDS)
     valid = F.expr(f"_from <= `{day}` AND (_to IS NULL OR `{day}` < _to)")
-    long_histories = (
-        versions.groupBy(key)
-        .agg(F.min("_to").alias("_first"), F.max("_from").alias("_last"), F.count("*").alias("_n"))
-        .where(F.col("_n") > VERSIONS_PER_PERIOD)
-        .drop("_n")
-    )
+    long_histories = _long_histories(versions, key)
     all_short, small = run_together(
         versions.sparkSession, long_histories.isEmpty, lambda: fits_broadcast(versions)
     )
@@ -156,15 +185,55 @@ def as_of(rows: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame
         return lookup(rows, versions, key, where=valid).drop("_from", "_to")
 
     long_histories = materialize(long_histories)
-    periods = F.sequence(_period("_from"), _period(F.coalesce("_to", "_last")))
-    versions = lookup(versions.where(F.isnotnull(key)), long_histories, key)
-    versions = versions.withColumn("_period", F.explode_outer(periods)).drop("_first", "_last")
+    versions = _per_period(versions.where(F.isnotnull(key)), long_histories, key, "_from", "_to")
+    versions = versions.drop("_first", "_last")
     versions = broadcast_if_small(versions) if small else versions
     rows = lookup(rows, long_histories, key).withColumn("_period", _period(day))
     joined = lookup(rows, versions, [key, "_period"], nulls_match=True, where=valid)
     return joined.drop("_from", "_to", "_first", "_last", "_period")
 
 
+def overlapping(rows: DataFrame, versions: DataFrame, key: str) -> DataFrame:
+    """Repeat each row for every version of its key that shares a day with it, and cut it to these.
+
+    Both sides have ``effective_from`` and ``effective_to``, and a key's versions leave no day out.
+    A row whose key has none stays once, with nulls. As in `as_of`, long histories are joined by
+    period as well; a pair counts in the period in which it begins.
+    """
+    versions = lasting(versions).where(F.isnotnull(key)).withColumnsRenamed(_BOUNDS)
+    long_histories = materialize(_long_histories(versions, key))
+    start, end = F.greatest("effective_from", "_from"), F.least("effective_to", "_to")
+    overlap = end.isNull() | (start < end)
+    if long_histories.isEmpty():
+        joined = lookup(rows, versions, key, where=overlap)
+    else:
+        versions = _per_period(versions, long_histories, key, "_from", "_to")
+        rows = _per_period(rows, long_histories, key, "effective_from", "effective_to")
+        keys, versions = [key, "_period"], versions.drop("_first", "_last")
+        joined = lookup(rows, versions, keys, nulls_match=True, where=overlap)
+        joined = joined.where(F.col("_period").eqNullSafe(_period(start)))
+    cut = joined.withColumns({"effective_from": start, "effective_to": end})
+    return cut.drop("_from", "_to", "_first", "_last", "_period")
+
+
+def _long_histories(versions: DataFrame, key: str) -> DataFrame:
+    """The keys with many versions, and the days of their first and last change."""
+    return (
+        versions.groupBy(key)
+        .agg(F.min("_to").alias("_first"), F.max("_from").alias("_last"), F.count("*").alias("_n"))
+        .where(F.col("_n") > VERSIONS_PER_PERIOD)
+        .drop("_n")
+    )
+
+
+def _per_period(
+    rows: DataFrame, long_histories: DataFrame, key: str, start: str, end: str
+) -> DataFrame:
+    """Repeat the rows of keys with a long history for each ``_period`` of their interval."""
+    periods = F.sequence(_period(start), _period(F.coalesce(end, "_last")))
+    return lookup(rows, long_histories, key).withColumn("_period", F.explode_outer(periods))
+
+
 def _period(day: Column | str) -> Column:
     """The period of a day, held between the key's first and last change; null for short keys."""
     held = F.least(F.greatest(day, "_first"), "_last")

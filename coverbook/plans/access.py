@@ -34,16 +34,19 @@ def run_sql(
         raise QueryError("The statement is blank.")
     mentioned = [table for table in warehouse.tables() if table.lower() in query.lower()]
     views = {table: warehouse.read(table) for table in mentioned} | dict(views or {})
-    for name, rows in views.items():
-        (_as_in_sources(rows) if source_names else rows).createOrReplaceTempView(name)
+    frames = {
+        f"table{number}": _as_in_sources(rows) if source_names else rows
+        for number, rows in enumerate(views.values())
+    }
+    # The names exist only within the statement, so the session's own views are left alone.
+    names = ", ".join(f"`{name}` AS (FROM {{{frame}}})" for name, frame in zip(views, frames))
+    if frames:
+        query = query.replace("{", "{{").replace("}", "}}")
     try:
         # Only a query parses inside parentheses, so the statement cannot change a table.
-        return warehouse.spark.sql(f"({query}\n)")
+        return warehouse.spark.sql(f"{'WITH' if frames else ''} {names} ({query}\n)", **frames)
     except AnalysisException as error:
         raise QueryError(f"The statement failed: {error}") from error
-    finally:
-        for name in views:
-            warehouse.spark.catalog.dropTempView(name)
 
 
 def _as_in_sources(rows: DataFrame) -> DataFrame:

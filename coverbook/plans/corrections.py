@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverbook.functions.dates import month_key
 from coverbook.operators.columns import union_all
-from coverbook.operators.joins import unseen
+from coverbook.operators.joins import TouchedKeys, unseen
 from coverbook.plans.staging import staged_transactions
 from coverbook.plans.views import DUE, PAID, TRANSACTION_IDENTITY, with_identity
-from coverbook.runtime import run_together
+from coverbook.runtime import materialize, scratch_scope
 from coverbook.sources.feeds import FEED_ORDER
-from coverbook.sources.folders import EVERYTHING, NOTHING
 from coverbook.sources.warehouse import ASIDE, Warehouse
 
 MERGED_TABLE = "merged_transactions"
@@ -27,41 +27,36 @@ MERGED_COLUMNS = (
     "payment_status",
 )
 
+_MONTH = "batch_month"
+
 
 def merge_transactions(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
     """Insert new transactions, update known ones whose delivery is newer, and return the table.
 
     Runs may come in any order and may be replayed: the ids of all merged rows are set aside in the
-    same write, so no delivery is counted twice. The table is partitioned by the year of the winning
-    delivery, and the years before the oldest one that the run competes with are not rewritten.
+    same write, so no delivery is counted twice. The table is partitioned by the month of the
+    delivery, and a run writes only the transactions that it changes.
     """
     new = staged_transactions(transactions.select(*MERGED_COLUMNS))
-    rivals, since = [], EVERYTHING
-    if (stored := warehouse.find(MERGED_TABLE)) is not None:
-        new, since = run_together(
-            warehouse.spark,
-            lambda: _not_yet_merged(warehouse, new),
-            lambda: _first_year_mentioned(stored, transactions),
-        )
-        rivals = [stored.where(F.col("batch_year") >= since)]
-
-    delivered = new.selectExpr("*", "1L AS deliveries", "batch_date AS first_batch_date")
-    # The partition of year 0 is never replaced, only added to.
-    merged_ids = new.selectExpr(*FEED_ORDER, "0 AS batch_year", f"true AS {ASIDE}")
-    rows = union_all([_newest(union_all([delivered, *rivals])), merged_ids])
-    table = warehouse.replace(MERGED_TABLE, rows, partition_by="batch_year", since=since)
-    return table.drop("batch_year")
+    stored = warehouse.find(MERGED_TABLE, with_aside=True)
+    if stored is None:
+        return warehouse.replace(MERGED_TABLE, _merged(new), partition_by=_MONTH).drop(_MONTH)
 
+    with scratch_scope(warehouse.spark):
+        months = new.agg(F.collect_set(month_key("batch_date"))).first()[0]
+        merged_ids = stored.where(F.col(ASIDE) & F.col(_MONTH).isin(months))
+        new = materialize(unseen(new, merged_ids, ["row_id"]))
+        mentioned = TouchedKeys(new.select("txn_id"))
+        rivals = materialize(mentioned.affected(stored.where(~F.col(ASIDE))))
+        table = warehouse.update(MERGED_TABLE, rivals, _merged(new, rivals), ["row_id", ASIDE])
+    return table.drop(_MONTH)
 
-def _not_yet_merged(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    days = rows.agg(F.min("batch_date"), F.max("batch_date")).first()
-    merged_ids = warehouse.set_aside(MERGED_TABLE).where(F.col("batch_date").between(*days))
-    return unseen(rows, merged_ids, ["row_id"])
 
-
-def _first_year_mentioned(stored: DataFrame, transactions: DataFrame) -> float:
-    mentioned = stored.join(transactions.select("txn_id").distinct(), "txn_id", "left_semi")
-    return mentioned.agg(F.min("batch_year")).first()[0] or NOTHING
+def _merged(new: DataFrame, *rivals: DataFrame) -> DataFrame:
+    delivered = new.selectExpr("*", "1L AS deliveries", "batch_date AS first_batch_date")
+    merged_ids = new.selectExpr(*FEED_ORDER, f"true AS {ASIDE}")
+    rows = union_all([_newest(union_all([delivered, *rivals])), merged_ids])
+    return rows.withColumn(_MONTH, month_key("batch_date"))
 
 
 def _newest(candidates: DataFrame) -> DataFrame:
@@ -73,11 +68,5 @@ def _newest(candidates: DataFrame) -> DataFrame:
             F.sum("deliveries").alias("deliveries"),
             F.min("first_batch_date").alias("first_batch_date"),
         )
-        .selectExpr(
-            "winner.*",
-            "deliveries",
-            "first_batch_date",
-            "year(winner.batch_date) AS batch_year",
-            f"false AS {ASIDE}",
-        )
+        .selectExpr("winner.*", "deliveries", "first_batch_date", f"false AS {ASIDE}")
     )

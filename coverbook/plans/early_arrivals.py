@@ -46,7 +46,7 @@ def release_transactions(feeds: Feeds, warehouse: Warehouse) -> None:
         f"released_on IS NULL AS {ASIDE}",
     )
     # The waiting rows are set aside in the same write; their own table is a copy for readers.
-    warehouse.replace(RELEASED_TABLE, decided, partition_by="release_year", since=OPEN_PARTITION)
+    warehouse.replace(RELEASED_TABLE, decided, partition_by="release_year", only=[OPEN_PARTITION])
     warehouse.replace(WAITING_TABLE, warehouse.set_aside(RELEASED_TABLE).drop("release_year"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from coverbook.operators.joins import broadcast_if_small, lookup
 from coverbook.plans.dimensions import CUSTOMER_TABLE, POLICY_TABLE
 from coverbook.plans.staging import staged_transactions
+from coverbook.plans.steps import counted
 from coverbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -64,7 +65,5 @@ def load_fact(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
     if transactions.isEmpty():
         log.warning("There are no transactions; %s is not written", FACT_TABLE)
         return rows
-    stored = warehouse.replace(FACT_TABLE, rows)
-    if log.isEnabledFor(logging.INFO):
-        log.info("%s holds %d rows of %s", FACT_TABLE, stored.count(), ", ".join(stored.columns))
-    return stored
+    with counted(rows, FACT_TABLE) as facts:
+        return warehouse.replace(FACT_TABLE, facts)

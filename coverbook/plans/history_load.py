@@ -4,11 +4,10 @@ The versions alone are not enough to place a late row: if A was confirmed on day
 turns up afterwards, the confirmation becomes a version. So the confirming rows are stored with the
 versions, in the same write, but set aside from the table's readers.
 
-The table is partitioned by the period in which a version ended. An upsert rewrites the current
-versions and the periods from its earliest row on; older history is neither read nor written.
+The table is partitioned by the period in which a version ended. An upsert reads the rows of its own
+keys in the periods from its earliest row on, and writes only those of them that change.
 """
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,11 +17,10 @@ from pyspark.sql import functions as F
 from coverbook.operators.columns import union_all
 from coverbook.operators.history import History
 from coverbook.operators.joins import TouchedKeys
-from coverbook.runtime import run_together, scratch_scope
+from coverbook.plans.steps import counted
+from coverbook.runtime import materialize, run_together, scratch_scope
 from coverbook.sources.warehouse import ASIDE, OPEN_PARTITION, Warehouse, rejects_table
 
-log = logging.getLogger(__name__)
-
 # The partition column. Current versions lie in the open partition.
 CLOSED_IN = "closed_in"
 
@@ -35,8 +33,9 @@ def _unchanged(versions: DataFrame) -> DataFrame:
 class HistoryTable:
     """A stored type 2 dimension.
 
-    ``describe`` adds the ``derived`` columns, such as keys and hashes, before rows are stored.
-    ``period`` turns the day of a change into the number of its partition.
+    ``describe`` adds the ``derived`` columns, such as links and hashes, before rows are stored.
+    ``period`` turns the day of a change into the number of its partition. ``surrogate`` names a
+    column of unique keys that the rows bring along; a stored version never changes its key.
     """
 
     warehouse: Warehouse
@@ -45,6 +44,7 @@ class HistoryTable:
     describe: Callable[[DataFrame], DataFrame] = _unchanged
     derived: tuple[str, ...] = ()
     period: Callable[[Column], Column] = F.year
+    surrogate: str | None = None
 
     def upsert(self, rows: DataFrame, *, redo: DataFrame | None = None) -> DataFrame:
         """Expire the versions that ``rows`` change, insert the new ones and return the table.
@@ -62,14 +62,13 @@ class HistoryTable:
                     rejects_table(self.name), keyless, self.history.order
                 ),
             )
-        if log.isEnabledFor(logging.INFO):
-            log.info("%s holds %d rows", self.name, stored.count())
         return stored
 
     def _merge(self, rows: DataFrame, redo: DataFrame | None) -> DataFrame:
         stored = self.warehouse.find(self.name, with_aside=True)
         if stored is None:
-            return self.warehouse.replace(self.name, self._rebuilt(rows), partition_by=CLOSED_IN)
+            with counted(self._rebuilt(rows), self.name, f"NOT {ASIDE}") as versions:
+                return self.warehouse.replace(self.name, versions, partition_by=CLOSED_IN)
 
         key, period = self.history.key, self.period(F.col(self.history.changed_on))
         news = rows.select(key, period.alias(CLOSED_IN))
@@ -82,20 +81,21 @@ class HistoryTable:
         if since is None:
             return self.warehouse.read(self.name)
 
-        recent = stored.where(F.col(CLOSED_IN) >= since)
-        rebuilt = self._rebuilt(union_all([self._as_observed(touched.affected(recent)), rows]))
-        merged = union_all([rebuilt, touched.spared(recent)])
-        return self.warehouse.replace(self.name, merged, partition_by=CLOSED_IN, since=since)
+        before = materialize(touched.affected(stored.where(F.col(CLOSED_IN) >= since)))
+        after = self._rebuilt(union_all([self._as_observed(before), rows]), self.surrogate)
+        return self.warehouse.update(self.name, before, after, self.history.order)
 
     def _as_observed(self, stored: DataFrame) -> DataFrame:
         """Stored rows as they came in. A start that may have been backdated stays with them."""
         starts, ends = self.history.interval
+        if self.surrogate:
+            stored = stored.withColumn("published", ~F.col(ASIDE))
         rows = stored.drop(ends, "is_current", CLOSED_IN, ASIDE, *self.derived)
         return rows if self.history.backdate_to else rows.drop(starts)
 
-    def _rebuilt(self, rows: DataFrame) -> DataFrame:
+    def _rebuilt(self, rows: DataFrame, surrogate: str | None = None) -> DataFrame:
         first_loaded = ["load_ts"] if "load_ts" in rows.columns else []
-        timeline = self.describe(self.history.timeline(rows, prefer=first_loaded))
+        timeline = self.describe(self.history.timeline(rows, first_loaded, surrogate))
         closed = F.expr(f"if(opens_version, {self.history.interval[1]}, {self.history.changed_on})")
         partition = F.coalesce(self.period(closed), F.lit(OPEN_PARTITION)).cast("int")
         placed = timeline.withColumns({CLOSED_IN: partition, ASIDE: F.expr("NOT opens_version")})

@@ -86,8 +86,11 @@ class StagedFeed:
         return f"{self.table}_raw"
 
     def ingest(self, feeds: Feeds, warehouse: Warehouse) -> DataFrame:
-        """Replace the raw table with the feed."""
-        return warehouse.replace(self.raw_table, feeds.as_delivered(self.feed))
+        """Replace the raw table with the feed; with a range of batches, just that range."""
+        rows = feeds.as_delivered(self.feed)
+        if feeds.is_narrowed and (stored := warehouse.find(self.raw_table)) is not None:
+            rows = union_all([rows, stored.where(~feeds.in_range)])
+        return warehouse.replace(self.raw_table, rows)
 
     def stage(self, warehouse: Warehouse, raw: DataFrame | None = None) -> DataFrame:
         """Replace the staging table from ``raw``, by default from the stored raw table."""
@@ -107,6 +110,7 @@ def ingest_feeds(feeds: Feeds, warehouse: Warehouse) -> None:
     run_together(warehouse.spark, *actions)
 
 
-def ingest_customer_batches(warehouse: Warehouse, batches: Iterable[DataFrame]) -> DataFrame:
-    """Replace the raw customer table with batches that each bring their own columns."""
-    return warehouse.replace(CUSTOMERS.raw_table, combine_customer_batches(batches))
+def ingest_customer_batches(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
+    """Replace the raw customer table with the feed's files, which each bring their own columns."""
+    batches = feeds.as_delivered(CUSTOMERS.feed)
+    return warehouse.replace(CUSTOMERS.raw_table, combine_customer_batches([batches]))

@@ -6,6 +6,9 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
 from coverbook.sources.folders import create_marker, find_paths
 from coverbook.sources.warehouse import Warehouse
 
@@ -30,6 +33,14 @@ def step(name: str) -> Iterator[None]:
         raise StepFailed(name, error) from error
 
 
+@contextmanager
+def counted(rows: DataFrame, table: str, condition: str = "true") -> Iterator[DataFrame]:
+    """The ``rows`` for one write of a whole table, counted on the way and then reported."""
+    observation = Observation()
+    yield rows.observe(observation, F.expr(f"count_if({condition}) AS rows"))
+    log.info("%s holds %d rows", table, observation.get["rows"])
+
+
 @dataclass(frozen=True)
 class Receipt:
     """Stored proof that a step has run on this ``source`` and left these ``tables`` as they are.

@@ -4,7 +4,8 @@ Steps hand over through stored tables only, so each can run alone. Every write i
 every step can be repeated, so a load that stopped anywhere is simply started again. It then skips
 the steps whose input and output have not changed since they last finished.
 
-Only the customer history accumulates. Every other table is rebuilt from the given feeds.
+The customer history accumulates, and every other table is rebuilt from the raw tables. Feeds that
+are narrowed to a range of batches replace only that range in those, so nothing else is lost.
 """
 
 from collections.abc import Sequence

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.text import code_of
 from coverbook.operators.history import History
-from coverbook.operators.joins import lasting, lookup
+from coverbook.operators.joins import lasting, overlapping
+from coverbook.runtime import materialize
 from coverbook.sources.feeds import FEED_ORDER
+from coverbook.star.tables import INTERVAL
 
 _PLACE = ("region_name", "state_province", "city", "postal_code")
 
@@ -31,23 +33,15 @@ def change_log(history: History, rows: DataFrame) -> DataFrame:
 def address_timeline(customer_versions: DataFrame, address_versions: DataFrame) -> DataFrame:
     """Where each customer lived: the star's customer versions, cut at their address's changes."""
     residents = lasting(customer_versions).selectExpr(
-        "customer_id", "row_id AS customer_row_id", "address_id", "effective_from", "effective_to"
+        "customer_id", "row_id AS customer_row_id", "address_id", *INTERVAL
     )
-    places = lasting(address_versions).selectExpr(
-        "address_id",
-        "row_id AS address_row_id",
-        "effective_from AS place_from",
-        "effective_to AS place_to",
-        *_PLACE,
-    )
-    overlap = F.expr(
-        "(place_to IS NULL OR effective_from < place_to)"
-        " AND (effective_to IS NULL OR place_from < effective_to)"
+    places = address_versions.selectExpr(
+        "address_id", "row_id AS address_row_id", *INTERVAL, *_PLACE
     )
-    return lookup(residents, places, "address_id", where=overlap).selectExpr(
+    return overlapping(residents, materialize(places), "address_id").selectExpr(
         "customer_id",
-        "greatest(effective_from, place_from) AS valid_from",
-        "least(effective_to, place_to) AS valid_to",
+        "effective_from AS valid_from",
+        "effective_to AS valid_to",
         "customer_row_id",
         "address_row_id",
         "address_id",

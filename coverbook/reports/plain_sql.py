@@ -38,10 +38,10 @@ POLICY_TYPE_CHANGES = f"""
     WHERE a.place = 1 AND b.place = 2 AND a.policy_type <> b.policy_type"""
 
 NEWEST_POLICY_TYPE_CHANGES = f"""
-    SELECT customer_id, policy_id AS current_policy_id, policy_type AS current_policy_type,
+    SELECT customer_id, policy_id AS current_policy_id, type_code AS current_policy_type,
         lead(policy_id) OVER w AS previous_policy_id,
-        lead(policy_type) OVER w AS previous_policy_type
-    FROM ({POLICY_DIMENSION}) WHERE customer_id IS NOT NULL AND policy_id IS NOT NULL
+        lead(type_code) OVER w AS previous_policy_type
+    FROM ({HOLDINGS}) WHERE policy_start_dt IS NOT NULL
     WINDOW w AS (PARTITION BY customer_id ORDER BY policy_start_dt DESC NULLS LAST, policy_id DESC)
     QUALIFY row_number() OVER w = 1 AND current_policy_type <> previous_policy_type"""
 

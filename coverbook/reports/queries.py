@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coverbook.plans import dimensions
 from coverbook.plans.facts import FACT_COLUMNS, transaction_fact
 from coverbook.plans.staging import parsed_customers, staged_customers, staged_transactions
-from coverbook.plans.views import first_policies, latest_customers
+from coverbook.plans.views import dated_holdings, first_policies, latest_customers
 from coverbook.reports import (
     arrears,
     changes,
@@ -47,8 +47,13 @@ def policy_type_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def newest_policy_type_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the customers whose two newest policies differ in type, however often they paid."""
-    policies = _dim_policy(spark, data_dir).where("policy_id IS NOT NULL")
+    """Find the customers whose two newest policies differ in type, however often they paid.
+
+    Policies count as last delivered, so with their corrections, and types are compared as codes.
+    """
+    held = dated_holdings(Feeds(spark, data_dir).policies)
+    columns = ("customer_id", "policy_id", "policy_start_dt", "type_code AS policy_type")
+    policies = materialize(held.selectExpr(*columns))
     return questions.policy_type_changes(policies, policies)
 
 

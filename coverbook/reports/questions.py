@@ -28,22 +28,20 @@ def policy_type_changes(fact: DataFrame, dim_policy: DataFrame) -> DataFrame:
     """Customers whose two newest fact rows, by policy start, are on policies of different types."""
     newest_first = [F.desc_nulls_last("policy_start_dt"), F.desc_nulls_last("policy_id")]
     identified = fact.where("customer_id IS NOT NULL")
-    switches = (
-        top_per_key(identified, ["customer_id"], newest_first, 2, "place")
+    newest = top_per_key(identified, ["customer_id"], newest_first, 2, "place")
+    types = dim_policy.select("policy_id", "policy_type")
+    sides = [
+        F.expr(f"max(if(place = {place}, {name}, NULL)) AS {role}_{name}")
+        for place, role in enumerate(("current", "previous"), start=1)
+        for name in types.columns
+    ]
+    return (
+        newest.select("customer_id", "place", "policy_id")
+        .join(types, "policy_id")
         .groupBy("customer_id")
-        .agg(
-            F.expr("max(if(place = 1, policy_id, NULL)) AS current_policy_id"),
-            F.expr("max(if(place = 2, policy_id, NULL)) AS previous_policy_id"),
-        )
-        .where("current_policy_id <> previous_policy_id")
+        .agg(*sides)
+        .where("current_policy_type <> previous_policy_type")
     )
-    types, columns = dim_policy.select("policy_id", "policy_type"), []
-    for role in ("current", "previous"):
-        names = [f"{role}_policy_id", f"{role}_policy_type"]
-        switches = lookup(switches, types.toDF(*names), names[0], how="inner")
-        columns += names
-    changed = switches.where("current_policy_type <> previous_policy_type")
-    return changed.select("customer_id", *columns)
 
 
 def amount_by(fact: DataFrame, groups: Sequence[str] = ("customer_id",)) -> DataFrame:

@@ -1,14 +1,24 @@
 """CSV in the common dialect (RFC 4180): a header, commas, double quotes doubled inside quotes."""
 
+import uuid
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from coverbook.functions.text import MISSING_TOKENS
-from coverbook.operators.columns import normalize_names
-from coverbook.sources.folders import LoadFolder
+from coverbook.operators.columns import empty_frame, normalize_names, union_all
+from coverbook.sources.folders import (
+    MARK_SUCCESS,
+    find_paths,
+    hadoop_path,
+    literal_path,
+    read_json,
+    write_json,
+)
 
 # Spark's defaults escape quotes with a backslash and trim values on writing; both change data.
 DIALECT = {
@@ -20,30 +30,34 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Where exports are written before they are published, and kept after they are replaced.
+_EXPORTS = "_exports"
+_SUCCESS = "_SUCCESS"
+
+# A line's number in its task above a hash of its text: the least one stands for a file's header.
+_HASHES = 2**30
+_LINE_IN_TASK = f"monotonically_increasing_id() % {2**33}"
+_NUMBERED_HASH = f"{_LINE_IN_TASK} * {_HASHES} + pmod(hash(value), {_HASHES})"
+_OPEN_QUOTE = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    paths: str | list[str],
     declared: StructType,
     *,
     aliases: Mapping[str, str] | None = None,
     metadata: str | None = None,
-    line_breaks: bool = True,
 ) -> DataFrame:
-    """Read CSV files that share one header, giving the ``declared`` columns their types.
+    """Read CSV files, each by its own header, giving the ``declared`` columns their types.
 
-    Header names are trimmed, lower-cased and replaced by their ``aliases``. Declared columns may
-    be absent and other columns are kept as text. `MISSING_TOKENS` become null. A ragged row, a file
-    with another header or a value that is not of its type fails the job instead of being loaded
-    wrongly. ``metadata`` names an extra column for Spark's description of each row's file.
+    Header names are trimmed, lower-cased and replaced by their ``aliases``. A column that a file
+    lacks is null in its rows, and undeclared ones are kept as text. `MISSING_TOKENS` become null.
+    A ragged row or a value that is not of its type fails the job instead of being loaded wrongly.
+    ``metadata`` names an extra column for Spark's description of each row's file.
 
-    Pass ``line_breaks=False`` if no value spans lines; Spark can then split large files.
+    Large files are split among tasks, except for those in which a value spans lines.
     """
-    reader = spark.read.options(**DIALECT, enforceSchema=False, mode="FAILFAST")
-    text = reader.csv(path, multiLine=line_breaks)
-    if metadata:
-        text = text.withColumn(metadata, F.col("_metadata"))
-    text = normalize_names(text, aliases)
     types = {field.name: field.dataType for field in declared}
 
     def typed(name: str) -> str:
@@ -57,36 +71,101 @@ def read_csv(
         present = f"if(`{name}` IN {MISSING_TOKENS}, NULL, {value})"
         return f"CAST({present} AS {kind.simpleString()}) AS `{name}`"
 
+    def named(text: DataFrame) -> DataFrame:
+        text = text.withColumn(metadata, F.col("_metadata")) if metadata else text
+        return normalize_names(text, aliases)
+
+    reader = spark.read.options(**DIALECT, enforceSchema=False, mode="FAILFAST")
+    groups = _alike_files(spark, paths)
+    texts = [named(reader.csv(files, multiLine=spans_lines)) for spans_lines, files in groups]
+    text = union_all(texts or [named(spark.read.text(paths)).drop("value")])
     return text.selectExpr(*map(typed, text.columns))
 
 
-def export_csv(rows: DataFrame, folder: str, *, partition_by: Sequence[str] = ()) -> str:
-    """Export all ``rows`` as CSV files and return the subfolder of ``folder`` that holds them.
+def _alike_files(spark: SparkSession, paths: str | list[str]) -> list[tuple[bool, list[str]]]:
+    """The files that share a header and either have a value that spans lines or have none.
+
+    One splittable scan tells both. Its result is as large as Spark's own listing of the files.
+    """
+    lines = spark.read.text(paths, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path",
+        f"if(_metadata.file_block_start = 0, {_NUMBERED_HASH}, NULL) AS line",
+        f"{_OPEN_QUOTE} AS open_quote",
+    )
+    files = lines.groupBy("path").agg(F.min("line") % _HASHES, F.bool_or("open_quote"))
+    groups = defaultdict(list)
+    for path, header, spans_lines in sorted(files.collect()):
+        groups[header, spans_lines].append(literal_path(unquote(path)))
+    return [(spans_lines, files) for (_, spans_lines), files in groups.items()]
+
+
+def export_csv(
+    rows: DataFrame,
+    folder: str,
+    *,
+    partition_by: Sequence[str] = (),
+    empty_partitions: DataFrame | None = None,
+) -> None:
+    """Export all ``rows`` as CSV files in ``folder``, in place of the last export to it.
+
+    The files are written out of sight and then moved in, so a failed job leaves the last export as
+    it was. That export's files move to ``_exports``, where readers don't look; nothing is deleted,
+    and other files are left alone. ``_SUCCESS`` is absent only while files are moving.
 
-    Once complete, the export replaces earlier ones to the same folder; a failed one doesn't.
-    Nulls and empty text are both written as empty fields.
+    Nulls and empty text are both empty fields. ``empty_partitions`` get a file with just the
+    header.
     """
-    writer = rows.write.format("csv").options(**DIALECT, lineSep="\n", emptyValue="")
-    if len(rows.columns) - len(partition_by) == 1:
+    spark, staging = rows.sparkSession, f"{_EXPORTS}/{uuid.uuid4().hex}"
+    columns = [name for name in rows.columns if name not in partition_by]
+    options = {**DIALECT, **MARK_SUCCESS, "lineSep": "\n", "emptyValue": ""}
+    if len(columns) == 1:
         # A lone empty field would be a blank line, which readers skip.
-        writer = writer.options(nullValue='""', emptyValue='""')
-    target = LoadFolder(rows.sparkSession, folder)
-    return target.write(writer.partitionBy(*partition_by), rows.schema)
+        options |= {"nullValue": '""', "emptyValue": '""'}
+    rows.write.options(**options).partitionBy(*partition_by).csv(f"{folder}/{staging}")
+    if empty_partitions is not None:
+        headers = empty_partitions.select(*partition_by, *[F.lit(c).alias(c) for c in columns])
+        writer = headers.write.options(**options).partitionBy(*partition_by)
+        writer.csv(f"{folder}/{staging}", mode="append", header=False)
+
+    number, last = _last_export(spark, folder)
+    if last:
+        _move(spark, [_SUCCESS, *last["entries"]], folder, f"{folder}/{last['staging']}")
+    entries = [path.split("/")[-1] for path in find_paths(spark, f"{folder}/{staging}/[^._]*")]
+    manifest = {"staging": staging, "entries": entries, "schema": rows.schema.jsonValue()}
+    write_json(spark, f"{folder}/{_EXPORTS}/{number + 1:09d}.json", manifest)
+    _move(spark, [*entries, _SUCCESS], f"{folder}/{staging}", folder)
+
+
+def is_export(spark: SparkSession, folder: str) -> bool:
+    """Whether `export_csv` has written to the folder."""
+    return _last_export(spark, folder)[1] is not None
 
 
 def read_export(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType | str | None = None,
-    *,
-    line_breaks: bool = True,
+    spark: SparkSession, folder: str, schema: StructType | str | None = None
 ) -> DataFrame:
-    """Read the newest export in ``folder``, by default with the schema of the exported table.
-
-    Pass ``line_breaks=False`` if no value spans lines; Spark can then split large files.
-    """
-    export = LoadFolder(spark, folder).snapshot()
-    if export is None:
+    """Read the export in ``folder``, by default with the schema of the exported table."""
+    _, export = _last_export(spark, folder)
+    if export is None or not find_paths(spark, f"{folder}/{_SUCCESS}"):
         raise FileNotFoundError(f"No complete export in {folder}")
-    reader = spark.read.options(**DIALECT, lineSep="\n", multiLine=line_breaks, mode="FAILFAST")
-    return reader.schema(schema or export.schema).csv(export.paths)
+    schema = schema or StructType.fromJson(export["schema"])
+    reader = spark.read.options(**DIALECT, lineSep="\n", mode="FAILFAST", basePath=folder)
+    groups = _alike_files(spark, [literal_path(f"{folder}/{name}") for name in export["entries"]])
+    parts = [reader.csv(files, schema, multiLine=spans_lines) for spans_lines, files in groups]
+    return union_all(parts or [empty_frame(spark, schema)])
+
+
+def _last_export(spark: SparkSession, folder: str) -> tuple[int, dict | None]:
+    """The number and the manifest of the export that was published last, wholly or in part."""
+    path = max(find_paths(spark, f"{folder}/{_EXPORTS}/*.json"), default=None)
+    if path is None:
+        return 0, None
+    return int(path.split("/")[-1].removesuffix(".json")), read_json(spark, path)
+
+
+def _move(spark: SparkSession, names: Sequence[str], source: str, target: str) -> None:
+    for name in names:
+        filesystem, old = hadoop_path(spark, f"{source}/{name}")
+        _, new = hadoop_path(spark, f"{target}/{name}")
+        if filesystem.exists(old) and not filesystem.rename(old, new):
+            raise OSError(f"Could not move {name} from {source} to {target}")

@@ -56,11 +56,16 @@ def number_lines(lines: DataFrame, folder: str, flag: str) -> DataFrame:
     return numbered.drop(*split, "_id", "_shift")
 
 
-def _identify(spark: SparkSession, folder: str) -> tuple[Column, Column]:
-    """The name of the file that ``_path`` belongs to, and the number of its first line."""
+def relative_path(spark: SparkSession, file_path: str, folder: str) -> Column:
+    """The path below ``folder`` of the file whose URL is in the column ``file_path``."""
     filesystem, path = hadoop_path(spark, folder)
     root = rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{filesystem.makeQualified(path).depth()}}}/"
-    relative = _unescape(F.regexp_replace("_path", root, ""))
+    return _unescape(F.regexp_replace(file_path, root, ""))
+
+
+def _identify(spark: SparkSession, folder: str) -> tuple[Column, Column]:
+    """The name of the file that ``_path`` belongs to, and the number of its first line."""
+    relative = relative_path(spark, "_path", folder)
     is_piece = relative.rlike(_PIECE)
     return (
         F.when(is_piece, _unescape(F.regexp_extract(relative, _PIECE, 1))).otherwise(relative),

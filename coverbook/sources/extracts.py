@@ -1,9 +1,10 @@
 """Plain CSV extracts: files with a feed's business columns, but without its landing columns."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coverbook.operators.columns import empty_frame
 from coverbook.operators.numbering import number_rows
 from coverbook.sources.csv_files import read_csv
 
@@ -14,36 +15,51 @@ HEADER_ALIASES = {
     "state": "state_province",
 }
 
-_IDS_PER_SECOND = 2**31
+_DATE_IN_NAME = r"(?<![0-9A-Za-z])((?:19|20|21)\d\d-\d\d-\d\d)(?!\d)"
+_IDS_PER_DAY = 2**44
 _SECONDS_PER_DAY = 86_400
 
 
 def read_extract(
-    spark: SparkSession, path: str, declared: StructType, *, line_breaks: bool = True
+    spark: SparkSession,
+    paths: str | list[str],
+    declared: StructType,
+    taken: DataFrame | None = None,
 ) -> DataFrame:
     """Read CSV files as a table, adding the ``declared`` landing columns that they lack.
 
-    Such files count as landed when the newest of them was written: that gives the ``batch_date``
-    (in UTC) and the start of the ``row_id`` values, which follow the order of files and lines.
-    Reading the same files again thus gives the same rows, and newer files give later ones.
+    A file's ``batch_date`` is the yyyy-MM-dd in its name, or else the day, in UTC, on which it was
+    written. Each day has its own range of ``row_id`` values, which follow its files as they were
+    written, and their lines. So a new file changes nothing about the rows of the files before it.
+    If only new files are read, the rows of ``batch_date`` and ``row_id`` in ``taken`` say where to
+    go on.
     """
-    rows = read_csv(
-        spark, path, declared, aliases=HEADER_ALIASES, metadata="_file", line_breaks=line_breaks
-    )
+    rows = read_csv(spark, paths, declared, aliases=HEADER_ALIASES, metadata="_file")
     lacking = set(declared.names) - set(rows.columns)
     if "source_file" in lacking:
         rows = rows.withColumn("source_file", F.col("_file.file_name"))
-    if not lacking & {"batch_date", "row_id"}:
+    if "batch_date" in lacking:
+        rows = rows.withColumn("batch_date", _file_date())
+    if "row_id" not in lacking:
         return rows.drop("_file")
 
-    files = spark.read.load(path, format="binaryFile")
-    landed = files.agg(F.unix_seconds(F.max("modificationTime"))).first()[0]
-    if "batch_date" in lacking:
-        day = F.date_from_unix_date(F.lit(landed // _SECONDS_PER_DAY))
-        rows = rows.withColumn("batch_date", day)
-    if "row_id" in lacking:
-        split = ("_file.file_path", "_file.file_block_start")
-        line = F.struct(*split, F.monotonically_increasing_id())
-        placed = rows.withColumn("_line", line).drop("_file")
-        rows = number_rows(placed, ["_line"], "row_id", after=landed * _IDS_PER_SECOND)
-    return rows.drop("_file", "_line")
+    split = ("_file.file_modification_time", "_file.file_path", "_file.file_block_start")
+    placed = rows.withColumn("_line", F.struct(*split, F.monotonically_increasing_id()))
+    numbered = number_rows(placed.drop("_file"), ["batch_date", "_line"], "row_id")
+    taken = empty_frame(spark, "batch_date date, row_id bigint") if taken is None else taken
+    shift = f"nvl(last, bigint(unix_date(batch_date)) * {_IDS_PER_DAY}) + 1 - first AS _shift"
+    # One row per day.
+    shifts = (
+        numbered.groupBy("batch_date")
+        .agg(F.min("row_id").alias("first"))
+        .join(taken.groupBy("batch_date").agg(F.max("row_id").alias("last")), "batch_date", "left")
+        .selectExpr("batch_date", shift)
+    )
+    shifted = numbered.join(F.broadcast(shifts), "batch_date", "left")
+    return shifted.withColumn("row_id", F.expr("row_id + nvl(_shift, 0)")).drop("_line", "_shift")
+
+
+def _file_date() -> Column:
+    named = F.regexp_extract("_file.file_name", _DATE_IN_NAME, 1).try_cast("date")
+    written = F.floor(F.unix_seconds("_file.file_modification_time") / _SECONDS_PER_DAY)
+    return F.coalesce(named, F.date_from_unix_date(written.cast("int")))

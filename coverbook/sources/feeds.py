@@ -7,11 +7,11 @@ Every feed row carries where it came from: ``row_id`` (unique, in order of landi
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coverbook.operators.columns import with_expected
+from coverbook.operators.columns import merge_alike_columns, with_expected
 from coverbook.sources.extracts import read_extract
 from coverbook.sources.folders import find_paths
 
@@ -50,14 +50,12 @@ class Feeds:
     """An input folder that holds each table as ``<name>.parquet`` or ``<name>.csv``.
 
     ``since`` (inclusive) and ``before`` (exclusive) narrow the feeds to a range of batch dates.
-    Turn ``line_breaks`` off if no CSV value spans lines, so that Spark can split large files.
     """
 
     spark: SparkSession
     folder: str
     since: date | None = None
     before: date | None = None
-    line_breaks: bool = True
 
     def split_at(self, day: date) -> tuple["Feeds", "Feeds"]:
         """The batches before ``day`` and the batches from ``day`` on."""
@@ -71,12 +69,13 @@ class Feeds:
         return self._narrow(name, reader.parquet(self._path(name, "parquet")))
 
     def as_delivered(self, name: str) -> DataFrame:
-        """A table with just the columns that its files have, declared or not."""
+        """A table with the columns that any of its files has, declared or not."""
         if self._is_csv(name):
-            path, declared = self._path(name, "csv"), StructType.fromDDL(SCHEMAS[name])
-            rows = read_extract(self.spark, path, declared, line_breaks=self.line_breaks)
+            declared = StructType.fromDDL(SCHEMAS[name])
+            rows = read_extract(self.spark, self._path(name, "csv"), declared)
         else:
-            rows = self.spark.read.parquet(self._path(name, "parquet"))
+            files = self.spark.read.parquet(self._path(name, "parquet"), mergeSchema=True)
+            rows = merge_alike_columns(files)
         return self._narrow(name, rows)
 
     def fingerprint(self, *names: str) -> str:
@@ -96,11 +95,19 @@ class Feeds:
         return bool(find_paths(self.spark, self._path(name, "csv")))
 
     def _narrow(self, name: str, rows: DataFrame) -> DataFrame:
-        if name.endswith("_feed") and self.since:
-            rows = rows.where(F.col("batch_date") >= self.since)
-        if name.endswith("_feed") and self.before:
-            rows = rows.where(F.col("batch_date") < self.before)
-        return rows
+        return rows.where(self.in_range) if name.endswith("_feed") and self.is_narrowed else rows
+
+    @property
+    def is_narrowed(self) -> bool:
+        """Whether only a range of batches is taken."""
+        return bool(self.since or self.before)
+
+    @property
+    def in_range(self) -> Column:
+        """Whether a row's batch is among those that are taken."""
+        day, everything = F.col("batch_date"), F.lit(True)
+        after_start = day >= self.since if self.since else everything
+        return after_start & (day < self.before if self.before else everything)
 
     @property
     def customers(self) -> DataFrame:

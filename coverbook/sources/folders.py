@@ -2,36 +2,34 @@
 
 Overwriting a folder deletes its files before the new ones exist, so a failed job loses the data,
 and a job cannot read the table it replaces. Every write here goes to a new numbered subfolder,
-a *load*, which counts only once Spark has marked it with ``_SUCCESS``::
+a *load*, which counts only once Spark has marked it with ``_SUCCESS``. Its manifest lists what
+stays of the earlier loads, so the newest complete load describes the whole content::
 
     fact/load=000001-full/           superseded
-    fact/load=000002-full/           live in its partitions before 2014
-    fact/load=000003-since2014/      live: replaced the partitions from 2014 on
-    fact/load=000004-add-batch_7/    live: appended, labelled "batch_7"
-    fact/load=000005-full/           no _SUCCESS: ignored
+    fact/load=000002-full/           live in the partitions that later loads kept
+    fact/load=000003-add-batch_7/    live: appended, labelled "batch_7"
+    fact/load=000004-full/           no _SUCCESS: ignored
 
 One job writes to a folder at a time. Superseded loads are left to the storage's retention rules.
 """
 
 import json
-import math
 import re
+from collections.abc import Callable, Sequence
 from contextlib import closing
 from typing import NamedTuple
 
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-# What a load replaces, stated as the first partition that it takes over.
-EVERYTHING = -math.inf
-NOTHING = math.inf
-
 # How to read an inbox. By default a stream would skip files written a week before the newest one.
 INBOX_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
-_KINDS = {"full": EVERYTHING, "add": NOTHING}
-_LOAD_NAME = re.compile(r"load=(\d+)-(full|add|since(\d+))(?:-(\w+))?")
-_SCHEMA_FILE = "_schema.json"
+# Makes a writer leave the ``_SUCCESS`` file, even on clusters that have turned it off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+_LOAD_NAME = re.compile(r"load=(\d+)-[a-z]+(?:-(\w+))?")
+_MANIFEST = "_manifest.json"
 
 
 def hadoop_path(spark: SparkSession, location: str):
@@ -46,105 +44,101 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(path) or ()]
 
 
+def literal_path(location: str) -> str:
+    """The glob pattern that matches just this location."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", location)
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file whose existence says that something is done."""
     filesystem, path = hadoop_path(spark, location)
     filesystem.createNewFile(path)
 
 
+def write_json(spark: SparkSession, location: str, content: dict) -> None:
+    """Create a small JSON file, which must not exist yet."""
+    filesystem, path = hadoop_path(spark, location)
+    with closing(filesystem.create(path, False)) as stream:
+        stream.write(json.dumps(content).encode())
+
+
+def read_json(spark: SparkSession, location: str) -> dict:
+    """The content of a small JSON file."""
+    filesystem, path = hadoop_path(spark, location)
+    with closing(filesystem.open(path)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 class Load(NamedTuple):
     """One write to a `LoadFolder`."""
 
     number: int
-    replaces: float
     label: str | None
-    path: str
+    name: str
 
 
 class Snapshot(NamedTuple):
-    """The content of a `LoadFolder` at one moment. Later loads don't change it."""
+    """The content of a `LoadFolder` at one moment. Later loads don't change it.
+
+    ``parts`` are the subfolders that hold it: whole loads, or single partitions of them. The loads
+    in ``retractions`` have withdrawn earlier rows, which they name by the ``identity`` columns.
+    """
 
-    paths: list[str]
     schema: StructType
+    partition_by: str | None = None
+    parts: Sequence[str] = ()
+    retractions: Sequence[str] = ()
+    identity: Sequence[str] = ()
 
 
 class LoadFolder:
-    """A folder whose content is what its complete loads wrote and no later one replaced."""
+    """A folder whose content is what its newest complete load wrote and kept."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self.location = location.rstrip("/")
 
-    def snapshot(self) -> Snapshot | None:
-        """The present content, or None if no load has ever completed."""
-        loads = self._complete()
+    def snapshot(self, version: int | None = None) -> Snapshot | None:
+        """The content now, or right after the load ``version``; None if there is no such load."""
+        loads = [load for load in self._complete() if version in (None, load.number)]
         if not loads:
             return None
-        paths, replaced = [], NOTHING
-        for load in reversed(loads):
-            paths += self._parts_before(load, replaced)
-            replaced = min(replaced, load.replaces)
-        return Snapshot(paths, self._schema(loads[-1]))
+        kept = Snapshot(**read_json(self._spark, f"{self.location}/{loads[-1].name}/{_MANIFEST}"))
+        parts = [*kept.parts, loads[-1].name]
+        return kept._replace(schema=StructType.fromJson(kept.schema), parts=parts)
 
     def version(self) -> int:
         """The number of the newest complete load; 0 if there is none."""
         return max((load.number for load in self._complete()), default=0)
 
-    def partition_column(self) -> str | None:
-        """The column of numbers by which the loads are partitioned, if there is one."""
-        partitions = find_paths(self._spark, f"{self.location}/load=*/*=[0-9]*")
-        return partitions[-1].split("/")[-1].partition("=")[0] if partitions else None
-
-    def has_label(self, label: str) -> bool:
-        """Whether a load with this label has completed."""
-        return any(load.label == label for load in self._complete())
-
-    def write(
-        self,
-        writer: DataFrameWriter,
-        schema: StructType,
-        *,
-        replaces: float = EVERYTHING,
-        label: str | None = None,
-    ) -> str:
-        """Save a prepared writer as the next load and return the load's path.
-
-        ``schema`` is kept with it, so that readers need not open every file to learn the columns.
-        """
+    def labels(self) -> set[str]:
+        """The labels of all complete loads."""
+        return {load.label for load in self._complete() if load.label}
+
+    def partitions(self, snapshot: Snapshot) -> dict[str, int]:
+        """The parts of a partitioned snapshot as single partitions, each with its number."""
+        parts = [part for part in snapshot.parts if "/" in part]
+        for load in [part for part in snapshot.parts if "/" not in part]:
+            paths = find_paths(self._spark, f"{self.location}/{load}/*=*")
+            parts += [f"{load}/{path.rpartition('/')[2]}" for path in paths]
+        return {part: int(part.rpartition("=")[2]) for part in parts}
+
+    def write(self, kind: str, label: str | None, kept: Snapshot, save: Callable[[str], None]):
+        """Add a load to what is ``kept``. ``save`` gets its name, and marks it as complete last."""
         number = max((load.number for load in self._loads()), default=0) + 1
-        kind = {first: kind for kind, first in _KINDS.items()}.get(replaces, f"since{replaces}")
         name = f"load={number:06d}-{kind}" + (f"-{label}" if label else "")
         if not _LOAD_NAME.fullmatch(name):
             raise ValueError(f"Not a valid name for a load: {name!r}")
-        path = f"{self.location}/{name}"
-        filesystem, schema_file = hadoop_path(self._spark, f"{path}/{_SCHEMA_FILE}")
-        with closing(filesystem.create(schema_file, False)) as stream:
-            stream.write(schema.json().encode())
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("append").save(path)
-        return path
+        if kind == "patch":
+            kept = kept._replace(retractions=[*kept.retractions, name])
+        manifest = kept._replace(schema=kept.schema.jsonValue())._asdict()
+        write_json(self._spark, f"{self.location}/{name}/{_MANIFEST}", manifest)
+        save(name)
 
     def _loads(self, marker: str = "") -> list[Load]:
         paths = find_paths(self._spark, f"{self.location}/load=*{marker}")
         names = [_LOAD_NAME.fullmatch(path.removesuffix(marker).split("/")[-1]) for path in paths]
-        return sorted(
-            Load(int(n[1]), _KINDS.get(n[2]) or int(n[3]), n[4], f"{self.location}/{n[0]}")
-            for n in names
-            if n
-        )
+        return sorted(Load(int(name[1]), name[2], name[0]) for name in names if name)
 
     def _complete(self) -> list[Load]:
         return self._loads("/_SUCCESS")
-
-    def _parts_before(self, load: Load, replaced: float) -> list[str]:
-        if replaced == EVERYTHING:
-            return []
-        if replaced == NOTHING:
-            return [load.path]
-        partitions = find_paths(self._spark, f"{load.path}/*=*")
-        return [path for path in partitions if int(path.rpartition("=")[2]) < replaced]
-
-    def _schema(self, load: Load) -> StructType:
-        filesystem, schema_file = hadoop_path(self._spark, f"{load.path}/{_SCHEMA_FILE}")
-        with closing(filesystem.open(schema_file)) as stream:
-            return StructType.fromJson(json.loads(stream.readAllBytes()))

@@ -1,15 +1,25 @@
-"""Named Parquet tables under one location, with all-or-nothing replace and append."""
+"""Named Parquet tables under one location, with all-or-nothing replace, append and update."""
 
+import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverbook.operators.columns import empty_frame, union_all
-from coverbook.operators.joins import unseen
-from coverbook.runtime import scratch_folder
-from coverbook.sources.folders import EVERYTHING, NOTHING, LoadFolder, find_paths
+from coverbook.operators.joins import fits_broadcast, not_matching, unseen
+from coverbook.runtime import materialize, run_together, scratch_folder
+from coverbook.sources.folders import (
+    MARK_SUCCESS,
+    LoadFolder,
+    Snapshot,
+    create_marker,
+    find_paths,
+)
+
+log = logging.getLogger(__name__)
 
 # Rows with true in this column are stored with a table, in the same write, but not read as part of
 # it. They are the working state of the job that loads the table.
@@ -18,6 +28,14 @@ ASIDE = "set_aside"
 # The partition for rows that are not settled yet. It comes after those of all periods.
 OPEN_PARTITION = 2**31 - 1
 
+# After so many updates that only retracted rows, the next one rewrites the partitions concerned.
+MAX_PATCHES = 64
+ROWS_PER_FILE = 2_000_000
+
+_RETRACTED = "_retracted"
+_COMPACTED = re.compile(r"load=\d+-compact")
+_LOAD_NUMBER = "int(substring_index(load, '-', 1))"
+
 
 class MissingTable(LookupError):
     """The warehouse has no table of the requested name."""
@@ -73,17 +91,28 @@ class Warehouse:
             counts.append(rows.selectExpr(f"'{table}' AS table_name", "count(*) AS row_count"))
         return union_all(counts)
 
-    def find(self, table: str, *, with_aside: bool = False) -> DataFrame | None:
-        """The table, or None if it was never written. A table that can't be read is an error."""
+    def find(
+        self, table: str, *, with_aside: bool = False, version: int | None = None, after: int = 0
+    ) -> DataFrame | None:
+        """The table, or None if it was never written. A table that can't be read is an error.
+
+        ``version`` gives it as it was after that load, and ``after`` only what later loads wrote.
+        """
         folder = self.folder(table)
-        snapshot = folder.snapshot()
+        snapshot = folder.snapshot(version)
         if snapshot is None:
             return None
-        reader = self.spark.read.option("basePath", folder.location).schema(snapshot.schema)
-        rows = reader.parquet(*snapshot.paths).drop("load")
+        rows = self._scan(folder.location, snapshot.parts, snapshot.schema)
+        if after:
+            rows = rows.where(f"{_LOAD_NUMBER} > {after}")
+        if snapshot.retractions:
+            # `update` retracts no more rows than it has measured to fit a broadcast.
+            gone = F.broadcast(self._retracted(folder, snapshot))
+            earlier = F.expr(f"{_LOAD_NUMBER} < _retracted_by")
+            rows = not_matching(rows, gone, snapshot.identity, nulls_match=True, where=earlier)
         if ASIDE in snapshot.schema.names and not with_aside:
-            return rows.where(f"NOT {ASIDE}").drop(ASIDE)
-        return rows
+            return rows.where(f"NOT {ASIDE}").drop("load", ASIDE)
+        return rows.drop("load")
 
     def read(self, table: str, *, with_aside: bool = False) -> DataFrame:
         """The table, which must exist."""
@@ -108,45 +137,187 @@ class Warehouse:
         *,
         label: str | None = None,
         partition_by: str | None = None,
-        since: float = EVERYTHING,
+        only: Collection[int] | None = None,
     ) -> DataFrame:
         """Replace the table by ``rows``, which may derive from it, and return it as stored.
 
-        A table partitioned by a whole number, such as a year, can be replaced from the partition
-        ``since`` on. The earlier partitions are then not rewritten, only added to.
+        Of a table partitioned by a whole number, such as a month, ``only`` some partitions can be
+        replaced. The others are then not rewritten, only added to.
         """
-        if since != EVERYTHING and partition_by is None:
-            raise ValueError("Only a partitioned table can be replaced in part.")
-        self._write(table, rows, since, label, partition_by)
+        folder, kind, kept = self.folder(table), "full", Snapshot(StructType(), partition_by)
+        if only is not None and (stored := folder.snapshot()):
+            kind, kept = "part", _without_partitions(folder, stored, only)
+        self._write(folder, kind, rows, kept, label)
         return self.read(table)
 
-    def append(self, table: str, rows: DataFrame, *, label: str | None = None) -> None:
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        *,
+        label: str | None = None,
+        partition_by: str | None = None,
+    ) -> None:
         """Add ``rows`` to the table, creating it if it is absent. Columns are matched by name."""
-        self._write(table, rows, NOTHING, label, None)
+        folder = self.folder(table)
+        kept = folder.snapshot() or Snapshot(StructType(), partition_by)
+        self._write(folder, "add", rows, kept, label)
 
     def append_unseen(self, table: str, rows: DataFrame, identity: Sequence[str]) -> None:
         """Append those ``rows`` whose ``identity`` values the table does not hold yet."""
         stored = self.find(table)
         self.append(table, rows if stored is None else unseen(rows, stored, identity))
 
-    def compact(self, table: str) -> None:
-        """Rewrite the table as one load of evenly sized files, which supersedes all others."""
-        rows, part = self.read(table, with_aside=True), self.folder(table).partition_column()
-        balanced = rows.hint("rebalance", part) if part else rows.hint("rebalance")
-        self.replace(table, balanced, partition_by=part)
+    def update(
+        self,
+        table: str,
+        before: DataFrame,
+        after: DataFrame,
+        identity: Sequence[str],
+        *,
+        label: str | None = None,
+    ) -> DataFrame:
+        """Put ``after`` in place of the stored rows ``before``, and return the table.
 
-    def _write(
-        self, table: str, rows: DataFrame, replaces: float, label: str | None, part: str | None
-    ) -> None:
+        Only the difference is written, and nothing if there is none. The rows that go are retracted
+        by their unique ``identity``, and readers leave them out. Once the retracted rows are too
+        many to broadcast, the partitions that hold them are rewritten instead.
+        """
         folder = self.folder(table)
-        if label and folder.has_label(label):
+        stored = folder.snapshot()
+        stored = stored._replace(identity=[*identity, *filter(None, [stored.partition_by])])
+        signed = union_all(
+            [after.withColumn("_sign", F.lit(1)), before.withColumn("_sign", F.lit(-1))]
+        )
+        columns = [f"`{name}`" for name in signed.columns if name != "_sign"]
+        net = signed.groupBy(*columns).agg(F.sum("_sign").alias("_sign"))
+        changes = materialize(net.where("_sign <> 0"))
+        added = changes.where("_sign > 0").drop("_sign")
+        gone = removed = changes.where("_sign < 0").select(*stored.identity)
+        if stored.retractions:
+            gone = removed.union(self._retracted(folder, stored).select(*stored.identity))
+        (additions, removals), are_few = run_together(
+            self.spark,
+            changes.selectExpr("count_if(_sign > 0)", "count_if(_sign < 0)").first,
+            lambda: fits_broadcast(gone),
+        )
+        if removals and are_few and len(stored.retractions) < MAX_PATCHES:
+            self._write(folder, "patch", added, stored, label, removed)
+        elif removals:
+            rows, kept = self._take_out(table, stored, _partitions_of(gone, stored))
+            staying = not_matching(rows, removed, stored.identity, nulls_match=True)
+            self._write(folder, "part", union_all([staying, added]), kept, label)
+        elif additions:
+            self._write(folder, "add", added, stored, label)
+        log.info("%s: %d rows written, %d retracted", table, additions, removals)
+        return self.read(table)
+
+    def compact(self, table: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Merge small files and drop retracted rows, in the partitions changed since the last time.
+
+        A partition gets no more files than its rows need at ``rows_per_file``.
+        """
+        folder = self.folder(table)
+        stored = folder.snapshot()
+        if stored is None:
+            raise MissingTable(f"No table {table} in {self.location}")
+        parts = folder.partitions(stored) if stored.partition_by else dict.fromkeys(stored.parts, 0)
+        changed = {number for part, number in parts.items() if not _COMPACTED.match(part)}
+        if stored.retractions:
+            changed |= _partitions_of(self._retracted(folder, stored), stored)
+        if not changed:
             return
-        schema = rows.schema
-        if replaces != EVERYTHING and (kept := folder.snapshot()):
-            schema = _widened(kept.schema, schema)
-        partitions = [name for name in (part, ASIDE) if name in rows.columns]
-        writer = rows.write.format("parquet").partitionBy(partitions)
-        folder.write(writer, schema, replaces=replaces, label=label)
+        rows, kept = self._take_out(table, stored, changed)
+        rows = rows.selectExpr("*", f"{stored.partition_by or 0} AS _part", "xxhash64(*) AS _hash")
+        # One row per partition.
+        files = rows.groupBy("_part").agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
+        sized = rows.join(F.broadcast(files), "_part")
+        dealt = sized.repartition("_part", F.pmod("_hash", "_files"))
+        self._write(folder, "compact", dealt.drop("_part", "_hash", "_files"), kept)
+
+    def _take_out(
+        self, table: str, stored: Snapshot, partitions: Collection[int]
+    ) -> tuple[DataFrame, Snapshot]:
+        """The rows of some partitions, among them all with retracted rows, and what remains."""
+        rows, settled = self.read(table, with_aside=True), stored._replace(retractions=())
+        if stored.partition_by is None:
+            return rows, settled._replace(parts=())
+        chosen = rows.where(F.col(stored.partition_by).isin(*partitions))
+        return chosen, _without_partitions(self.folder(table), settled, partitions)
+
+    def _scan(self, base: str, parts: Sequence[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(StructType(schema.fields.copy()).add("load", "string"))
+        return reader.option("basePath", base).parquet(*[f"{base}/{part}" for part in parts])
+
+    def _retracted(self, folder: LoadFolder, stored: Snapshot) -> DataFrame:
+        schema = StructType([stored.schema[name] for name in stored.identity])
+        rows = self._scan(f"{folder.location}/{_RETRACTED}", stored.retractions, schema)
+        return rows.selectExpr(*stored.identity, f"{_LOAD_NUMBER} AS _retracted_by")
+
+    def _write(
+        self,
+        folder: LoadFolder,
+        kind: str,
+        rows: DataFrame,
+        kept: Snapshot,
+        label: str | None = None,
+        retracted: DataFrame | None = None,
+    ) -> None:
+        def save(load: str) -> None:
+            if retracted is not None:
+                retracted.write.parquet(f"{folder.location}/{_RETRACTED}/{load}")
+            partitions = [name for name in (kept.partition_by, ASIDE) if name in rows.columns]
+            writer = rows.write.options(**MARK_SUCCESS).partitionBy(partitions)
+            writer.parquet(f"{folder.location}/{load}", mode="append")
+
+        if not label or label not in folder.labels():
+            schema = _widened(kept.schema, rows.schema)
+            folder.write(kind, label, kept._replace(schema=schema), save)
+
+
+class Bookmark:
+    """How far a ``reader`` has got in the loads of a table, and how far the table is now.
+
+    A reader advances its bookmark after its own write, so a crash in between repeats work but never
+    skips any.
+    """
+
+    def __init__(self, warehouse: Warehouse, table: str, reader: str):
+        self._warehouse, self._table = warehouse, table
+        folder = warehouse.folder(table)
+        self._location = f"{folder.location}/_read_by/{reader}"
+        marks = find_paths(warehouse.spark, f"{self._location}/[0-9]*")
+        self.version = max((int(path.rpartition("/")[2]) for path in marks), default=0)
+        self._latest = folder.version()
+
+    @property
+    def is_current(self) -> bool:
+        """Whether the reader has seen every load."""
+        return self.version == self._latest
+
+    def added(self) -> DataFrame:
+        """The stored rows that were written since the reader's last visit."""
+        return self._warehouse.find(self._table, after=self.version)
+
+    def table_then(self) -> DataFrame | None:
+        """The table as it was at that visit; None if there was none, or if that load is gone."""
+        return self._warehouse.find(self._table, version=self.version)
+
+    def advance(self) -> None:
+        """Record that the reader has dealt with the loads that there were when it began."""
+        if not self.is_current:
+            create_marker(self._warehouse.spark, f"{self._location}/{self._latest}")
+
+
+def _partitions_of(rows: DataFrame, stored: Snapshot) -> set[int]:
+    return {row[0] for row in rows.selectExpr(stored.partition_by or "0").distinct().collect()}
+
+
+def _without_partitions(folder: LoadFolder, stored: Snapshot, numbers: Collection[int]) -> Snapshot:
+    if stored.partition_by is None:
+        raise ValueError("Only a partitioned table can be replaced in part.")
+    parts = [part for part, number in folder.partitions(stored).items() if number not in numbers]
+    return stored._replace(parts=parts)
 
 
 def _widened(stored: StructType, added: StructType) -> StructType:

@@ -2,6 +2,7 @@
 
 Checked are required values, unique keys, foreign keys and one current version per business key.
 Each rule is first tested on aggregated key values. Rows are looked up only if a rule is broken.
+After a load, only the rows written since the last verification are tested: parents keep their keys.
 """
 
 from collections.abc import Sequence
@@ -11,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverbook.operators.columns import union_all
-from coverbook.operators.joins import lookup, matching
-from coverbook.sources.warehouse import Warehouse, rejects_table
+from coverbook.operators.joins import lookup, matching, narrowed
+from coverbook.sources.warehouse import Bookmark, Warehouse, rejects_table
 from coverbook.star.tables import StarTable
 
 
@@ -30,23 +31,31 @@ class TableReport(NamedTuple):
     violations: int
 
 
-def _offending_values(warehouse: Warehouse, table: StarTable) -> dict[str, DataFrame]:
+def _offending_values(
+    warehouse: Warehouse, table: StarTable, fresh: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """For each rule that spans rows, the distinct values of the column by which rows break it."""
     stored = table.read(warehouse)
+    tested = stored if fresh is None else fresh
+
+    def concerned(rows: DataFrame, name: str) -> DataFrame:
+        return rows if fresh is None else narrowed(rows, fresh.select(name))
+
     rules = {}
     for name in (table.primary_key, *table.unique):
-        copies = stored.where(F.isnotnull(name)).groupBy(name).count()
+        copies = concerned(stored, name).where(F.isnotnull(name)).groupBy(name).count()
         rules[f"{name} is repeated"] = copies.where("count > 1").select(name)
 
     for parent in table.foreign_keys:
         name = parent.primary_key
-        referred = stored.select(name).dropna().distinct()
-        parents = parent.read(warehouse).selectExpr(name, "true AS found")
+        referred = tested.select(name).dropna().distinct()
+        parents = concerned(parent.read(warehouse), name).selectExpr(name, "true AS found")
         dangling = referred.join(parents, name, "left").where("found IS NULL")
         rules[f"{name} is not in {parent.name}"] = dangling.select(name)
 
     if table.business_key:
-        key, current = table.primary_key, stored.where("is_current")
+        key = table.primary_key
+        current = concerned(stored.where("is_current"), table.business_key)
         firsts = (
             current.groupBy(table.business_key)
             .agg(F.min(key).alias("first"), F.count("*").alias("count"))
@@ -72,17 +81,22 @@ def violations(warehouse: Warehouse, table: StarTable) -> DataFrame:
     return rows.select(table.primary_key, broken).where("size(broken) > 0")
 
 
-def table_report(warehouse: Warehouse, table: StarTable) -> TableReport:
-    """Count the table's rows, current versions, quarantined rows and `violations`."""
+def table_report(
+    warehouse: Warehouse, table: StarTable, fresh: DataFrame | None = None
+) -> TableReport:
+    """Count the table's rows, current versions, quarantined rows and `violations`.
+
+    If all but some ``fresh`` rows are known to be sound, violations are looked for around those.
+    """
     rejects = warehouse.read_or_empty(rejects_table(table.name), "reason string")
+    rows = table.read(warehouse)
+    incomplete = (rows if fresh is None else fresh).where(" OR ".join(_null_rules(table)))
+    suspects = [incomplete, *_offending_values(warehouse, table, fresh).values()]
+    is_current = "is_current" if table.business_key else "false AS is_current"
     marked = [
-        table.read(warehouse).selectExpr(
-            "true AS is_stored",
-            "is_current" if table.business_key else "false AS is_current",
-            f"{' OR '.join(_null_rules(table))} AS is_wrong",
-        ),
+        rows.selectExpr("true AS is_stored", is_current),
         rejects.selectExpr("true AS is_rejected"),
-        *[v.selectExpr("true AS is_wrong") for v in _offending_values(warehouse, table).values()],
+        *[found.selectExpr("true AS is_wrong") for found in suspects],
     ]
     counts = [f"count_if(is_{mark})" for mark in ("stored", "current", "rejected", "wrong")]
     stored, current, rejected, wrong = union_all(marked).selectExpr(*counts).first()
@@ -97,12 +111,15 @@ def table_report(warehouse: Warehouse, table: StarTable) -> TableReport:
 
 def verify(warehouse: Warehouse, table: StarTable) -> TableReport:
     """Return the report of a sound table, or raise `ConstraintError` with the details."""
-    report = table_report(warehouse, table)
+    verified = Bookmark(warehouse, table.name, "constraints")
+    is_partial = verified.version and table.foreign_keys
+    report = table_report(warehouse, table, verified.added() if is_partial else None)
     if report.violations:
         rules = violations(warehouse, table).select(F.explode("broken").alias("rule"))
         counts = sorted(rules.groupBy("rule").count().collect())
         details = "; ".join(f"{rule} ({count} rows)" for rule, count in counts)
         raise ConstraintError(f"{table.name}: {details}")
+    verified.advance()
     return report
 
 

@@ -1,30 +1,36 @@
 """The star's transaction fact: each transaction once, linked to the versions valid on its date."""
 
-from functools import partial
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.functions.dates import date_key, days_late
+from coverbook.functions.dates import date_key, days_late, month_key
 from coverbook.functions.text import source_region
-from coverbook.operators.joins import matching
+from coverbook.operators.columns import union_all
+from coverbook.operators.joins import TouchedKeys
 from coverbook.operators.picking import first_per_key
 from coverbook.plans.views import DUE, PAID, TRANSACTION_IDENTITY, with_identity, with_txn_date
+from coverbook.runtime import materialize, run_together, scratch_scope
 from coverbook.sources.feeds import FEED_ORDER
-from coverbook.sources.folders import EVERYTHING
-from coverbook.sources.warehouse import ASIDE, OPEN_PARTITION, Warehouse, rejects_table
+from coverbook.sources.warehouse import ASIDE, OPEN_PARTITION, Bookmark, Warehouse, rejects_table
 from coverbook.star import tables
-from coverbook.star.links import outdated, with_lookup_key, with_version_key
+from coverbook.star.links import Link, Links
 
 REJECTS_TABLE = rejects_table(tables.FACT.name)
 
-# Why a row is rejected. Such rows are set aside in the open partition, which every load rewrites.
+# Why a row is rejected. Such rows are set aside in the open partition.
 _REASON = """CASE
     WHEN txn_date IS NULL THEN 'no date'
     WHEN policy_id IS NULL THEN 'no policy_id'
     WHEN customer_id IS NULL THEN 'no customer_id'
     WHEN policy_sk IS NULL THEN 'unknown policy'
     WHEN customer_sk IS NULL THEN 'unknown customer' END"""
+_LINKS = (
+    Link(tables.POLICY, "txn_date", more=("policy_type_sk",)),
+    Link(tables.CUSTOMER, "txn_date"),
+    Link(tables.REGION, "region_name"),
+)
 
 
 def load_transactions(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
@@ -32,34 +38,42 @@ def load_transactions(warehouse: Warehouse, transactions: DataFrame) -> DataFram
 
     The stored and the quarantined rows compete with the new ones, so a correction replaces its
     transaction, a rerun adds nothing, and a row is retried once its policy or customer is there.
-    Years before the first stored row that has to change are added to, but not rewritten.
+    A later load links and writes only the rows that it brings or that a parent's change overtook.
     """
-    name = tables.FACT.name
-    candidates, since = _unlinked(transactions), EVERYTHING
-    columns = candidates.columns
-    if (stored := warehouse.find(name, with_aside=True)) is not None:
-        since = _first_year_to_rewrite(warehouse, candidates)
-        rivals = stored.where(F.col("txn_year") >= since)
-        candidates = candidates.unionByName(rivals.selectExpr(*columns))
+    name, links = tables.FACT.name, Links(warehouse, tables.FACT, *_LINKS)
+    new = _unlinked(transactions)
+    with scratch_scope(warehouse.spark):
+        if (stored := warehouse.find(name, with_aside=True)) is None:
+            rows = _settled(new, links).hint("rebalance", "txn_month")
+            fact = warehouse.replace(name, rows, partition_by="txn_month")
+        else:
+            before = _contested(stored, new, links)
+            after = _settled(new.unionByName(before.select(*new.columns)), links)
+            fact = warehouse.update(name, before, after, ["row_id"])
+    links.settle()
+
+    copied = Bookmark(warehouse, name, REJECTS_TABLE)
+    if not copied.is_current:
+        rejected = warehouse.set_aside(name).selectExpr(*new.columns, f"{_REASON} AS reason")
+        warehouse.replace(REJECTS_TABLE, rejected)
+        copied.advance()
+    return fact
 
-    newest_first = [*map(F.desc, FEED_ORDER), "load_ts"]
-    winners = first_per_key(with_identity(candidates), TRANSACTION_IDENTITY, newest_first)
-    rows = _described(_linked(warehouse, winners))
-    fact = warehouse.replace(name, rows, partition_by="txn_year", since=since)
 
-    rejected = warehouse.set_aside(name).selectExpr(*columns, f"{_REASON} AS reason")
-    warehouse.replace(REJECTS_TABLE, rejected)
-    return fact
+def _contested(stored: DataFrame, new: DataFrame, links: Links) -> DataFrame:
+    """The stored rows that are delivered again, or whose links no longer hold."""
 
+    def rows_from(day: date) -> DataFrame:
+        return stored.where(F.col("txn_month") >= 100 * day.year + day.month)
 
-def _first_year_to_rewrite(warehouse: Warehouse, incoming: DataFrame) -> int:
-    """The earliest year with a row that is delivered again or whose links no longer hold."""
-    stored = tables.FACT.read(warehouse)
-    delivered = with_identity(incoming).select(*TRANSACTION_IDENTITY).distinct()
-    again = matching(with_identity(stored), delivered, TRANSACTION_IDENTITY, nulls_match=True)
-    stale = outdated(stored, partial(_linked, warehouse), *tables.FACT.link_columns)
-    years = again.select("txn_year").union(stale.select("txn_year"))
-    return years.agg(F.min("txn_year")).first()[0] or OPEN_PARTITION
+    lone = F.isnull("txn_id")
+    found = run_together(
+        stored.sparkSession,
+        lambda: TouchedKeys(new.select("txn_id")).affected(stored),
+        lambda: TouchedKeys(new.where(lone).select("row_id")).affected(stored.where(lone)),
+        lambda: links.outdated(rows_from),
+    )
+    return materialize(union_all(rows for rows in found if rows is not None).distinct())
 
 
 def _unlinked(transactions: DataFrame) -> DataFrame:
@@ -70,18 +84,16 @@ def _unlinked(transactions: DataFrame) -> DataFrame:
     return rows.selectExpr(*[name for name in tables.FACT.schema.names if name in rows.columns])
 
 
-def _linked(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    rows = with_version_key(rows, "txn_date", warehouse, tables.POLICY, "policy_type_sk")
-    rows = with_version_key(rows, "txn_date", warehouse, tables.CUSTOMER)
-    return with_lookup_key(rows, "region_name", warehouse, tables.REGION)
-
-
-def _described(rows: DataFrame) -> DataFrame:
+def _settled(candidates: DataFrame, links: Links) -> DataFrame:
+    """Each transaction's newest row, linked and with all the columns of the fact."""
+    newest_first = [*map(F.desc, FEED_ORDER), "load_ts"]
+    winners = first_per_key(with_identity(candidates), TRANSACTION_IDENTITY, newest_first)
+    rows = links.attach(winners)
     described = rows.withColumn(ASIDE, F.expr(f"{_REASON} IS NOT NULL")).withColumns(
         {
             "fact_txn_sk": F.col("row_id"),
             "date_key": date_key("txn_date"),
-            "txn_year": F.expr(f"if({ASIDE}, {OPEN_PARTITION}, year(txn_date))"),
+            "txn_month": F.when(F.col(ASIDE), OPEN_PARTITION).otherwise(month_key("txn_date")),
             "source_region": source_region("source_file"),
         }
     )

@@ -1,13 +1,13 @@
 """The star's address, customer and policy dimensions, each with type 2 history.
 
-A version's surrogate key is the ``row_id`` of the feed row that opened it. That is unique, needs no
-counter shared between tasks, and comes out the same however the batches are grouped into runs.
+A new version's surrogate key is the ``row_id`` of a feed row, as a rule of the one that opened it.
+That is unique and needs no counter shared between tasks. A stored version keeps its key for good,
+also when a late row with the same values turns out to have opened it.
 """
 
-from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.dates import parse_dates
@@ -15,11 +15,11 @@ from coverbook.functions.text import row_hash, source_region
 from coverbook.operators.history import History
 from coverbook.plans.history_load import CLOSED_IN, HistoryTable
 from coverbook.plans.staging import CUSTOMER_DATES, POLICY_DATES
-from coverbook.runtime import materialize
+from coverbook.runtime import scratch_scope
 from coverbook.sources.feeds import ADDRESS_COLUMNS, FEED_ORDER
 from coverbook.sources.warehouse import Warehouse
 from coverbook.star import tables
-from coverbook.star.links import outdated, with_lookup_key, with_version_key
+from coverbook.star.links import Link, Links
 from coverbook.star.tables import INTERVAL, StarTable
 
 BEGINNING_OF_TIME = date(1900, 1, 1)
@@ -46,34 +46,22 @@ POLICY_HISTORY = tracking("policy_id", "policy_type", "policy_term", "policy_sta
 
 def upsert_addresses(warehouse: Warehouse, addresses: DataFrame) -> DataFrame:
     """Apply address feed rows to ``dim_address_scd`` and link the versions to their region."""
-
-    def link(versions: DataFrame) -> DataFrame:
-        full_address = F.concat_ws(", ", "city", "state_province", "postal_code", "country")
-        versions = versions.withColumn("full_address", full_address)
-        return with_lookup_key(versions, "region_name", warehouse, tables.REGION)
-
-    return _upsert(warehouse, tables.ADDRESS, ADDRESS_HISTORY, addresses, link)
+    whole = F.concat_ws(", ", "city", "state_province", "postal_code", "country")
+    links = [Link(tables.REGION, "region_name")]
+    return _upsert(warehouse, tables.ADDRESS, ADDRESS_HISTORY, addresses, links, full_address=whole)
 
 
 def upsert_customers(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
     """Apply customer feed rows to ``dim_customer_scd`` and link them to the address of the time."""
-
-    def link(versions: DataFrame) -> DataFrame:
-        return with_version_key(versions, "batch_date", warehouse, tables.ADDRESS)
-
-    rows = parse_dates(customers, *CUSTOMER_DATES)
-    return _upsert(warehouse, tables.CUSTOMER, CUSTOMER_HISTORY, rows, link)
+    rows, links = parse_dates(customers, *CUSTOMER_DATES), [Link(tables.ADDRESS, "batch_date")]
+    return _upsert(warehouse, tables.CUSTOMER, CUSTOMER_HISTORY, rows, links)
 
 
 def upsert_policies(warehouse: Warehouse, policies: DataFrame) -> DataFrame:
     """Apply policy feed rows to ``dim_policy_scd`` and link them to their type and holder."""
-
-    def link(versions: DataFrame) -> DataFrame:
-        typed = with_lookup_key(versions, "policy_type", warehouse, tables.POLICY_TYPE)
-        return with_version_key(typed, "batch_date", warehouse, tables.CUSTOMER)
-
     rows = parse_dates(policies, *POLICY_DATES)
-    return _upsert(warehouse, tables.POLICY, POLICY_HISTORY, rows, link)
+    links = [Link(tables.POLICY_TYPE, "policy_type"), Link(tables.CUSTOMER, "batch_date")]
+    return _upsert(warehouse, tables.POLICY, POLICY_HISTORY, rows, links)
 
 
 def _upsert(
@@ -81,23 +69,25 @@ def _upsert(
     table: StarTable,
     history: History,
     rows: DataFrame,
-    link: Callable[[DataFrame], DataFrame],
+    references: list[Link],
+    **derived: Column,
 ) -> DataFrame:
     """Upsert ``rows``, and mend the stored versions whose links no longer hold."""
-    own = {
-        table.primary_key: F.col("row_id"),
-        "row_hash": row_hash(*history.tracked),
-        "source_region": source_region("source_file"),
-    }
+    derived["row_hash"] = row_hash(*history.tracked)
+    derived["source_region"] = source_region("source_file")
+    links, key = Links(warehouse, table, *references), table.primary_key
 
     def describe(versions: DataFrame) -> DataFrame:
-        return table.conform(link(versions).withColumns(own), "opens_version")
+        return table.conform(links.attach(versions).withColumns(derived), "opens_version")
 
-    redo = None
-    if (stored := warehouse.find(table.name)) is not None:
-        stale = outdated(stored, link, *table.link_columns)
-        redo = materialize(stale.select(history.key, CLOSED_IN))
     observed = [name for name in rows.columns if name in table.schema.names]
-    stamped = rows.selectExpr(*observed, "current_timestamp() AS load_ts")
-    dimension = HistoryTable(warehouse, table.name, history, describe, (*own, *table.link_columns))
-    return dimension.upsert(stamped, redo=redo)
+    stamped = rows.selectExpr(*observed, f"row_id AS {key}", "current_timestamp() AS load_ts")
+    recomputed = (*derived, *table.link_columns)
+    dimension = HistoryTable(warehouse, table.name, history, describe, recomputed, surrogate=key)
+    with scratch_scope(warehouse.spark):
+        stored, redo = warehouse.find(table.name), None
+        if stored is not None and (stale := links.outdated(lambda _: stored)) is not None:
+            redo = stale.select(history.key, CLOSED_IN)
+        versions = dimension.upsert(stamped, redo=redo)
+    links.settle()
+    return versions

@@ -1,23 +1,111 @@
 """Finding the surrogate keys by which the star's tables refer to each other."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.text import code_of
-from coverbook.operators.joins import as_of, lookup
-from coverbook.sources.warehouse import Warehouse
+from coverbook.operators.columns import union_all
+from coverbook.operators.joins import as_of, lasting, lookup, matching, narrowed, not_matching
+from coverbook.runtime import materialize, run_together
+from coverbook.sources.warehouse import Bookmark, Warehouse
 from coverbook.star.tables import INTERVAL, StarTable
 
+# The stored rows of a table from a day on, together with those that still lack a link.
+RowsFrom = Callable[[date], DataFrame]
 
-def with_lookup_key(
-    rows: DataFrame, name: str, warehouse: Warehouse, table: StarTable
-) -> DataFrame:
-    """Add the lookup's surrogate key for the code of column ``name``; null if it is not listed."""
-    (code,) = table.unique
-    keys = table.read(warehouse).select(code, table.primary_key)
-    return lookup(rows.withColumn(code, code_of(name)), keys, code).drop(code)
+
+@dataclass(frozen=True)
+class Link:
+    """A reference to ``parent``, from which ``more`` columns are taken over beside its key.
+
+    Column ``by`` has the name whose code is looked up or, for a history, the day of the version.
+    """
+
+    parent: StarTable
+    by: str
+    more: tuple[str, ...] = ()
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The columns that the link adds."""
+        return (self.parent.primary_key, *self.more)
+
+    def versions(self, stored: DataFrame) -> DataFrame:
+        """What the link needs of its parent's stored versions."""
+        return lasting(stored).select(self.parent.business_key, *self.columns, *INTERVAL)
+
+
+class Links:
+    """The references of one table during one of its loads."""
+
+    def __init__(self, warehouse: Warehouse, table: StarTable, *links: Link):
+        self._warehouse = warehouse
+        self._is_increment = warehouse.folder(table.name).version() > 0
+        self._links = [(link, Bookmark(warehouse, link.parent.name, table.name)) for link in links]
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add the columns of all links; null where no parent is found.
+
+        An increment meets only the versions of its own keys, so no history is shuffled for it.
+        """
+        linked = rows = materialize(rows) if self._is_increment else rows
+        for link, _ in self._links:
+            parents, key = link.parent.read(self._warehouse), link.parent.business_key
+            if key is None:
+                (code,) = link.parent.unique
+                coded = linked.withColumn(code, code_of(link.by))
+                linked = lookup(coded, parents.select(code, *link.columns), code).drop(code)
+                continue
+            if self._is_increment:
+                parents = narrowed(parents, rows.select(key))
+            linked = as_of(linked, link.versions(parents), key, link.by)
+        return linked
+
+    def outdated(self, rows_from: RowsFrom) -> DataFrame | None:
+        """The stored rows whose links a parent's changes have overtaken; None without any change.
+
+        That happens when a parent arrives after the rows that name it, or when a late file rewrites
+        the parent's history. A row may be listed once per link.
+        """
+        changed = [(link, mark) for link, mark in self._links if not mark.is_current]
+        if not changed:
+            return None
+        searches = [partial(self._overtaken, link, mark, rows_from) for link, mark in changed]
+        return materialize(union_all(run_together(self._warehouse.spark, *searches)))
+
+    def settle(self) -> None:
+        """Record that the stored links agree with the parents as they were when the load began."""
+        for _, mark in self._links:
+            mark.advance()
+
+    def _overtaken(self, link: Link, mark: Bookmark, rows_from: RowsFrom) -> DataFrame:
+        key, unlinked = link.parent.business_key, F.isnull(link.parent.primary_key)
+        if key is None:
+            # A code keeps its key for good, so only rows without one can be affected.
+            return rows_from(date.min).where(unlinked & F.isnotnull(link.by))
+
+        moved, first_day = link.versions(mark.added()), date.min
+        if (before := mark.table_then()) is not None:
+            before = narrowed(link.versions(before), moved.select(key))
+            spans = before.select(*link.columns, *INTERVAL).toDF(*link.columns, "_from", "_to")
+            within = F.expr("_from <= effective_from AND (_to IS NULL OR effective_to <= _to)")
+            moved = not_matching(moved, spans, link.columns, nulls_match=True, where=within)
+            moved = materialize(moved)
+            known = matching(moved, before.select(key).distinct(), key)
+            first_day = known.agg(F.min("effective_from")).first()[0] or date.max
+
+        suspects = rows_from(first_day).where(unlinked | (F.col(link.by) >= first_day))
+        suspects = narrowed(suspects, moved.select(key))
+        renamed = {name: f"_new_{name}" for name in link.columns}
+        own, new = F.struct(*renamed), F.struct(*[F.col(b).alias(a) for a, b in renamed.items()])
+        relinked = as_of(suspects, moved.withColumnsRenamed(renamed), key, link.by)
+        is_found = F.isnotnull(renamed[link.parent.primary_key])
+        return relinked.where(is_found & (own != new)).drop(*renamed.values())
 
 
 def with_lookup_codes(rows: DataFrame, warehouse: Warehouse, *lookups: StarTable) -> DataFrame:
@@ -28,19 +116,18 @@ def with_lookup_codes(rows: DataFrame, warehouse: Warehouse, *lookups: StarTable
     return rows
 
 
-def with_version_key(
-    rows: DataFrame, day: str, warehouse: Warehouse, table: StarTable, *more: str
-) -> DataFrame:
-    """Add the surrogate key, and ``more`` columns, of the stored version valid on ``day``."""
-    versions = table.read(warehouse).select(table.business_key, table.primary_key, *more, *INTERVAL)
-    return as_of(rows, versions, table.business_key, day)
-
+def with_version_rows(rows: DataFrame, warehouse: Warehouse, *histories: StarTable) -> DataFrame:
+    """Add, as ``<entity>_row_id``, the feed rows that opened the versions referred to."""
+    for table in histories:
+        opener = F.col("row_id").alias(table.primary_key.replace("_sk", "_row_id"))
+        openers = table.read(warehouse).select(table.primary_key, opener)
+        rows = lookup(rows, openers, table.primary_key)
+    return rows
 
-def outdated(stored: DataFrame, link: Callable[[DataFrame], DataFrame], *keys: str) -> DataFrame:
-    """The stored rows for which ``link`` would now find other ``keys``.
 
-    That happens when a parent arrives after the rows that name it, or when a late file rewrites
-    the parent's history.
-    """
-    relinked = link(stored.withColumn("_stored_keys", F.struct(*keys)).drop(*keys))
-    return relinked.where(F.struct(*keys) != F.col("_stored_keys")).drop("_stored_keys")
+def resolved(warehouse: Warehouse, table: StarTable) -> DataFrame:
+    """A stored table with the code or the opening feed row that each of its links stands for."""
+    lookups = [parent for parent in table.foreign_keys if parent.unique]
+    histories = [parent for parent in table.foreign_keys if parent.business_key]
+    coded = with_lookup_codes(table.read(warehouse), warehouse, *lookups)
+    return with_version_rows(coded, warehouse, *histories)

@@ -7,9 +7,12 @@ location of its own: three of its table names also occur in the operational ware
 
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from coverbook.operators.columns import union_all
 from coverbook.plans.steps import step
 from coverbook.runtime import run_together, scratch_scope
 from coverbook.sources.feeds import Feeds
@@ -18,11 +21,25 @@ from coverbook.star import histories, tables
 from coverbook.star.calendar import load_dates
 from coverbook.star.constraints import as_frame, table_report, verify
 from coverbook.star.fact import load_transactions
+from coverbook.star.links import resolved
 from coverbook.star.lookups import load_lookup
 from coverbook.star.tables import StarTable
 
 
-def load_star(feeds: Feeds, warehouse: Warehouse, fiscal_first_month: int = 1) -> DataFrame:
+class Delivery(NamedTuple):
+    """The rows of one run, for input that does not come from a `Feeds` folder."""
+
+    customers: DataFrame
+    addresses: DataFrame
+    policies: DataFrame
+    transactions: DataFrame
+    regions: DataFrame
+    policy_types: DataFrame
+
+
+def load_star(
+    feeds: Feeds | Delivery, warehouse: Warehouse, fiscal_first_month: int = 1
+) -> DataFrame:
     """Load and verify all seven tables, and return a `TableReport` row for each.
 
     The first failing load or check raises `StepFailed`; no table that depends on it is loaded.
@@ -52,6 +69,41 @@ def load_star(feeds: Feeds, warehouse: Warehouse, fiscal_first_month: int = 1) -
     return as_frame(spark, [reports[table.name] for table in tables.TABLES])
 
 
+def load_policies_and_holders(feeds: Feeds, warehouse: Warehouse) -> None:
+    """Load just the policy history and, before it, the types and customers that it refers to."""
+    run_together(
+        warehouse.spark,
+        lambda: load_lookup(warehouse, tables.POLICY_TYPE, feeds.policy_types),
+        lambda: histories.upsert_customers(warehouse, feeds.customers),
+    )
+    histories.upsert_policies(warehouse, feeds.policies)
+
+
+def compare_with_full_load(
+    feeds: Feeds | Delivery, warehouse: Warehouse, fiscal_first_month: int = 1
+) -> DataFrame:
+    """Per table, how many rows only the stored star has, and how many only one load of ``feeds``.
+
+    Links are compared by what they stand for, since surrogate keys depend on the order of arrival.
+    """
+    fresh = Warehouse.temporary(warehouse.spark)
+    load_star(feeds, fresh, fiscal_first_month)
+
+    def differences(table: StarTable) -> DataFrame:
+        keys = [name for name in table.schema.names if name.endswith("_sk")]
+        stored = resolved(warehouse, table).drop("load_ts", *keys)
+        loaded = resolved(fresh, table).select(*stored.columns)
+        signed = stored.withColumn("sign", F.lit(1)).union(loaded.withColumn("sign", F.lit(-1)))
+        net = signed.groupBy(*stored.columns).agg(F.sum("sign").alias("sign"))
+        return net.selectExpr(
+            f"'{table.name}' AS table_name",
+            "count_if(sign > 0) AS only_stored",
+            "count_if(sign < 0) AS only_in_full_load",
+        )
+
+    return union_all(map(differences, tables.TABLES))
+
+
 def check_star(warehouse: Warehouse) -> DataFrame:
     """A `TableReport` row for each table as it is stored now, without loading anything."""
     if not {table.name for table in tables.TABLES} & set(warehouse.tables()):

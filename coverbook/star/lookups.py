@@ -13,7 +13,8 @@ def load_lookup(warehouse: Warehouse, table: StarTable, entries: DataFrame) -> D
     """Bring a lookup in line with its list of valid ``entries``.
 
     Known codes keep their key and take the new descriptions, new codes get the next keys, and
-    codes that left the list stay, because stored rows may still refer to them.
+    codes that left the list stay, because stored rows may still refer to them. An unchanged list
+    writes nothing.
     """
     (code,), key = table.unique, table.primary_key
     stored = table.read(warehouse)
@@ -23,4 +24,7 @@ def load_lookup(warehouse: Warehouse, table: StarTable, entries: DataFrame) -> D
     keyed_first = Window.orderBy(F.asc_nulls_last(key), code)
     highest = F.zeroifnull(F.max(key).over(keyed_first))
     next_key = highest + F.count_if(F.isnull(key)).over(keyed_first)
-    return table.replace(warehouse, union_all([listed, retired]).withColumn(key, next_key))
+    rows = table.conform(union_all([listed, retired]).withColumn(key, next_key))
+    if warehouse.folder(table.name).version() and rows.exceptAll(stored).isEmpty():
+        return stored
+    return table.replace(warehouse, rows)

@@ -3,13 +3,15 @@
 ``row_hash`` is left out: it only has to be equal exactly when the tracked values are.
 """
 
-from coverbook.functions.plain_sql import code, source_region
+from coverbook.cleaning.plain_sql import RECORDS
+from coverbook.functions.plain_sql import code, day_number, source_region
 from coverbook.plans.plain_sql import (
     ADDRESS,
     CUSTOMERS,
     LEDGER,
     POLICIES,
     STAGED_TRANSACTIONS,
+    TRACKED,
     opening_rows,
 )
 
@@ -113,3 +115,29 @@ LOADED_TABLES = f"""
             (SELECT count(*) FROM policy_feed WHERE policy_id IS NULL) FROM ({POLICY_VERSIONS})
         UNION ALL SELECT 'fact_policy_txn', count(*), NULL,
             (SELECT count(*) FROM ({LEDGER})) - count(*) FROM ({TRANSACTION_FACT}))"""
+
+FACTS_OF_MASTER = f"""
+    WITH dated AS (
+        SELECT * REPLACE (nullif(dob, DATE '1900-01-01') AS dob,
+                coalesce(premium_amt, 0) AS premium_amt,
+                coalesce(total_policy_amt, 0) AS total_policy_amt),
+            effective_start_dt AS batch_date,
+            coalesce(nullif(actual_premium_paid_dt, DATE '1900-01-01'), next_premium_dt) AS day
+        FROM ({RECORDS})),
+    kept AS MATERIALIZED (
+        SELECT *, row_number() OVER (
+            ORDER BY {day_number("file_name")} NULLS FIRST, file_name, line_no) AS row_id
+        FROM dated
+        WHERE day <> DATE '1900-01-01' AND batch_date <> DATE '1900-01-01' AND customer_id <> 0
+            AND policy_id IS NOT NULL)
+    SELECT m.file_name, m.line_no, m.customer_id, m.policy_id,
+        strftime(m.day, '%Y%m%d')::INT AS date_key, region_code, m.total_policy_amt,
+        c.effective_from AS customer_from, c.marital_status, c.city,
+        p.effective_from AS policy_from, p.policy_term, policy_type_code
+    FROM kept m
+    JOIN ({_versions("kept", "customer_id", TRACKED)}) c
+        ON c.customer_id = m.customer_id AND {valid_on("c", "m.day")}
+    JOIN ({_versions("kept", "policy_id", "policy_type, policy_term, premium_amt")}) p
+        ON p.policy_id = m.policy_id AND {valid_on("p", "m.day")}
+    LEFT JOIN region_list ON region_code = {code("m.region_name")}
+    LEFT JOIN policy_type_list ON policy_type_code = {code("p.policy_type")}"""

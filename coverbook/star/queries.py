@@ -9,6 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverbook.cleaning.drops import Drops
+from coverbook.cleaning.master import append_to_master
 from coverbook.plans.queries import CUTOVER
 from coverbook.runtime import run_together
 from coverbook.sources.feeds import ADDRESS_COLUMNS, Feeds
@@ -16,8 +18,9 @@ from coverbook.sources.warehouse import Warehouse
 from coverbook.star import histories, tables
 from coverbook.star.calendar import load_dates
 from coverbook.star.fact import load_transactions
-from coverbook.star.links import with_lookup_codes
-from coverbook.star.load import load_star
+from coverbook.star.from_master import facts_by_line, load_star_from_master
+from coverbook.star.links import resolved
+from coverbook.star.load import load_policies_and_holders, load_star
 from coverbook.star.lookups import load_lookup
 
 _VERSION_COLUMNS = (*tables.INTERVAL, "is_current", "row_hash")
@@ -55,7 +58,7 @@ def star_address_history(spark: SparkSession, data_dir: str, cutover: date = CUT
     load_lookup(warehouse, tables.REGION, feeds.regions)
     for run in feeds.split_at(cutover):
         histories.upsert_addresses(warehouse, run.addresses)
-    return with_lookup_codes(tables.ADDRESS.read(warehouse), warehouse, tables.REGION).select(
+    return resolved(warehouse, tables.ADDRESS).select(
         "address_sk",
         "row_id",
         "address_id",
@@ -72,12 +75,12 @@ def star_customer_history(spark: SparkSession, data_dir: str, cutover: date = CU
     histories.upsert_addresses(warehouse, feeds.addresses)
     for run in feeds.split_at(cutover):
         histories.upsert_customers(warehouse, run.customers)
-    return tables.CUSTOMER.read(warehouse).select(
+    return resolved(warehouse, tables.CUSTOMER).select(
         "customer_sk",
         "row_id",
         "customer_id",
         *histories.CUSTOMER_HISTORY.tracked,
-        F.col("address_sk").alias("address_row_id"),
+        "address_row_id",
         *_VERSION_COLUMNS,
         *_SOURCE_COLUMNS,
     )
@@ -93,7 +96,7 @@ def star_policy_history(spark: SparkSession, data_dir: str, cutover: date = CUTO
     )
     for run in feeds.split_at(cutover):
         histories.upsert_policies(warehouse, run.policies)
-    return with_lookup_codes(tables.POLICY.read(warehouse), warehouse, tables.POLICY_TYPE).select(
+    return resolved(warehouse, tables.POLICY).select(
         "policy_sk",
         "row_id",
         "policy_id",
@@ -105,35 +108,28 @@ def star_policy_history(spark: SparkSession, data_dir: str, cutover: date = CUTO
         "policy_end_dt",
         "policy_status",
         "customer_id",
-        F.col("customer_sk").alias("customer_row_id"),
+        "customer_row_id",
         "premium_amt",
         *_VERSION_COLUMNS,
         *_SOURCE_COLUMNS,
     )
 
 
-def star_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_fact_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the fact, linking each transaction to the policy and customer versions of its date."""
-    feeds, warehouse = Feeds(spark, data_dir), Warehouse.temporary(spark)
-
-    def load_policies() -> None:
-        load_lookup(warehouse, tables.POLICY_TYPE, feeds.policy_types)
-        histories.upsert_policies(warehouse, feeds.policies)
-
-    # The fact finds its customer by its own id, so the policies need not wait for their holders.
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse.at(spark, location)
     run_together(
         spark,
-        load_policies,
-        lambda: histories.upsert_customers(warehouse, feeds.customers),
+        lambda: load_policies_and_holders(feeds, warehouse),
         lambda: load_lookup(warehouse, tables.REGION, feeds.regions),
     )
-    fact = load_transactions(warehouse, feeds.transactions)
-    return with_lookup_codes(fact, warehouse, tables.REGION, tables.POLICY_TYPE).select(
+    load_transactions(warehouse, feeds.transactions)
+    return resolved(warehouse, tables.FACT).select(
         "fact_txn_sk",
         "row_id",
         "txn_id",
-        F.col("policy_sk").alias("policy_row_id"),
-        F.col("customer_sk").alias("customer_row_id"),
+        "policy_row_id",
+        "customer_row_id",
         "date_key",
         "region_code",
         "policy_type_code",
@@ -154,3 +150,11 @@ def star_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and verify the whole star, and summarise its seven tables."""
     return load_star(Feeds(spark, data_dir), Warehouse.temporary(spark))
+
+
+def master_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load master from the archived daily files and the star from master, and list the facts."""
+    feeds, star = Feeds(spark, data_dir), Warehouse.temporary(spark)
+    master = append_to_master(Drops.from_lines(feeds.drop_lines), Warehouse.temporary(spark))
+    load_star_from_master(master, feeds.regions, feeds.policy_types, star)
+    return facts_by_line(star)

@@ -133,7 +133,7 @@ FACT = StarTable(
         installment_number int, transaction_amt decimal(18,2), total_policy_amt decimal(18,2),
         premium_amt decimal(18,2), premium_amt_paid_tilldate decimal(18,2), late_fee decimal(18,2),
         days_late int, payment_status string, payment_method string, is_reversal boolean,
-        {_SOURCE}, txn_year int""",
+        {_SOURCE}, txn_month int""",
     required=("policy_sk", "customer_sk", "date_key"),
     defaults={"is_reversal": "false"},
     foreign_keys=(POLICY, CUSTOMER, DATE, REGION, POLICY_TYPE),

@@ -4,7 +4,7 @@ The jobs must place rows that are months late and remember keys that are quiet f
 use no watermark, and they keep their state in warehouse tables rather than in executor memory.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,26 +13,41 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coverbook.runtime import scratch_scope
 from coverbook.sources.feeds import SCHEMAS
-from coverbook.sources.folders import INBOX_OPTIONS
+from coverbook.sources.folders import INBOX_OPTIONS, read_json
 from coverbook.sources.warehouse import Warehouse
 
 
+class ForeignCheckpoint(RuntimeError):
+    """A job's tables were written under another checkpoint, so it can't tell what is new."""
+
+
 class Batch(NamedTuple):
     """One micro-batch. After a failure Spark hands over the same rows under the same ``number``."""
 
     rows: DataFrame
     number: int
+    stream_id: str
 
     @property
     def label(self) -> str:
         """The label that makes a write happen once for this batch."""
-        return f"batch_{self.number}"
+        return f"batch_{self.number}_{self.stream_id}"
 
-    def log(self, warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
-        """Append ``rows`` once, marked with this ``batch_no``, and return the whole table."""
+    def log(
+        self, warehouse: Warehouse, table: str, rows: DataFrame, partition_by: str | None = None
+    ) -> DataFrame:
+        """Append ``rows`` once, marked with this ``batch_no``, and return the earlier ones."""
         marked = rows.withColumn("batch_no", F.lit(self.number).cast("bigint"))
-        warehouse.append(table, marked, label=self.label)
-        return warehouse.read(table)
+        warehouse.append(table, marked, label=self.label, partition_by=partition_by)
+        return warehouse.read(table).where(F.col("batch_no") < self.number).select(*rows.columns)
+
+    def check_origin(self, warehouse: Warehouse, table: str) -> None:
+        """Refuse a table that holds batches of a stream with another checkpoint."""
+        labels = [name for name in warehouse.folder(table).labels() if name.startswith("batch_")]
+        if not all(label.endswith(self.stream_id) for label in labels):
+            raise ForeignCheckpoint(
+                f"{table} was loaded under another checkpoint. Restore it or use a new warehouse."
+            )
 
 
 def feed_stream(spark: SparkSession, feed: str, inbox: str) -> DataFrame:
@@ -46,18 +61,24 @@ def start(
     stream: DataFrame,
     load: Callable[[Warehouse, Batch], object],
     every: str | None,
+    labelled_tables: Sequence[str] = (),
 ) -> StreamingQuery:
     """Start calling ``load`` for the stream's batches, from where ``job`` last stopped.
 
     With an interval such as "5 minutes" in ``every`` the query keeps watching; with None it ends
     once it has caught up. Its checkpoint lies in the warehouse, beside the tables it describes.
+    The ``labelled_tables`` rely on it to get no file twice, so the job fails if it was replaced.
     """
+    checkpoint = f"{warehouse.location}/_checkpoints/{job}"
 
     def process(rows: DataFrame, number: int) -> None:
+        stream_id = read_json(warehouse.spark, f"{checkpoint}/metadata")["id"]
+        batch = Batch(rows, number, stream_id.replace("-", ""))
+        for table in labelled_tables:
+            batch.check_origin(warehouse, table)
         with scratch_scope(warehouse.spark):
-            load(warehouse, Batch(rows, number))
+            load(warehouse, batch)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    checkpoint = f"{warehouse.location}/_checkpoints/{job}"
     writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
     return writer.start(checkpointLocation=checkpoint)

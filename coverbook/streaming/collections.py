@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from coverbook.functions.dates import parse_date
 from coverbook.functions.money import total_or_zero
 from coverbook.functions.text import code_of
-from coverbook.operators.joins import TouchedKeys
+from coverbook.operators.columns import union_all
+from coverbook.operators.joins import TouchedKeys, near_keys
 from coverbook.plans.views import PAID, TRANSACTION_IDENTITY, with_identity
 from coverbook.runtime import run_together
 from coverbook.sources.feeds import FEED_ORDER
@@ -15,6 +16,7 @@ from coverbook.sources.warehouse import Warehouse, log_table
 from coverbook.streaming.batches import Batch, feed_stream, start
 
 TOTALS_TABLE = "daily_collections"
+LOG_TABLE = log_table(TOTALS_TABLE)
 
 _GROUP = ("paid_on", "region_code")
 _AMOUNTS = ("collected", "late_fees")
@@ -23,7 +25,7 @@ _AMOUNTS = ("collected", "late_fees")
 def watch_collections(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
     """Update the totals with the transaction rows that arrive in ``inbox``."""
     stream = entries(feed_stream(warehouse.spark, "txn_feed", inbox))
-    return start(warehouse, "collections", stream, update_totals, every)
+    return start(warehouse, "collections", stream, update_totals, every, [LOG_TABLE])
 
 
 def entries(transactions: DataFrame) -> DataFrame:
@@ -40,31 +42,33 @@ def entries(transactions: DataFrame) -> DataFrame:
 
 def update_totals(warehouse: Warehouse, batch: Batch) -> None:
     """Add a batch of `entries` to the totals, and take back the entries that they supersede."""
-    logged = batch.log(warehouse, log_table(TOTALS_TABLE), batch.rows)
-    changes = _summed(_adjustments(logged, batch.number))
+    by_id = batch.rows.repartitionByRange("txn_id", "row_id").sortWithinPartitions("txn_id")
+    earlier = batch.log(warehouse, LOG_TABLE, by_id)
+    changes = _summed(_adjustments(batch.rows, rival_entries(earlier, batch.rows)))
     stored = warehouse.read_or_empty(TOTALS_TABLE, changes.schema)
     totals = _summed(stored.unionByName(changes)).where("transactions > 0")
     warehouse.replace(TOTALS_TABLE, totals, label=batch.label)
 
 
-def _adjustments(logged: DataFrame, batch_no: int) -> DataFrame:
-    """For each transaction that the batch changes: its new entry, and its old one negated."""
-    is_earlier = F.col("batch_no") < batch_no
-    arrived = logged.where(~is_earlier)
-    id_range, touched = run_together(
-        logged.sparkSession,
-        lambda: arrived.agg(F.min("txn_id"), F.max("txn_id")).first(),
+def rival_entries(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The logged entries of the arrived transactions, read from the files near their ids."""
+    nearby, touched = run_together(
+        earlier.sparkSession,
+        lambda: near_keys(arrived, "txn_id"),
         lambda: TouchedKeys(arrived.select("txn_id")),
     )
-    # Where ids grow with time, their range lets the scan skip most of the log's files.
-    rivals = touched.affected(logged.where(is_earlier & F.col("txn_id").between(*id_range)))
+    return touched.affected(earlier.where(nearby))
+
+
+def _adjustments(arrived: DataFrame, rivals: DataFrame) -> DataFrame:
+    """For each transaction that the batch changes: its new entry, and its old one negated."""
     entry, position = F.struct(*_GROUP, *_AMOUNTS), F.struct(*FEED_ORDER)
     return (
-        with_identity(arrived.unionByName(rivals))
+        with_identity(union_all([arrived, rivals.withColumn("is_earlier", F.lit(True))]))
         .groupBy(*TRANSACTION_IDENTITY)
         .agg(
             F.max_by(entry, position).alias("new"),
-            F.max_by(entry, F.when(is_earlier, position)).alias("old"),
+            F.max_by(entry, F.when(F.col("is_earlier"), position)).alias("old"),
         )
         .where("new IS DISTINCT FROM old")
         .selectExpr("stack(2, 1, new, -1, old) AS (transactions, entry)")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coverbook.cleaning.drops import Drops
 from coverbook.cleaning.layout import MASTER_COLUMNS
-from coverbook.cleaning.master import BAD_FILES_TABLE, MASTER_TABLE, quarantine
+from coverbook.cleaning.master import BAD_FILES_TABLE, MASTER_TABLE, append_to_master
 from coverbook.functions.money import total_or_zero
 from coverbook.operators.columns import union_all
 from coverbook.runtime import run_together
@@ -22,17 +22,16 @@ _AMOUNTS = ("premium_amt", "total_policy_amt")
 def watch_drops(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
     """Clean and load the files in ``inbox``, where each must appear whole and at once.
 
-    Bad files and broken lines are quarantined and don't stop the stream.
+    Bad files and broken lines are quarantined and don't stop the stream. A file that master holds
+    already, from a bulk load or from under a lost checkpoint, is not added again.
     """
 
     def load(warehouse: Warehouse, batch: Batch) -> None:
         drops = Drops.from_scan(batch.rows, inbox)
-        rows = drops.cleaned.selectExpr(*MASTER_COLUMNS, "file_name")
         run_together(
             warehouse.spark,
-            lambda: warehouse.append(MASTER_TABLE, rows, label=batch.label),
-            lambda: warehouse.append(GOOD_FILES_TABLE, drops.good_files, label=batch.label),
-            lambda: quarantine(drops, warehouse, batch.label),
+            lambda: append_to_master(drops, warehouse),
+            lambda: warehouse.append_unseen(GOOD_FILES_TABLE, drops.good_files, ["file_name"]),
         )
 
     return start(warehouse, "drops", scan_lines(warehouse.spark, inbox, stream=True), load, every)

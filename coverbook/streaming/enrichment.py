@@ -21,7 +21,7 @@ _DETAILS = (
 def watch_transactions(star: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
     """Enrich every transaction row that arrives in ``inbox`` from the star's stored histories."""
     stream = with_txn_date(feed_stream(star.spark, "txn_feed", inbox)).select(*_OWN_COLUMNS)
-    return start(star, "enrichment", stream, append_enriched, every)
+    return start(star, "enrichment", stream, append_enriched, every, [ENRICHED_TABLE])
 
 
 def append_enriched(star: Warehouse, batch: Batch) -> None:

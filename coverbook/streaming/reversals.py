@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coverbook.functions.dates import parse_date
-from coverbook.operators.joins import broadcast_if_small, lookup
+from coverbook.operators.joins import TouchedKeys, broadcast_if_small, lookup, not_matching
 from coverbook.plans.views import PAID
+from coverbook.runtime import materialize
 from coverbook.sources.warehouse import Warehouse, log_table
 from coverbook.streaming.batches import Batch, feed_stream, start
 
 PAIRS_TABLE = "reversal_pairs"
+LOG_TABLE = log_table(PAIRS_TABLE)
 MAX_DAYS_APART = 60
 
 _MATCH = ("policy_id", "installment_number", "amount")
@@ -19,7 +21,7 @@ _MATCH = ("policy_id", "installment_number", "amount")
 def watch_reversals(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
     """Pair the payments and reversals among the transaction rows that arrive in ``inbox``."""
     stream = movements(feed_stream(warehouse.spark, "txn_feed", inbox))
-    return start(warehouse, "reversals", stream, emit_pairs, every)
+    return start(warehouse, "reversals", stream, emit_pairs, every, [LOG_TABLE])
 
 
 def movements(transactions: DataFrame) -> DataFrame:
@@ -32,48 +34,49 @@ def movements(transactions: DataFrame) -> DataFrame:
         F.expr("nvl(is_reversal, false) AS is_reversal"),
         parse_date(PAID).alias("day"),
     )
-    return rows.dropna().where("amount > 0")
+    return rows.dropna().where("amount > 0").withColumn("period", _period(F.col("day")))
 
 
 def emit_pairs(warehouse: Warehouse, batch: Batch) -> None:
-    """Keep a batch of `movements` for later partners, and append the pairs that it completes."""
-    logged = batch.log(warehouse, log_table(PAIRS_TABLE), batch.rows)
-    arrived = logged.where(F.col("batch_no") == batch.number)
-    reach = arrived.agg(F.min("day") - MAX_DAYS_APART, F.max("day") + MAX_DAYS_APART).first()
-    pairs = _pairs(logged.where(F.col("day").between(*reach)))
-    completed = pairs.where(F.col("batch_no") == batch.number).drop("batch_no")
-    warehouse.append(PAIRS_TABLE, completed, label=batch.label)
+    """Keep a batch of `movements` for later partners, and append the pairs that it completes.
 
+    Every such pair has a side that is new, so stored rows are never paired with each other.
+    """
+    arrived = materialize(batch.rows.distinct())
+    by_policy = arrived.repartitionByRange("period", "policy_id", "txn_id")
+    earlier = batch.log(warehouse, LOG_TABLE, by_policy, partition_by="period")
+    known = materialize(possible_partners(earlier, arrived))
+    new = materialize(not_matching(arrived, known, arrived.columns))
+    pairs = _pairs(new, new.union(known)).union(_pairs(known, new))
+    warehouse.append(PAIRS_TABLE, pairs, label=batch.label)
+
+
+def possible_partners(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The logged movements of the arrived policies, read from the periods around theirs only."""
+    periods = arrived.agg(F.collect_set("period")).first()[0]
+    around = F.col("period").isin({period + step for period in periods for step in (-1, 0, 1)})
+    return TouchedKeys(arrived.select("policy_id")).affected(earlier.where(around)).distinct()
 
-def _pairs(logged: DataFrame) -> DataFrame:
-    """Each distinct pair, with the ``batch_no`` in which both sides had first arrived.
+
+def _pairs(paying: DataFrame, reversing: DataFrame) -> DataFrame:
+    """The pairs of a payment among the first movements and a reversal among the second.
 
     Joining on a period as well keeps the rows of a busy policy from all meeting each other.
     """
-    payments = logged.where("NOT is_reversal").select(
-        *_MATCH,
-        _period(F.col("day")).alias("period"),
-        F.col("txn_id").alias("payment_txn_id"),
-        F.col("day").alias("paid_on"),
-        "batch_no",
+    payments = paying.where("NOT is_reversal").selectExpr(
+        *_MATCH, "period", "txn_id AS payment_txn_id", "day AS paid_on"
     )
-    reversed_on = F.col("reversed_on")
-    periods = F.sequence(_period(reversed_on - MAX_DAYS_APART), _period(reversed_on))
+    periods = F.sequence(_period(F.col("day") - MAX_DAYS_APART), "period")
     reversals = (
-        logged.where("is_reversal")
-        .withColumnsRenamed({"txn_id": "reversal_txn_id", "day": "reversed_on"})
-        .groupBy(*_MATCH, "reversal_txn_id", "reversed_on")
-        .agg(F.min("batch_no").alias("reversal_batch_no"))
+        reversing.where("is_reversal")
         .withColumn("period", F.explode(periods))
+        .selectExpr(*_MATCH, "period", "txn_id AS reversal_txn_id", "day AS reversed_on")
     )
-    in_time = F.datediff(reversed_on, "paid_on").between(0, MAX_DAYS_APART)
+    in_time = F.datediff("reversed_on", "paid_on").between(0, MAX_DAYS_APART)
     keys = [*_MATCH, "period"]
-    return (
-        lookup(payments, broadcast_if_small(reversals), keys, how="inner", where=in_time)
-        .groupBy("reversal_txn_id", "payment_txn_id", *_MATCH, "paid_on", "reversed_on")
-        .agg(F.min(F.greatest("batch_no", "reversal_batch_no")).alias("batch_no"))
-    )
+    pairs = lookup(payments, broadcast_if_small(reversals), keys, how="inner", where=in_time)
+    return pairs.select("reversal_txn_id", "payment_txn_id", *_MATCH, "paid_on", "reversed_on")
 
 
 def _period(day: Column) -> Column:
-    return F.floor(F.unix_date(day) / (MAX_DAYS_APART + 1))
+    return F.floor(F.unix_date(day) / (MAX_DAYS_APART + 1)).cast("int")

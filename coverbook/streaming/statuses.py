@@ -7,20 +7,22 @@ from pyspark.sql.streaming import StreamingQuery
 from coverbook.functions.text import code_of
 from coverbook.operators.columns import union_all
 from coverbook.operators.joins import TouchedKeys
+from coverbook.operators.picking import latest_per_key
 from coverbook.operators.sequences import OrderedGroups, previous
+from coverbook.runtime import materialize
 from coverbook.sources.feeds import FEED_ORDER
 from coverbook.sources.warehouse import Warehouse
 from coverbook.streaming.batches import Batch, feed_stream, start
 
 EVENTS_TABLE = "policy_status_events"
-# The job's memory: the first row of each unbroken run of one status.
-RUNS_TABLE = "policy_status_runs"
+# The job's memory: per policy, the row with which its present status began.
+STATE_TABLE = "policy_statuses"
 
 
 def watch_statuses(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
     """Emit the status changes among the policy rows that arrive in ``inbox``, in feed order."""
     stream = statuses(feed_stream(warehouse.spark, "policy_feed", inbox))
-    return start(warehouse, "statuses", stream, emit_changes, every)
+    return start(warehouse, "statuses", stream, emit_changes, every, [EVENTS_TABLE])
 
 
 def statuses(policies: DataFrame) -> DataFrame:
@@ -30,18 +32,20 @@ def statuses(policies: DataFrame) -> DataFrame:
 
 
 def emit_changes(warehouse: Warehouse, batch: Batch) -> None:
-    """Store the runs that a batch of `statuses` begins, and an event for each that ends another."""
-    rows = batch.rows.withColumn("is_new", F.lit(True))
-    if (stored := warehouse.find(RUNS_TABLE)) is not None:
-        known = TouchedKeys(batch.rows.select("policy_id")).affected(stored)
-        rows = union_all([rows, known.select(*batch.rows.columns)])
+    """Append an event for each change in a batch of `statuses`, and then remember the changes.
+
+    Only the batch's own policies are read from the memory, and only those that change are written.
+    """
+    stored, known = warehouse.find(STATE_TABLE), batch.rows.limit(0)
+    if stored is not None:
+        known = materialize(TouchedKeys(batch.rows.select("policy_id")).affected(stored))
+    rows = union_all([batch.rows.withColumn("is_new", F.lit(True)), known])
     in_order = OrderedGroups("policy_id", FEED_ORDER, like=rows)
     compared = in_order.scan(rows, before=previous("status"))
     starts = compared.where("before.status IS DISTINCT FROM status").drop("before")
-    begun = in_order.scan(starts, before=previous("status", "batch_date")).where("is_new")
+    runs = materialize(in_order.scan(starts, before=previous("status", "batch_date")))
 
-    runs = batch.log(warehouse, RUNS_TABLE, begun.drop("is_new"))
-    events = runs.where((F.col("batch_no") == batch.number) & F.isnotnull("before")).selectExpr(
+    events = runs.where("is_new AND before IS NOT NULL").selectExpr(
         "row_id",
         "policy_id",
         "batch_date AS changed_on",
@@ -50,3 +54,8 @@ def emit_changes(warehouse: Warehouse, batch: Batch) -> None:
         "datediff(batch_date, before.batch_date) AS days_in_old_status",
     )
     warehouse.append(EVENTS_TABLE, events, label=batch.label)
+    latest = latest_per_key(runs, ["policy_id"], FEED_ORDER).select(*batch.rows.columns)
+    if stored is None:
+        warehouse.append(STATE_TABLE, latest, label=batch.label)
+    else:
+        warehouse.update(STATE_TABLE, known, latest, ["policy_id"], label=batch.label)

@@ -4,9 +4,14 @@ from collections import Counter
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from coverbook.sources.feeds import SCHEMAS
+from coverbook.sources.warehouse import Warehouse
+from coverbook.star import tables
+from coverbook.star.links import resolved
+from coverbook.star.plain_sql import POLICY_HISTORY
 
 
 def connect(data_dir: str, **results: DataFrame) -> duckdb.DuckDBPyConnection:
@@ -60,6 +65,27 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
         _assert_same(actual.toArrow(), connection.sql(statement).to_arrow_table())
 
 
+def assert_policies_are_linked(star: Warehouse, data_dir: str) -> None:
+    """The stored policy history refers to every holder and type that the input has."""
+    columns = ("row_id", "customer_row_id", "policy_type_code")
+    expected = f"SELECT {', '.join(columns)} FROM ({POLICY_HISTORY})"
+    assert_matches_sql(resolved(star, tables.POLICY).select(*columns), expected, data_dir)
+
+
+def rows_written(before: DataFrame, after: DataFrame) -> int:
+    """How many rows a table's new files hold, given that it has kept all its old files."""
+    old, new = ({f for f in rows.inputFiles() if "_retracted" not in f} for rows in (before, after))
+    assert old <= new
+    return sum(pq.read_metadata(file).num_rows for file in new - old)
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows a plain scan with filters takes out of its files, before it filters them."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or just these columns of them, as sorted tuples with nulls first."""
     rows = (frame.select(*columns) if columns else frame).collect()

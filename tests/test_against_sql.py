@@ -37,6 +37,7 @@ STATEMENTS = {
     star.star_policy_history: star_sql.POLICY_HISTORY,
     star.star_fact_load: star_sql.TRANSACTION_FACT,
     star.run_star_load: star_sql.LOADED_TABLES,
+    star.master_to_star: star_sql.FACTS_OF_MASTER,
     quality.validate_drop_files: cleaning_sql.FILE_VERDICTS,
     quality.drop_column_profile: quality_sql.COLUMN_PROFILE,
     quality.master_length_violations: quality_sql.OVERLONG_VALUES,

@@ -10,6 +10,7 @@ import pytest
 from coverbook.cleaning import master, plain_sql, splitting, tidying
 from coverbook.cleaning.drops import Drops
 from coverbook.cleaning.layout import MASTER_COLUMNS
+from coverbook.plans.history_load import HistoryTable
 from coverbook.reports.questions import ask
 from tests.building import record, write_drop
 from tests.comparing import assert_matches_sql, rows_of
@@ -52,6 +53,7 @@ def test_drops_are_exported_quarantined_and_loaded_once(spark, warehouse, tmp_pa
     )
     # The cut line and the wrong headers are made up for the test.
     write_drop(inbox / "day0.csv", ada, "", '7,"cut', record(premium_amt="tbd"))
+    write_drop(inbox / "bare.csv")
     write_drop(inbox / "wide.csv", header=f"{HEADER},extra")
     write_drop(inbox / "names.csv", ada, header=HEADER.replace("Title", "Rank"))
 
@@ -63,9 +65,11 @@ def test_drops_are_exported_quarantined_and_loaded_once(spark, warehouse, tmp_pa
     blank = (0, "", date(1900, 1, 1), 0, "N/A")
     named = (1024, 'Ms. Ada Vex, "Jr"', date(1980, 3, 7), Decimal("10.50"), "00123")
     assert clean_and_load() == [blank, named]
-    (file,) = Path(export).glob("*/file_name=day0.csv/*.csv")
+    (file,) = Path(export).glob("file_name=day0.csv/*.csv")
     header, first, _ = csv.reader(file.read_text().splitlines())
     assert header == list(MASTER_COLUMNS)
+    (bare,) = Path(export).glob("file_name=bare.csv/*.csv")
+    assert bare.read_text() == ",".join(MASTER_COLUMNS) + "\n"
     assert first[:6] == ["1024", 'Ms. Ada Vex, "Jr"', "N/A", "N/A", "N/A", "1980-03-07"]
 
     write_drop(inbox / "day1.csv", ada, ada)
@@ -97,6 +101,33 @@ def test_a_late_drop_takes_its_place_in_the_warehouse(spark, warehouse, tmp_path
     assert rows_of(ask(warehouse, "marital-status-changes")) == [(1,)]
 
 
+def test_ten_days_make_ten_upserts(spark, warehouse, tmp_path, monkeypatch):
+    upserts = []
+    for day in range(10):
+        write_drop(tmp_path / "in" / f"a_US_East_day{day}.csv", record(customer_id=1))
+    monkeypatch.setattr(
+        HistoryTable, "upsert", lambda _, rows: upserts.append(rows_of(rows, "day_number"))
+    )
+    splitting.load_drops(Drops.from_folder(spark, str(tmp_path / "in")), warehouse)
+    assert upserts == [[(day,)] for day in range(10)]
+
+
+def test_plain_files_of_26_columns_load_once_by_position(spark, warehouse, tmp_path):
+    # The person, the headers and the cut line are made up for the test.
+    line = '7.0,"Vex, Ada",,Single,F,3/7/1980' + "," * 20
+    write_drop(tmp_path / "in" / "good.csv", line, "8,cut", header=",".join("x" * 26))
+    write_drop(tmp_path / "in" / "narrow.csv", line, header=",".join("x" * 25))
+    for _ in range(2):
+        stored = master.load_master(warehouse, str(tmp_path / "in"), tidying.FillValues("?", -1))
+    shown = ("file_name", "customer_id", "customer_name", "customer_segment", "dob", "premium_amt")
+    assert rows_of(stored, *shown) == [("good.csv", 7, "Vex, Ada", "?", date(1980, 3, 7), -1)]
+    refused = rows_of(
+        warehouse.read(master.BAD_FILES_TABLE), "file_name", "header_fields", "verdict"
+    )
+    assert refused == [("narrow.csv", 25, "column_count")]
+    assert rows_of(warehouse.read(master.BROKEN_LINES_TABLE)) == [("good.csv", 3, "8,cut")]
+
+
 def test_columns_are_named_by_position_only_if_their_number_fits(spark):
     rows = spark.sql("SELECT 1 AS `Customer ID`, 2 AS whatever")
     assert tidying.name_by_position(rows, ["a", "b"]).columns == ["a", "b"]
@@ -114,7 +145,7 @@ def test_merged_text_takes_the_place_of_its_first_part(spark):
 def test_gaps_are_filled_by_declared_type(spark):
     rows = spark.createDataFrame([(None,) * 4], "a string, b decimal(5,2), c date, d boolean")
     assert rows_of(tidying.fill_missing(rows)) == [("N/A", 0, date(1900, 1, 1), None)]
-    filled = tidying.fill_missing(rows, text="Unknown", number=-1, day=date(2000, 1, 1))
+    filled = tidying.fill_missing(rows, tidying.FillValues("Unknown", -1, date(2000, 1, 1)))
     assert rows_of(filled) == [("Unknown", -1, date(2000, 1, 1), None)]
     assert filled.dtypes == rows.dtypes
 

@@ -2,7 +2,6 @@
 
 import csv
 import logging
-from pathlib import Path
 
 import pytest
 
@@ -32,13 +31,13 @@ P2,Gold,Life,2012-02-01,2013-02-01
 
 
 @pytest.fixture
-def run(spark, capsys, caplog, tmp_path):
+def run(spark, caplog, tmp_path):
     """Run a command and return the sorted records of its result."""
     caplog.set_level(logging.INFO, "coverbook")
 
     def run(*arguments) -> list[list[str]]:
         cli.main([*map(str, arguments), "--csv", str(tmp_path / "results")])
-        files = Path(capsys.readouterr().out.strip()).glob("*.csv")
+        files = (arguments[-1] if arguments[0] == "export" else tmp_path / "results").glob("*.csv")
         lines = [line for file in files for line in file.read_text().splitlines()[1:]]
         return sorted(csv.reader(lines))
 
@@ -78,6 +77,13 @@ def test_drops_reach_the_master_table(run, tmp_path):
     assert totals[:5] == ["N/A", "N/A", "1", "1", "7.00"]
 
 
+def test_any_table_can_be_tidied_with_chosen_names_and_fill_values(run, tmp_path):
+    (tmp_path / "in.csv").write_text("A,B,C\n1024.0,x,2012-03-07\n,,\n")
+    options = ["--names", "id", "note", "day", "--fill-text", "Unknown", "--fill-day", "2000-01-01"]
+    tidied = run("tidy", tmp_path / "in.csv", *options)
+    assert tidied == [["0", "Unknown", "2000-01-01"], ["1024", "x", "2012-03-07"]]
+
+
 def test_a_job_takes_typed_settings(run, inputs):
     folder = inputs["sample"].folder
     assert {place for _, place, *_ in run("run", "top_customers_by_region", folder, "n=1")} == {"1"}

@@ -42,6 +42,11 @@ def test_staging_and_versioning_customers_share_one_shuffle(feeds):
     assert plan_of(dimensions.customer_dimension(feeds.customers)).count("Exchange") == 1
 
 
+def test_type_changes_scan_the_policies_once(feeds):
+    plan = plan_of(queries.policy_type_changes(feeds.spark, feeds.folder), "formatted")
+    assert plan.count("policy_feed.parquet") == 1
+
+
 @pytest.mark.parametrize(
     "report",
     [

@@ -4,23 +4,24 @@ from datetime import date
 
 import pytest
 
+from coverbook.cleaning.drops import Drops
+from coverbook.cleaning.master import append_to_master
 from coverbook.plans.steps import StepFailed
-from coverbook.runtime import run_together
 from coverbook.sources.feeds import Feeds
 from coverbook.sources.warehouse import Warehouse
-from coverbook.star import constraints, histories, tables
+from coverbook.star import constraints, histories, queries, tables
 from coverbook.star.calendar import date_dimension
 from coverbook.star.fact import REJECTS_TABLE, load_transactions
-from coverbook.star.load import check_star, load_star
+from coverbook.star.from_master import facts_by_line, load_star_from_master
+from coverbook.star.links import Links
+from coverbook.star.load import check_star, compare_with_full_load, load_star
 from coverbook.star.lookups import load_lookup
-from tests.building import feed
-from tests.comparing import assert_same_rows, rows_of
+from tests.building import feed, record, write_drop
+from tests.comparing import assert_policies_are_linked, rows_of, rows_written
 from tests.messy import Mess, write_tables
 
 
 def test_loading_as_the_rows_land_gives_the_same_star(spark, warehouse, messy_dir, tmp_path):
-    at_once = Warehouse.temporary(spark)
-
     def part(name: str, start: float, stop: float) -> Feeds:
         chosen = Mess(1).tables()
         for table in [table for table in chosen if table.endswith("_feed")]:
@@ -28,19 +29,22 @@ def test_loading_as_the_rows_land_gives_the_same_star(spark, warehouse, messy_di
             chosen[table] = rows[int(start * len(rows)) : int(stop * len(rows))]
         return Feeds(spark, write_tables(tmp_path / name, **chosen))
 
-    def load_in_overlapping_parts():
-        load_star(part("first", 0, 0.6), warehouse)
-        return load_star(part("second", 0.5, 1), warehouse)
+    def keys() -> set[tuple]:
+        dimensions = (tables.ADDRESS, tables.CUSTOMER, tables.POLICY)
+        stored = [
+            (t, rows_of(t.read(warehouse), t.business_key, t.primary_key)) for t in dimensions
+        ]
+        return {(table.name, *row) for table, rows in stored for row in rows}
 
-    in_parts, whole = run_together(
-        spark, load_in_overlapping_parts, lambda: load_star(Feeds(spark, messy_dir), at_once)
-    )
-    assert rows_of(in_parts) == rows_of(whole) == rows_of(check_star(warehouse))
-    for table in tables.TABLES:
-        assert_same_rows(table.read(warehouse).drop("load_ts"), table.read(at_once).drop("load_ts"))
+    load_star(part("first", 0, 0.6), warehouse)
+    first_keys = keys()
+    assert rows_of(load_star(part("second", 0.5, 1), warehouse)) == rows_of(check_star(warehouse))
+    assert first_keys < keys()
+    differences = compare_with_full_load(Feeds(spark, messy_dir), warehouse)
+    assert rows_of(differences) == sorted((table.name, 0, 0) for table in tables.TABLES)
 
 
-def test_the_fact_retries_corrects_and_relinks_its_rows(spark, warehouse):
+def test_the_fact_retries_corrects_and_relinks_only_what_it_must(spark, warehouse, monkeypatch):
     def customers(*rows):
         batch = feed(spark, "customer_feed", "customer_id dob", *rows)
         histories.upsert_customers(warehouse, batch)
@@ -72,8 +76,52 @@ def test_the_fact_retries_corrects_and_relinks_its_rows(spark, warehouse):
         ("relinked", 3, 11, 20130501),
     ]
     assert warehouse.read(REJECTS_TABLE).isEmpty()
-    (kept,) = set(first.inputFiles()) & set(second.inputFiles())
-    assert "txn_year=2011" in kept
+    assert rows_written(first, second) == 3
+
+    monkeypatch.setattr(Links, "_overtaken", lambda *_: pytest.fail("No dimension has changed."))
+    replayed, _ = load((1, "2011-05-01", "old", "P", 7, "2011-05-01"))
+    assert rows_written(second, replayed) == 0
+    corrected, rows = load((6, "2014-07-01", "old", "P", 7, "2013-06-01"))
+    assert ("old", 6, 11, 20130601) in rows and len(rows) == 4
+    assert rows_written(second, corrected) == 1
+
+
+def test_a_version_keeps_its_key_when_a_late_equal_row_takes_it_over(spark, warehouse):
+    def upsert(*rows):
+        stored = histories.upsert_addresses(
+            warehouse, feed(spark, "address_feed", "address_id city", *rows)
+        )
+        return rows_of(stored, "batch_date", "city", "row_id", "address_sk")
+
+    upsert((1, "2012-06-01", "A1", "Rome"), (2, "2014-06-01", "A1", "Oslo"))
+    taken_over = upsert((3, "2011-01-01", "A1", "Rome"), (4, "2013-01-01", "A1", "Oslo"))
+    assert [row[1:] for row in taken_over] == [("Rome", 3, 1), ("Oslo", 4, 2)]
+    split = upsert((5, "2013-06-01", "A1", "Bern"))
+    assert split[:2] == taken_over
+    assert [row[1:] for row in split[2:]] == [("Bern", 5, 5), ("Oslo", 2, 4)]
+
+
+def test_the_fact_is_loaded_after_a_fully_linked_policy_history(inputs, warehouse):
+    feeds = inputs["sample"]
+    queries.star_fact_load(feeds.spark, feeds.folder, warehouse.location)
+    assert_policies_are_linked(warehouse, feeds.folder)
+
+
+def test_master_feeds_the_star_file_by_file(inputs, spark, warehouse, tmp_path):
+    flat, lists = Warehouse.temporary(spark), inputs["sample"]
+
+    def load(day: int, since: str, city: str):
+        known = {"customer_id": 1, "policy_id": "P", "effective_start_dt": since, "city": city}
+        lines = record(**known, next_premium_dt="2013-05-01"), record(**known)
+        write_drop(tmp_path / "in" / f"a_US_East_day{day}.csv", *lines)
+        master = append_to_master(Drops.from_folder(spark, str(tmp_path / "in")), flat)
+        load_star_from_master(master, lists.regions, lists.policy_types, warehouse)
+        return rows_of(facts_by_line(warehouse), "line_no", "customer_from", "city")
+
+    assert load(0, "2012-01-01", "Rome") == [(2, date(1900, 1, 1), "Rome")]
+    assert load(1, "2013-01-01", "Oslo") == [(2, date(2013, 1, 1), "Oslo")] * 2
+    rejected = warehouse.read("stg_master_rejects")
+    assert rows_of(rejected, "line_no", "reason") == [(3, "no date")] * 2
 
 
 def test_a_version_is_linked_once_its_parent_has_arrived(spark, warehouse):
@@ -136,6 +184,17 @@ def test_every_kind_of_violation_is_found(spark, warehouse):
     assert constraints.table_report(warehouse, tables.ADDRESS).violations == 5
 
 
+def test_new_rows_are_verified_against_the_old_ones(spark, warehouse):
+    rows = spark.sql(
+        "SELECT 1 AS address_sk, 'A1' AS address_id, DATE '1900-01-01' AS effective_from"
+    )
+    tables.ADDRESS.replace(warehouse, rows)
+    constraints.verify(warehouse, tables.ADDRESS)
+    warehouse.append(tables.ADDRESS.name, tables.ADDRESS.conform(rows))
+    with pytest.raises(constraints.ConstraintError, match=r"address_sk is repeated \(2 rows\)"):
+        constraints.verify(warehouse, tables.ADDRESS)
+
+
 def test_a_failing_check_stops_the_load(spark, warehouse, tmp_path):
     feeds = Feeds(spark, write_tables(tmp_path / "in", region_list=[{"region_code": "EAST"}] * 2))
     with pytest.raises(StepFailed, match=r"check dim_region.*region_code is repeated \(2 rows\)"):

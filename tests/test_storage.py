@@ -8,13 +8,15 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverbook import runtime
+from coverbook.sources import warehouse as storage
 from coverbook.sources.csv_files import export_csv, read_csv, read_export
 from coverbook.sources.feeds import Feeds
-from coverbook.sources.warehouse import ASIDE, MissingTable, Warehouse
-from tests.comparing import rows_of
+from coverbook.sources.warehouse import ASIDE, Bookmark, MissingTable, Warehouse
+from tests.comparing import rows_of, rows_written
 
 AWKWARD_TEXTS = [" a ", "N/A", 'say "hi"', '"', "a,b", "c\\", "#d", "é😀", "x\ny", "x\r\ny", "x\r"]
 
@@ -42,20 +44,54 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse, write):
     assert rows_of(warehouse.read("numbers")) == [(0,), (1,), (5,)]
 
 
-def test_replacing_from_a_partition_on_only_adds_to_the_earlier_ones(spark, warehouse):
+def test_replacing_some_partitions_only_adds_to_the_others(spark, warehouse):
     warehouse.replace("facts", years(spark, "a", 2011, 2012, 2013, 2014), partition_by="year")
-    warehouse.replace("facts", years(spark, "b", 2011, 2013), partition_by="year", since=2013)
-    expected = [("a", 2011), ("a", 2012), ("b", 2011), ("b", 2013)]
+    warehouse.replace("facts", years(spark, "b", 2011, 2012), only=[2012, 2014])
+    expected = [("a", 2011), ("a", 2013), ("b", 2011), ("b", 2012)]
     assert rows_of(warehouse.read("facts")) == expected
 
     warehouse.compact("facts")
-    assert len(warehouse.folder("facts").snapshot().paths) == 1
+    assert len(warehouse.folder("facts").snapshot().parts) == 1
     assert rows_of(warehouse.read("facts")) == expected
 
     nothing = years(spark, "c")
-    emptied = warehouse.replace("facts", nothing, partition_by="year", since=2012)
+    emptied = warehouse.replace("facts", nothing, only=[2012, 2013])
     assert rows_of(emptied) == [("a", 2011), ("b", 2011)]
-    assert rows_of(warehouse.replace("facts", nothing, partition_by="year", since=2000)) == []
+    assert rows_of(warehouse.replace("facts", nothing, only=[2011])) == []
+
+
+def test_an_update_writes_only_the_difference(spark, warehouse):
+    rows = spark.range(6).selectExpr("id", "'old' AS mark", "int(id % 2) AS half")
+    first = warehouse.replace("facts", rows, partition_by="half")
+    bookmark = Bookmark(warehouse, "facts", "reader")
+    bookmark.advance()
+    warehouse.update("facts", first, first, ["id"])
+    assert Bookmark(warehouse, "facts", "reader").is_current
+
+    changed = first.where("id < 2").withColumn("mark", F.expr("if(id = 0, 'new', mark)"))
+    second = warehouse.update("facts", first.where("id < 3"), changed, ["id"])
+    assert rows_of(second, "id", "mark") == [(0, "new"), *[(n, "old") for n in (1, 3, 4, 5)]]
+    assert rows_written(first, second) == 1
+    bookmark = Bookmark(warehouse, "facts", "reader")
+    assert rows_of(bookmark.added()) == [(0, "new", 0)]
+    assert rows_of(bookmark.table_then()) == rows_of(rows)
+
+
+@pytest.mark.parametrize("partition_by", ["half", None])
+def test_retracted_rows_are_folded_into_their_partitions_in_time(
+    spark, warehouse, monkeypatch, partition_by
+):
+    monkeypatch.setattr(storage, "MAX_PATCHES", 2)
+    rows = spark.range(4).selectExpr("id", "0 AS changes", "int(id % 2) AS half")
+    first = table = warehouse.replace("facts", rows, partition_by=partition_by)
+    for chosen in (0, 0, 2):
+        before = table.where(F.col("id") == chosen)
+        after = before.withColumn("changes", F.col("changes") + 1)
+        table = warehouse.update("facts", before, after, ["id"])
+    assert rows_of(table, "id", "changes") == [(0, 2), (1, 0), (2, 1), (3, 0)]
+    assert not warehouse.folder("facts").snapshot().retractions
+    untouched = {file for file in first.inputFiles() if "half=1" in file}
+    assert set(first.inputFiles()) & set(table.inputFiles()) == untouched
 
 
 def test_rows_set_aside_are_kept_but_not_read(spark, warehouse):
@@ -93,16 +129,26 @@ def test_an_export_can_be_read_back_by_spark_and_by_other_tools(spark, tmp_path)
     rows += [(None, None, None)]
     table = spark.createDataFrame(rows, "text string, day date, amount decimal(18,2)")
     export_csv(table.limit(2), str(tmp_path))
-    folder = export_csv(table.coalesce(1), str(tmp_path))
+    export_csv(table.coalesce(1), str(tmp_path))
     assert rows_of(read_export(spark, str(tmp_path))) == rows_of(table)
 
-    (file,) = Path(folder).glob("*.csv")
+    (file,) = tmp_path.glob("*.csv")
     with file.open(newline="", encoding="utf-8") as stream:
         header, *records = csv.reader(stream)
     assert header == table.columns
     assert records == [[text, "1900-01-01", "-0.50"] for text in AWKWARD_TEXTS] + [["", "", ""]]
 
 
+def test_an_export_replaces_the_last_one_for_any_reader_unless_it_fails(spark, tmp_path):
+    (tmp_path / "_notes.txt").write_text("the owner's own file")
+    export_csv(spark.range(7), str(tmp_path))
+    export_csv(spark.range(10, 12), str(tmp_path))
+    with pytest.raises(Exception, match="lost"):
+        export_csv(spark.range(8).selectExpr("if(id = 7, raise_error('lost'), id)"), str(tmp_path))
+    assert rows_of(spark.read.csv(str(tmp_path), header=True)) == [("10",), ("11",)]
+    assert (tmp_path / "_notes.txt").exists()
+
+
 def test_an_export_of_one_column_keeps_its_null_rows(spark, tmp_path):
     export_csv(spark.createDataFrame([(1,), (None,)], "id int"), str(tmp_path))
     assert rows_of(read_export(spark, str(tmp_path))) == [(None,), (1,)]
@@ -134,7 +180,33 @@ def test_a_plain_extract_lands_as_one_batch_in_file_order(spark, tmp_path):
     ]
     splitting = spark.newSession()
     splitting.conf.set("spark.sql.files.maxPartitionBytes", "12")
-    assert rows_of(Feeds(splitting, str(tmp_path), line_breaks=False).customers) == rows_of(rows)
+    assert rows_of(Feeds(splitting, str(tmp_path)).customers) == rows_of(rows)
+
+
+def test_large_csv_files_are_split_unless_a_value_spans_lines(spark, tmp_path):
+    session, declared = spark.newSession(), StructType.fromDDL("id bigint")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    for name, note in (("plain.csv", '"a, ""b"""'), ("spanning.csv", '"a\nb"')):
+        (tmp_path / name).write_text("id,note\n" + "".join(f"{n},{note}\n" for n in range(1000)))
+    rows = read_csv(session, str(tmp_path), declared).withColumn("task", F.spark_partition_id())
+    found = rows.groupBy("note").agg(F.count_distinct("id"), F.count_distinct("task") > 1)
+    assert rows_of(found) == [("a\nb", 1000, False), ('a, "b"', 1000, True)]
+
+
+def test_files_whose_columns_drift_keep_every_value(spark, tmp_path):
+    as_csv = tmp_path / "csv" / "customer_feed.csv"
+    as_csv.mkdir(parents=True)
+    (as_csv / "first [1] 100%.csv").write_text("customer_id,city\n1,Rome\n")
+    (as_csv / "second+.csv").write_text(" CITY ,gender,Customer_Id,extra\nOslo,F,2,x\n")
+    as_parquet = str(tmp_path / "parquet" / "customer_feed.parquet")
+    for columns in (
+        "1L customer_id, 'Rome' city", "'Oslo' ` CITY `, 'F' gender, 2L Customer_Id, 'x' extra"
+    ):
+        spark.sql(f"SELECT {columns}").write.parquet(as_parquet, mode="append")
+    for folder in ("csv", "parquet"):
+        rows = Feeds(spark, str(tmp_path / folder)).as_delivered("customer_feed")
+        found = rows_of(rows, "customer_id", "city", "gender", "extra")
+        assert found == [(1, "Rome", None, None), (2, "Oslo", "F", "x")]
 
 
 def test_scratch_space_is_shared_and_a_scope_frees_only_its_own(spark):

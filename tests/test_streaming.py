@@ -8,13 +8,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from coverbook.cleaning.drops import Drops
+from coverbook.cleaning.master import MASTER_TABLE, append_to_master
+from coverbook.operators.joins import near_keys
 from coverbook.plans.dimensions import stored_customers
 from coverbook.runtime import scratch_folder
 from coverbook.sources.warehouse import Warehouse
 from coverbook.star import histories
 from coverbook.streaming import collections, customers, drops, enrichment, reversals, statuses
+from coverbook.streaming.batches import Batch
 from tests.building import feed, feed_rows, record, write_drop
-from tests.comparing import rows_of
+from tests.comparing import rows_of, rows_scanned, rows_written
 from tests.messy import arrow_table
 
 
@@ -154,6 +158,29 @@ def reversals_pair_whichever_side_comes_first(warehouse):
     assert pairs == [("undo", "60 days before"), ("undo", "same day")]
 
 
+def lose_checkpoints(warehouse: Warehouse) -> None:
+    Path(warehouse.location, "_checkpoints").rename(Path(warehouse.location, "_lost"))
+
+
+def no_way_into_master_adds_a_file_twice(warehouse):
+    inbox = Path(scratch_folder(warehouse.spark))
+    write_drop(inbox / "a.csv", record(customer_id=1))
+    append_to_master(Drops.from_folder(warehouse.spark, str(inbox)), warehouse)
+    drops.watch_drops(warehouse, str(inbox)).awaitTermination()
+    lose_checkpoints(warehouse)
+    write_drop(inbox / "b.csv", record(customer_id=2))
+    drops.watch_drops(warehouse, str(inbox)).awaitTermination()
+    assert rows_of(warehouse.read(MASTER_TABLE), "file_name") == [("a.csv",), ("b.csv",)]
+
+
+def totals_refuse_a_fresh_checkpoint(warehouse):
+    arguments = (warehouse, collections.watch_collections, "txn_feed", "txn_id")
+    deliver(*arguments, [(1, "2012-01-01", "T")])
+    lose_checkpoints(warehouse)
+    with pytest.raises(Exception, match="loaded under another checkpoint"):
+        deliver(*arguments, [(2, "2012-01-01", "U")])
+
+
 @pytest.mark.parametrize(
     "scenario",
     [
@@ -163,7 +190,45 @@ def reversals_pair_whichever_side_comes_first(warehouse):
         corrections_take_back_what_was_collected,
         a_status_is_remembered_from_the_start_of_its_run,
         reversals_pair_whichever_side_comes_first,
+        no_way_into_master_adds_a_file_twice,
+        totals_refuse_a_fresh_checkpoint,
     ],
 )
 def test_despite_crashes(side_by_side, spark, scenario):
     side_by_side(lambda scenario: scenario(Warehouse.temporary(spark)))
+
+
+def test_a_status_change_writes_the_state_of_one_policy(spark, warehouse):
+    def report(number, *rows):
+        policies = feed(spark, "policy_feed", "policy_id policy_status", *rows)
+        statuses.emit_changes(warehouse, Batch(statuses.statuses(policies), number, "test"))
+        return warehouse.read(statuses.STATE_TABLE)
+
+    before = report(0, *[(n, "2012-01-01", f"P{n % 500}", f"S{n}") for n in range(1500)])
+    after = report(1, (2000, "2013-01-01", "P7", "Lapsed"))
+    assert (rows_written(before, after), after.count()) == (1, 500)
+
+
+def test_an_old_correction_among_many_new_rows_reads_little_of_the_log(spark, warehouse):
+    def entries(*numbers):
+        rows = [(number, "2012-01-01", f"T{number:06d}") for number in numbers]
+        return collections.entries(feed(spark, "txn_feed", "txn_id", *rows))
+
+    for number in range(4):
+        batch = Batch(entries(*range(1000 * number, 1000 * number + 1000)), number, "test")
+        batch.log(warehouse, collections.LOG_TABLE, batch.rows)
+    logged, arrived = warehouse.read(collections.LOG_TABLE), entries(5, *range(4000, 5000))
+    assert rows_of(collections.rival_entries(logged, arrived), "txn_id") == [("T000005",)]
+    assert rows_scanned(logged.where(near_keys(arrived, "txn_id"))) == 1000
+
+
+def test_a_reversal_reads_only_the_periods_around_it(spark, warehouse):
+    def payments(*months):
+        columns = "txn_id policy_id installment_number actual_premium_paid_dt transaction_amt"
+        rows = [(n, "2013-01-01", f"T{n}", "P", n, f"2012-{n:02d}-15", Decimal(5)) for n in months]
+        return reversals.movements(feed(spark, "txn_feed", columns, *rows))
+
+    reversals.emit_pairs(warehouse, Batch(payments(*range(1, 13)), 0, "test"))
+    partners = reversals.possible_partners(warehouse.read(reversals.LOG_TABLE), payments(6))
+    months = {row.installment_number for row in partners.collect()}
+    assert {5, 6, 7} <= months < set(range(2, 11))

@@ -1,5 +1,6 @@
 """The loads of the operational warehouse: increments, replays, failures and missing pieces."""
 
+import os
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -7,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from coverbook.plans import access, dimensions, plain_sql, staging, warehouse_load
+from coverbook.plans import access, archive, dimensions, plain_sql, staging, warehouse_load
 from coverbook.plans.corrections import merge_transactions
 from coverbook.plans.early_arrivals import (
     RELEASED_TABLE,
@@ -15,13 +16,14 @@ from coverbook.plans.early_arrivals import (
     held_transactions,
     release_transactions,
 )
+from coverbook.plans.extract_load import load_customer_extracts
 from coverbook.plans.facts import FACT_TABLE, load_fact, transaction_fact
 from coverbook.plans.steps import StepFailed
 from coverbook.quality.profiles import profile
 from coverbook.sources.feeds import Feeds
 from coverbook.sources.warehouse import Warehouse, rejects_table
 from tests.building import feed, feed_rows
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, rows_of, rows_written
 from tests.messy import write_tables
 
 
@@ -47,13 +49,15 @@ def test_a_late_row_turns_a_confirmation_into_a_version(spark, warehouse):
     ]
 
 
-def test_an_upsert_leaves_older_history_in_its_files(spark, warehouse):
+def test_an_upsert_writes_only_the_versions_that_it_changes(spark, warehouse):
     past = statuses(spark, (1, "2010-01-01", 7, "A"), (2, "2011-01-01", 7, "B"))
-    before = set(dimensions.upsert_customers(warehouse, past).inputFiles())
+    others = statuses(spark, *[(n, "2014-01-01", n, "A") for n in range(10, 500)])
+    before = dimensions.upsert_customers(warehouse, past.union(others))
     news = statuses(spark, (3, "2014-01-01", 7, "C")).withColumn("nickname", F.lit("Bo"))
     stored = dimensions.upsert_customers(warehouse, news)
-    (kept,) = before & set(stored.inputFiles())
-    assert "closed_in=2011" in kept
+    assert rows_written(before, stored) == 2
+    assert rows_written(stored, dimensions.upsert_customers(warehouse, news)) == 0
+    stored = stored.where("customer_id = 7")
     assert rows_of(stored, "marital_status", "nickname") == [("A", None), ("B", None), ("C", "Bo")]
 
 
@@ -77,6 +81,79 @@ def test_runs_may_overlap_and_come_in_any_order(side_by_side, inputs, table, kin
     side_by_side(check)
 
 
+def test_one_old_correction_writes_one_transaction(spark, warehouse):
+    def merge(*rows):
+        return merge_transactions(warehouse, feed(spark, "txn_feed", "txn_id", *rows))
+
+    before = merge(*[(n, f"{2010 + n % 5}-01-01", f"T{n}") for n in range(300)])
+    after = merge((300, "2014-12-01", "T0"))
+    # The transaction, and the note that its row is merged.
+    assert rows_written(before, after) == 2
+    assert rows_of(after.where("txn_id = 'T0'"), "row_id", "deliveries") == [(300, 2)]
+    assert rows_written(after, merge((300, "2014-12-01", "T0"), (1, "2011-01-01", "T1"))) == 0
+
+
+@pytest.mark.parametrize("through", ["feeds", "register"])
+def test_a_growing_folder_of_extracts_gives_one_version_per_change(
+    spark, warehouse, tmp_path, through
+):
+    folder = tmp_path / "customer_feed.csv"
+    folder.mkdir()
+
+    def load():
+        if through == "register":
+            load_customer_extracts(warehouse, str(folder))
+        else:
+            dimensions.upsert_customers(warehouse, Feeds(spark, str(tmp_path)).customers)
+
+    days = {"c_2011-01-20.csv": "Single", "b.csv": "Married", "a.csv": "Divorced"}
+    for second, (name, status) in enumerate(days.items()):
+        (folder / name).write_text(f"Customer_Id,Maritial_Status\n7,{status}\n")
+        os.utime(folder / name, (0, 86_400 * 15_000 + second))
+        load()
+    version = warehouse.folder(dimensions.CUSTOMER_TABLE).version()
+    if through == "register":
+        os.utime(folder / "b.csv")
+    load()
+    assert warehouse.folder(dimensions.CUSTOMER_TABLE).version() == version
+    assert [(row[1].day, row[3]) for row in history(warehouse)] == [
+        (20, "Single"),
+        (26, "Married"),
+        (26, "Divorced"),
+    ]
+
+
+def test_a_load_of_the_latest_batches_keeps_the_earlier_facts_and_keys(spark, warehouse, messy_dir):
+    for run in Feeds(spark, messy_dir).split_at(date(2012, 1, 1)):
+        warehouse_load.load_warehouse(run, warehouse)
+    assert_matches_sql(warehouse_load.load_summary(warehouse), plain_sql.LOADED_TABLES, messy_dir)
+    addresses = warehouse.read(dimensions.ADDRESS_TABLE)
+    assert_matches_sql(addresses, plain_sql.ADDRESS_DIMENSION, messy_dir)
+
+
+def test_compacting_again_rewrites_only_the_months_with_new_rows(spark, warehouse):
+    def deliver(label, *days):
+        rows = [(number, "2014-01-01", day) for number, day in enumerate(days)]
+        archive.archive_transactions(
+            warehouse, feed(spark, "txn_feed", "next_premium_dt", *rows), label
+        )
+
+    def compacted():
+        warehouse.compact(archive.ARCHIVE_TABLE)
+        return set(warehouse.read(archive.ARCHIVE_TABLE).inputFiles())
+
+    for label in ("first", "second"):
+        deliver(label, "2012-01-31", "2012-02-01", None)
+    before = compacted()
+    deliver("first", "2012-01-31")
+    deliver("third", "2012-02-29")
+    after = compacted()
+    assert len(before) == len(after) == 3 and compacted() == after
+    assert ["txn_month=201202" in file for file in after - before] == [True]
+    assert archive.read_month(warehouse, None).count() == 2
+    assert archive.read_month(warehouse, date(2012, 2, 5)).count() == 3
+
+
 def test_held_transactions_are_released_once(spark, warehouse, messy_dir):
     early, late = Feeds(spark, messy_dir).split_at(date(2011, 3, 1))
     for run in (early, late, late):
@@ -166,6 +243,15 @@ def test_sql_sees_the_tables_by_name(spark, warehouse):
     assert not spark.catalog.tableExists("numbers")
 
 
+def test_sql_leaves_the_sessions_own_views_alone(spark, tmp_path):
+    warehouse = Warehouse(spark.newSession(), str(tmp_path))
+    warehouse.replace("numbers", warehouse.spark.range(3))
+    warehouse.spark.range(9).createTempView("numbers")
+    answer = access.run_sql(warehouse, "SELECT id, '{x}' FROM numbers ORDER BY id DESC")
+    assert [tuple(row) for row in answer.collect()] == [(2, "{x}"), (1, "{x}"), (0, "{x}")]
+    assert warehouse.spark.table("numbers").count() == 9
+
+
 @pytest.mark.parametrize("statement", [" \n", "SELECT * FROM absent", "DROP VIEW numbers", "SELEC"])
 def test_a_statement_that_is_no_valid_query_is_refused(warehouse, statement):
     with pytest.raises(access.QueryError):
