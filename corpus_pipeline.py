@@ -43,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence of at most 2048 tokens."""
-    return pack_documents(docs, sequence_encoding(spark), with_ids=False)
+    """Place every piece of every row, with its ids, in a sequence of at most 2048 tokens."""
+    return pack_documents(docs, sequence_encoding(spark))
 
 
 STAGES = [
