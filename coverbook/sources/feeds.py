@@ -62,7 +62,7 @@ class Feeds:
         return replace(self, before=day), replace(self, since=day)
 
     def read(self, name: str) -> DataFrame:
-        """A table with its declared columns; those that the files lack are null."""
+        """A table with its declared columns, in any order and case; null where a file lacks one."""
         if self._is_csv(name):
             return with_expected(self.as_delivered(name), StructType.fromDDL(SCHEMAS[name]))
         reader = self.spark.read.schema(SCHEMAS[name])

@@ -1,8 +1,10 @@
 """Named Parquet tables under one location, with all-or-nothing replace, append and update."""
 
+import json
 import logging
 import re
 from collections.abc import Collection, Sequence
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,7 @@ OPEN_PARTITION = 2**31 - 1
 MAX_PATCHES = 64
 ROWS_PER_FILE = 2_000_000
 
+_REMEMBERED_LISTINGS = 32
 _RETRACTED = "_retracted"
 _COMPACTED = re.compile(r"load=\d+-compact")
 _LOAD_NUMBER = "int(substring_index(load, '-', 1))"
@@ -61,6 +64,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        # Complete loads never change, so the files of a recently read snapshot are listed once.
+        self._listed = lru_cache(maxsize=_REMEMBERED_LISTINGS)(self._list)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -246,7 +251,11 @@ class Warehouse:
         return chosen, _without_partitions(self.folder(table), settled, partitions)
 
     def _scan(self, base: str, parts: Sequence[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(StructType(schema.fields.copy()).add("load", "string"))
+        with_load = StructType(schema.fields.copy()).add("load", "string")
+        return self._listed(base, tuple(parts), with_load.json())
+
+    def _list(self, base: str, parts: tuple[str, ...], schema: str) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(json.loads(schema)))
         return reader.option("basePath", base).parquet(*[f"{base}/{part}" for part in parts])
 
     def _retracted(self, folder: LoadFolder, stored: Snapshot) -> DataFrame:

@@ -5,8 +5,6 @@ That is unique and needs no counter shared between tasks. A stored version keeps
 also when a late row with the same values turns out to have opened it.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +18,7 @@ from coverbook.sources.feeds import ADDRESS_COLUMNS, FEED_ORDER
 from coverbook.sources.warehouse import Warehouse
 from coverbook.star import tables
 from coverbook.star.links import Link, Links
-from coverbook.star.tables import INTERVAL, StarTable
-
-BEGINNING_OF_TIME = date(1900, 1, 1)
+from coverbook.star.tables import BEGINNING_OF_TIME, INTERVAL, StarTable
 
 
 def tracking(key: str, *tracked: str) -> History:

@@ -13,7 +13,7 @@ from coverbook.operators.columns import union_all
 from coverbook.operators.joins import as_of, lasting, lookup, matching, narrowed, not_matching
 from coverbook.runtime import materialize, run_together
 from coverbook.sources.warehouse import Bookmark, Warehouse
-from coverbook.star.tables import INTERVAL, StarTable
+from coverbook.star.tables import BEGINNING_OF_TIME, INTERVAL, StarTable
 
 # The stored rows of a table from a day on, together with those that still lack a link.
 RowsFrom = Callable[[date], DataFrame]
@@ -87,9 +87,9 @@ class Links:
         key, unlinked = link.parent.business_key, F.isnull(link.parent.primary_key)
         if key is None:
             # A code keeps its key for good, so only rows without one can be affected.
-            return rows_from(date.min).where(unlinked & F.isnotnull(link.by))
+            return rows_from(BEGINNING_OF_TIME).where(unlinked & F.isnotnull(link.by))
 
-        moved, first_day = link.versions(mark.added()), date.min
+        moved, first_day = link.versions(mark.added()), BEGINNING_OF_TIME
         if (before := mark.table_then()) is not None:
             before = narrowed(link.versions(before), moved.select(key))
             spans = before.select(*link.columns, *INTERVAL).toDF(*link.columns, "_from", "_to")

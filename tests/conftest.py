@@ -1,7 +1,8 @@
 """The Spark session and the input folders that the tests share."""
 
+import inspect
 import os
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 
 import pytest
@@ -14,6 +15,10 @@ from coverbook.sources.feeds import Feeds
 from coverbook.sources.warehouse import Warehouse
 from tests.messy import Mess, write_tables
 
+# Tests that ask for no other fixtures than these can't disturb each other.
+SHARED_FIXTURES = {"spark", "strained", "sample_data", "messy_dir", "inputs"}
+OWN_FIXTURES = {"tmp_path", "warehouse"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -99,3 +104,42 @@ def side_by_side(request, _started_cases):
         started[request.node.nodeid].result()
 
     return run
+
+
+@pytest.fixture(autouse=True)
+def _run_with_neighbours(request, _started_cases, tmp_path_factory):
+    """Like `side_by_side`, for all of a module's Spark tests that can't disturb each other."""
+    pool, started = _started_cases
+
+    def parameters(item) -> dict:
+        return item.callspec.params if hasattr(item, "callspec") else {}
+
+    def fixtures(item) -> set[str]:
+        return set(inspect.signature(item.function).parameters) - set(parameters(item))
+
+    def is_independent(item) -> bool:
+        return bool(fixtures(item)) and fixtures(item) <= SHARED_FIXTURES | OWN_FIXTURES
+
+    def start(item) -> None:
+        folder, session = tmp_path_factory.mktemp("test"), request.getfixturevalue("spark")
+        own = {"tmp_path": folder, "warehouse": Warehouse(session, str(folder / "warehouse"))}
+        given = {name: own.get(name) or request.getfixturevalue(name) for name in fixtures(item)}
+        started[item.nodeid] = pool.submit(item.function, **given, **parameters(item))
+
+    def run() -> bool:
+        if not is_independent(request.node):
+            if "side_by_side" not in request.fixturenames:
+                wait(started.values())
+            return False
+        for item in filter(is_independent, request.session.items):
+            if item.module is request.module and item.nodeid not in started:
+                start(item)
+        started[request.node.nodeid].result()
+        return True
+
+    return run
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    return pyfuncitem.funcargs["_run_with_neighbours"]() or None
