@@ -43,6 +43,8 @@ def map_batches(
         for columns in function((batch for batch in batches if batch.num_rows), **options):
             arrays = [pa.array(columns[field.name], field.type) for field in arrow_schema]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+        # The worker process outlives the task, and would sit on the memory of its largest batch.
+        pa.default_memory_pool().release_unused()
 
     run.__name__ = function.__name__
     _supply_executors(rows.sparkSession)

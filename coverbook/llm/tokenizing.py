@@ -25,9 +25,9 @@ from coverbook.llm.arrays import flat_bytes, flat_lists, split_bytes
 from coverbook.llm.documents import text
 
 # Enough text at a time to pay for searching the remembered parts.
-TOKENIZER_SLICE_BYTES = 8 << 20
+TOKENIZER_SLICE_BYTES = 4 << 20
 
-_MEMORY_BYTES = 48 << 20
+_MEMORY_BYTES = 32 << 20
 _PARTS_PER_CALL = 256
 _IDS = pa.list_(pa.uint32())
 
