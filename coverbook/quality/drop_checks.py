@@ -22,9 +22,11 @@ def _field_is(*kinds: str) -> Column:
 
 def column_profile(lines: DataFrame) -> DataFrame:
     """For each field of each good file: what cleaning would fill, and whether amounts are whole."""
-    records = lines.where((F.col("line_no") != 1) & (cells.field_count("line_text") == len(FIELDS)))
+    records = lines.where(
+        (F.col("line_no") != 1) & (cells.field_count("line_text", len(FIELDS)) == len(FIELDS))
+    )
     values = (
-        records.select("file_name", cells.split_record("line_text").alias("cells"))
+        records.select("file_name", cells.split_record("line_text", FIELDS).alias("cells"))
         .selectExpr("file_name", "posexplode(array(cells.*))")
         .withColumns({"field_no": F.col("pos") + 1, "cell": cells.read_as("col", TEXT)})
         .withColumn("amount", F.when(~_field_is(TEXT, DATE, ID), cells.read_as("col", _AMOUNT)))
