@@ -1,6 +1,6 @@
 """Many texts or lists at once, as one flat array with the ``bounds`` between them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +53,12 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def sorted_distinct(batch: pa.RecordBatch, names: Sequence[str]) -> pa.RecordBatch:
+    """One row for each combination of these columns, in their order."""
+    batch = batch.sort_by([(name, "ascending") for name in names])
+    return batch.filter(run_starts(*[batch[name].to_numpy() for name in names]))
+
+
 def windows(data: np.ndarray, dtype: str) -> np.ndarray:
     """A view of the value of ``dtype`` that starts at each byte, as far as one fits."""
     count = max(0, len(data) - np.dtype(dtype).itemsize + 1)
@@ -76,3 +82,23 @@ def portions(bounds: np.ndarray, limit: int) -> Iterator[slice]:
         stop = max(start + 1, int(owners(bounds[start] + limit, bounds)))
         yield slice(start, stop)
         start = stop
+
+
+class Tally:
+    """Counts of keys in bounded memory: those added last, and the ``capacity`` most frequent."""
+
+    def __init__(self, capacity: int = 1 << 15):
+        self._capacity = capacity
+        self._keys = self._counts = np.zeros(0, np.int64)
+
+    def add(self, keys: np.ndarray) -> np.ndarray:
+        """Count the keys, and tell for each how often earlier calls had it, at least."""
+        distinct, places = np.unique(np.concatenate([self._keys, keys]), return_inverse=True)
+        known, added = np.split(places, [len(self._keys)])
+        earlier = np.zeros(len(distinct), np.int64)
+        earlier[known] = self._counts
+        totals = earlier + np.bincount(added, minlength=len(distinct))
+        kept = totals > earlier
+        kept[np.argsort(-totals, kind="stable")[: self._capacity]] = True
+        self._keys, self._counts = distinct[kept], totals[kept]
+        return earlier[added]

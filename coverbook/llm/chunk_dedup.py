@@ -21,7 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest, xxh32_intdigest
 
-from coverbook.llm.arrays import expand, flat_bytes, owners, run_starts, sliding_min
+from coverbook.llm.arrays import (
+    Tally,
+    expand,
+    flat_bytes,
+    owners,
+    run_starts,
+    sliding_min,
+    sorted_distinct,
+)
 from coverbook.llm.spans import (
     SOURCE,
     SOURCE_SCHEMA,
@@ -38,6 +46,7 @@ GEAR = np.array([xxh32_intdigest(bytes([byte])) & 0xFFFF for byte in range(256)]
 GEAR_WINDOW = 16
 
 _DIGESTS = f"{SOURCE_SCHEMA}, span bigint, high bigint, low bigint, repeated boolean"
+_HELD_DIGESTS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -110,38 +119,64 @@ def remove_repeated_chunks(
 def _digest_chunks(
     batches: Iterator[pa.RecordBatch], min_bytes: int, chunking: Chunking
 ) -> Iterator[Columns]:
-    """The first place of each digest in a slice, and the spans that are ``repeated`` within it.
+    """The places that may be a digest's first, and the spans that are known to be ``repeated``.
 
-    The latter get made-up digests that scatter them, so a hot digest sends one row per slice.
+    Digests that recur from slice to slice are held back and reduced to their earliest place, as in
+    a partial aggregation. So even a hot digest sends about two rows per task.
     """
+    seen, held = Tally(), []
     for batch in slices(batches, SLICE_BYTES):
-        batch = batch.sort_by([(name, "ascending") for name in SOURCE])
-        batch = batch.filter(run_starts(*[batch[name].to_numpy() for name in SOURCE]))
-        sources = batch.select(SOURCE)
-        data, bounds = flat_bytes(batch["text"])
-        cuts = chunking.cuts(data, bounds)
-        starts = cuts[:-1][cuts[:-1] + min_bytes <= bounds[owners(cuts[:-1], bounds) + 1]]
-        stops = cuts[np.searchsorted(cuts, starts + min_bytes)]
-        content = memoryview(data)
-        digests = [xxh3_128_digest(content[a:b]) for a, b in zip(starts.tolist(), stops.tolist())]
-        high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
-
-        order = np.argsort(high, kind="stable")
-        is_first = np.zeros(len(order), bool)
-        is_first[order] = run_starts(high[order], low[order])
-        rows = owners(starts, bounds)
-        starts, stops = starts - bounds[rows], stops - bounds[rows]
-        yield columns_of(sources.take(rows[is_first])) | {
-            "span": pack_spans(starts, stops)[is_first],
-            "high": high[is_first],
-            "low": low[is_first],
-            "repeated": np.zeros(np.count_nonzero(is_first), bool),
-        }
-        rows, starts, stops = unite(rows[~is_first], starts[~is_first], stops[~is_first])
-        spans = pack_spans(starts, stops)
-        yield columns_of(sources.take(rows)) | {
-            "span": spans,
-            "high": np.bitwise_xor(*[column.to_numpy()[rows] for column in sources.columns]),
-            "low": spans,
-            "repeated": np.ones(len(rows), bool),
-        }
+        firsts, repeats = _digest_slice(batch, min_bytes, chunking)
+        recurs = seen.add(firsts["high"].to_numpy()) > 0
+        earliest, later = _split_earliest(pa.concat_batches([*held, firsts.filter(recurs)]))
+        yield from (firsts.filter(~recurs), _scattered(repeats), _scattered(later))
+        held = [earliest]
+        if earliest.num_rows > _HELD_DIGESTS:
+            yield held.pop()
+    yield from held
+
+
+def _digest_slice(
+    batch: pa.RecordBatch, min_bytes: int, chunking: Chunking
+) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """Each digest with its first place in the slice, and the other places, merged."""
+    batch = sorted_distinct(batch, SOURCE)
+    sources = batch.select(SOURCE)
+    data, bounds = flat_bytes(batch["text"])
+    cuts = chunking.cuts(data, bounds)
+    starts = cuts[:-1][cuts[:-1] + min_bytes <= bounds[owners(cuts[:-1], bounds) + 1]]
+    stops = cuts[np.searchsorted(cuts, starts + min_bytes)]
+    content = memoryview(data)
+    digests = [xxh3_128_digest(content[a:b]) for a, b in zip(starts.tolist(), stops.tolist())]
+    high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
+
+    order = np.argsort(high, kind="stable")
+    is_first = np.zeros(len(order), bool)
+    is_first[order] = run_starts(high[order], low[order])
+    rows = owners(starts, bounds)
+    starts, stops = starts - bounds[rows], stops - bounds[rows]
+    firsts = columns_of(sources.take(rows[is_first])) | {
+        "span": pack_spans(starts, stops)[is_first],
+        "high": high[is_first],
+        "low": low[is_first],
+        "repeated": np.zeros(np.count_nonzero(is_first), bool),
+    }
+    rows, starts, stops = unite(rows[~is_first], starts[~is_first], stops[~is_first])
+    others = columns_of(sources.take(rows)) | {"span": pack_spans(starts, stops)}
+    return pa.record_batch(firsts), pa.record_batch(others)
+
+
+def _split_earliest(digests: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The earliest place of each digest, and the later ones."""
+    digests = sorted_distinct(digests, ("high", "low", *SOURCE, "span"))
+    is_earliest = run_starts(digests["high"].to_numpy(), digests["low"].to_numpy())
+    return digests.filter(is_earliest), digests.filter(~is_earliest)
+
+
+def _scattered(places: pa.RecordBatch) -> Columns:
+    """Places marked as ``repeated``, with made-up digests that spread them over the shuffle."""
+    return columns_of(places) | {
+        "high": np.bitwise_xor(*[places[name].to_numpy() for name in SOURCE]),
+        "low": places["span"],
+        "repeated": np.ones(places.num_rows, bool),
+    }

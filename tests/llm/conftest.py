@@ -1,6 +1,7 @@
-"""The tokenizer that the tests share."""
+"""The tokenizer and the session that the tests share."""
 
 import pytest
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from coverbook.llm.queries import TOKENIZER
@@ -23,3 +24,11 @@ def plain_ids():
         return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]
 
     return encode
+
+
+@pytest.fixture(scope="session")
+def finely_sliced(spark) -> SparkSession:
+    """A session whose tasks get two rows at a time, as if these filled a slice."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    return session

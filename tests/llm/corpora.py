@@ -72,3 +72,21 @@ def odd_rows(first_id: int = 9000) -> list[tuple]:
 def bag(frame: DataFrame, *columns: str) -> Counter:
     """How often each row, or each combination of these columns, occurs."""
     return Counter(map(tuple, (frame.select(*columns) if columns else frame).collect()))
+
+
+def recurring_passages() -> list[tuple]:
+    """Passages in two, three and thirty texts, in no order of ids, and a row that repeats."""
+    passages = [prose(700 + size, 60) for size in (2, 3, 30) for _ in range(size)]
+    rows = [(n, f"{prose(n, 20)} {passage}") for n, passage in enumerate(passages)]
+    rows += [(99, prose(799, 60))] * 6
+    random.Random(0).shuffle(rows)
+    return rows
+
+
+def slices_of_copies(count: int) -> list[pa.RecordBatch]:
+    """What a task gets if every slice is a copy of one text, each earlier than the one before."""
+    text = prose(800, 100).encode()
+    return [
+        pa.record_batch({"seniority": [-number], "variant": [0], "text": [text]})
+        for number in range(count)
+    ]

@@ -7,8 +7,22 @@ import numpy as np
 
 from coverbook.llm import queries
 from coverbook.llm.arrays import bounds_of
-from coverbook.llm.chunk_dedup import GEAR, Chunking, gear_hashes, remove_repeated_chunks
-from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns
+from coverbook.llm.chunk_dedup import (
+    GEAR,
+    Chunking,
+    _digest_chunks,
+    gear_hashes,
+    remove_repeated_chunks,
+)
+from tests.llm.corpora import (
+    bag,
+    documents,
+    odd_rows,
+    prose,
+    recurring_passages,
+    slices_of_copies,
+    with_clashing_columns,
+)
 
 
 def cuts_of(*texts: bytes) -> list[int]:
@@ -80,6 +94,19 @@ def test_odd_rows_and_a_hot_group_match_brute_force(strained):
     assert bag(found, "doc_id", "text") == brute_force(rows)
 
 
+def test_passages_that_recur_from_slice_to_slice_match_brute_force(finely_sliced):
+    rows = recurring_passages()
+    found = remove_repeated_chunks(documents(finely_sliced, rows, partitions=1))
+    assert bag(found, "doc_id", "text") == brute_force(rows)
+
+
+def test_a_task_sends_a_hot_digest_only_twice():
+    sent = Counter()
+    for rows in _digest_chunks(iter(slices_of_copies(50)), 128, Chunking()):
+        sent.update(zip(np.asarray(rows["high"]), np.asarray(rows["low"])))
+    assert max(sent.values()) == 2
+
+
 def test_a_repeat_at_the_end_of_a_very_long_text_is_found(spark):
     text = prose(8, 200_000)
     (row,) = remove_repeated_chunks(documents(spark, [(1, text + text[500:1500])])).collect()
