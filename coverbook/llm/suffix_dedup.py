@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.llm.arrays import (
+    Tally,
     bounds_of,
     expand,
     flat_bytes,
@@ -34,6 +35,7 @@ from coverbook.llm.arrays import (
     portions,
     run_starts,
     sliding_min,
+    sorted_distinct,
     split_bytes,
     windows,
 )
@@ -137,9 +139,10 @@ def _sort_by_bucket(pieces: DataFrame, length: int) -> DataFrame:
 def _find_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Columns]:
     """Every run's place, with a ``key`` under which it meets the other runs of its anchor.
 
-    Where a slice has an anchor more than once, those runs are known to be ``shared``. The nth of
-    them gets the key ``anchor ^ nth``, so that no key gets more than one row from a slice.
+    Where a task has an anchor more than once, the runs are known to be ``shared``. The nth of them
+    gets the key ``anchor ^ nth``, so that even a hot anchor gives no key over two rows of a task.
     """
+    seen = Tally()
     for batch in slices(batches, SLICE_BYTES):
         data, bounds = flat_bytes(batch["text"])
         firsts, anchors, recurrences = _anchor_changes(data, length)
@@ -157,13 +160,16 @@ def _find_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Colum
         starts, stops, keys = starts[order], stops[order], keys[order]
         sizes = np.diff(np.flatnonzero(run_starts(keys)), append=len(keys))
         groups, nths = expand(sizes)
+        earlier = seen.add(keys)
+        # A single earlier run has left without knowing of company, so the next takes its key too.
+        nths += np.maximum(earlier - 1, 0)
         recurs = np.searchsorted(recurrences, starts) < np.searchsorted(recurrences, stops - 1)
         rows = owners(starts, bounds)
         yield columns_of(batch.select(SOURCE).take(rows)) | {
             "span": pack_spans(starts - bounds[rows], stops - bounds[rows] + length - 1),
             "key": keys ^ nths,
             "nth": nths,
-            "shared": (sizes[groups] > 1) | recurs,
+            "shared": (earlier + sizes[groups] > 1) | recurs,
         }
 
 
@@ -228,8 +234,7 @@ def _single_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
 
 def _thin(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, Columns]:
     """The earliest of identical pieces, in order of place, and the others as spans to remove."""
-    pieces = pieces.sort_by([(name, "ascending") for name in _PLACE])
-    pieces = pieces.filter(run_starts(*[pieces[name].to_numpy() for name in _PLACE]))
+    pieces = sorted_distinct(pieces, _PLACE)
     codes = pieces["text"].dictionary_encode().indices.to_numpy()
     is_first = run_starts(np.maximum.accumulate(codes))
     return pieces.filter(is_first), _removals(pieces.drop_columns("text").filter(~is_first))

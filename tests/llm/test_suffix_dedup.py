@@ -11,9 +11,17 @@ from hypothesis import strategies as st
 
 from coverbook.llm import queries
 from coverbook.llm.documents import read_documents
-from coverbook.llm.suffix_dedup import remove_repeated_strings
+from coverbook.llm.suffix_dedup import _find_runs, remove_repeated_strings
 from coverbook.llm.suffix_sort import COVER, PERIOD, SuffixSorter, repeated_prefixes
-from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import (
+    bag,
+    documents,
+    odd_rows,
+    prose,
+    recurring_passages,
+    slices_of_copies,
+    with_clashing_columns,
+)
 
 # Repeats of short strings over a few bytes give ties far longer than the cover's period.
 _STRINGS = st.lists(st.sampled_from([0, 1, 97, 255]), min_size=1, max_size=5).map(bytes)
@@ -93,6 +101,16 @@ def test_odd_and_periodic_rows_match_brute_force(strained, length):
     assert_matches_brute_force(with_clashing_columns(documents(strained, rows)), rows, length)
 
 
+def test_passages_that_recur_from_slice_to_slice_match_brute_force(finely_sliced):
+    rows = recurring_passages()
+    assert_matches_brute_force(documents(finely_sliced, rows, partitions=1), rows, 100)
+
+
+def test_a_task_sends_a_hot_anchor_to_one_key_only_twice():
+    runs = _find_runs(iter(slices_of_copies(50)), 100)
+    assert max(Counter(key for part in runs for key in part["key"]).values()) == 2
+
+
 def test_crowded_anchors_are_split_without_losing_a_match(strained):
     chance, line = random.Random(2), prose(2, 12)
     edges = [prose(seed, 8) for seed in range(10, 40)]
