@@ -76,7 +76,7 @@ class Links:
         if not changed:
             return None
         searches = [partial(self._overtaken, link, mark, rows_from) for link, mark in changed]
-        return materialize(union_all(run_together(self._warehouse.spark, *searches)))
+        return union_all(run_together(self._warehouse.spark, *searches))
 
     def settle(self) -> None:
         """Record that the stored links agree with the parents as they were when the load began."""
