@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coverbook.llm.documents import doc_id, text_bytes, uniform
+from coverbook.llm.documents import IDENTITY, doc_id, identity, text_bytes, uniform
 from coverbook.llm.kneser_ney import CLASSES, BackoffModel, estimate, token_runs
 from coverbook.llm.tasks import Columns, columns_of, map_slices
 from coverbook.operators.joins import broadcast_if_small, lookup
@@ -80,19 +80,34 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, sample_bytes: int) -> tuple[DataFrame, np.ndarray]:
-    """Distinct rows of ``text`` and ``label``, and the rate at which each class was sampled."""
+    """Distinct rows of ``text`` and ``label``, and the rate at which each class was sampled.
+
+    The draw needs only hashes and sizes. So however many labels there are, only the drawn texts
+    are shuffled, and those without their copies.
+    """
+    labelled = materialize(_labelled_sizes(docs, labels))
+    sizes = dict(labelled.groupBy("label").agg(F.sum("size")).collect())
+    rates = np.array([sample_bytes / max(sizes.get(label, 0), sample_bytes) for label in CLASSES])
+    drawn = materialize(
+        labelled.where(uniform(F.col("text_hash")) < F.get(F.lit(rates), "label"))
+        .groupBy("text_hash")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
+    )
+    texts = docs.select(*identity(), text_bytes())
+    examples = lookup(texts, broadcast_if_small(drawn), IDENTITY, how="inner")
+    return materialize(examples.select("text", "label").distinct()), rates
+
+
+def _labelled_sizes(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per row that has a ``label``: its `identity`, and the ``size`` that it takes of a sample."""
     known = (
         labels.select(doc_id(), F.col("toxic").cast("int").alias("label"))
         .where(F.col("label").isin(*CLASSES))
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
     )
-    known = broadcast_if_small(materialize(known))
-    labelled = lookup(docs.select(doc_id(), text_bytes()), known, "doc_id", how="inner")
-    sizes = dict(labelled.groupBy("label").agg(F.sum(F.length("text") + _ROW_BYTES)).collect())
-    rates = np.array([sample_bytes / max(sizes.get(label, 0), sample_bytes) for label in CLASSES])
-    drawn = labelled.where(uniform(F.col("text")) < F.get(F.lit(rates), "label"))
-    return materialize(drawn.groupBy("text").agg(F.max("label").alias("label"))), rates
+    sizes = docs.select(*identity(), (F.length(text_bytes()) + _ROW_BYTES).alias("size"))
+    return lookup(sizes, known, "doc_id", how="inner")
 
 
 def _log_ratios(texts: DataFrame, ratio: BackoffModel) -> DataFrame:

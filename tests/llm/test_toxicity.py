@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import shutil
 from collections import Counter
 from itertools import pairwise
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from coverbook.llm import queries
 from coverbook.llm.kneser_ney import DISCOUNT, estimate, token_runs
-from coverbook.llm.toxicity import fit_toxicity, score_toxicity
+from coverbook.llm.toxicity import _labelled_sizes, _sample, fit_toxicity, score_toxicity
 from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns
 
 # Insults that are made up for these tests.
@@ -101,6 +102,24 @@ def test_a_model_from_a_bounded_sample_scores_new_and_odd_rows(strained):
     )
 
 
+def test_labels_too_many_to_broadcast_put_no_text_into_a_shuffle(strained, capsys):
+    _labelled_sizes(*labelled_corpus(strained, 10)).explain("formatted")
+    shuffled = re.findall(r"Exchange\nInput (.*)\nArguments: hash", capsys.readouterr().out)
+    assert any("text_hash#" in columns for columns in shuffled)
+    assert not any("text#" in columns for columns in shuffled)
+
+
+def test_the_sample_is_bounded_and_has_a_text_once_with_its_worst_label(spark):
+    rows = [(n, prose(n, 60)) for n in range(600)] + [(n, "again") for n in range(600, 700)] * 2
+    marks = [(n, int(n == 650)) for n in range(700)]
+    labels = spark.createDataFrame(marks, "doc_id long, toxic int")
+    examples, rates = _sample(documents(spark, rows), labels, 40_000)
+    drawn = bag(examples.selectExpr("string(text)", "label"))
+    assert rates[0] < rates[1] == 1
+    assert set(drawn.values()) == {1} and ("again", 1) in drawn and ("again", 0) not in drawn
+    assert 20_000 < sum(len(text.encode()) for text, _ in drawn) < 45_000
+
+
 @pytest.mark.parametrize(("condition", "score"), [("false", 1 / 2), ("toxic = 0", 1 / 10)])
 def test_without_both_classes_every_text_gets_the_prior(spark, condition, score):
     docs, labels = labelled_corpus(spark, 10)
