@@ -100,20 +100,25 @@ class LoadFolder:
 
     def snapshot(self, version: int | None = None) -> Snapshot | None:
         """The content now, or right after the load ``version``; None if there is no such load."""
-        loads = [load for load in self._complete() if version in (None, load.number)]
-        if not loads:
+        newest = self._newest(lambda load: version in (None, load.number))
+        if newest is None:
             return None
-        kept = Snapshot(**read_json(self._spark, f"{self.location}/{loads[-1].name}/{_MANIFEST}"))
-        parts = [*kept.parts, loads[-1].name]
+        kept = Snapshot(**read_json(self._spark, f"{self.location}/{newest.name}/{_MANIFEST}"))
+        parts = [*kept.parts, newest.name]
         return kept._replace(schema=StructType.fromJson(kept.schema), parts=parts)
 
     def version(self) -> int:
         """The number of the newest complete load; 0 if there is none."""
-        return max((load.number for load in self._complete()), default=0)
+        newest = self._newest(lambda load: True)
+        return newest.number if newest else 0
+
+    def has_label(self, label: str) -> bool:
+        """Whether a complete load has this label."""
+        return self._newest(lambda load: load.label == label) is not None
 
     def labels(self) -> set[str]:
         """The labels of all complete loads."""
-        return {load.label for load in self._complete() if load.label}
+        return {load.label for load in self._loads("/_SUCCESS") if load.label}
 
     def partitions(self, snapshot: Snapshot) -> dict[str, int]:
         """The parts of a partitioned snapshot as single partitions, each with its number."""
@@ -140,5 +145,10 @@ class LoadFolder:
         names = [_LOAD_NAME.fullmatch(path.removesuffix(marker).split("/")[-1]) for path in paths]
         return sorted(Load(int(name[1]), name[2], name[0]) for name in names if name)
 
-    def _complete(self) -> list[Load]:
-        return self._loads("/_SUCCESS")
+    def _newest(self, wanted: Callable[[Load], bool]) -> Load | None:
+        """The newest wanted load that is complete. Older ones cost no request to the storage."""
+        for load in filter(wanted, reversed(self._loads())):
+            filesystem, marker = hadoop_path(self._spark, f"{self.location}/{load.name}/_SUCCESS")
+            if filesystem.exists(marker):
+                return load
+        return None

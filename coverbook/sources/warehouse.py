@@ -279,7 +279,7 @@ class Warehouse:
             writer = rows.write.options(**MARK_SUCCESS).partitionBy(partitions)
             writer.parquet(f"{folder.location}/{load}", mode="append")
 
-        if not label or label not in folder.labels():
+        if not label or not folder.has_label(label):
             schema = _widened(kept.schema, rows.schema)
             folder.write(kind, label, kept._replace(schema=schema), save)
 
