@@ -31,6 +31,8 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.ui.showConsoleProgress": "false",
+            # Some tests take shuffle output away on purpose, again and again.
+            "spark.stage.maxConsecutiveAttempts": "100",
             # The tests run thousands of tiny jobs, so these cut the fixed cost of each.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.artifact.isolation.enabled": "false",
