@@ -1,6 +1,7 @@
-"""The stages together, and every query on empty tables."""
+"""The stages together, and every query on empty tables and with shuffle output lost."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
@@ -41,6 +42,30 @@ def test_no_rows_give_no_rows(side_by_side, spark, empty_dir, query):
     side_by_side(check)
 
 
+def test_lost_shuffle_output_changes_no_result(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("documents")
+    rows = odd_rows() + [(n, f"{prose(n % 40, 90)} {prose(n % 4, 9)}") for n in range(60)]
+    docs = documents(spark, rows)
+    docs.write.parquet(str(folder / "documents.parquet"))
+    labels = docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic")
+    labels.write.parquet(str(folder / "labels.parquet"))
+
+    def result(query) -> Counter:
+        found = query(spark, str(folder))
+        values = [f"round({name}, 9)" if kind == "double" else name for name, kind in found.dtypes]
+        return bag(found.selectExpr(*values))
+
+    # This is how Spark forgets the output of a lost executor. A local session has just one.
+    environment = spark._jsc.sc().env()
+    with ThreadPoolExecutor(len(QUERIES)) as pool:
+        undisturbed = list(pool.map(result, QUERIES))
+        runs = [pool.submit(result, query) for query in QUERIES]
+        for _ in range(12):
+            if wait(runs, timeout=1).not_done:
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert [run.result() for run in runs] == undisturbed
+
+
 @pytest.mark.parametrize("query", NATIVE)
 def test_the_plan_runs_no_python(spark, empty_dir, query):
     plan = query(spark, empty_dir)._jdf.queryExecution().analyzed().toString()
