@@ -112,11 +112,10 @@ def lookup_many(rows: DataFrame, other: DataFrame, key: str, columns: Sequence[s
 
 
 class TouchedKeys:
-    """Finds the stored rows that have the key of an increment's row, without shuffling any.
+    """Finds the stored rows that have the key of an increment's row.
 
-    A few ``keys`` become a filter by which the scan skips files, and more are broadcast. With too
-    many for that, every row counts as affected: recomputing them all shuffles them once, as a join
-    would.
+    A few ``keys`` become a filter by which the scan skips files, and more are broadcast. Only with
+    too many for that are the rows shuffled, which ``shuffles`` tells beforehand.
     """
 
     def __init__(self, keys: DataFrame):
@@ -124,26 +123,30 @@ class TouchedKeys:
         distinct = keys.dropna().distinct()
         self._listed = [row[0] for row in distinct.take(LISTED_KEYS + 1)]
         self._are_many = len(self._listed) > LISTED_KEYS
-        self._keys = F.broadcast(distinct) if self._are_many and fits_broadcast(distinct) else None
+        self.shuffles = self._are_many and not fits_broadcast(distinct)
+        self._keys = distinct if self.shuffles else F.broadcast(distinct)
 
     def affected(self, rows: DataFrame) -> DataFrame:
-        """The rows with one of the keys, and possibly more."""
+        """The rows with one of the keys."""
         if not self._are_many:
             return rows.where(F.col(self._key).isin(self._listed))
-        return rows if self._keys is None else matching(rows, self._keys, self._key)
+        return matching(rows, self._keys, self._key)
 
 
 def narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """Enough of a table for a join with ``keys``: the rows with one of them, or with a null key.
 
-    A table that Spark would broadcast anyway is left whole, which spares looking at the keys.
+    A table that Spark would broadcast anyway is left whole, which spares looking at the keys. So is
+    one that would have to be shuffled in order to be narrowed.
     """
     settings = stored.sparkSession._jsparkSession.sessionState().conf()
     size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     if int(str(size)) <= settings.autoBroadcastJoinThreshold():
         return stored
-    keyless = F.isnull(keys.columns[0])
-    return TouchedKeys(keys).affected(stored.where(~keyless)).union(stored.where(keyless))
+    touched, keyless = TouchedKeys(keys), F.isnull(keys.columns[0])
+    if touched.shuffles:
+        return stored
+    return touched.affected(stored.where(~keyless)).union(stored.where(keyless))
 
 
 def near_keys(rows: DataFrame, key: str) -> Column:

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.sources.folders import hadoop_path
 
+# The codec of stored tables and scratch files. Unlike Snappy, it also shrinks ids and hashes.
+COMPRESSION = "zstd"
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -63,7 +66,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     location = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(location)
+    rows.write.parquet(location, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(location)
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverbook.operators.columns import empty_frame, union_all
-from coverbook.operators.joins import fits_broadcast, not_matching, unseen
-from coverbook.runtime import materialize, run_together, scratch_folder
+from coverbook.operators.joins import fits_broadcast, matching, not_matching, unseen
+from coverbook.runtime import COMPRESSION, materialize, run_together, scratch_folder
 from coverbook.sources.folders import (
     MARK_SUCCESS,
     LoadFolder,
@@ -191,12 +191,7 @@ class Warehouse:
         folder = self.folder(table)
         stored = folder.snapshot()
         stored = stored._replace(identity=[*identity, *filter(None, [stored.partition_by])])
-        signed = union_all(
-            [after.withColumn("_sign", F.lit(1)), before.withColumn("_sign", F.lit(-1))]
-        )
-        columns = [f"`{name}`" for name in signed.columns if name != "_sign"]
-        net = signed.groupBy(*columns).agg(F.sum("_sign").alias("_sign"))
-        changes = materialize(net.where("_sign <> 0"))
+        changes = materialize(_difference(before, after, identity))
         added = changes.where("_sign > 0").drop("_sign")
         gone = removed = changes.where("_sign < 0").select(*stored.identity)
         if stored.retractions:
@@ -277,7 +272,7 @@ class Warehouse:
                 retracted.write.parquet(f"{folder.location}/{_RETRACTED}/{load}")
             partitions = [name for name in (kept.partition_by, ASIDE) if name in rows.columns]
             writer = rows.write.options(**MARK_SUCCESS).partitionBy(partitions)
-            writer.parquet(f"{folder.location}/{load}", mode="append")
+            writer.parquet(f"{folder.location}/{load}", mode="append", compression=COMPRESSION)
 
         if not label or not folder.has_label(label):
             schema = _widened(kept.schema, rows.schema)
@@ -318,6 +313,22 @@ class Bookmark:
             create_marker(self._warehouse.spark, f"{self._location}/{self._latest}")
 
 
+def _difference(before: DataFrame, after: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The rows that only ``after`` has, with ``_sign`` 1, and those only ``before`` has, with -1.
+
+    Rows with a new ``identity`` can't cancel out, so they are not shuffled for the comparison as
+    long as the old identities fit a broadcast.
+    """
+    known, after, unrivalled = before.select(*identity), after.withColumn("_sign", F.lit(1)), []
+    if fits_broadcast(known):
+        unrivalled.append(not_matching(after, F.broadcast(known), identity, nulls_match=True))
+        after = matching(after, F.broadcast(known), identity, nulls_match=True)
+    signed = union_all([after, before.withColumn("_sign", F.lit(-1))])
+    columns = [f"`{name}`" for name in signed.columns if name != "_sign"]
+    net = signed.groupBy(*columns).agg(F.sum("_sign").alias("_sign"))
+    return union_all([net.where("_sign <> 0"), *unrivalled])
+
+
 def _partitions_of(rows: DataFrame, stored: Snapshot) -> set[int]:
     return {row[0] for row in rows.selectExpr(stored.partition_by or "0").distinct().collect()}
 

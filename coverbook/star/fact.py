@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coverbook.functions.dates import date_key, days_late, month_key
 from coverbook.functions.text import source_region
 from coverbook.operators.columns import union_all
-from coverbook.operators.joins import TouchedKeys
+from coverbook.operators.joins import TouchedKeys, broadcast_if_small, matching
 from coverbook.operators.picking import first_per_key
 from coverbook.plans.views import DUE, PAID, TRANSACTION_IDENTITY, with_identity, with_txn_date
 from coverbook.runtime import materialize, run_together, scratch_scope
@@ -31,6 +31,7 @@ _LINKS = (
     Link(tables.CUSTOMER, "txn_date"),
     Link(tables.REGION, "region_name"),
 )
+_PLACE = ("txn_month", "row_id")
 
 
 def load_transactions(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
@@ -61,7 +62,10 @@ def load_transactions(warehouse: Warehouse, transactions: DataFrame) -> DataFram
 
 
 def _contested(stored: DataFrame, new: DataFrame, links: Links) -> DataFrame:
-    """The stored rows that are delivered again, or whose links no longer hold."""
+    """The stored rows that are delivered again, or whose links no longer hold.
+
+    The searches move only key columns. Whole rows are then read from the months that have any.
+    """
 
     def rows_from(day: date) -> DataFrame:
         return stored.where(F.col("txn_month") >= 100 * day.year + day.month)
@@ -73,7 +77,15 @@ def _contested(stored: DataFrame, new: DataFrame, links: Links) -> DataFrame:
         lambda: TouchedKeys(new.where(lone).select("row_id")).affected(stored.where(lone)),
         lambda: links.outdated(rows_from),
     )
-    return materialize(union_all(rows for rows in found if rows is not None).distinct())
+    places = union_all(rows.select(*_PLACE) for rows in found if rows is not None)
+    places = materialize(places.distinct())
+    months, places = run_together(
+        stored.sparkSession,
+        lambda: places.agg(F.collect_set("txn_month")).first()[0],
+        lambda: broadcast_if_small(places),
+    )
+    nearby = stored.where(F.col("txn_month").isin(months))
+    return materialize(matching(nearby, places, _PLACE, nulls_match=True))
 
 
 def _unlinked(transactions: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from coverbook.cleaning.drops import Drops
 from coverbook.cleaning.master import append_to_master
+from coverbook.operators.joins import LISTED_KEYS
 from coverbook.plans.steps import StepFailed
 from coverbook.sources.feeds import Feeds
 from coverbook.sources.warehouse import Warehouse
@@ -86,6 +87,31 @@ def test_the_fact_retries_corrects_and_relinks_only_what_it_must(spark, warehous
     assert rows_written(second, corrected) == 1
 
 
+def test_an_increment_too_large_to_broadcast_reworks_only_its_own_rows(strained, tmp_path):
+    reworked, size = {}, LISTED_KEYS + 50
+
+    class Watched(Warehouse):
+        def update(self, table, before, *others):
+            reworked[table] = rows_of(before, "row_id")
+            return super().update(table, before, *others)
+
+    def load(day: str, first_row: int, first_id: int):
+        ids = [(first_row + n, day, str(first_id + n)) for n in range(size)]
+        policies = feed(strained, "policy_feed", "policy_id", *ids)
+        histories.upsert_policies(star, policies)
+        payments = [(*row, row[-1], 7, day) for row in ids]
+        columns = "txn_id policy_id customer_id next_premium_dt"
+        return load_transactions(star, feed(strained, "txn_feed", columns, *payments))
+
+    star = Watched(strained, str(tmp_path))
+    customer = feed(strained, "customer_feed", "customer_id", (1, "2011-01-01", 7))
+    histories.upsert_customers(star, customer)
+    load("2012-01-01", 1, 1)
+    fact = load("2012-02-01", size + 1, size)
+    assert reworked == {tables.POLICY.name: [(size,)], tables.FACT.name: [(size,)]}
+    assert rows_of(fact, "row_id") == [(n,) for n in range(1, 2 * size + 1) if n != size]
+
+
 def test_a_version_keeps_its_key_when_a_late_equal_row_takes_it_over(spark, warehouse):
     def upsert(*rows):
         stored = histories.upsert_addresses(
