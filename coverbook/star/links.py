@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.text import code_of
 from coverbook.operators.columns import union_all
-from coverbook.operators.joins import as_of, lasting, lookup, matching, narrowed, not_matching
+from coverbook.operators.joins import (
+    as_of,
+    broadcast_if_small,
+    lasting,
+    lookup,
+    matching,
+    narrowed,
+    not_matching,
+)
 from coverbook.runtime import materialize, run_together
 from coverbook.sources.warehouse import Bookmark, Warehouse
 from coverbook.star.tables import BEGINNING_OF_TIME, INTERVAL, StarTable
@@ -117,12 +125,23 @@ def with_lookup_codes(rows: DataFrame, warehouse: Warehouse, *lookups: StarTable
 
 
 def with_version_rows(rows: DataFrame, warehouse: Warehouse, *histories: StarTable) -> DataFrame:
-    """Add, as ``<entity>_row_id``, the feed rows that opened the versions referred to."""
+    """Add, as ``<entity>_row_id``, the feed rows that opened the versions referred to.
+
+    Each distinct key is looked up in its history. Most turn out to be their opener's ``row_id``, so
+    only the others are joined to the rows, which then need no shuffle while those are few.
+    """
+    named = rows
     for table in histories:
-        opener = F.col("row_id").alias(table.primary_key.replace("_sk", "_row_id"))
-        openers = table.read(warehouse).select(table.primary_key, opener)
-        rows = lookup(rows, openers, table.primary_key)
-    return rows
+        key = table.primary_key
+        openers = table.read(warehouse).selectExpr(key, "row_id AS _opener")
+        referred = lookup(rows.select(key).distinct(), openers, key)
+        others = referred.where(f"NOT (_opener <=> {key})").withColumn("_differs", F.lit(True))
+        named = (
+            lookup(named, broadcast_if_small(materialize(others)), key)
+            .withColumn(key.replace("_sk", "_row_id"), F.expr(f"if(_differs, _opener, {key})"))
+            .drop("_opener", "_differs")
+        )
+    return named
 
 
 def resolved(warehouse: Warehouse, table: StarTable) -> DataFrame:

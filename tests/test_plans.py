@@ -6,11 +6,15 @@ from io import StringIO
 import pytest
 from pyspark.sql import DataFrame
 
-from coverbook.operators.joins import broadcast_if_small, lookup
+from coverbook.operators.joins import BROADCAST_BYTES_SETTING, broadcast_if_small, lookup
 from coverbook.operators.picking import first_per_key
 from coverbook.plans import dimensions, views
 from coverbook.reports import queries, questions
 from coverbook.runtime import materialize
+from coverbook.sources.warehouse import Warehouse
+from coverbook.star import tables
+from coverbook.star.links import with_version_rows
+from tests.comparing import rows_of
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
@@ -86,3 +90,16 @@ def test_a_hot_key_is_split_even_between_steps_that_share_the_join_key(spark):
     totals = joined.groupBy("key").sum("id", "value")
     totals.collect()
     assert "skew=true" in plan_of(totals)
+
+
+def test_naming_the_linked_versions_does_not_shuffle_the_rows(feeds, tmp_path):
+    session = feeds.spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(BROADCAST_BYTES_SETTING, "1000")
+    star = Warehouse(session, str(tmp_path))
+    versions = session.range(100).selectExpr("id AS policy_sk", "if(id = 2, 500, id) AS row_id")
+    tables.POLICY.replace(star, versions)
+    facts = session.sql("VALUES 1, 2, 2, 777, NULL AS facts(policy_sk)")
+    named = with_version_rows(facts, star, tables.POLICY)
+    assert "Exchange hashpartitioning" not in plan_of(named)
+    assert rows_of(named) == [(None, None), (1, 1), (2, 500), (2, 500), (777, None)]
