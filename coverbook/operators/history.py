@@ -93,8 +93,10 @@ class History:
         return _opening(self.timeline(rows))
 
     def _compared(self, groups: OrderedGroups, rows: DataFrame) -> DataFrame:
+        # Gathering first keeps the copy of the tracked values in ``previous`` out of the shuffle.
+        rows = groups.gather(rows)
         if self.screen:
-            rows = self.screen(groups.gather(rows))
+            rows = self.screen(rows)
         same = " AND ".join(f"{name} <=> previous.{name}" for name in self.tracked)
         scanned = groups.scan(rows, previous=previous(*self.tracked, *self.order))
         return scanned.withColumn("opens_version", F.expr(f"previous IS NULL OR NOT ({same})"))

@@ -1,14 +1,21 @@
 """The star's transaction fact: each transaction once, linked to the versions valid on its date."""
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.functions.dates import date_key, days_late, month_key
 from coverbook.functions.text import source_region
 from coverbook.operators.columns import union_all
-from coverbook.operators.joins import TouchedKeys, broadcast_if_small, matching
+from coverbook.operators.joins import (
+    TouchedKeys,
+    broadcast_if_small,
+    fits_broadcast,
+    matching,
+    not_matching,
+)
 from coverbook.operators.picking import first_per_key
 from coverbook.plans.views import DUE, PAID, TRANSACTION_IDENTITY, with_identity, with_txn_date
 from coverbook.runtime import materialize, run_together, scratch_scope
@@ -31,8 +38,12 @@ _LINKS = (
     Link(tables.CUSTOMER, "txn_date"),
     Link(tables.REGION, "region_name"),
 )
+_VERSION_COLUMNS = [name for link in _LINKS if link.parent.business_key for name in link.columns]
 _PLACE = ("txn_month", "row_id")
 
+# A task of the first load sorts about so many transactions, which takes some 250 MB of memory.
+ROWS_PER_TASK = 250_000
+
 
 def load_transactions(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
     """Merge feed rows into the fact, quarantine what can't be linked, and return the fact.
@@ -45,8 +56,7 @@ def load_transactions(warehouse: Warehouse, transactions: DataFrame) -> DataFram
     new = _unlinked(transactions)
     with scratch_scope(warehouse.spark):
         if (stored := warehouse.find(name, with_aside=True)) is None:
-            rows = _settled(new, links).hint("rebalance", "txn_month")
-            fact = warehouse.replace(name, rows, partition_by="txn_month")
+            fact = warehouse.replace(name, _settled_by_month(new, links), partition_by="txn_month")
         else:
             before = _contested(stored, new, links)
             after = _settled(new.unionByName(before.select(*new.columns)), links)
@@ -98,9 +108,50 @@ def _unlinked(transactions: DataFrame) -> DataFrame:
 
 def _settled(candidates: DataFrame, links: Links) -> DataFrame:
     """Each transaction's newest row, linked and with all the columns of the fact."""
+    return _described(links.attach(_newest(candidates)))
+
+
+def _settled_by_month(rows: DataFrame, links: Links) -> DataFrame:
+    """The rows of `_settled`, laid out for monthly files by the only shuffle of whole rows.
+
+    Transactions are chosen and linked on their key columns alone. The links travel to their row's
+    place in the layout and are sorted in just before it; a superseded row finds none there.
+    """
+    spark = rows.sparkSession
+    (total, most_copies), repeated = run_together(
+        spark,
+        rows.groupBy("row_id").count().agg(F.count("*"), F.max("count")).first,
+        lambda: materialize(rows.groupBy("txn_id").count().where("count > 1").drop("count")),
+    )
+    if most_copies != 1:
+        # Links find their row by its id, so rows that share one have to be linked whole.
+        return _settled(rows, links).hint("rebalance", "txn_month")
+
+    if fits_broadcast(repeated):
+        rivals = matching(rows, F.broadcast(repeated), "txn_id")
+        winners = union_all([not_matching(rows, F.broadcast(repeated), "txn_id"), _newest(rivals)])
+    else:
+        winners = _newest(rows)
+    month, linked = month_key("txn_date").alias("txn_month"), links.attach_versions(winners)
+    found = linked.select(month, "row_id", F.struct(*_VERSION_COLUMNS).alias("_links"))
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / ROWS_PER_TASK))
+    links_first = Window.partitionBy(*_PLACE).orderBy(F.isnull("_links"))
+    reunited = (
+        union_all([links.attach_lookups(rows).select("*", month), found])
+        .repartitionByRange(tasks, *_PLACE)
+        .withColumn("_links", F.lag("_links").over(links_first))
+        .where(F.isnotnull("_links"))
+        .select("*", "_links.*")
+    )
+    return _described(reunited).sortWithinPartitions("txn_month", ASIDE, "row_id")
+
+
+def _newest(candidates: DataFrame) -> DataFrame:
     newest_first = [*map(F.desc, FEED_ORDER), "load_ts"]
-    winners = first_per_key(with_identity(candidates), TRANSACTION_IDENTITY, newest_first)
-    rows = links.attach(winners)
+    return first_per_key(with_identity(candidates), TRANSACTION_IDENTITY, newest_first)
+
+
+def _described(rows: DataFrame) -> DataFrame:
     described = rows.withColumn(ASIDE, F.expr(f"{_REASON} IS NOT NULL")).withColumns(
         {
             "fact_txn_sk": F.col("row_id"),

@@ -57,21 +57,30 @@ class Links:
         self._links = [(link, Bookmark(warehouse, link.parent.name, table.name)) for link in links]
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the columns of all links; null where no parent is found.
+        """Add the columns of all links; null where no parent is found."""
+        return self.attach_lookups(self.attach_versions(rows))
+
+    def attach_lookups(self, rows: DataFrame) -> DataFrame:
+        """Add the columns of the links that go by a code."""
+        for link, _ in self._links:
+            if link.parent.business_key is None:
+                (code,), parents = link.parent.unique, link.parent.read(self._warehouse)
+                coded = rows.withColumn(code, code_of(link.by))
+                rows = lookup(coded, parents.select(code, *link.columns), code).drop(code)
+        return rows
+
+    def attach_versions(self, rows: DataFrame) -> DataFrame:
+        """Add the columns of the links to histories.
 
         An increment meets only the versions of its own keys, so no history is shuffled for it.
         """
         linked = rows = materialize(rows) if self._is_increment else rows
         for link, _ in self._links:
-            parents, key = link.parent.read(self._warehouse), link.parent.business_key
-            if key is None:
-                (code,) = link.parent.unique
-                coded = linked.withColumn(code, code_of(link.by))
-                linked = lookup(coded, parents.select(code, *link.columns), code).drop(code)
-                continue
-            if self._is_increment:
-                parents = narrowed(parents, rows.select(key))
-            linked = as_of(linked, link.versions(parents), key, link.by)
+            if (key := link.parent.business_key) is not None:
+                parents = link.parent.read(self._warehouse)
+                if self._is_increment:
+                    parents = narrowed(parents, rows.select(key))
+                linked = as_of(linked, link.versions(parents), key, link.by)
         return linked
 
     def outdated(self, rows_from: RowsFrom) -> DataFrame | None:

@@ -1,5 +1,6 @@
 """The shape of the plans that decides whether the jobs hold up on large data."""
 
+import re
 from contextlib import redirect_stdout
 from io import StringIO
 
@@ -12,8 +13,10 @@ from coverbook.plans import dimensions, views
 from coverbook.reports import queries, questions
 from coverbook.runtime import materialize
 from coverbook.sources.warehouse import Warehouse
-from coverbook.star import tables
+from coverbook.star import histories, tables
+from coverbook.star.fact import load_transactions
 from coverbook.star.links import with_version_rows
+from tests.building import feed
 from tests.comparing import rows_of
 
 
@@ -103,3 +106,36 @@ def test_naming_the_linked_versions_does_not_shuffle_the_rows(feeds, tmp_path):
     named = with_version_rows(facts, star, tables.POLICY)
     assert "Exchange hashpartitioning" not in plan_of(named)
     assert rows_of(named) == [(None, None), (1, 1), (2, 500), (2, 500), (777, None)]
+
+
+def test_the_first_fact_load_shuffles_whole_rows_once(feeds, tmp_path):
+    session, plans = feeds.spark.newSession(), {}
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(BROADCAST_BYTES_SETTING, "-1")
+
+    class Watched(Warehouse):
+        def replace(self, table, rows, **options):
+            plans[table] = plan_of(rows, "formatted")
+            return super().replace(table, rows, **options)
+
+    star, day = Watched(session, str(tmp_path)), "2012-01-01"
+    histories.upsert_customers(star, feed(session, "customer_feed", "customer_id", (10, day, 7)))
+    histories.upsert_policies(star, feed(session, "policy_feed", "policy_id", (20, day, "P")))
+    transactions = feed(
+        session,
+        "txn_feed",
+        "txn_id policy_id customer_id next_premium_dt payment_method",
+        (1, "2012-03-01", "corrected", "P", 7, "2012-02-01", "Card"),
+        (2, day, "corrected", "P", 7, day, "Cash"),
+        (3, day, None, "P", 7, day, "Cheque"),
+        (4, day, "undated", "P", 7, None, "Cash"),
+        (5, day, "unknown", "Q", 8, day, "Cash"),
+    )
+    fact = load_transactions(star, transactions)
+    assert rows_of(fact, "row_id", "policy_sk", "customer_sk", "txn_month", "payment_method") == [
+        (1, 20, 10, 201202, "Card"),
+        (3, 20, 10, 201201, "Cheque"),
+    ]
+    assert rows_of(star.set_aside(tables.FACT.name), "row_id") == [(4,), (5,)]
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plans[tables.FACT.name])
+    assert sum("payment_method" in columns for columns in shuffled) == 1
